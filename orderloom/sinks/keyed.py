@@ -1,0 +1,83 @@
+"""A Parquet table that is updated by key without being rewritten.
+
+A batch of changes becomes the folder ``changes/version=N``, so writing costs as much as the batch and
+not as much as the table. ``base/version=N`` is a full copy as of a version. Readers lay the changes
+over the newest base. A version is written once: a batch that comes again after a stop adds nothing.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from orderloom.operators.dedupe import keep_greatest
+from orderloom.operators.joins import lookup
+from orderloom.sinks.folders import FolderTable
+from orderloom.sources.location import Location
+
+_BOOKKEEPING = "_removed boolean, version bigint"
+
+
+class KeyedTable:
+    """One row per ``key``. After ``compact_after`` batches a new base is written, which keeps reads short."""
+
+    def __init__(self, root: Location, key: Sequence[str], compact_after: int = 32):
+        self.root = root
+        self.key = key
+        self.compact_after = compact_after
+        self._fields: list[StructField] | None = None
+
+    def last_version(self) -> int | None:
+        return max([*self._versions("base"), *self._versions("changes")], default=None)
+
+    def write_all(self, version: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table as of ``version``."""
+        self._fields = rows.schema.fields
+        FolderTable(self.root / "base").add_once(f"version={version}", rows)
+
+    def upsert(self, version: int, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
+        """Insert or replace the keys of ``rows``, one row each, or remove those that meet ``remove_if``.
+
+        Returns ``rows`` as they were stored.
+        """
+        self._fields = rows.schema.fields
+        changes = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if.eqNullSafe(True))
+        stored = FolderTable(self.root / "changes").add_once(f"version={version}", changes)
+        if len(self._parts(version)[1]) >= self.compact_after:
+            self.write_all(version, self.read(version))
+        return stored.drop("_removed")
+
+    def read(self, as_of: float = math.inf) -> DataFrame:
+        """The table as it is, or as it was after version ``as_of``."""
+        base, changes = self._parts(as_of)
+        if not base and not changes:
+            raise FileNotFoundError(f'nothing has been written to "{self.root}"')
+        if not changes:
+            return self._scan("base", base).drop("_removed", "version")
+        changed = self._scan("changes", changes)
+        newest = keep_greatest(changed, self.key, ["version"]) if len(changes) > 1 else changed
+        rows = newest.where("NOT _removed")
+        if base:
+            untouched = lookup(self._scan("base", base), changed.select(*self.key), self.key, "left_anti")
+            rows = untouched.unionByName(rows)
+        return rows.drop("_removed", "version")
+
+    def _parts(self, as_of: float) -> tuple[list[int], list[int]]:
+        """The newest base up to ``as_of``, if there is one, and the changes after it."""
+        base = [version for version in self._versions("base") if version <= as_of][-1:]
+        since = base[0] if base else -math.inf
+        return base, [version for version in self._versions("changes") if since < version <= as_of]
+
+    def _versions(self, part: str) -> list[int]:
+        return sorted(int(folder.name.removeprefix("version=")) for folder in (self.root / part).folders())
+
+    def _scan(self, part: str, versions: Sequence[int]) -> DataFrame:
+        paths = [str(self.root / f"{part}/version={version}") for version in versions]
+        if self._fields is None:
+            self._fields = self.root.spark.read.parquet(paths[0]).drop("_removed").schema.fields
+        schema = StructType([*self._fields, *StructType.fromDDL(_BOOKKEEPING)])
+        return self.root.spark.read.schema(schema).option("basePath", str(self.root / part)).parquet(*paths)
