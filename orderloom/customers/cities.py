@@ -1,4 +1,4 @@
-"""One city, many spellings. Both functions take ``plans.cleaning.clean_customers``."""
+"""One city, many spellings. ``customers`` is always the result of ``plans.cleaning.clean_customers``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.amounts import money_sum
 from orderloom.functions.places import city_key, state_code, without_note, zip_number
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedupe import keep_least
@@ -76,6 +77,22 @@ def resolve_cities(customers: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_resolved_city(orders: DataFrame, resolved: DataFrame) -> DataFrame:
+    """From ``valued_orders`` and ``resolve_cities``: revenue per true city, and the part filed under other names."""
+    accounts = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("total_value").alias("revenue"))
+    misfiled = F.when(F.col("customer_city") != F.col("resolved_city"), F.col("revenue")).otherwise(0.0)
+    return (
+        accounts.join(resolved, "customer_id")
+        .groupBy("resolved_state", "resolved_city")
+        .agg(
+            F.count_distinct("customer_city").alias("n_spellings"),
+            F.sum("orders").alias("n_orders"),
+            money_sum("revenue").alias("total_revenue"),
+            money_sum(misfiled).alias("misfiled_revenue"),
+        )
+    )
+
+
 def _with_names(addresses: DataFrame) -> DataFrame:
     """Add the comparable ``name`` and the presentable ``spelling``; drop addresses whose city has no letter."""
     trailing_state = F.concat(F.lit("(?i)[ -]"), F.coalesce("given_state", F.lit("")), F.lit(r"\z"))
@@ -103,6 +120,7 @@ def _typos(addresses: DataFrame) -> DataFrame:
 
     Two names one slip apart become equal when one letter is left out of either or both. Each such
     shortened form elects its commonest name per area, and a name is compared only with the winners.
+    A ``place`` carries its negated number of accounts as ``rank``, so that the least one is the commonest.
     """
     totals = addresses.groupBy("state", "name").agg(F.expr("struct(state, -sum(n) AS rank, name) AS place"))
     forms = "transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substring(name, i + 2)))"
@@ -121,7 +139,8 @@ def _typos(addresses: DataFrame) -> DataFrame:
             place.rank = -1 OR winner.rank / place.rank >= {SLIP_RATIO},
             winner.rank / place.rank >= {OTHER_LETTER_RATIO})"""
     )
-    return connected_components(absorbed, "place", "winner").selectExpr("node.state", "node.name", "root.name AS correction")
+    merged = connected_components(absorbed, "place", "winner")
+    return merged.selectExpr("node.state", "node.name", "root.name AS correction")
 
 
 def _commonest(addresses: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

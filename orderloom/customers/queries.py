@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.customers.cities import resolve_cities, spelling_variants
+from orderloom.customers.cities import resolve_cities, revenue_by_resolved_city, spelling_variants
 from orderloom.customers.identity import identity_groups
 from orderloom.plans.cleaning import clean_customers
+from orderloom.plans.order_lines import valued_orders
 from orderloom.schema import CUSTOMERS
-from orderloom.sources.tables import load_shop_table, narrowed
+from orderloom.sources.tables import load_shop, load_shop_table, narrowed
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +23,9 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its true city, whether it was misspelled, suffixed or annotated."""
     return resolve_cities(clean_customers(load_shop_table(spark, data_dir, CUSTOMERS)))
+
+
+def resolved_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per true city, and how much of it the report by spelling shows under other names."""
+    shop = load_shop(spark, data_dir)
+    return revenue_by_resolved_city(valued_orders(shop.narrowed()), resolve_cities(clean_customers(shop.customers)))

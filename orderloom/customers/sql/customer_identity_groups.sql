@@ -1,7 +1,8 @@
 WITH RECURSIVE holding AS (
     SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers WHERE customer_id IS NOT NULL
 ), link AS (
-    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holding a JOIN holding b USING (customer_unique_id)
+    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other
+    FROM holding a JOIN holding b USING (customer_unique_id)
 ), reach(customer_id, reached) AS (
     SELECT customer_id, customer_id FROM holding
     UNION

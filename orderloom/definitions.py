@@ -11,13 +11,15 @@ import re
 from pathlib import Path
 
 _SHORTHANDS = {
-    "amount": r"""CASE WHEN regexp_full_match({0}, '(?i)[\s\v]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)[\s\v]*')
+    "amount": r"""CASE WHEN regexp_full_match({0},
+            '(?i)[\s\v]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)[\s\v]*')
         THEN TRY_CAST(regexp_replace({0}, '[\s\v]', '', 'g') AS DOUBLE) END""",
     "time": r"""CASE WHEN regexp_full_match({0},
             '\s*\d{{4}}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?(:\d\d?(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?\s*')
         THEN TRY_CAST(regexp_replace({0}, '^\s+|(Z|[+-]\d\d:\d\d)?\s*$', '', 'g') AS TIMESTAMP)
             - coalesce(TRY_CAST(ltrim(regexp_extract({0}, '([+-]\d\d:\d\d)\s*$', 1), '+') || ':00' AS INTERVAL),
                        INTERVAL 0 HOUR) END""",
+    "whole": r"CASE WHEN regexp_full_match({0}, '\s*[+-]?\d+\s*') THEN TRY_CAST({0} AS BIGINT) END",
     "cents": "coalesce(round(TRY_CAST(({0})::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE, {0})",
     "fields": """[nullif(regexp_replace(field, '^"(.*)"$', '\\1'), '')
         FOR field IN regexp_extract_all({0} || ',', '("[^"]*"|[^,]*),', 1)]""",
@@ -26,6 +28,7 @@ _SHORTHANDS = {
 
 
 def definition_names() -> list[str]:
+    """The names of all definitions: those of queries, and those of the steps that they share."""
     return sorted(_files())
 
 

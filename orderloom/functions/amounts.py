@@ -30,9 +30,21 @@ def is_finite(amount: ColumnOrName) -> Column:
     return F.abs(amount) < inf
 
 
+def to_cents(amount: ColumnOrName) -> Column:
+    """The same as ``round(amount, 2)``, which goes through decimal text and is slow enough to matter per row.
+
+    Only an amount that is huge, or close to halfway between two cents, needs to go that way.
+    """
+    amount = as_column(amount)
+    cents = F.rint(amount * 100)
+    is_clear_cut = (F.abs(amount) < 1e9) & (F.abs(amount * 100 - cents) < 0.499)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear_cut, cents / 100 + 0.0).otherwise(F.round(amount, 2))
+
+
 def line_total(price: ColumnOrName, freight: ColumnOrName) -> Column:
     """Price plus freight in whole cents, a missing amount counting as zero."""
-    return F.round(F.zeroifnull(price) + F.zeroifnull(freight), 2)
+    return to_cents(F.coalesce(price, F.lit(0.0)) + F.coalesce(freight, F.lit(0.0)))
 
 
 def money_sum(amount: ColumnOrName) -> Column:

@@ -1,4 +1,4 @@
-"""Lets the functions of this package take a column or its name, as Spark's own do."""
+"""Referring to columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,4 +7,10 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """Lets a function take a column or its name, as Spark's own do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A name that Spark takes literally, also if it came from a CSV header with dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"

@@ -33,4 +33,5 @@ def field_value(field: ColumnOrName) -> Column:
 
 
 def header_names(header: ColumnOrName) -> Column:
+    """The column names in a header line."""
     return F.transform(split_fields(header), field_value)

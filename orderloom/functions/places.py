@@ -26,6 +26,7 @@ def city_key(city: ColumnOrName) -> Column:
 
 
 def tidy_spaces(text: ColumnOrName) -> Column:
+    """One space between words, and none around them."""
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 

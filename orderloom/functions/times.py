@@ -23,6 +23,7 @@ def parse_time(text: ColumnOrName) -> Column:
 
 
 def day_of(time: ColumnOrName) -> Column:
+    """The calendar day."""
     return as_column(time).cast("date")
 
 
@@ -32,4 +33,5 @@ def month_of(time: ColumnOrName) -> Column:
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact length of a period; negative if it ends before it starts."""
     return F.unix_micros(end) - F.unix_micros(start)

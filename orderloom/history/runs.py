@@ -15,8 +15,9 @@ from orderloom.sources.location import Location, source_folder
 
 def migrate_to_partitions(runs: PublishedRuns, target: Location) -> PublishedRuns:
     """Copy plain run folders into a table partitioned by run, in one job. Safe to repeat."""
-    rows = runs.read().withColumn(RUN_COLUMN, source_folder(runs.root))
-    FolderTable(target).replace_partitions(rows, RUN_COLUMN)
+    if runs.visible_runs():
+        rows = runs.read().withColumn(RUN_COLUMN, source_folder(runs.root))
+        FolderTable(target).replace_partitions(rows, RUN_COLUMN)
     return PublishedRuns(target, Layout.PARTITIONED)
 
 

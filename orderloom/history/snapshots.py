@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.csv_fields import header_names
 from orderloom.operators.fence import computed_once
 from orderloom.plans.cleaning import deduplicate, validate, with_normal_state
-from orderloom.schema import CUSTOMERS, ORDERS, TableRules
+from orderloom.schema import CUSTOMERS, ORDERS, PURCHASED_AT, TableRules
 from orderloom.sinks.folders import FolderTable
 from orderloom.sources.location import Location
 from orderloom.sources.uploads import Uploads
@@ -20,8 +20,8 @@ from orderloom.sources.uploads import Uploads
 
 def order_changes(uploads: Uploads) -> DataFrame:
     """The orders that each upload inserts, updates or deletes, compared with the last upload that had orders."""
-    states = _per_snapshot(uploads, ORDERS).select("snapshot", "order_id", F.struct(*ORDERS.required[1:]).alias("state"))
-    states = computed_once(states)
+    state = F.struct("customer_id", "order_status", PURCHASED_AT).alias("state")
+    states = computed_once(_per_snapshot(uploads, ORDERS).select("snapshot", "order_id", state))
     in_sequence = Window.orderBy("snapshot")
     neighbors = {"previous": F.lag("snapshot").over(in_sequence), "next": F.lead("snapshot").over(in_sequence)}
     snapshots = states.select("snapshot").distinct().withColumns(neighbors)
@@ -75,6 +75,7 @@ class AddressHistory:
         self.root = root
 
     def load(self, uploads: Uploads) -> None:
+        """Add the snapshots of ``uploads``, or replace those that were loaded before."""
         sightings, stored = address_sightings(uploads), FolderTable(self.root / "sightings")
         stored.recover()
         stored.replace_partitions(sightings, "snapshot")
@@ -82,6 +83,7 @@ class AddressHistory:
         FolderTable(self.root).replace("versions", address_versions(everything))
 
     def read(self) -> DataFrame:
+        """All versions of all customers."""
         return self.root.spark.read.parquet(str(self.root / "versions"))
 
 

@@ -10,7 +10,8 @@ WITH seen AS (
     FROM (SELECT DISTINCT snapshot FROM seen) QUALIFY previous_snapshot IS NOT NULL
 )
 SELECT snapshot, order_id, previous_snapshot,
-       CASE WHEN was.content IS NULL THEN 'insert' WHEN now.content IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
+       CASE WHEN was.content IS NULL THEN 'insert' WHEN now.content IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
        was.order_status AS old_status, now.order_status AS new_status
 FROM (SELECT step.*, order_id, order_status, content FROM step JOIN seen ON seen.snapshot = previous_snapshot) was
 FULL JOIN (SELECT * FROM step JOIN seen USING (snapshot)) now USING (snapshot, previous_snapshot, order_id)

@@ -55,6 +55,7 @@ class StoredOrders:
         self._table.upsert(self._table.last_version() + 1, with_times(newer, ORDERS))
 
     def read(self) -> DataFrame:
+        """One row per order; ``update_id`` and ``changed_at`` are null where it is still as exported."""
         return self._table.read()
 
 

@@ -14,7 +14,7 @@ from orderloom.jobs.tracking import MetricsTable, Run
 from orderloom.operators.joins import union_all
 from orderloom.plans.accounting import AccountedLines
 from orderloom.schema import PUBLISHED_STATUSES
-from orderloom.session import side_by_side
+from orderloom.session import started_together
 from orderloom.sinks.published import Layout, PublishedRuns
 from orderloom.sources.location import Location, folder_name
 from orderloom.sources.snapshots import DATASET_PREFIX, FILE_PATTERN, list_snapshots, newest_snapshot, read_snapshot
@@ -58,14 +58,17 @@ class EtlJob:
 
     @cached_property
     def dataset(self) -> Location:
+        """The folder of the uploaded snapshots."""
         return self._root / DATASET_PREFIX
 
     @cached_property
     def results(self) -> PublishedRuns:
+        """What the job has published."""
         return PublishedRuns(self._root / self.output_prefix, self.layout)
 
     @cached_property
     def metrics(self) -> MetricsTable:
+        """The records of all its runs."""
         return MetricsTable(self._root / METRICS_FOLDER)
 
     @cached_property
@@ -78,31 +81,44 @@ class EtlJob:
 
     def run(self, run_timestamp: str | None = None) -> Run:
         """Publish the CSV files under the source prefix. Pass the timestamp of a stopped run to restart it."""
-        run = self._new_run(run_timestamp)
-        self._execute(run, self._read_source)
-        return run
+        return self._run(self._read_source, run_timestamp)
 
     def run_tables(self, shop: Shop, run_timestamp: str | None = None) -> Run:
         """Like ``run``, for tables that come from anywhere else."""
-        run = self._new_run(run_timestamp)
-        self._execute(run, lambda _: shop)
-        return run
+        return self._run(lambda _: shop, run_timestamp)
 
-    def try_snapshot(self, snapshot: str) -> Run:
-        """Publish a snapshot with its name as run timestamp. A run that a gate stops is returned as failed."""
-        run = self._new_run(snapshot)
-        with suppress(InputRejected):
-            self._execute(run, self.for_snapshot(snapshot)._read_source)
-        return run
+    def backfill(
+        self, snapshots: Iterable[str] | None = None, at_once: int = 8, after_each: Callable[[Run], None] | None = None
+    ) -> list[Run]:
+        """Publish the given snapshots, by default all, each with its name as run timestamp.
 
-    def backfill(self, snapshots: Iterable[str] | None = None, at_once: int = 8) -> list[Run]:
-        """``try_snapshot`` for the given snapshots, by default all; one failing does not stop the others.
-
-        An error that is not the data's fault is raised once all runs have ended. Runs that share one
-        output folder go one after the other, so that the newest ends up in it.
+        Up to ``at_once`` are transformed at the same time, but they become visible oldest first, and
+        ``after_each`` is called in between. A failed run does not hold up the others: if a gate stopped
+        it, it is returned as failed; any other error is raised once all runs have ended.
         """
-        names = sorted(list_snapshots(self.dataset) if snapshots is None else snapshots)
-        return side_by_side(self.spark, self.try_snapshot, names, 1 if self.layout == Layout.LATEST else at_once)
+        self.results.recover()
+        names = list_snapshots(self.dataset) if snapshots is None else snapshots
+        runs = [self._new_run(name) for name in sorted(set(names))]
+
+        def stage(run: Run) -> Location:
+            return self._stage(run, self.for_snapshot(run.run_timestamp)._read_source)
+
+        with started_together(self.spark, stage, runs, at_once) as attempts:
+            for run, attempt in zip(runs, attempts, strict=True):
+                if attempt.exception() is None:
+                    self._publish(run, attempt.result())
+                if after_each:
+                    after_each(run)
+        for attempt in attempts:
+            with suppress(InputRejected):
+                attempt.result()
+        return runs
+
+    def _run(self, read: Callable[[Run], Shop], run_timestamp: str | None) -> Run:
+        self.results.recover()
+        run = self._new_run(run_timestamp)
+        self._publish(run, self._stage(run, read))
+        return run
 
     def _new_run(self, run_timestamp: str | None) -> Run:
         return Run.new(self.job_name, self.results.new_run_timestamp() if run_timestamp is None else run_timestamp)
@@ -113,21 +129,33 @@ class EtlJob:
         run.log(f'reading "{folder}"')
         return read_snapshot(folder, self.file_pattern)
 
-    def _execute(self, run: Run, read: Callable[[Run], Shop]) -> None:
-        """A good run is one Spark action: the hidden write also yields the counts that the gates need."""
-        with self.metrics.tracking(run):
+    def _stage(self, run: Run, read: Callable[[Run], Shop]) -> Location:
+        """A run is one Spark action: the hidden write also yields the counts that the gates need."""
+        with self.metrics.recording_failure(run):
             lines, counts = self._plan(run, read(run)).observed()
             staged = self.results.stage(run.run_timestamp, lines)
             run.account(counts())
-            self._require_input(run)
-            if not run.counted("joined"):
-                raise EmptyResult("nothing left after the join: no item has a wanted order with a known customer")
-            if self.audit:
-                self.audit(self.results.read_folder(staged))
-            run.log(f'published "{self.results.commit(staged)}"')
-            run.output_row_count = run.counted("joined")
+            try:
+                self._pass_gates(run, staged)
+            except InputRejected:
+                staged.remove()
+                raise
+            return staged
+
+    def _pass_gates(self, run: Run, staged: Location) -> None:
+        self._require_input(run)
+        if not run.counted("joined"):
+            raise EmptyResult("nothing left after the join: no item has a wanted order with a known customer")
+        if self.audit:
+            self.audit(self.results.read_folder(staged))
+
+    def _publish(self, run: Run, staged: Location) -> None:
+        with self.metrics.recording_failure(run):
+            run.log(f'published "{self.results.commit(run.run_timestamp, staged)}"')
+        self.metrics.record(run)
 
     def _plan(self, run: Run, shop: Shop) -> AccountedLines:
+        """An export without rows is reported as empty, whichever columns it lacks."""
         try:
             return AccountedLines(shop, self.statuses)
         except MissingColumns:

@@ -5,18 +5,18 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.errors import InputRejected
 from orderloom.functions.amounts import money_sum
 from orderloom.jobs.sandbox import job_on_uploads, scratch_job, scratch_table_name
-from orderloom.jobs.tracking import METRIC_TYPES
+from orderloom.jobs.tracking import METRIC_TYPES, Run
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TableRules
 from orderloom.sinks.landing import land_uploads
 from orderloom.sinks.published import RUN_COLUMN, Layout
 from orderloom.sinks.scratch import scratch_folder
-from orderloom.sources.snapshots import list_snapshots, read_all_snapshots
+from orderloom.sources.snapshots import read_all_snapshots
 from orderloom.sources.tables import load_shop, small_table
 from orderloom.sources.uploads import load_uploads
 
@@ -49,6 +49,16 @@ def backfill_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.metrics.read().selectExpr("run_timestamp AS snapshot", "status", "error_kind", *counts)
 
 
+def upload_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job on every upload, and list from the stored metrics what each rule counted, if anything.
+
+    This shows a source getting dirtier over time, and which rule left a rejected upload without a result.
+    """
+    job = job_on_uploads(spark, data_dir)
+    job.backfill()
+    return job.metrics.read().selectExpr("run_timestamp AS snapshot", "inline(rule_counts)").where("n_rows > 0")
+
+
 def read_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog table over all run folders, after a backfill and a second run of the newest good upload.
 
@@ -64,15 +74,13 @@ def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one upload after the other to a single folder, and report what a reader finds there each time."""
     job = job_on_uploads(spark, data_dir, Layout.LATEST)
     sightings = []
-    for snapshot in list_snapshots(job.dataset):
-        job.try_snapshot(snapshot)
-        figures = job.results.read().agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("order_id").alias("n_orders"),
-            money_sum("total_value").alias("total_revenue"),
-        )
+
+    def look(run: Run) -> None:
+        figures = job.results.read().agg(*_row_count_and_revenue(), F.count_distinct("order_id").alias("n_orders"))
         visible = max(job.results.visible_runs(), default=None)
-        sightings.append({"snapshot": snapshot, "visible_snapshot": visible, **figures.first().asDict()})
+        sightings.append({"snapshot": run.run_timestamp, "visible_snapshot": visible, **figures.first().asDict()})
+
+    job.backfill(after_each=look)
     columns = "snapshot string, visible_snapshot string, row_count bigint, n_orders bigint, total_revenue double"
     return small_table(spark, sightings, columns)
 
@@ -94,11 +102,10 @@ def restart_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
         raise InterruptedError("stopped for the recovery drill")
 
     def visible(phase: str) -> list[dict]:
-        figures = job.results.read().groupBy(RUN_COLUMN).agg(
-            F.count("*").alias("row_count"), money_sum("total_value").alias("total_revenue")
-        )
+        figures = job.results.read().groupBy(RUN_COLUMN).agg(*_row_count_and_revenue())
         found = {row[RUN_COLUMN]: row.asDict() for row in figures.collect()}
-        return [{"phase": phase, RUN_COLUMN: run, "row_count": 0} | found.get(run, {}) for run in (first_run, second_run)]
+        unseen = {"phase": phase, "row_count": 0}
+        return [unseen | found.get(run, {RUN_COLUMN: run}) for run in (first_run, second_run)]
 
     job.run_tables(shop, first_run)
     with suppress(InterruptedError):
@@ -124,6 +131,10 @@ def scan_upload_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_uploads(spark, data_dir, ORDER_ITEMS)
 
 
+def _row_count_and_revenue() -> tuple[Column, Column]:
+    return F.count("*").alias("row_count"), money_sum("total_value").alias("total_revenue")
+
+
 def _scan_uploads(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:
     dataset = scratch_folder(spark, "uploads") / "dataset"
     land_uploads(load_uploads(spark, data_dir).of_table(rules), dataset)

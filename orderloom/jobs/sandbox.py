@@ -14,6 +14,7 @@ from orderloom.sources.uploads import load_uploads
 
 
 def scratch_job(spark: SparkSession, layout: Layout = Layout.RUNS) -> EtlJob:
+    """A job with a new, empty root folder."""
     return EtlJob(spark, str(scratch_folder(spark, "job")), layout=layout)
 
 

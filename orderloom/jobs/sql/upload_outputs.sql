@@ -13,8 +13,7 @@ WITH account AS (
     SELECT snapshot, order_id, @amount(price) AS cost, @amount(freight_value) AS freight
     FROM scan_upload_items WHERE order_id IS NOT NULL AND price IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY snapshot, order_id,
-            CASE WHEN regexp_full_match(order_item_id, '\s*[+-]?\d+\s*') THEN TRY_CAST(order_item_id AS BIGINT) END
+        PARTITION BY snapshot, order_id, @whole(order_item_id)
         ORDER BY price, freight_value NULLS LAST) = 1
 )
 SELECT order_id, customer_id, customer_city, upper(coalesce(customer_state, '')) AS customer_state, order_status,

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 
 from orderloom.errors import InputRejected
 from orderloom.plans.accounting import RuleCount
-from orderloom.sinks.folders import FolderTable
 from orderloom.sources.location import Location, folder_name
 from orderloom.sources.tables import small_table
 
@@ -28,6 +27,9 @@ logger = logging.getLogger(__name__)
 SUCCESS = "success"
 FAILED = "failed"
 
+# The kind of an error that is not the fault of the data.
+UNEXPECTED = "unexpected"
+
 # A run's last log message is this prefix and a JSON object with these fields.
 METRICS_PREFIX = "JOB_METRICS "
 METRIC_TYPES = {
@@ -68,6 +70,7 @@ class Run:
     output_row_count: int = 0
     duration_seconds: float = 0.0
     rule_counts: list[RuleCount] = field(default_factory=list)
+    _started: float = field(default_factory=time.monotonic, repr=False)
 
     @classmethod
     def new(cls, job_name: str, run_timestamp: str) -> Run:
@@ -87,6 +90,7 @@ class Run:
         return round(100 * self.dropped_rows / max(self.input_row_count, 1), 2)
 
     def log(self, message: str, level: int = logging.INFO, **extra: str) -> None:
+        """Emit one JSON line under this run's correlation id."""
         now = datetime.now(timezone.utc)
         line = {
             "timestamp": f"{now:%Y-%m-%d %H:%M:%S},{now.microsecond // 1000:03d}",
@@ -109,39 +113,52 @@ class Run:
         self.log(f"join gave {self.counted('joined')} rows")
 
     def counted(self, rule: str) -> int:
+        """The rows that ``rule`` counted, over all tables and columns."""
         return sum(count.n_rows for count in self.rule_counts if count.rule == rule)
 
+    def end(self, error: BaseException | None = None) -> None:
+        """Settle the outcome, a success unless there is an ``error``, and log the closing metrics line."""
+        if error is None:
+            self.status, self.output_row_count = SUCCESS, self.counted("joined")
+        else:
+            self.status, self.error = FAILED, str(error) or type(error).__name__
+            self.error_kind = error.kind if isinstance(error, InputRejected) else UNEXPECTED
+            self.log("run stopped", logging.ERROR, exception="".join(traceback.format_exception(error)))
+        self.duration_seconds = round(time.monotonic() - self._started, 2)
+        metrics = json.dumps({name: getattr(self, name) for name in METRIC_TYPES})
+        self.log(METRICS_PREFIX + metrics, logging.INFO if self.succeeded else logging.ERROR)
+
 
 class MetricsTable:
-    """One Parquet record per run. Each has a folder of its own, so that runs can finish at the same time."""
+    """A JSON table with one file per run, so that runs can end at the same time.
+
+    Appending needs no executor: a run leaves its record even if the cluster is what failed.
+    """
 
     def __init__(self, root: Location):
         self.root = root
 
-    def append(self, run: Run) -> None:
+    def record(self, run: Run, error: BaseException | None = None) -> None:
+        """End ``run`` and append its record."""
+        run.end(error)
         record = {name: getattr(run, name) for name in _RECORD_TYPES}
-        rows = small_table(self.root.spark, [record], _RECORD_SCHEMA)
-        FolderTable(self.root).replace(folder_name(run.correlation_id), rows)
-
-    def read(self) -> DataFrame:
-        if not self.root.exists():
-            return small_table(self.root.spark, [], _RECORD_SCHEMA)
-        return self.root.spark.read.schema(_RECORD_SCHEMA).parquet(str(self.root), recursiveFileLookup=True)
+        record["rule_counts"] = [count._asdict() for count in run.rule_counts]
+        file_name = f"{folder_name(run.correlation_id)}.json"
+        hidden = self.root / f"_{file_name}"
+        hidden.write_line(json.dumps(record))
+        hidden.move_to(self.root / file_name)
 
     @contextmanager
-    def tracking(self, run: Run) -> Iterator[None]:
-        """Time the block, then log and store how ``run`` ended. A failure is recorded and raised again."""
-        started = time.monotonic()
+    def recording_failure(self, run: Run) -> Iterator[None]:
+        """If the block fails, record that as the end of ``run`` and raise the error again."""
         try:
             yield
-            run.status = SUCCESS
         except BaseException as error:
-            run.status, run.error = FAILED, str(error) or type(error).__name__
-            run.error_kind = error.kind if isinstance(error, InputRejected) else "unexpected"
-            run.log("run stopped", logging.ERROR, exception=traceback.format_exc())
+            self.record(run, error)
             raise
-        finally:
-            run.duration_seconds = round(time.monotonic() - started, 2)
-            metrics = json.dumps({name: getattr(run, name) for name in METRIC_TYPES})
-            run.log(METRICS_PREFIX + metrics, logging.INFO if run.succeeded else logging.ERROR)
-            self.append(run)
+
+    def read(self) -> DataFrame:
+        """One row per run, failed ones included."""
+        if not self.root.exists():
+            return small_table(self.root.spark, [], _RECORD_SCHEMA)
+        return self.root.spark.read.schema(_RECORD_SCHEMA).json(str(self.root))

@@ -7,7 +7,7 @@ and, as far as it has the data, its mean order value.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_sum
@@ -32,42 +32,52 @@ def forecast_revenue(orders: DataFrame, start: date, n_days: int = 28) -> DataFr
         "state-days",
     )
     # An order's weight in its state's share halves every quarter.
-    history = days.where("day < 0").withColumn("weight", F.expr(f"orders * pow(2, day / {QUARTER_DAYS})"))
-    ahead = f"explode(sequence(0, {n_days - 1})) AS day"
+    history = days.where("day < 0").withColumn("weight", F.col("orders") * F.pow(2.0, F.col("day") / QUARTER_DAYS))
+    days_ahead = F.explode(F.sequence(F.lit(0), F.lit(n_days - 1)))
 
     states = history.groupBy("customer_state").agg(
-        *(F.sum(name).alias(f"state_{name}") for name in ("orders", "revenue", "weight"))
+        F.sum("orders").alias("state_orders"),
+        F.sum("revenue").alias("state_revenue"),
+        F.sum("weight").alias("state_weight"),
     )
-    order_value = f"(state_revenue + {PRIOR_ORDERS} * mean_order_value) / (state_orders + {PRIOR_ORDERS})"
-    forecast = f"greatest(expected_orders * try_divide(state_weight, total_weight) * {order_value}, 0)"
+    state_orders = F.col("expected_orders") * F.try_divide("state_weight", "total_weight")
+    prior_revenue = PRIOR_ORDERS * F.col("mean_order_value")
+    order_value = (F.col("state_revenue") + prior_revenue) / (F.col("state_orders") + PRIOR_ORDERS)
     return (
-        states.selectExpr("*", ahead)
-        .join(_overall_outlook(history, ahead), "day")
+        states.withColumn("day", days_ahead)
+        .join(_overall_outlook(history, days_ahead), "day")
         .join(days, ["customer_state", "day"], "left")
-        .selectExpr(
+        .select(
             "customer_state",
-            f"date_add(DATE '{start}', day) AS forecast_date",
-            "coalesce(revenue, 0) AS actual_revenue",
-            f"{forecast} AS forecast_revenue",
+            F.date_add(F.lit(start), "day").alias("forecast_date"),
+            F.zeroifnull("revenue").alias("actual_revenue"),
+            F.greatest(state_orders * order_value, F.lit(0.0)).alias("forecast_revenue"),
         )
     )
 
 
-def _overall_outlook(history: DataFrame, ahead: str) -> DataFrame:
+def _overall_outlook(history: DataFrame, days_ahead: Column) -> DataFrame:
     """The ``expected_orders`` of all states on each day ahead, with the totals that states are measured by."""
-    weekdays = ", ".join(f"sum(IF(pmod(day, 7) = {weekday}, orders, 0))" for weekday in range(7))
-    overall = history.selectExpr(
-        "-min(day) AS known_days",
-        f"sum(IF(day >= -{QUARTER_DAYS}, orders, 0)) AS last_quarter",
-        f"sum(IF(day BETWEEN -2 * {QUARTER_DAYS} AND -{QUARTER_DAYS} - 1, orders, 0)) AS quarter_before",
-        f"array({weekdays}) AS weekday_orders",
-        "sum(orders) AS all_orders",
-        "sum(weight) AS total_weight",
-        "sum(revenue) / sum(orders) AS mean_order_value",
+    day = F.col("day")
+
+    def orders_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("orders")).otherwise(0))
+
+    overall = history.agg(
+        (-F.min(day)).alias("known_days"),
+        orders_where(day >= -QUARTER_DAYS).alias("last_quarter"),
+        orders_where(day.between(-2 * QUARTER_DAYS, -QUARTER_DAYS - 1)).alias("quarter_before"),
+        F.array(*(orders_where(F.pmod(day, 7) == weekday) for weekday in range(7))).alias("by_weekday"),
+        (F.sum("orders") / 7).alias("mean_weekday"),
+        F.sum("weight").alias("total_weight"),
+        (F.sum("revenue") / F.sum("orders")).alias("mean_order_value"),
     )
-    level = f"last_quarter / least(known_days, {QUARTER_DAYS})"
-    growth = f"IF(known_days >= 2 * {QUARTER_DAYS}, (last_quarter + 1) / (quarter_before + 1), 1)"
-    growth = f"least(greatest({growth}, 1 / {MAX_QUARTERLY_GROWTH}D), {MAX_QUARTERLY_GROWTH}D)"
-    rhythm = f"(weekday_orders[day % 7] + {PRIOR_WEEKDAY_ORDERS}) / (all_orders / 7 + {PRIOR_WEEKDAY_ORDERS})"
-    expected = f"{level} * pow({growth}, 0.5 + day / {QUARTER_DAYS}) * {rhythm} AS expected_orders"
-    return overall.selectExpr("*", ahead).selectExpr("day", expected, "total_weight", "mean_order_value")
+    level = F.col("last_quarter") / F.least("known_days", F.lit(QUARTER_DAYS))
+    observed_growth = (F.col("last_quarter") + 1) / (F.col("quarter_before") + 1)
+    bounded_growth = F.least(F.greatest(observed_growth, F.lit(1 / MAX_QUARTERLY_GROWTH)), F.lit(MAX_QUARTERLY_GROWTH))
+    growth = F.when(F.col("known_days") >= 2 * QUARTER_DAYS, bounded_growth).otherwise(1.0)
+    # The level is that of the middle of the last quarter, half a quarter before the start.
+    trend = F.pow(growth, 0.5 + day / QUARTER_DAYS)
+    rhythm = (F.col("by_weekday")[day % 7] + PRIOR_WEEKDAY_ORDERS) / (F.col("mean_weekday") + PRIOR_WEEKDAY_ORDERS)
+    expected = (level * trend * rhythm).alias("expected_orders")
+    return overall.withColumn("day", days_ahead).select("day", expected, "total_weight", "mean_order_value")

@@ -18,6 +18,10 @@ from orderloom.session import side_by_side
 from orderloom.sinks.scratch import materialize, materialize_with
 from orderloom.sources.tables import Shop
 
+# What explains the two legs of a delivery, in the form that ``GroupEffects`` takes.
+_HANDOVER_FACTORS = {"seller_id": 5}
+_TRANSIT_FACTORS = {"state": 3, "month": 10, "region": 30}
+
 # The last one is the time that is left for the carrier once the seller has handed over.
 _FEATURES = (
     "transit",
@@ -49,7 +53,7 @@ def late_risk(shop: Shop, cutoff: date) -> DataFrame:
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-5).fit(training)
     weights = model.coefficients.toArray().tolist()
-    log_odds = sum((feature * weight for feature, weight in zip(features, weights, strict=True)), F.lit(model.intercept))
+    log_odds = model.intercept + sum(feature * weight for feature, weight in zip(features, weights, strict=True))
     risk = (1 / (1 + F.exp(-log_odds))).alias("late_probability")
     return examples.where("NOT is_training").select("order_id", "is_late", risk)
 
@@ -81,12 +85,12 @@ def _with_expected_days(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Add the expected ``transit`` and ``handover``, as logarithms. An order waits for its slowest seller."""
 
     def with_transit() -> DataFrame:
-        return GroupEffects(orders, "actual_transit", {"state": 3, "month": 10, "region": 30}).predict(orders, "transit")
+        return GroupEffects(orders, "actual_transit", _TRANSIT_FACTORS).predict(orders, "transit")
 
     def handovers() -> DataFrame:
         sellers = items.select("order_id", "seller_id").union(orders.selectExpr("order_id", "NULL")).distinct()
         sellers = materialize(lookup(sellers, orders.select("order_id", "actual_handover"), "order_id"), "sellers")
-        expected = GroupEffects(sellers, "actual_handover", {"seller_id": 5}).predict(sellers, "handover")
+        expected = GroupEffects(sellers, "actual_handover", _HANDOVER_FACTORS).predict(sellers, "handover")
         slowest = "coalesce(max(handover) FILTER (WHERE seller_id IS NOT NULL), max(handover)) AS handover"
         return expected.groupBy("order_id").agg(F.expr(slowest), F.count("seller_id").alias("n_sellers"))
 

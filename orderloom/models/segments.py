@@ -16,15 +16,17 @@ _SEEDS = (1, 2, 3)
 
 def segment_buyers(buyers: DataFrame, n_segments: int = 5) -> DataFrame:
     """From ``reports.buyers.lifetime_value``: each buyer's ``segment``, numbered from 1 by rising mean spend."""
-    spreads = ", ".join(f"struct(avg({x}), IF(min({x}) < max({x}), stddev_pop({x}), 0))" for x in _COORDINATES)
+    coordinates = [F.expr(coordinate) for coordinate in _COORDINATES]
+    # Rounding can give a constant coordinate a tiny spread, which scaling would then blow up.
+    moments = [F.struct(F.avg(x), F.when(F.min(x) < F.max(x), F.stddev_pop(x))) for x in coordinates]
     buyers = buyers.select("customer_unique_id", "recency_days", "n_orders", "total_revenue")
-    buyers, scales = materialize_with(buyers, "buyers", F.expr(f"array({spreads})"))
+    buyers, scales = materialize_with(buyers, "buyers", F.struct(*moments))
     if not any(spread for _, spread in scales):
         return buyers.withColumn("segment", F.lit(1))
 
     scaled = [
-        (F.expr(coordinate) - mean) / spread if spread else F.lit(0.0)
-        for coordinate, (mean, spread) in zip(_COORDINATES, scales, strict=True)
+        (coordinate - mean) / spread if spread else F.lit(0.0)
+        for coordinate, (mean, spread) in zip(coordinates, scales, strict=True)
     ]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
@@ -35,4 +37,5 @@ def segment_buyers(buyers: DataFrame, n_segments: int = 5) -> DataFrame:
     clustered = best.transform(points)
     by_spend = clustered.groupBy("prediction").agg(F.avg("total_revenue").alias("spend")).collect()
     clusters = [row.prediction for row in sorted(by_spend, key=lambda row: (row.spend, row.prediction))]
-    return clustered.select(*buyers.columns, F.array_position(F.lit(clusters), F.col("prediction")).cast("int").alias("segment"))
+    segment = F.array_position(F.lit(clusters), F.col("prediction")).cast("int")
+    return clustered.select(*buyers.columns, segment.alias("segment"))

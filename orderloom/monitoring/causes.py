@@ -73,12 +73,13 @@ def failed_runs(logs: DataFrame) -> DataFrame:
         last(f"IF(startswith(message, '{METRICS_PREFIX}'), '', message)", "log_level = 'ERROR'").alias("message"),
     )
     failed = computed_once(runs).where(f"nvl2(report, report.status = '{FAILED}', message IS NOT NULL)")
-    texts = (F.nullif(text, F.lit("")) for text in (_without_frames(F.col("report.error")), F.col("trace"), F.col("message")))
-    error = F.coalesce(*texts, F.lit("no reason logged")).alias("error")
+    texts = (_without_frames(F.col("report.error")), F.col("trace"), F.col("message"))
+    error = F.coalesce(*(F.nullif(text, F.lit("")) for text in texts), F.lit("no reason logged")).alias("error")
     return failed.select("correlation_id", "failed_at", error, F.isnotnull("trace").alias("has_trace"))
 
 
 def masked(text: Column) -> Column:
+    """The text with a wildcard in place of each value, and one for a whole list of values."""
     return reduce(lambda so_far, pattern: F.regexp_replace(so_far, pattern, WILDCARD), _VALUE_PATTERNS, text)
 
 
@@ -100,5 +101,6 @@ def _wider_templates(templates: DataFrame, min_variants: int) -> DataFrame:
         .selectExpr("id", "position", f"md5({wider}) AS rest")
     )
     common = variants.groupBy("rest").count().where(f"count >= {min_variants}")
-    best = lookup(variants, common, "rest").groupBy("id").agg(F.expr("max(struct(count, position)).position AS position"))
+    widest = F.expr("max(struct(count, position)).position AS position")
+    best = lookup(variants, common, "rest").groupBy("id").agg(widest)
     return worded.join(best, "id").selectExpr("template", f"{wider} AS wider")

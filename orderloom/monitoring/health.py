@@ -1,6 +1,6 @@
 """How jobs are doing over time. Every function takes ``monitoring.logs.final_metrics``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import is_finite
@@ -22,7 +22,8 @@ def daily_health(runs: DataFrame) -> DataFrame:
         F.expr("sum(output_row_count) AS rows_out"),
     )
     group = ["job_name", "run_date"]
-    durations = ranked_values(runs.withColumn("run_date", F.to_date("finished_at")), group, "duration_seconds", *partials)
+    dated = runs.withColumn("run_date", F.to_date("finished_at"))
+    durations = ranked_values(dated, group, "duration_seconds", *partials)
     return durations.groupBy(*group).agg(
         F.expr("sum(runs) AS n_runs"),
         F.expr("sum(failures) AS n_failed"),
@@ -41,13 +42,16 @@ def drop_rate_alerts(runs: DataFrame, look_back: int = 10, min_runs: int = 3, ma
     """
     judged = runs.where((F.col("status") == SUCCESS) & F.isnotnull("job_name") & is_finite("drop_percentage"))
     judged = judged.select("correlation_id", "job_name", "finished_at", "drop_percentage")
-    with_recent = OrderedRows.of(judged, ["job_name"], _RUN_ORDER).with_look_back(
-        look_back,
-        lambda window: {"recent": F.sort_array(F.collect_list("drop_percentage").over(window.rowsBetween(-look_back, -1)))},
-    )
-    median = "(recent[int((size(recent) - 1) / 2)] + recent[int(size(recent) / 2)]) / 2"
-    compared = with_recent.rows.selectExpr(*judged.columns, f"IF(size(recent) >= {min_runs}, {median}, NULL) AS baseline")
-    return compared.withColumn("is_alert", F.expr(f"coalesce(round(drop_percentage - baseline, 3) > {margin}, false)"))
+
+    def recent(runs_in_order: WindowSpec) -> dict[str, Column]:
+        just_before = runs_in_order.rowsBetween(-look_back, -1)
+        return {"recent": F.sort_array(F.collect_list("drop_percentage").over(just_before))}
+
+    with_recent = OrderedRows.of(judged, ["job_name"], _RUN_ORDER).with_look_back(look_back, recent).rows
+    median = F.expr("(recent[int((size(recent) - 1) / 2)] + recent[int(size(recent) / 2)]) / 2")
+    compared = with_recent.select(*judged.columns, F.when(F.size("recent") >= min_runs, median).alias("baseline"))
+    excess = F.round(F.col("drop_percentage") - F.col("baseline"), 3)
+    return compared.withColumn("is_alert", (excess > margin).eqNullSafe(True))
 
 
 def outages(runs: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ def traces(logs: DataFrame) -> DataFrame:
     that floods the log still gives small groups.
     """
     lines = structured_lines(logs).select("event_id", "correlation_id", "logged_at", "log_level", "message").distinct()
-    minutes = with_metrics(lines).groupBy("correlation_id", F.expr("floor(unix_millis(logged_at) / 60000) AS minute")).agg(
+    minute = F.expr("floor(unix_millis(logged_at) / 60000) AS minute")
+    minutes = with_metrics(lines).groupBy("correlation_id", minute).agg(
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(log_level = 'WARNING') AS n_warnings"),
         F.expr("count_if(log_level = 'ERROR') AS n_errors"),
@@ -29,7 +30,7 @@ def traces(logs: DataFrame) -> DataFrame:
         F.expr("timestamp_millis(min(times[0])) AS started_at"),
         F.expr("max(last_line).logged_at AS ended_at"),
         *(F.sum(name).alias(name) for name in ("n_lines", "n_warnings", "n_errors")),
-        F.expr(f"max({silence}) AS longest_silence_ms"),
+        F.expr(f"IF(sum(n_lines) > 1, coalesce(max({silence}), 0), NULL) AS longest_silence_ms"),
         F.expr("max(last_line).message AS last_message"),
         F.expr("nvl2(max(last_report), max(last_report).status, 'unfinished') AS outcome"),
     )

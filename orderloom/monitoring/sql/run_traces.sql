@@ -1,6 +1,7 @@
 -- uses: parse_job_logs, logged_run_metrics
 WITH line AS (
-    SELECT *, epoch_ms(logged_at) - epoch_ms(lag(logged_at) OVER run) AS silence, lead(event_id) OVER run IS NULL AS is_last
+    SELECT *, epoch_ms(logged_at) - epoch_ms(lag(logged_at) OVER run) AS silence,
+           lead(event_id) OVER run IS NULL AS is_last
     FROM parse_job_logs WHERE is_structured
     WINDOW run AS (PARTITION BY correlation_id ORDER BY logged_at, event_id)
 )

@@ -11,24 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
-from orderloom.sinks.scratch import materialize, materialize_with
+from orderloom.operators.joins import lookup, union_all
+from orderloom.sinks.scratch import LoopTable, materialize, materialize_with
 
 PARTNERS_PER_BLOCK = 256
 
 
 class Baskets:
-    """The distinct non-null ``item`` values of each ``basket``, numbered so that later steps move little."""
+    """The distinct non-null ``item`` values of each ``basket``, numbered so that later steps move little.
+
+    Two tables are stored. ``_items`` has a row per item that shares a basket: its ``name``, its number of
+    baskets (``n_baskets``) and of shared ones (``n_shared``), the ``weight`` of all its links, and its
+    ``largest`` basket. ``_postings`` has a row per item and shared basket, with the basket's ``size`` and
+    the item's largest basket as its ``home``.
+    """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
-        members = rows.selectExpr(f"{basket} AS basket_name", f"{item} AS name").dropna().distinct()
+        members = rows.select(F.col(basket).alias("basket_name"), F.col(item).alias("name")).dropna().distinct()
         members = materialize(members, "members")
+        baskets = members.groupBy("basket_name").agg(F.count("*").alias("size"))
         baskets, self.n_baskets = materialize_with(
-            members.groupBy("basket_name")
-            .agg(F.expr("count(*) AS size"))
-            .withColumn("basket", F.monotonically_increasing_id()),
-            "baskets",
-            F.count("*"),
+            baskets.withColumn("basket", F.monotonically_increasing_id()), "baskets", F.count("*")
         )
         members = lookup(members, baskets, "basket_name")
         items = members.groupBy("name").agg(
@@ -37,14 +40,13 @@ class Baskets:
             F.expr("sum(size - 1) AS weight"),
             F.expr("max(struct(size, basket)) AS largest"),
         )
-        # An item that shares no basket has no pairs, neighbors or rank.
         self._items, (self._n_items, self._weight) = materialize_with(
             items.where("weight > 0").withColumn("item", F.monotonically_increasing_id()),
             "items",
             F.struct(F.count("*"), F.sum("weight")),
         )
-        postings = lookup(members.where("size > 1"), self._items, "name")
-        self._postings = materialize(postings.selectExpr("basket", "size", "item", "largest.basket AS home"), "postings")
+        shared = lookup(members.where("size > 1"), self._items, "name")
+        self._postings = materialize(shared.selectExpr("basket", "size", "item", "largest.basket AS home"), "postings")
 
     def repeated_pairs(self) -> DataFrame:
         """Items that share at least two baskets: item_a < item_b, n_together, and n_a and n_b baskets each.
@@ -94,13 +96,12 @@ class Baskets:
         teleport = (1 - damping) / self._n_items
         start = teleport + damping * F.col("weight") / self._weight
         scores = self._items.select("item", "n_shared", "weight", start.alias("score"), start.alias("previous"))
-        momentum, residual = 1.0, float("inf")
+        table, momentum, residual = LoopTable("scores"), 1.0, float("inf")
         while residual > tolerance * teleport:
             stepped = self._inflow(scores).withColumn("stepped", teleport + damping * F.col("inflow"))
             accelerated = F.col("previous") + momentum * F.expr("stepped - previous")
-            scores, residual = materialize_with(
+            scores, residual = table.advance(
                 stepped.withColumns({"score": accelerated, "previous": F.col("score")}).drop("inflow"),
-                "scores",
                 F.expr("max(abs(stepped - previous))"),
             )
             momentum = 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
@@ -110,9 +111,12 @@ class Baskets:
         """Add what each item receives from its neighbors: all that its baskets receive, less its own part."""
         members = self._postings.select("basket", "item")
         sent = lookup(members, scores.selectExpr("item", "score / weight AS share"), "item")
-        pooled = sent.groupBy("basket").agg(F.expr("sum(share) AS pool"))
-        received = lookup(members, pooled, "basket").groupBy("item").agg(F.expr("sum(pool) AS pools"))
-        return received.join(scores, "item").selectExpr(*scores.columns, "pools - n_shared * score / weight AS inflow")
+        pooled = sent.groupBy("basket").agg(F.expr("sum(share) AS inflow"))
+        received = lookup(members, pooled, "basket").drop("basket")
+        # The item's own row joins the aggregation, which spares a join for getting its columns back.
+        own_part = scores.withColumn("inflow", F.expr("-n_shared * score / weight"))
+        sums = [F.sum(name).alias(name) for name in own_part.columns if name != "item"]
+        return union_all([own_part, received]).groupBy("item").agg(*sums)
 
     @staticmethod
     def _partners(members: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.sinks.scratch import materialize_with
+from orderloom.sinks.scratch import LoopTable
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(f"{one_end} <> {other_end}").select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
-    links, n_moved = materialize_with(links.distinct(), "links", F.count("*"))
+    table = LoopTable("links")
+    links, n_moved = table.advance(links.distinct(), F.count("*"))
     while n_moved:
-        links, n_moved = materialize_with(_small_star(_large_star(links)), "links", F.count_if("moved"))
+        links, n_moved = table.advance(_small_star(_large_star(links)), F.count_if("moved"))
     return links.selectExpr("high AS node", "low AS root")
 
 

@@ -8,24 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import quoted
 
-def keep_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], count_as: str | None = None) -> DataFrame:
+
+def keep_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], **figures: Column) -> DataFrame:
     """The least row of each key by ``preference``; other columns are dropped. Also works on a stream.
 
     This is an aggregation, so every task cuts its copies of a key down to one before the shuffle.
-    ``count_as`` names an extra column for the number of copies.
+    ``figures`` are further aggregates over all copies, such as their number.
     """
-    ranking = ", ".join(f"{_quoted(name)} IS NULL AS _null_{i}, {_quoted(name)}" for i, name in enumerate(preference))
-    return _keep(rows, key, preference, f"min(struct({ranking}))", count_as)
+    ranking = []
+    for position, name in enumerate(map(quoted, preference)):
+        # Structs compare field by field with nulls first, so a flag in front of each value puts them last.
+        ranking += [F.expr(f"{name} IS NULL AS _is_null_{position}"), name]
+    return _keep(rows, key, preference, F.min(F.struct(*ranking)), figures)
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """The whole row of each key that is greatest by ``recency``, nulls first. Also works on a stream."""
-    values = [*recency, *(name for name in rows.columns if name not in key and name not in recency)]
-    return _keep(rows, key, values, f"max(struct({', '.join(map(_quoted, values))}))")
+    values = [*recency, *(name for name in rows.columns if name not in (*key, *recency))]
+    return _keep(rows, key, values, F.max(F.struct(*map(quoted, values))), {})
 
 
 def mark_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], mark: str) -> DataFrame:
@@ -34,9 +39,9 @@ def mark_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], m
     Identical copies cannot be told apart by a hash, so the input partition serves as the salt: copies
     first compete with those read alongside them, and only these winners meet in one place.
     """
-    order = [F.asc_nulls_last(name) for name in preference]
+    order = [F.asc_nulls_last(quoted(name)) for name in preference]
     heat = Window.partitionBy(*key, "_split").orderBy(*order)
-    final = Window.partitionBy(*key, F.expr("IF(_won_heat, NULL, _split)")).orderBy(*order)
+    final = Window.partitionBy(*key, F.when(~F.col("_won_heat"), F.col("_split"))).orderBy(*order)
     return (
         rows.withColumn("_split", F.spark_partition_id())
         .withColumn("_won_heat", F.row_number().over(heat) == 1)
@@ -46,15 +51,9 @@ def mark_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], m
 
 
 def _keep(
-    rows: DataFrame, key: Sequence[str], values: Sequence[str], choice: str, count_as: str | None = None
+    rows: DataFrame, key: Sequence[str], values: Sequence[str], choice: Column, figures: dict[str, Column]
 ) -> DataFrame:
-    aggregates = [f"{choice} AS _kept"]
-    output = [("" if name in key else "_kept.") + _quoted(name) for name in rows.columns if name in (*key, *values)]
-    if count_as:
-        aggregates.append(f"count(*) AS {count_as}")
-        output.append(count_as)
-    return rows.groupBy(*key).agg(*map(F.expr, aggregates)).selectExpr(*output)
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    """Aggregate to the chosen struct of ``values``, and unpack it into the column order of ``rows``."""
+    chosen = rows.groupBy(*key).agg(choice.alias("_kept"), *(figure.alias(name) for name, figure in figures.items()))
+    sources = {name: quoted(name) for name in key} | {name: f"_kept.{quoted(name)}" for name in values}
+    return chosen.selectExpr(*(sources[name] for name in rows.columns if name in sources), *figures)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from orderloom.functions.columns import quoted
+
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with ``columns`` (by default all) fixed as values for whatever follows.
@@ -11,7 +13,7 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     generator of one row stays inside generated code. With all columns fixed, branches that start here
     have identical plans below this point and share its shuffles.
     """
-    names = [f"`{name}`" for name in rows.columns]
-    fixed = [f"`{name}`" for name in columns] or names
+    names = [quoted(name) for name in rows.columns]
+    fixed = [quoted(name) for name in columns] or names
     free = [name for name in names if name not in fixed]
     return rows.selectExpr(*free, f"inline(array(struct({', '.join(fixed)})))").selectExpr(*names)

@@ -38,9 +38,11 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows as an ordinary table again."""
         return self.sliced.drop(_SLICE)
 
     def where(self, condition: Column | str) -> OrderedRows:
+        """Keep some of the rows, without slicing them anew."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def with_running_sums(self, **amounts: Column) -> OrderedRows:

@@ -28,10 +28,12 @@ def ranked_values(rows: DataFrame, group: Sequence[str], value: str, *partials:
 
 def exact_percentile(value: str, fraction: float) -> Column:
     """Aggregate over ``ranked_values``: the value at position ``fraction * (n - 1)``, interpolated linearly."""
-    position = f"{fraction}D * (_upto_overall - 1)"
-    weight = f"max({position} - floor({position}))"
-    below, above = (
-        f"max(IF({neighbor}({position}) BETWEEN _upto - n_values AND _upto - 1, {value}, NULL))"
-        for neighbor in ("floor", "ceil")
-    )
-    return F.expr(f"IF({below} = {above}, {below}, {below} * (1 - {weight}) + {above} * {weight})")
+    position = fraction * (F.col("_upto_overall") - 1)
+
+    def value_at(index: Column) -> Column:
+        is_here = index.between(F.col("_upto") - F.col("n_values"), F.col("_upto") - 1)
+        return F.max(F.when(is_here, F.col(value)))
+
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    weight = F.max(position - F.floor(position))
+    return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.dedupe import keep_least
 from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import union_all
-from orderloom.operators.validation import is_complete, require_columns
+from orderloom.operators.validation import is_complete
 from orderloom.plans.cleaning import with_amounts
 from orderloom.plans.order_lines import join_chosen
 from orderloom.schema import ORDERS, PUBLISHED_COLUMNS, PUBLISHED_STATUSES, PUBLISHED_TABLE, TableRules
@@ -74,15 +74,15 @@ class AccountedLines:
 
 def _tally(raw: DataFrame, rules: TableRules) -> DataFrame:
     """The chosen row and number of ``_copies`` per key and pattern of missing values."""
-    require_columns(raw, rules.required, rules.name)
     rows = narrowed(raw, rules)
     gaps = {f"_no_{name}": F.isnull(name) for name in rules.not_null}
     marked = rows.withColumns({"_complete": is_complete(rows, rules.not_null), **gaps})
-    tally = keep_least(marked, [*rules.key, "_complete", *gaps], rules.preference_among(rows.columns), "_copies")
-    return computed_once(tally)
+    group = [*rules.key, "_complete", *gaps]
+    return computed_once(keep_least(marked, group, rules.preference_among(rows.columns), _copies=F.count("*")))
 
 
 def _count_rules(tally: DataFrame, rules: TableRules, statuses: Sequence[str]) -> DataFrame:
+    """All counts of one table from one aggregate. Each entry says how many raw rows a tally row adds to a rule."""
     counts = [
         ("input", "", "_copies"),
         *(("null", name, f"IF(_no_{name}, _copies, 0)") for name in rules.not_null),

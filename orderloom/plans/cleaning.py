@@ -30,6 +30,7 @@ def validate(raw: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def validate_shop(shop: Shop) -> Shop:
+    """``validate`` for all three tables."""
     return Shop(*(validate(raw, rules) for raw, rules in shop.with_rules()))
 
 
@@ -66,6 +67,7 @@ def drop_bad_amounts(items: DataFrame) -> DataFrame:
 
 
 def with_total_value(items: DataFrame) -> DataFrame:
+    """Add ``total_value``, the typed price plus freight in whole cents."""
     return items.withColumn("total_value", line_total("price", "freight_value"))
 
 

@@ -15,9 +15,11 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.cleaning import (
     chosen_rows,
     clean_order_items,
+    deduplicate,
     finite_lines,
     keep_statuses,
     priced_items,
+    validate_shop,
     with_normal_state,
     with_times,
 )
@@ -30,7 +32,8 @@ def order_lines(shop: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES) -> Dat
 
     Pass ``shop.narrowed(...)`` to read and shuffle only some of them.
     """
-    return join_chosen(Shop(*(chosen_rows(raw, rules) for raw, rules in shop.with_rules())), statuses)
+    chosen = (deduplicate(rows, rules) for rows, rules in validate_shop(shop).with_rules())
+    return join_chosen(Shop(*chosen), statuses)
 
 
 def join_chosen(chosen: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES) -> DataFrame:

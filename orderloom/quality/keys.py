@@ -2,31 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import lookup
 from orderloom.plans.cleaning import validate
 from orderloom.schema import TableRules
 from orderloom.sources.tables import Shop
 
 
 def key_conflicts(raw: DataFrame, rules: TableRules) -> DataFrame:
-    """The keys of a table whose copies differ, so that the choice between them changes the data."""
-    versions = validate(raw, rules).groupBy(*raw.columns).count()
-    differing = ", ".join(
-        f"IF(min({name}) <> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)"
-        for name in raw.columns
-        if name not in rules.key
+    """The keys of a table whose copies differ, so that the choice between them changes the data.
+
+    Few keys repeat at all. They are found from the key columns alone, and only their rows are compared.
+    """
+    rows = validate(raw, rules)
+    repeated = rows.groupBy(*rules.key).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+    versions = lookup(rows, repeated, rules.key).distinct()
+    differing = [F.when(_has_several_values(name), name) for name in raw.columns if name not in rules.key]
+    keys = versions.groupBy(*rules.key, "n_copies").agg(
+        F.count("*").alias("n_versions"), F.concat_ws(",", *differing).alias("differing_columns")
     )
-    keys = versions.groupBy(*rules.key).agg(
-        F.expr("sum(count) AS n_copies"),
-        F.expr("count(*) AS n_versions"),
-        F.expr(f"concat_ws(',', {differing}) AS differing_columns"),
-    )
-    return keys.where("n_versions > 1").selectExpr(
-        f"'{rules.name}' AS table_name",
-        f"{rules.key[0]} AS key_id",
-        "order_item_id" if "order_item_id" in rules.key else "bigint(NULL) AS order_item_id",
+    line_number = F.col("order_item_id") if "order_item_id" in rules.key else F.lit(None).cast("bigint")
+    return keys.where("n_versions > 1").select(
+        F.lit(rules.name).alias("table_name"),
+        F.col(rules.key[0]).alias("key_id"),
+        line_number.alias("order_item_id"),
         "n_copies",
         "n_versions",
         "differing_columns",
@@ -40,11 +41,19 @@ def orphan_keys(shop: Shop) -> DataFrame:
     return by_order.union(by_customer)
 
 
+def _has_several_values(name: str) -> Column:
+    """Aggregate: whether a column has more than one value, null counting as one."""
+    is_partly_null = F.count(name).between(1, F.count("*") - 1)
+    return (F.min(name) != F.max(name)) | is_partly_null
+
+
 def _one_sided(key: str, **sides: DataFrame) -> DataFrame:
-    """Counting both sides in one aggregation finds both directions, and has no join that could skew."""
+    """The ids that only one of two tables has; each table is passed under the name of that problem.
+
+    Counting both sides in one aggregation finds both directions, and has no join that could skew.
+    """
     (left_problem, left), (right_problem, right) = sides.items()
     ids = left.selectExpr(f"{key} AS key_id", "true AS is_left").union(right.selectExpr(key, "false"))
-    counts = ids.dropna().groupBy("key_id").agg(F.expr("count(*) AS n_rows"), F.expr("count_if(is_left) AS n_left"))
-    return counts.where("n_left IN (0, n_rows)").selectExpr(
-        f"IF(n_left > 0, '{left_problem}', '{right_problem}') AS problem", "key_id", "n_rows"
-    )
+    counts = ids.dropna().groupBy("key_id").agg(F.count("*").alias("n_rows"), F.count_if("is_left").alias("n_left"))
+    problem = F.when(F.col("n_left") > 0, left_problem).otherwise(right_problem)
+    return counts.where("n_left IN (0, n_rows)").select(problem.alias("problem"), "key_id", "n_rows")

@@ -1,6 +1,7 @@
 SELECT problem, key_id, count(*) AS n_rows
 FROM (
-    SELECT 'item_without_order' AS problem, order_id AS key_id FROM shop_order_items ANTI JOIN shop_orders USING (order_id)
+    SELECT 'item_without_order' AS problem, order_id AS key_id
+    FROM shop_order_items ANTI JOIN shop_orders USING (order_id)
     UNION ALL
     SELECT 'order_without_items', order_id FROM shop_orders ANTI JOIN shop_order_items USING (order_id)
     UNION ALL

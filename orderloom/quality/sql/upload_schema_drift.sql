@@ -4,7 +4,8 @@ WITH step AS (
     FROM upload_files QUALIFY previous_snapshot IS NOT NULL
 ), compared AS (
     SELECT step.*, column_name,
-           any_value(c) FILTER (c.snapshot = previous_snapshot) AS was, any_value(c) FILTER (c.snapshot = step.snapshot) AS now
+           any_value(c) FILTER (c.snapshot = previous_snapshot) AS was,
+           any_value(c) FILTER (c.snapshot = step.snapshot) AS now
     FROM step JOIN infer_upload_schemas c
         ON c.table_name = step.table_name AND c.snapshot IN (step.snapshot, previous_snapshot)
     GROUP BY ALL

@@ -7,7 +7,8 @@ WITH expected AS (
     FROM (SELECT DISTINCT snapshot FROM upload_files)
 )
 SELECT snapshot, table_name, file_id IS NOT NULL AS file_present, coalesce(n_records, 0) AS row_count,
-       coalesce(array_to_string([name FOR name IN required IF names IS NULL OR NOT list_contains(names, name)], ','), '')
+       coalesce(array_to_string(
+           [name FOR name IN required IF names IS NULL OR NOT list_contains(names, name)], ','), '')
            AS missing_columns,
        missing_columns = '' AND row_count > 0 AS is_valid
 FROM expected

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import is_finite, parse_amount
+from orderloom.functions.columns import quoted
 from orderloom.functions.times import MICROS_PER_SECOND, micros_between, parse_time
 from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import lookup, union_all
@@ -21,8 +22,9 @@ MILESTONES = {"purchased": PURCHASED_AT, "approved": APPROVED_AT, "shipped": SHI
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     """Per column: rows, nulls, blanks, exact distinct values and the longest value, from one scan."""
-    cells = ", ".join(f"CAST(`{name}` AS string)" for name in rows.columns)
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (position, value)").groupBy("position", "value").count()
+    cells = F.array(*(F.col(quoted(name)).cast("string") for name in rows.columns))
+    values = rows.select(F.posexplode(cells).alias("position", "value")).groupBy("position", "value").count()
+    # A count of zero for every column gives a table without rows a profile too.
     every_column = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id) AS position", "0L AS count")
     figures = (
         "sum(count) AS row_count",

@@ -12,6 +12,7 @@ PACKAGES = ("jobs", "plans", "quality", "history", "reports", "customers", "moni
 
 
 def all_queries() -> dict[str, Query]:
+    """Each query takes a session and the folder that holds the raw tables."""
     modules = [importlib.import_module(f"orderloom.{package}.queries") for package in PACKAGES]
     return {
         name: member

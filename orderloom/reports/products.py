@@ -20,7 +20,8 @@ def revenue_concentration(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_items"), money_sum("total_value").alias("total_revenue"))
         .where("total_revenue > 0")
     )
-    ranking = OrderedRows.of(products.withColumn("best_first", -F.col("total_revenue")), [], ["best_first", "product_id"])
+    sortable = products.withColumn("best_first", -F.col("total_revenue"))
+    ranking = OrderedRows.of(sortable, group=[], order=["best_first", "product_id"])
     ranked = ranking.with_running_sums(revenue_rank=F.lit(1), earned=F.col("total_revenue")).rows
     return ranked.selectExpr(*products.columns, "revenue_rank", "earned / earned_overall AS cumulative_share")
 

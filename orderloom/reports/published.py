@@ -14,10 +14,12 @@ _QUANTILE_ACCURACY = 1000
 
 
 def preview(table: DataFrame, n_rows: int = 10) -> DataFrame:
+    """Any few rows, for a first look."""
     return table.limit(n_rows)
 
 
 def statuses(table: DataFrame) -> DataFrame:
+    """The order statuses that got through the job's filter."""
     return table.select("order_status").distinct()
 
 
@@ -29,6 +31,7 @@ def revenue_by_city(table: DataFrame) -> DataFrame:
 
 
 def top_cities(table: DataFrame, n_cities: int = 10) -> DataFrame:
+    """The cities with the most revenue; ties go to the lesser name."""
     return revenue_by_city(table).orderBy(F.desc("total_revenue"), F.asc_nulls_last("customer_city")).limit(n_cities)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import money_sum
+from orderloom.functions.amounts import money_sum, to_cents
 from orderloom.functions.times import day_of, month_of
 from orderloom.operators.fence import computed_once
 from orderloom.schema import PURCHASED_AT
@@ -16,15 +16,15 @@ ACTIVE_DAYS = 28
 
 def order_totals(orders: DataFrame) -> DataFrame:
     """Each order's number of lines, its sums in cents, and the share of freight in its total."""
-    totals = orders.selectExpr(
+    totals = orders.select(
         "order_id",
         "customer_id",
         "customer_state",
         PURCHASED_AT,
         "n_items",
-        "round(price, 2) AS price_total",
-        "round(freight_value, 2) AS freight_total",
-        "round(total_value, 2) AS order_total",
+        to_cents("price").alias("price_total"),
+        to_cents("freight_value").alias("freight_total"),
+        to_cents("total_value").alias("order_total"),
     )
     return totals.withColumn("freight_share", F.try_divide("freight_total", "order_total"))
 

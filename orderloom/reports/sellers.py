@@ -28,8 +28,9 @@ def scorecard(lines: DataFrame) -> DataFrame:
         exact_percentile("price", 0.5).alias("median_price"),
         F.expr("try_divide(sum(n_late), sum(n_timed)) AS late_handover_rate"),
     )
+    counts = ("n_items", "n_orders", "n_products", "n_buyers")
     return figures.join(reach, "seller_id").select(
-        "seller_id", "n_items", "n_orders", "n_products", "n_buyers", "total_revenue", "median_price", "late_handover_rate"
+        "seller_id", *counts, "total_revenue", "median_price", "late_handover_rate"
     )
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Days and months are UTC throughout, and joins count on adaptive execution to split hot keys.
+# Always applied: days and months are UTC throughout, and joins count on adaptive execution to split hot keys.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -20,33 +21,72 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Defaults for sessions that the library starts itself. Microsecond timestamps carry the Parquet
-# statistics that let a date filter skip row groups.
-DEFAULT_SETTINGS = {
+# Applied unless the session has a value of its own.
+PREFERRED_SETTINGS = {
+    # The rows of a hot key compress well, so in bytes its partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Microsecond timestamps carry the Parquet statistics that let a date filter skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Most plans start with the same cleaning stages, which this lets them compile only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return prepare(builder.getOrCreate())
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every reader in ``orderloom.sources`` calls this."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the library's settings to a running session. Every reader in ``orderloom.sources`` calls this."""
+    for name, value in (not_yet_set(spark, PREFERRED_SETTINGS) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 
 
-def start_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return prepare(builder.getOrCreate())
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` that nobody has chosen a value for."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the length of the block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def started_together(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+) -> Iterator[list[Future[Result]]]:
+    """Start ``action`` on every item, ``at_once`` of them sharing the cluster. The block ends when all have."""
+    with ThreadPoolExecutor(at_once) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
 
 
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Call ``action`` on every item, with up to ``at_once`` of their Spark jobs sharing the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    """The results of ``started_together``, in the order of ``items``."""
+    with started_together(spark, action, items, at_once) as pending:
         return [future.result() for future in pending]

@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old files before it writes the new ones, so a failed job leaves
 nothing. Here new data is written below ``_staging/``, which readers skip, and renamed into place once
-it is complete. Nothing is deleted: what gets replaced is kept below ``_replaced/`` for rolling back.
+it is complete. What gets replaced is not deleted, but kept below ``_replaced/`` for rolling back.
 Different folders can be written at the same time; each folder takes one writer at a time.
 """
 
@@ -13,24 +13,28 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from orderloom.sources.location import Location
+from orderloom.sources.location import Location, OwnFolder
 
 
 class FolderTable:
+    """The sub-folders of ``root``, each of which appears by a single rename."""
+
     def __init__(self, root: Location):
         self.root = root
 
-    def stage(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Location:
-        """Write ``rows`` where readers don't look, in place of what a stopped attempt left for ``name``."""
-        staged = self.root / f"_staging/{name}"
-        if staged.exists():
-            self._retire(staged)
+    def stage(self, label: str, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
+        """Write ``rows`` where readers don't look, in place of what a stopped attempt left under ``label``."""
+        staging = self.root / "_staging"
+        for leftover in staging.folders():
+            if leftover.name.rpartition(".")[0] == label:
+                self._retire(leftover)
+        staged = OwnFolder(staging, label)
         rows.write.parquet(str(staged), partitionBy=partition_by)
         return staged
 
-    def commit(self, staged: Location) -> Location:
-        """Make a staged folder visible under its name, in place of the previous one."""
-        target, parked = self.root / staged.name, self.root / f"_parked/{staged.name}"
+    def commit(self, staged: Location, name: str) -> Location:
+        """Make a staged folder visible as ``name``, in place of the previous one."""
+        target, parked = self.root / name, self.root / f"_parked/{name}"
         self._settle(parked)
         if not target.exists():
             staged.move_to(target)
@@ -43,7 +47,8 @@ class FolderTable:
         return target
 
     def replace(self, name: str, rows: DataFrame) -> Location:
-        return self.commit(self.stage(name, rows))
+        """Make ``rows`` the content of the folder ``name``."""
+        return self.commit(self.stage(name, rows), name)
 
     def add_once(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the folder unless it is there, and read it: a batch that comes again after a stop adds nothing."""
@@ -59,7 +64,8 @@ class FolderTable:
         staged = self.stage(f"by_{column}", rows, partition_by=column)
         partitions = staged.folders()
         for partition in partitions:
-            self.commit(partition)
+            self.commit(partition, partition.name)
+        staged.remove()
         written = {partition.name for partition in partitions}
         for value in emptied:
             old = self.root / f"{column}={value}"

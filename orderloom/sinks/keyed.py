@@ -2,7 +2,7 @@
 
 A batch of changes becomes the folder ``changes/version=N``, so writing costs as much as the batch and
 not as much as the table. ``base/version=N`` is a full copy as of a version. Readers lay the changes
-over the newest base. A version is written once: a batch that comes again after a stop adds nothing.
+over the newest base. A batch that comes again after a stop replaces its own version, so it counts once.
 """
 
 from __future__ import annotations
@@ -32,24 +32,26 @@ class KeyedTable:
         self._fields: list[StructField] | None = None
 
     def last_version(self) -> int | None:
+        """The newest version, or None if nothing has been written."""
         return max([*self._versions("base"), *self._versions("changes")], default=None)
 
     def write_all(self, version: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table as of ``version``."""
+        """Make ``rows`` the whole content of the table as of ``version``, unless that has been done."""
         self._fields = rows.schema.fields
         FolderTable(self.root / "base").add_once(f"version={version}", rows)
 
     def upsert(self, version: int, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
         """Insert or replace the keys of ``rows``, one row each, or remove those that meet ``remove_if``.
 
-        Returns ``rows`` as they were stored.
+        Returns ``rows`` as they were stored. A version that exists is written again rather than skipped,
+        because a stream commits its state only for a batch that has been read to the end.
         """
         self._fields = rows.schema.fields
         changes = rows.withColumn("_removed", F.lit(False) if remove_if is None else remove_if.eqNullSafe(True))
-        stored = FolderTable(self.root / "changes").add_once(f"version={version}", changes)
+        FolderTable(self.root / "changes").replace(f"version={version}", changes)
         if len(self._parts(version)[1]) >= self.compact_after:
             self.write_all(version, self.read(version))
-        return stored.drop("_removed")
+        return self._scan("changes", [version]).drop("_removed", "version")
 
     def read(self, as_of: float = math.inf) -> DataFrame:
         """The table as it is, or as it was after version ``as_of``."""

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import functions as F
 
-from orderloom.sources.location import Location, folder_name
+from orderloom.sources.location import Location, OwnFolder, folder_name
 from orderloom.sources.snapshots import FILE_PATTERN
 from orderloom.sources.tables import small_table
 from orderloom.sources.uploads import Uploads
@@ -38,7 +37,7 @@ def land_uploads(uploads: Uploads, dataset: Location, lines_per_part: int = LINE
     lines = uploads.lines.join(plan, "file_id").selectExpr(
         "file_id", "first_part + pmod(hash(line_id), n_parts) AS part", "line_id", f"{_LINE_TO_WRITE} AS line"
     )
-    staging = dataset / f"_staging/{uuid.uuid4().hex}"
+    staging = OwnFolder(dataset / "_staging", "uploads")
     (
         lines.unionByName(headers, allowMissingColumns=True)
         .repartitionById(sum(file["n_parts"] for file in files), "part")
@@ -53,6 +52,7 @@ def land_uploads(uploads: Uploads, dataset: Location, lines_per_part: int = LINE
         (staging / f"files/file_id={file['file_id']}").move_to(staging / f"snapshots/{file['snapshot']}/{file['name']}")
     for name in snapshots:
         (staging / f"snapshots/{name}").move_to(dataset / name)
+    staging.remove()
 
 
 def _plan_parts(uploads: Uploads, lines_per_part: int) -> list[dict]:

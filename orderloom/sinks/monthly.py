@@ -23,6 +23,8 @@ _MONTH = f"coalesce(date_format({PURCHASED_AT}, 'yyyy-MM'), '{UNKNOWN_MONTH}') A
 
 
 class MonthlyLines:
+    """A Parquet table with a folder ``purchase_month=YYYY-MM`` per month, and one for unknown purchase times."""
+
     def __init__(self, root: Location):
         self.root = root
         self._folders = FolderTable(root)
@@ -33,6 +35,7 @@ class MonthlyLines:
         return [month for month in stored if month != UNKNOWN_MONTH]
 
     def read(self) -> DataFrame:
+        """The nine columns and the month; a filter on the month skips the other folders."""
         return prepare(self.root.spark).read.schema(partitioned_schema(MONTH_COLUMN)).parquet(str(self.root))
 
     def publish(self, lines: DataFrame) -> None:

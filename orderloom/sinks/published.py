@@ -6,13 +6,13 @@ from datetime import datetime, timedelta, timezone
 from enum import Enum
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderloom.schema import PUBLISHED_SCHEMA
 from orderloom.session import prepare
 from orderloom.sinks.folders import FolderTable
-from orderloom.sources.location import Location, folder_name
+from orderloom.sources.location import Location, OwnFolder, folder_name, folder_value, partition_name
+from orderloom.sources.tables import small_table
 
 RUN_COLUMN = "run_timestamp"
 RUN_FORMAT = "%Y%m%d_%H%M%S"
@@ -20,6 +20,8 @@ _RUN_MARKER = "_RUN"
 
 
 class Layout(str, Enum):
+    """The folder that a run gets."""
+
     RUNS = "runs"
     """``<run timestamp>/``: a reader of the whole folder sees the rows of every run."""
     LATEST = "latest"
@@ -34,6 +36,8 @@ def partitioned_schema(column: str) -> StructType:
 
 
 class PublishedRuns:
+    """The output folder of the job. A run is first staged, out of sight, and then committed."""
+
     def __init__(self, root: Location, layout: Layout = Layout.RUNS):
         self.root = root
         self.layout = Layout(layout)
@@ -41,10 +45,12 @@ class PublishedRuns:
         self._spark = prepare(root.spark)
 
     def folder_of(self, run_timestamp: str) -> Location:
+        """Where a run is, or will be, published."""
         if self.layout is Layout.LATEST:
             return self.root / "latest"
-        prefix = f"{RUN_COLUMN}=" if self.layout is Layout.PARTITIONED else ""
-        return self.root / f"{prefix}{folder_name(run_timestamp)}"
+        if self.layout is Layout.PARTITIONED:
+            return self.root / partition_name(RUN_COLUMN, run_timestamp)
+        return self.root / folder_name(run_timestamp)
 
     def new_run_timestamp(self) -> str:
         """The current UTC second, or the next one that no published run has taken."""
@@ -53,22 +59,27 @@ class PublishedRuns:
             moment += timedelta(seconds=1)
         return moment.strftime(RUN_FORMAT)
 
-    def stage(self, run_timestamp: str, lines: DataFrame) -> Location:
+    def stage(self, run_timestamp: str, lines: DataFrame) -> OwnFolder:
         """Write a run, in the declared columns and types, without showing it to readers yet."""
         columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in PUBLISHED_SCHEMA]
-        staged = self._folders.stage(self.folder_of(run_timestamp).name, lines.selectExpr(*columns))
+        staged = self._folders.stage(folder_name(run_timestamp), lines.selectExpr(*columns))
         (staged / _RUN_MARKER).write_line(run_timestamp)
         return staged
 
-    def commit(self, staged: Location) -> Location:
+    def commit(self, run_timestamp: str, staged: Location) -> Location:
         """Show a staged run to readers, all at once."""
-        return self._folders.commit(staged)
+        return self._folders.commit(staged, self.folder_of(run_timestamp).name)
+
+    def recover(self) -> None:
+        """Bring back output that a stopped run had moved aside and not yet replaced."""
+        self._folders.recover()
 
     def read(self) -> DataFrame:
         """Everything that a reader of the output folder sees."""
         if not self.root.exists():
-            return self._spark.range(0).select(F.lit(None).alias("order_id")).to(self._schema)
-        return self._spark.read.schema(self._schema).options(**self._options).parquet(str(self.root))
+            return small_table(self._spark, [], self._schema.toDDL())
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(str(self.root), recursiveFileLookup=self.layout is not Layout.PARTITIONED)
 
     def read_run(self, run_timestamp: str) -> DataFrame:
         """The nine columns of one run. Neither lists nor opens the files of other runs."""
@@ -79,21 +90,21 @@ class PublishedRuns:
 
     def visible_runs(self) -> list[str]:
         """The timestamps of the runs that readers see, oldest first."""
-        markers = {folder.name: folder / _RUN_MARKER for folder in self.root.folders()}
-        return sorted(
-            marker.first_line() or "" if marker.exists() else name.removeprefix(f"{RUN_COLUMN}=")
-            for name, marker in markers.items()
-        )
+        return sorted(map(_run_in, self.root.folders()))
 
     def declare(self, table_name: str) -> DataFrame:
         """Make the output folder an external table of the catalog, or bring that table up to date."""
-        catalog = self._spark.catalog
+        catalog, is_partitioned = self._spark.catalog, self.layout is Layout.PARTITIONED
         if catalog.tableExists(table_name):
             self._require_own(table_name)
         else:
             self.root.create_folder()
-            catalog.createTable(table_name, self.root.qualified(), "parquet", self._schema, **self._options)
-        if self.layout is Layout.PARTITIONED:
+            arrangement = f"PARTITIONED BY ({RUN_COLUMN})" if is_partitioned else "OPTIONS (recursiveFileLookup true)"
+            self._spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({self._schema.toDDL()}) USING parquet {arrangement} LOCATION :path",
+                args={"name": table_name, "path": self.root.qualified()},
+            )
+        if is_partitioned:
             catalog.recoverPartitions(table_name)
         catalog.refreshTable(table_name)
         return self._spark.table(table_name)
@@ -108,6 +119,10 @@ class PublishedRuns:
     def _schema(self) -> StructType:
         return partitioned_schema(RUN_COLUMN) if self.layout is Layout.PARTITIONED else PUBLISHED_SCHEMA
 
-    @property
-    def _options(self) -> dict[str, str]:
-        return {} if self.layout is Layout.PARTITIONED else {"recursiveFileLookup": "true"}
+
+def _run_in(folder: Location) -> str:
+    """The run that a folder holds. One that was migrated or written by another tool goes by its name."""
+    marker = folder / _RUN_MARKER
+    if marker.exists():
+        return marker.first_line() or ""
+    return folder_value(folder.name.removeprefix(f"{RUN_COLUMN}="))

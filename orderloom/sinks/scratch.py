@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from orderloom.sources.location import Location
+from orderloom.sources.location import Location, OwnFolder
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A path nobody has used yet, in the shared folder named by ``spark.checkpoint.dir``."""
-    return Location(spark, _shared_folder(spark)) / f"orderloom/{label}-{uuid.uuid4().hex}"
+    return OwnFolder(Location(spark, _shared_folder(spark)) / "orderloom", label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -22,16 +21,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, so that later steps neither repeat the work nor lose it with an executor.
     Parquet also tells the planner the table's true size, which ``checkpoint()`` does not.
     """
-    path = str(scratch_folder(rows.sparkSession, label))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_with(rows: DataFrame, label: str, figure: Column) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of the aggregate ``figure``, taken while writing."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, figure.alias("figure")), label)
-    return stored, observation.get["figure"]
+    return LoopTable(label).advance(rows, figure)
+
+
+class LoopTable:
+    """The table that a loop carries from pass to pass. Only its newest state takes up space."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
+        """Store ``rows`` in place of the last state; return them read back, with the aggregate ``figure``."""
+        folder, observation = scratch_folder(rows.sparkSession, self._label), Observation()
+        stored = _store(rows.observe(observation, figure.alias("figure")), folder)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored, observation.get["figure"]
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import copy
 import re
+import uuid
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, SparkSession
@@ -20,14 +21,17 @@ def folder_value(name: str) -> str:
     return "" if name == "%" else unquote(name)
 
 
+def partition_name(column: str, value: str) -> str:
+    """The folder from which Spark reads ``value`` back. Spark undoes the escapes of ASCII characters only."""
+    return f"{column}=" + "".join(quote(char, safe="") if char.isascii() else char for char in value)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration. ``str()`` gives its path."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
@@ -36,13 +40,15 @@ class Location:
         return f"Location({self._text!r})"
 
     def __truediv__(self, name: str) -> Location:
-        child = copy.copy(self)
-        child._text = f"{self._text}/{name.strip('/')}"
-        return child
+        return Location(self.spark, f"{self._text}/{name.strip('/')}")
 
-    @property
+    @cached_property
     def _path(self):
-        return self._path_class(self._text)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
     def name(self) -> str:
@@ -84,6 +90,8 @@ class Location:
 
     def first_line(self) -> str | None:
         """The first non-blank line of this file, or of one of the part files in this folder."""
+        if self._fs.getFileStatus(self._path).isFile():
+            return self._first_line_of(self._path)
         files = self._fs.listFiles(self._path, False)
         while files.hasNext():
             path = files.next().getPath()
@@ -105,6 +113,16 @@ class Location:
             stream.close()
 
 
+class OwnFolder(Location):
+    """A new folder with a random name below ``parent``: the only kind of path that the library ever removes."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent}/{label}.{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+
 def source_folder(root: Location) -> Column:
     """For rows read from files below ``root``: the ``folder_value`` of the sub-folder that they lie in."""
     depth = root.qualified().replace(":///", ":/").count("/") + 1

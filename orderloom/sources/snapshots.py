@@ -33,6 +33,7 @@ def list_snapshots(dataset: Location) -> dict[str, Location]:
 
 
 def newest_snapshot(dataset: Location) -> Location:
+    """The folder of the last upload, whether or not that is complete."""
     snapshots = list_snapshots(dataset)
     if not snapshots:
         raise NoSnapshot(f'no snapshot folder in "{dataset}"')

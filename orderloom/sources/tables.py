@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.operators.validation import require_columns
 from orderloom.schema import INPUT_TABLES, TableRules
 from orderloom.session import prepare, side_by_side
 
@@ -23,6 +24,7 @@ class Shop(NamedTuple):
     order_items: DataFrame
 
     def with_rules(self) -> Iterator[tuple[DataFrame, TableRules]]:
+        """Each table together with its rules."""
         return zip(self, INPUT_TABLES, strict=True)
 
     def narrowed(self, *wanted: str) -> Shop:
@@ -32,6 +34,7 @@ class Shop(NamedTuple):
 
 def narrowed(raw: DataFrame, rules: TableRules, *wanted: str) -> DataFrame:
     """``Shop.narrowed`` for one table."""
+    require_columns(raw, rules.required, rules.name)
     return raw.selectExpr(*rules.needed_for(wanted))
 
 
@@ -43,10 +46,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_shop_table(spark: SparkSession, data_dir: str, rules: TableRules) -> DataFrame:
+    """One of ``shop_customers``, ``shop_orders`` and ``shop_order_items``."""
     return load_table(spark, data_dir, f"shop_{rules.name}")
 
 
 def load_shop(spark: SparkSession, data_dir: str) -> Shop:
+    """All three tables of the export."""
     return Shop(*side_by_side(spark, lambda rules: load_shop_table(spark, data_dir, rules), INPUT_TABLES))
 
 

@@ -25,9 +25,11 @@ class Uploads(NamedTuple):
         return Uploads(self.files.where(condition), self.lines)
 
     def of_table(self, rules: TableRules) -> Uploads:
+        """The uploads restricted to the files of one table."""
         return self.only(F.col("table_name") == rules.name)
 
     def data_lines(self) -> DataFrame:
+        """The lines that are not blank."""
         return self.lines.where(~is_blank("line"))
 
     def records(self, *columns: str) -> DataFrame:
@@ -45,5 +47,6 @@ class Uploads(NamedTuple):
 
 
 def load_uploads(spark: SparkSession, data_dir: str) -> Uploads:
+    """The tables ``upload_files`` and ``upload_lines``."""
     names = ("upload_files", "upload_lines")
     return Uploads(*side_by_side(spark, lambda name: load_table(spark, data_dir, name), names))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.session import prepare
+from orderloom.session import not_yet_set, prepare, temporary_settings
 from orderloom.sources.location import Location
 
 # State that is never evicted must not live on the heap, nor be uploaded whole after every batch.
@@ -20,12 +19,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A stream copies the session's settings as it starts, so two must not change them at the same time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in ``folder``; starting it there again resumes it.
 
     After a stop, Spark repeats the unfinished batch with the same id and the same rows. Every table
-    write is keyed by that id and happens once, so nothing is lost or doubled.
+    write is keyed by that id, so nothing is lost or doubled.
     """
 
     def __init__(self, folder: Location):
@@ -44,25 +46,18 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The current result, from the stored tables."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and end; or, with an interval such as '1 minute', keep running."""
+    def start(self, *streams: DataFrame, every: str | None = None, width: int | None = None) -> StreamingQuery:
+        """Process what has arrived and end; or, with an interval such as '1 minute', keep running.
+
+        ``width`` is the number of state partitions, by default the session's shuffle width. Spark fixes
+        it at the first start.
+        """
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        partitions = {"spark.sql.shuffle.partitions": str(width)} if width else {}
+        with _STARTING, temporary_settings(self.spark, not_yet_set(self.spark, _STATE_SETTINGS) | partitions):
             return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        self.start(*streams).awaitTermination()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply defaults for the length of the block. A stream copies the settings when it starts."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+    def catch_up(self, *streams: DataFrame, width: int | None = None) -> None:
+        """Process what has arrived, and wait for that."""
+        self.start(*streams, width=width).awaitTermination()

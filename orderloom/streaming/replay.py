@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sinks.scratch import scratch_folder
@@ -11,6 +14,9 @@ from orderloom.streaming.job import StreamJob
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
+# Every state partition is a database that each batch opens and commits; it should have this many rows to hold.
+MIN_ROWS_PER_PARTITION = 25_000
+
 
 def read_inbox(inbox: Location, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files that appear below ``inbox``. A backlog is worked off in bounded batches."""
@@ -22,8 +28,10 @@ class Feed:
     """The rows of a table, unchanged, held back in numbered deliveries until each is put into an inbox."""
 
     def __init__(self, rows: DataFrame, delivery: Column):
-        folder = scratch_folder(rows.sparkSession, "feed")
-        rows.withColumn("delivery", delivery).write.parquet(str(folder / "held"), partitionBy="delivery")
+        folder, written = scratch_folder(rows.sparkSession, "feed"), Observation()
+        numbered = rows.withColumn("delivery", delivery).observe(written, F.count("*").alias("n_rows"))
+        numbered.write.parquet(str(folder / "held"), partitionBy="delivery")
+        self.n_rows = written.get["n_rows"]
         self._held = {int(part.name.removeprefix("delivery=")): part for part in (folder / "held").folders()}
         self._inbox = folder / "inbox"
         self._inbox.create_folder()
@@ -34,9 +42,11 @@ class Feed:
 
     @property
     def is_exhausted(self) -> bool:
+        """Whether all rows have been delivered."""
         return not self._held
 
     def deliver_next(self) -> None:
+        """Move the delivery with the lowest number into the inbox, if one is left."""
         if self._held:
             number = min(self._held)
             self._held.pop(number).move_to(self._inbox / str(number))
@@ -44,9 +54,11 @@ class Feed:
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Let ``job`` catch up after every delivery, resuming from its checkpoint each time, and read its result."""
+    useful_width = 1 + math.ceil(sum(feed.n_rows for feed in feeds) / MIN_ROWS_PER_PARTITION)
+    width = min(useful_width, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
     while True:
         for feed in feeds:
             feed.deliver_next()
-        job.catch_up(*(feed.stream for feed in feeds))
+        job.catch_up(*(feed.stream for feed in feeds), width=width)
         if all(feed.is_exhausted for feed in feeds):
             return job.read()

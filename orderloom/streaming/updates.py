@@ -53,8 +53,9 @@ class LiveCityRevenue(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         entries = self._ledger.upsert(batch_id, self._entries(batch), remove_if=F.expr("order_count = 0"))
         replaced = self._ledger.read(batch_id - 1).join(entries, "order_id", "left_semi")
-        taken_back = replaced.selectExpr("customer_city", "-order_count AS order_count", "-total_revenue AS total_revenue")
-        self._totals.write_all(batch_id, self._summed(union_all([self._totals.read(batch_id - 1), taken_back, entries])))
+        taken_back = replaced.withColumns({name: -F.col(name) for name in ("order_count", "total_revenue")})
+        movements = union_all([self._totals.read(batch_id - 1), taken_back, entries])
+        self._totals.write_all(batch_id, self._summed(movements))
 
     def read(self) -> DataFrame:
         return self._totals.read()
@@ -116,7 +117,8 @@ class HourlyStatusCounts(StreamJob):
     def changes(self, updates: DataFrame) -> DataFrame:
         on_time = micros_between("changed_at", "received_at") <= MICROS_PER_HOUR
         facts = F.explode(F.when(on_time, F.lit(["changed", "on_time"])).otherwise(F.lit(["changed"])))
-        distinct = usable_updates(updates).select("order_id", "order_status", "changed_at", facts.alias("fact")).distinct()
+        change = ("order_id", "order_status", "changed_at")
+        distinct = usable_updates(updates).select(*change, facts.alias("fact")).distinct()
         return distinct.groupBy(F.date_trunc("hour", "changed_at").alias("hour_start"), "order_status").agg(
             F.expr("count_if(fact = 'changed') AS n_changes"),
             F.expr("count_if(fact = 'changed') - count_if(fact = 'on_time') AS n_late"),

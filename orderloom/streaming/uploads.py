@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import union_all
+from orderloom.operators.validation import is_complete
 from orderloom.schema import INPUT_TABLES
 from orderloom.session import side_by_side
 from orderloom.sinks.folders import FolderTable
@@ -14,8 +15,11 @@ from orderloom.sources.uploads import Uploads
 from orderloom.streaming.job import StreamJob
 
 QUARANTINE = "quarantine"
-_OTHER = "staging/other"
-_ORIGIN = ("snapshot", "table_name", "line_id")
+OTHER = "staging/other"
+
+# The stored tables, each with its text columns. All of them also say where a row came from.
+_TABLES = {f"staging/{rules.name}": rules.columns for rules in INPUT_TABLES} | {OTHER: ("line",), QUARANTINE: ("line",)}
+_ORIGIN = {"snapshot": "string", "table_name": "string", "line_id": "bigint"}
 
 
 class UploadLoader(StreamJob):
@@ -28,43 +32,42 @@ class UploadLoader(StreamJob):
     def __init__(self, folder: Location, files: DataFrame):
         super().__init__(folder)
         self.files = files
-        self._columns = {f"staging/{rules.name}": rules.columns for rules in INPUT_TABLES}
-        self._columns |= {_OTHER: ("line",), QUARANTINE: ("line",)}
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        columns = dict.fromkeys(name for rules in INPUT_TABLES for name in rules.columns)
-        routes = " ".join(
-            f"WHEN '{rules.name}' THEN IF({_lacks_any(rules.not_null)}, '{QUARANTINE}', 'staging/{rules.name}')"
-            for rules in INPUT_TABLES
-        )
-        destination = F.expr(f"CASE table_name {routes} ELSE '{_OTHER}' END")
-        return Uploads(self.files, lines).records(*columns).withColumn("destination", destination)
+        return lines
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        routed = _by_destination(Uploads(self.files, batch))
+
         def append(name: str) -> None:
-            rows = batch.where(f"destination = '{name}'").selectExpr(*_ORIGIN, *self._columns[name])
+            rows = routed[name].select(*_ORIGIN, *_TABLES[name])
             FolderTable(self.folder / name).add_once(f"batch={batch_id}", rows)
 
-        batch.persist()
-        try:
-            side_by_side(batch.sparkSession, append, self._columns)
-        finally:
-            batch.unpersist()
+        side_by_side(batch.sparkSession, append, routed)
 
     def table(self, name: str) -> DataFrame:
         """A stored table, such as 'staging/orders' or 'quarantine'."""
-        columns = (f"{column} {'bigint' if column == 'line_id' else 'string'}" for column in _ORIGIN + self._columns[name])
-        return self.spark.read.schema(", ".join(columns)).parquet(str(self.folder / name))
+        types = _ORIGIN | dict.fromkeys(_TABLES[name], "string")
+        schema = ", ".join(f"{column} {kind}" for column, kind in types.items())
+        return self.spark.read.schema(schema).parquet(str(self.folder / name))
 
     def read(self) -> DataFrame:
         """The loaded and rejected rows of every file."""
         file = ["snapshot", "table_name"]
-        stored = union_all(self.table(name).selectExpr(*file, f"{name == QUARANTINE} AS rejected") for name in self._columns)
+        stored = union_all(self.table(name).select(*file, F.lit(name == QUARANTINE).alias("bad")) for name in _TABLES)
         counts = stored.groupBy(*file).agg(
-            F.expr("count_if(NOT rejected) AS loaded_rows"), F.expr("count_if(rejected) AS rejected_rows")
+            F.expr("count_if(NOT bad) AS loaded_rows"), F.expr("count_if(bad) AS rejected_rows")
         )
         return self.files.select(*file).join(counts, file, "left").fillna(0)
 
 
-def _lacks_any(columns: tuple[str, ...]) -> str:
-    return " OR ".join(f"{name} IS NULL" for name in columns) or "false"
+def _by_destination(uploads: Uploads) -> dict[str, DataFrame]:
+    """Every data line in exactly one of the stored tables."""
+    without_rules = uploads.only(~F.col("table_name").isin([rules.name for rules in INPUT_TABLES]))
+    routed, rejected = {OTHER: without_rules.data_lines().join(without_rules.files, "file_id")}, []
+    for rules in INPUT_TABLES:
+        records = uploads.of_table(rules).records(*rules.columns)
+        complete = is_complete(records, rules.not_null)
+        routed[f"staging/{rules.name}"] = records.where(complete)
+        rejected.append(records.where(~complete).select(*_ORIGIN, "line"))
+    return routed | {QUARANTINE: union_all(rejected)}

@@ -14,7 +14,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
+from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TableRules
 
 CITIES = [
     *("são bento", "são bento", "São Bento", "são bento", " sao  bento ", "são bento, centro"),
@@ -29,7 +29,8 @@ ODD_AMOUNTS = [
 ODD_TIMES = ["", "N/A", "31/12/2023 10:00", "2024-02-30 00:00:00", "0000-00-00 00:00:00", "20240105", None, None]
 TIME_FORMS = [
     *["%Y-%m-%d %H:%M:%S"] * 6,
-    *("%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%dT%H:%M:%S-03:00", "%Y-%m-%d %H:%M:%S+05:30", "%Y-%m-%d", " %Y-%m-%d %H:%M:%S.250 "),
+    *("%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%dT%H:%M:%S-03:00", "%Y-%m-%d %H:%M:%S+05:30"),
+    *("%Y-%m-%d", " %Y-%m-%d %H:%M:%S.250 "),
 ]
 
 TYPES = {
@@ -109,11 +110,13 @@ def _order(random: Random, pool: int = 140, customers: int = 42) -> tuple:
 
 def _item(random: Random, pool: int = 150) -> tuple:
     key = (_id(random, "o", pool), random.choice([1, 2, 3, 4, 5, 6, 10**12, None]))
-    return *key, _id(random, "x", 25), _id(random, "s", 5), _time(random, _moment(random)), _amount(random), _amount(random)
+    product, seller, deadline = _id(random, "x", 25), _id(random, "s", 5), _time(random, _moment(random))
+    return *key, product, seller, deadline, _amount(random), _amount(random)
 
 
 def _update(random: Random, number: int) -> tuple:
-    changed = datetime(2024, 12, 1) + timedelta(days=random.choice([0, 1, 15, 30, 60]), minutes=random.choice([0, 59, 60]))
+    days, minutes = random.choice([0, 1, 15, 30, 60]), random.choice([0, 59, 60])
+    changed = datetime(2024, 12, 1) + timedelta(days=days, minutes=minutes)
     received = changed + timedelta(minutes=random.choice([0, 60, 61, 50_000]))
     return number, received, None if random.random() < 0.05 else changed, *_order(random, 160)
 
@@ -137,26 +140,28 @@ def _uploads(random: Random) -> tuple[list[tuple], list[tuple]]:
     files, lines = [(999, "007", "payments", "order_id,amount")], [(999, "o1,007"), (404, "of,no,file")]
     for snapshot, fault in faults.items():
         for rules, (n_rows, make) in makers.items():
-            if fault == "no file" and rules is ORDERS:
-                continue
-            columns = [name for name in (*rules.columns, "extra", "Price") if name in rules.required or random.random() < 0.7]
-            random.shuffle(columns)
-            records = [dict(zip(rules.columns, make(), strict=True)) for _ in range(0 if fault == "no rows" else n_rows)]
-            extra = random.choice([["01", "-7"], ["1", "3000000000"], ["1", "1.5"], ["2024-01-01"], ["1", " 2"], [None]])
-            for record in records:
-                record["extra"] = random.choice(extra)
-                if fault == "not delivered":
-                    record["order_status"] = "DELIVERED"
-            quote_all = random.random() < 0.4
-            header = [name.title() if fault == "renamed" and name == rules.required[-1] else name for name in columns]
-            files.append((len(files), snapshot, rules.name, _csv_line(header, quote_all)))
-            texts = [_csv_line(_ragged(random, [record.get(name) for name in columns]), quote_all) for record in records]
-            texts += ["", "  "] + (["\t", ",,", texts[0]] if texts else [])
-            lines += [(len(files) - 1, text) for text in texts]
+            if fault != "no file" or rules is not ORDERS:
+                header, texts = _file(random, rules, fault, [make() for _ in range(n_rows) if fault != "no rows"])
+                lines += [(len(files), text) for text in texts]
+                files.append((len(files), snapshot, rules.name, header))
     random.shuffle(lines)
     return files, [(number, *line) for number, line in enumerate(lines)]
 
 
+def _file(random: Random, rules: TableRules, fault: str | None, rows: list[tuple]) -> tuple[str, list[str]]:
+    columns = [name for name in (*rules.columns, "extra", "Price") if name in rules.required or random.random() < 0.7]
+    random.shuffle(columns)
+    extra = random.choice([["01", "-7"], ["1", "3000000000"], ["1", "1.5"], ["2024-01-01"], ["1", " 2"], [None]])
+    quote_all, texts = random.random() < 0.4, []
+    for row in rows:
+        record = dict(zip(rules.columns, row, strict=True), extra=random.choice(extra))
+        if fault == "not delivered":
+            record["order_status"] = "DELIVERED"
+        texts.append(_csv_line(_ragged(random, [record.get(name) for name in columns]), quote_all))
+    header = [name.upper() if fault == "renamed" and name == rules.required[-1] else name for name in columns]
+    return _csv_line(header, quote_all), texts + ["", "  "] + (["\t", ",,", texts[0]] if texts else [])
+
+
 def _ragged(random: Random, values: list) -> list:
     return random.choices([values, values[:-2], [*values, "surplus", None]], [18, 1, 1])[0]
 
@@ -179,18 +184,22 @@ def _logs(random: Random) -> list[tuple]:
         reports = [_metrics_message(random) for _ in range(random.choice([0, 1, 1, 1, 1, 2]))]
         for message in random.choices(messages, k=random.randrange(4)) + reports:
             moment = start + timedelta(milliseconds=random.choice([0, 0, 1, 59_999, 60_000, 900_000]))
-            record = {
-                "timestamp": random.choices([f"{moment:%Y-%m-%d %H:%M:%S,%f}"[:-3], "2024-13-01 00:00:00,000"], [30, 1])[0],
-                "level": random.choice(["INFO", "INFO", "INFO", "WARNING", "ERROR", "error", None]),
-                "correlation_id": random.choices([f"run-{run}", "", None], [30, 1, 1])[0],
-                "message": message,
-                random.choice(["logger", "Logger", "exception"]): "trace\n  at step_1",
-            }
-            line = json.dumps(record)
-            escaped = line.replace("JOB_", "\\u004aOB_").replace("dropped", "dr\\u006fpped")
-            lines.append((moment, random.choices([line, escaped, line[:-1], "", "plain text", "[]"], [40, 4, 1, 1, 1, 1])[0]))
+            lines.append((moment + timedelta(hours=random.randrange(9)), _log_line(random, run, moment, message)))
     random.shuffle(lines)
-    return [(number, moment + timedelta(hours=random.randrange(9)), line) for number, (moment, line) in enumerate(lines)]
+    return [(number, *line) for number, line in enumerate(lines)]
+
+
+def _log_line(random: Random, run: int, moment: datetime, message: str | None) -> str:
+    record = {
+        "timestamp": random.choices([f"{moment:%Y-%m-%d %H:%M:%S,%f}"[:-3], "2024-13-01 00:00:00,000"], [30, 1])[0],
+        "level": random.choice(["INFO", "INFO", "INFO", "WARNING", "ERROR", "error", None]),
+        "correlation_id": random.choices([f"run-{run}", "", None], [30, 1, 1])[0],
+        "message": message,
+        random.choice(["logger", "Logger", "exception"]): "trace\n  at step_1",
+    }
+    line = json.dumps(record)
+    escaped = line.replace("JOB_", "\\u004aOB_").replace("dropped", "dr\\u006fpped")
+    return random.choices([line, escaped, line[:-1], "", "plain text", "[]"], [40, 4, 1, 1, 1, 1])[0]
 
 
 def _metrics_message(random: Random) -> str:

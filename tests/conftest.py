@@ -1,52 +1,79 @@
+"""Shared fixtures.
+
+A test that is parametrized with ``dataset`` and ``name`` gets that query's ``result`` on those tables.
+"""
+
 import os
+from concurrent.futures import Future
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from orderloom.session import start_session
+from orderloom.registry import all_queries
+from orderloom.session import started_together, temporary_settings
 from orderloom.sources.location import Location
 from tests import awkward
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, small_data_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = start_session(
-        "orderloom-tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return small_data_session(str(tmp_path_factory.mktemp("warehouse")))
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+@pytest.fixture
+def folder(spark, tmp_path) -> Location:
+    return Location(spark, tmp_path)
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    with temporary_settings(spark, AS_ON_A_CLUSTER):
+        yield
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def data_dirs(tmp_path_factory) -> dict[str, str]:
+    given = Path(os.environ["TEST_DATA_DIR"])
+    return {
+        "sample": str(given / "sf0.01"),
+        "large": str(given / "sf0.1"),
+        "awkward": awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.all_tables(seed=1)),
+        "empty": awkward.write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture
+def data_dir(data_dirs, dataset) -> str:
+    return data_dirs[dataset]
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
-    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward.all_tables(seed=1))
+def outcomes_on(request, spark, data_dirs):
+    """Runs all selected queries on a dataset together: on so few rows, each mostly waits for its planning."""
+    selected = [item.callspec.params for item in request.session.items if "outcome" in item.fixturenames]
+
+    @cache
+    def run_all(dataset: str) -> dict[str, Future]:
+        names = list(dict.fromkeys(params["name"] for params in selected if params["dataset"] == dataset))
+
+        def run(name: str) -> pa.Table:
+            return all_queries()[name](spark, data_dirs[dataset]).toArrow()
+
+        with temporary_settings(spark, AS_ON_A_CLUSTER if dataset == "awkward" else {}):
+            with started_together(spark, run, names, at_once=6) as outcomes:
+                return dict(zip(names, outcomes, strict=True))
+
+    return run_all
 
 
 @pytest.fixture
-def folder(spark, tmp_path) -> Location:
-    return Location(spark, tmp_path)
+def outcome(outcomes_on, dataset, name) -> Future:
+    return outcomes_on(dataset)[name]
 
 
 @pytest.fixture
-def as_on_a_cluster(spark):
-    """Plan small inputs like large ones: many partitions, and no broadcasts."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
-        yield
+def result(outcome) -> pa.Table:
+    return outcome.result()

@@ -13,7 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.definitions import definition
-from orderloom.sources.tables import small_table
+from orderloom.session import start_session
+from orderloom.sources.tables import Shop, small_table
+
+# Tests plan many queries over few rows, which never repays the JVM's optimizing compiler.
+_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xms3g"
+
+# Plans small inputs like large ones: many partitions, and no broadcasts.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
+
+def small_data_session(warehouse: str) -> SparkSession:
+    settings = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": _JVM_OPTIONS,
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": warehouse,
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+    }
+    session = start_session("orderloom-tests", settings)
+    session.sparkContext.setLogLevel("FATAL")
+    return session
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -21,6 +47,31 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def small_shop(spark: SparkSession, customers, orders, items) -> Shop:
+    """A shop of the required columns only."""
+    return Shop(
+        table(spark, "customer_id string, customer_city string, customer_state string", customers),
+        table(
+            spark, "order_id string, customer_id string, order_status string, order_purchase_timestamp string", orders
+        ),
+        table(spark, "order_id string, order_item_id bigint, price string, freight_value string", items),
+    )
+
+
+def write_snapshot(root, name: str, **changed: str | None) -> None:
+    """A made-up upload of one order with two equal lines; ``changed`` replaces or leaves out a table's file."""
+    files = {
+        "customers": "customer_id,customer_city,customer_state\n007,porto alto,qo\n",
+        "orders": "order_id,customer_id,order_status,order_purchase_timestamp\n01,007,delivered,2024-01-05 10:00:00\n",
+        "order_items": "order_id,order_item_id,price,freight_value\n01,1,10.00,2.50\n01,2,10.00,2.50\n",
+    }
+    folder = Path(str(root), "dataset", name)
+    folder.mkdir(parents=True)
+    for table_name, text in (files | changed).items():
+        if text is not None:
+            (folder / f"{table_name}.csv").write_text(text, encoding="utf-8")
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples in a fixed order, with times as zoneless UTC."""
     columns = [column.to_pylist() for column in _plain(result).columns]
@@ -30,15 +81,15 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same column names and types, and the same rows as often; floats may differ in their last digits."""
     actual, expected = _plain(actual), _plain(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.schema == expected.schema, f"{actual.schema} != {expected.schema}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(rows_of(actual), rows_of(expected), strict=True):
         assert all(map(_close, found, wanted)), f"{found} != {wanted}"
 
 
 def defined(data_dir: str, name: str, select: str = "SELECT * FROM result") -> pa.Table:
     """What the SQL definition ``name`` gives for the tables in ``data_dir``; ``select`` can refine it."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"threads": 2}) as database:
         for file in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(file / "*.parquet" if file.is_dir() else file)).create_view(file.stem)
         return database.sql(f"WITH result AS ({definition(name)}) {select}").to_arrow_table()
@@ -57,25 +108,10 @@ def files_below(folder) -> dict[str, bytes]:
     return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
 
 
-@contextlib.contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    types = [(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type) for field in arrow.schema]
-    return arrow.cast(pa.schema(types))
+    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in arrow.schema.types]
+    return arrow.cast(pa.schema(zip(arrow.schema.names, types, strict=True)))
 
 
 def _sort_key(value) -> tuple:

@@ -1,22 +1,39 @@
-"""Every exact query against its SQL definition."""
+"""Every exact query against its SQL definition, and every query on tables without rows."""
 
 import pytest
 
 from orderloom.definitions import definition_names
+from orderloom.errors import EmptyInput, NoSnapshot
 from orderloom.registry import all_queries
 from tests.support import assert_same, defined
 
-QUERIES = all_queries()
-EXACT = [name for name in QUERIES if name in definition_names()]
+EXACT = [name for name in all_queries() if name in definition_names()]
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), defined(sample_dir, name))
+REJECTED_WHEN_EMPTY = {
+    "etl_latest_upload": NoSnapshot,
+    "orders_transformed": EmptyInput,
+    "restart_stopped_run": EmptyInput,
+    "preview_published": EmptyInput,
+    "published_statuses": EmptyInput,
+    "revenue_by_city": EmptyInput,
+    "top_cities_by_revenue": EmptyInput,
+}
+ROWS_WHEN_EMPTY = {"run_metrics": 1, "quality_report": 17, "column_profile": 20}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_data(spark, awkward_dir, as_on_a_cluster, name):
-    expected = defined(awkward_dir, name)
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_query_equals_its_definition(result, data_dir, name):
+    expected = defined(data_dir, name)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+    assert_same(result, expected)
+
+
+@pytest.mark.parametrize("name", all_queries())
+@pytest.mark.parametrize("dataset", ["empty"])
+def test_query_on_tables_without_rows(outcome, name):
+    if name in REJECTED_WHEN_EMPTY:
+        with pytest.raises(REJECTED_WHEN_EMPTY[name]):
+            outcome.result()
+    else:
+        assert outcome.result().num_rows == ROWS_WHEN_EMPTY.get(name, 0)
