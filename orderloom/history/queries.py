@@ -11,7 +11,6 @@ from orderloom.sinks.monthly import MONTH_COLUMN, MonthlyLines
 from orderloom.sinks.published import Layout
 from orderloom.sinks.scratch import scratch_folder
 from orderloom.sources.deliveries import N_DELIVERIES, by_arrival
-from orderloom.sources.snapshots import list_snapshots
 from orderloom.sources.tables import load_shop, load_shop_table, load_updates
 from orderloom.sources.uploads import load_uploads
 
@@ -33,12 +32,10 @@ def latest_run_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_output_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows in which the two newest good uploads differ. Older uploads are not run."""
     job = job_on_uploads(spark, data_dir)
-    untried, published = list(list_snapshots(job.dataset)), []
-    while untried and len(published) < 2:
-        newest = [untried.pop() for _ in range(min(2 - len(published), len(untried)))]
-        published += [run.run_timestamp for run in job.backfill(newest) if run.succeeded]
-    outputs = [job.results.read().limit(0)] * 2 + [job.results.read_run(run) for run in sorted(published)]
-    return runs.differences(*outputs[-2:])
+    outputs = map(job.results.read_run, runs.publish_newest(job, n_runs=2))
+    nothing = job.results.read().limit(0)
+    new, old = next(outputs, nothing), next(outputs, nothing)
+    return runs.differences(old, new)
 
 
 def upload_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:

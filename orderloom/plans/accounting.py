@@ -1,8 +1,8 @@
 """The order lines together with what every rule found on the way, from one scan of each table.
 
 Counting after each step would read the input again for every count. Instead, the aggregation that
-chooses between copies also counts them, and lets incomplete rows through as groups of their own. The
-lines and all counts are then derived from that one shuffle.
+chooses between copies also counts them, and lets incomplete rows through as groups of their own. Items
+that fail a rule are marked rather than dropped, so that they can be counted while the others are written.
 """
 
 from __future__ import annotations
@@ -10,16 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.operators.dedupe import keep_least
 from orderloom.operators.fence import computed_once
-from orderloom.operators.joins import union_all
+from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.validation import is_complete
-from orderloom.plans.cleaning import with_amounts
-from orderloom.plans.order_lines import join_chosen
-from orderloom.schema import ORDERS, PUBLISHED_COLUMNS, PUBLISHED_STATUSES, PUBLISHED_TABLE, TableRules
+from orderloom.plans.cleaning import has_amounts, with_amounts, with_total_value
+from orderloom.plans.order_lines import with_customers
+from orderloom.schema import (
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    PUBLISHED_COLUMNS,
+    PUBLISHED_STATUSES,
+    PUBLISHED_TABLE,
+    TableRules,
+)
 from orderloom.sources.tables import Shop, narrowed
 
 
@@ -41,62 +49,69 @@ class AccountedLines:
     """
 
     def __init__(self, shop: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES):
-        tallies = Shop(*(_tally(raw, rules) for raw, rules in shop.with_rules()))
-        chosen = Shop(*(tally.where("_complete") for tally in tallies)).narrowed()
-        self.lines = join_chosen(chosen, statuses).selectExpr(*PUBLISHED_COLUMNS)
-        self._input_counts = union_all(_count_rules(tally, rules, statuses) for tally, rules in tallies.with_rules())
+        customers = computed_once(_tally(shop.customers, CUSTOMERS))
+        orders = computed_once(_tally(shop.orders, ORDERS))
+        items = with_amounts(_tally(shop.order_items, ORDER_ITEMS))
+
+        wanted = with_customers(narrowed(orders.where("_complete"), ORDERS), narrowed(customers, CUSTOMERS), statuses)
+        is_line = F.col("_complete") & has_amounts() & F.isnotnull("customer_id")
+        self._items = lookup(items, wanted, "order_id", "left").withColumn("_is_line", is_line)
+
+        delivered = F.count_if(F.col("_complete") & F.col("order_status").isin(*statuses))
+        self._item_counts = _rule_counts(ORDER_ITEMS, _entry(PUBLISHED_TABLE, "joined", F.count_if("_is_line")))
+        self._other_counts = union_all(
+            [
+                customers.select(F.inline(_rule_counts(CUSTOMERS))),
+                orders.select(F.inline(_rule_counts(ORDERS, _entry(ORDERS.name, "delivered", delivered)))),
+            ]
+        )
 
     def report(self) -> DataFrame:
         """The counts as a table with the columns of ``RuleCount``, zeros included."""
-        joined = self.lines.selectExpr(f"'{PUBLISHED_TABLE}'", "'joined'", "''", "count(*)")
-        return self._input_counts.union(joined)
+        return self._other_counts.union(self._items.select(F.inline(self._item_counts)))
 
     def observed(self) -> tuple[DataFrame, Callable[[], list[RuleCount]]]:
         """The lines for writing, and a function that gives the counts once they are written.
 
-        The counts travel to the last stage as a few extra rows and are picked up there. Spark applies
+        The counts of orders and customers travel to the last stage as a few extra rows. Spark applies
         the observations of a job's last stage exactly once; an earlier stage would add its share again
         whenever it is rerun for a lost executor.
         """
         observation = Observation()
-        both = union_all([self.lines, self._input_counts.selectExpr("struct(*) AS _count")])
-        watched = both.observe(
-            observation, F.expr("count_if(_count IS NULL) AS n_lines"), F.expr("collect_list(_count) AS counts")
-        )
+        rows = union_all([self._items, self._other_counts.selectExpr("struct(*) AS _count")])
+        watched = rows.observe(observation, F.concat(F.collect_list("_count"), self._item_counts).alias("counts"))
 
         def counts() -> list[RuleCount]:
-            seen = observation.get
-            joined = RuleCount(PUBLISHED_TABLE, "joined", "", seen["n_lines"])
-            return [*sorted(RuleCount(*count) for count in seen["counts"]), joined]
+            return sorted(RuleCount(*count) for count in observation.get["counts"])
 
-        return watched.where("_count IS NULL").drop("_count"), counts
+        return with_total_value(watched.where("_is_line")).selectExpr(*PUBLISHED_COLUMNS), counts
 
 
 def _tally(raw: DataFrame, rules: TableRules) -> DataFrame:
     """The chosen row and number of ``_copies`` per key and pattern of missing values."""
     rows = narrowed(raw, rules)
-    gaps = {f"_no_{name}": F.isnull(name) for name in rules.not_null}
-    marked = rows.withColumns({"_complete": is_complete(rows, rules.not_null), **gaps})
-    group = [*rules.key, "_complete", *gaps]
-    return computed_once(keep_least(marked, group, rules.preference_among(rows.columns), _copies=F.count("*")))
-
-
-def _count_rules(tally: DataFrame, rules: TableRules, statuses: Sequence[str]) -> DataFrame:
-    """All counts of one table from one aggregate. Each entry says how many raw rows a tally row adds to a rule."""
-    counts = [
-        ("input", "", "_copies"),
-        *(("null", name, f"IF(_no_{name}, _copies, 0)") for name in rules.not_null),
-        ("validated", "", "IF(_complete, _copies, 0)"),
-        ("duplicate", "", "IF(_complete, _copies - 1, 0)"),
-        *(("malformed", name, f"IF(_complete AND {name} IS NULL, 1, 0)") for name in rules.amounts),
-    ]
-    if rules.amounts:
-        tally = with_amounts(tally)
-    if rules is ORDERS:
-        tally = tally.withColumn("_wanted", F.col("order_status").isin(*statuses))
-        counts.append(("delivered", "", "IF(_complete AND _wanted, 1, 0)"))
-    entries = ", ".join(
-        f"struct('{rule}' AS rule, '{column}' AS column_name, coalesce(sum({rows}), 0) AS n_rows)"
-        for rule, column, rows in counts
+    marks = {"_complete": is_complete(rows, rules.not_null)}
+    marks |= {f"_no_{name}": F.isnull(name) for name in rules.not_null}
+    preference = rules.preference_among(rows.columns)
+    return keep_least(rows.withColumns(marks), [*rules.key, *marks], preference, _copies=F.count("*"))
+
+
+def _rule_counts(rules: TableRules, *further: Column) -> Column:
+    """Aggregate over a tally whose amounts are typed: an array with the entries of all tables' common rules."""
+
+    def entry(rule: str, rows_per_tally: str, column: str = "") -> Column:
+        return _entry(rules.name, rule, F.expr(f"coalesce(sum({rows_per_tally}), 0)"), column)
+
+    return F.array(
+        entry("input", "_copies"),
+        *(entry("null", f"IF(_no_{name}, _copies, 0)", name) for name in rules.not_null),
+        entry("validated", "IF(_complete, _copies, 0)"),
+        entry("duplicate", "IF(_complete, _copies - 1, 0)"),
+        *(entry("malformed", f"IF(_complete AND {name} IS NULL, 1, 0)", name) for name in rules.amounts),
+        *further,
     )
-    return tally.selectExpr(f"array({entries}) AS counts").selectExpr(f"'{rules.name}' AS table_name", "inline(counts)")
+
+
+def _entry(table: str, rule: str, n_rows: Column, column: str = "") -> Column:
+    labels = F.expr(f"struct('{table}' AS table_name, '{rule}' AS rule, '{column}' AS column_name)")
+    return labels.withField("n_rows", n_rows)

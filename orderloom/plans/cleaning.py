@@ -61,9 +61,14 @@ def with_amounts(items: DataFrame) -> DataFrame:
     return computed_once(typed, *ORDER_ITEMS.amounts)
 
 
+def has_amounts() -> Column:
+    """Whether a typed item has a price and a freight other than null or NaN. Negative and infinite ones count."""
+    return (is_number("price") & is_number("freight_value")).eqNullSafe(True)
+
+
 def drop_bad_amounts(items: DataFrame) -> DataFrame:
-    """Drop typed items whose price or freight is null or NaN. Negative and infinite amounts stay."""
-    return items.where(is_number("price") & is_number("freight_value"))
+    """Drop the typed items whose price or freight is missing or malformed."""
+    return items.where(has_amounts())
 
 
 def with_total_value(items: DataFrame) -> DataFrame:

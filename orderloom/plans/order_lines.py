@@ -38,7 +38,7 @@ def order_lines(shop: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES) -> Dat
 
 def join_chosen(chosen: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES) -> DataFrame:
     """The part of ``order_lines`` that comes after the choice between copies."""
-    orders = _with_customers(chosen.orders, chosen.customers, statuses)
+    orders = with_customers(chosen.orders, chosen.customers, statuses)
     return lookup(priced_items(chosen.order_items), orders, "order_id")
 
 
@@ -50,7 +50,7 @@ def published_lines(shop: Shop) -> DataFrame:
 def delivered_orders(shop: Shop) -> DataFrame:
     """One row per delivered order with a known customer, with the columns of both; items play no part."""
     orders, customers = chosen_rows(shop.orders, ORDERS), chosen_rows(shop.customers, CUSTOMERS)
-    return _with_customers(orders, customers, PUBLISHED_STATUSES)
+    return with_customers(orders, customers, PUBLISHED_STATUSES)
 
 
 def valued_orders(shop: Shop) -> DataFrame:
@@ -68,5 +68,6 @@ def order_values(items: DataFrame) -> DataFrame:
     return finite_lines(items).groupBy("order_id").agg(F.expr("count(*) AS n_items"), *sums)
 
 
-def _with_customers(orders: DataFrame, customers: DataFrame, statuses: Sequence[str]) -> DataFrame:
+def with_customers(orders: DataFrame, customers: DataFrame, statuses: Sequence[str]) -> DataFrame:
+    """Those of the chosen ``orders`` that have one of ``statuses`` and a customer, typed and with their address."""
     return lookup(with_times(keep_statuses(orders, statuses), ORDERS), with_normal_state(customers), "customer_id")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_sum
 from orderloom.functions.times import day_of, month_of
-from orderloom.operators.fence import computed_once
 from orderloom.schema import PURCHASED_AT
+from orderloom.sinks.scratch import materialize_with
 
 BUYER = "customer_unique_id"
 
@@ -34,18 +34,16 @@ def lifetime_value(orders: DataFrame) -> DataFrame:
         F.max(PURCHASED_AT).alias("last"),
     )
     pause = F.datediff("day", F.lag("day").over(Window.partitionBy(BUYER).orderBy("day")))
-    buyers = computed_once(
-        days.withColumn("pause", pause)
-        .groupBy(BUYER)
-        .agg(
-            F.expr("sum(orders) AS n_orders"),
-            money_sum("revenue").alias("total_revenue"),
-            F.expr("min(first) AS first_purchase"),
-            F.expr("max(last) AS last_purchase"),
-            F.expr("IF(sum(orders) > 1, coalesce(max(pause), 0), NULL) AS longest_gap_days"),
-        )
+    buyers = days.withColumn("pause", pause).groupBy(BUYER).agg(
+        F.expr("sum(orders) AS n_orders"),
+        money_sum("revenue").alias("total_revenue"),
+        F.expr("min(first) AS first_purchase"),
+        F.expr("max(last) AS last_purchase"),
+        F.expr("IF(sum(orders) > 1, coalesce(max(pause), 0), NULL) AS longest_gap_days"),
     )
-    recency = F.datediff(buyers.agg(F.max("last_purchase")).scalar(), "last_purchase").alias("recency_days")
+    # With a subquery for the last day, Spark would run the joins twice, once without splitting hot keys.
+    buyers, last_day = materialize_with(buyers, "buyers", F.max(day_of("last_purchase")).cast("string"))
+    recency = F.datediff(F.lit(last_day).cast("date"), "last_purchase").alias("recency_days")
     return buyers.select(*buyers.columns[:-1], recency, "longest_gap_days")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.monitoring.logs import structured_lines
@@ -26,20 +26,7 @@ class LogAlerts(StreamJob):
         self._windows = KeyedTable(folder / "windows", ["window_start"])
 
     def changes(self, logs: DataFrame) -> DataFrame:
-        newest = f"floor(unix_seconds(logged_at) / {SLIDE_SECONDS}) * {SLIDE_SECONDS}"
-        lines = structured_lines(logs).selectExpr(
-            "event_id",
-            "correlation_id",
-            "log_level <=> 'ERROR' AS is_error",
-            f"sequence({newest} - {WINDOW_SECONDS - SLIDE_SECONDS}, {newest}, {SLIDE_SECONDS}) AS starts",
-        )
-        facts = lines.selectExpr(
-            """inline(concat(
-                array(struct(IF(is_error, 'error', 'line') AS fact, string(event_id) AS id, starts)),
-                transform(starts, start -> struct('run' AS fact, correlation_id AS id, array(start) AS starts)),
-                transform(IF(is_error, starts, array()),
-                          start -> struct('failing_run' AS fact, correlation_id AS id, array(start) AS starts))))"""
-        )
+        facts = structured_lines(logs).select(F.inline(_facts()))
         counted = facts.distinct().selectExpr("fact", "explode(starts) AS start")
         return counted.groupBy(F.timestamp_seconds("start").alias("window_start")).agg(
             F.expr("count_if(fact IN ('line', 'error')) AS n_lines"),
@@ -53,3 +40,20 @@ class LogAlerts(StreamJob):
 
     def read(self) -> DataFrame:
         return self._windows.read()
+
+
+def _facts() -> Column:
+    """What a log line shows: an array of ``fact``, the ``id`` it is about, and the ``starts`` of its windows."""
+    last_start = F.floor(F.unix_seconds("logged_at") / SLIDE_SECONDS) * SLIDE_SECONDS
+    starts = F.sequence(last_start - WINDOW_SECONDS + SLIDE_SECONDS, last_start, F.lit(SLIDE_SECONDS))
+    is_error = F.col("log_level") == "ERROR"
+
+    def fact(name: Column, subject: Column, windows: Column) -> Column:
+        return F.struct(name.alias("fact"), subject.alias("id"), windows.alias("starts"))
+
+    def about_the_run(name: str) -> Column:
+        return F.transform(starts, lambda start: fact(F.lit(name), F.col("correlation_id"), F.array(start)))
+
+    event = fact(F.when(is_error, "error").otherwise("line"), F.col("event_id").cast("string"), starts)
+    failure = F.when(is_error, about_the_run("failing_run")).otherwise(F.array())
+    return F.concat(F.array(event), about_the_run("run"), failure)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.amounts import is_finite, is_number, money_sum
+from orderloom.functions.amounts import is_finite, money_sum
 from orderloom.history.updates import usable_updates
 from orderloom.operators.dedupe import keep_least
 from orderloom.operators.joins import lookup, union_all
-from orderloom.plans.cleaning import chosen_rows, keep_statuses, validate, with_amounts, with_total_value
+from orderloom.plans.cleaning import chosen_rows, has_amounts, keep_statuses, validate, with_amounts, with_total_value
 from orderloom.plans.order_lines import delivered_orders
 from orderloom.schema import ORDER_ITEMS, PUBLISHED_COLUMNS
 from orderloom.sinks.folders import FolderTable
@@ -36,8 +36,8 @@ class LiveOrderLines(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lines = lookup(with_total_value(with_amounts(batch)), self._orders, "order_id")
-        usable = (is_number("price") & is_number("freight_value")).eqNullSafe(True)
-        self._lines.upsert(batch_id, lines.selectExpr(*ORDER_ITEMS.key, *PUBLISHED_COLUMNS[1:]), remove_if=~usable)
+        columns = dict.fromkeys((*ORDER_ITEMS.key, *PUBLISHED_COLUMNS))
+        self._lines.upsert(batch_id, lines.selectExpr(*columns), remove_if=~has_amounts())
 
     def read(self) -> DataFrame:
         return self._lines.read()
