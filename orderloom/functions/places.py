@@ -1,10 +1,5 @@
 """Place names and postal codes as customers type them."""
 
-from __future__ import annotations
-
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +10,10 @@ _NOTE_PATTERN = r"(?s)(?:[,/;(\[]|\s[-–]).*"
 
 
 def city_key(city: ColumnOrName) -> Column:
-    """A name without its accents, case, Unicode form and spacing. Calls Python, so apply it to distinct names."""
-
-    # Spark has no Unicode normalization. Nested, the function reaches executors that lack this package.
-    @F.arrow_udf("string")
-    def decomposed(names: pa.Array) -> pa.Array:
-        return pa.array([name and unicodedata.normalize("NFD", name) for name in names.to_pylist()], names.type)
-
-    return tidy_spaces(F.lower(F.regexp_replace(decomposed(as_column(city)), r"\p{Mn}", "")))
+    """A name without its accents, case, Unicode form and spacing."""
+    # Spark has no function for Unicode decomposition, but it ships with the ICU library. Null gives null.
+    decomposed = F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), city, F.lit(False))
+    return tidy_spaces(F.lower(F.regexp_replace(decomposed, r"\p{Mn}", "")))
 
 
 def tidy_spaces(text: ColumnOrName) -> Column:

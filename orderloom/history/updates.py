@@ -17,9 +17,9 @@ from orderloom.operators.validation import drop_incomplete
 from orderloom.plans.cleaning import chosen_rows, clean_orders, with_times
 from orderloom.plans.order_lines import join_chosen
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
-from orderloom.sinks.keyed import KeyedTable
 from orderloom.sinks.monthly import MonthlyLines
 from orderloom.sinks.scratch import materialize
+from orderloom.sinks.versioned import KeyedTable
 from orderloom.sources.location import Location
 from orderloom.sources.tables import Shop
 
@@ -45,7 +45,7 @@ class StoredOrders:
     def start_from(self, raw_orders: DataFrame) -> None:
         """Store a full export as the starting point, unless the table has been started."""
         never_updated = ("bigint(NULL) AS update_id", "timestamp(NULL) AS changed_at")
-        self._table.write_all(0, clean_orders(raw_orders).selectExpr(*ORDERS.columns, *never_updated))
+        self._table.start_from(clean_orders(raw_orders).selectExpr(*ORDERS.columns, *never_updated))
 
     def merge(self, updates: DataFrame) -> None:
         """Write the updates that are newer than the stored row. Merging a batch again finds none."""

@@ -8,6 +8,8 @@ lookups. A basket that is the largest for all its items therefore yields no pair
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,14 +98,16 @@ class Baskets:
         teleport = (1 - damping) / self._n_items
         start = teleport + damping * F.col("weight") / self._weight
         scores = self._items.select("item", "n_shared", "weight", start.alias("score"), start.alias("previous"))
-        table, momentum, residual = LoopTable("scores"), 1.0, float("inf")
-        while residual > tolerance * teleport:
+        table, momentum = LoopTable("scores"), 1.0
+        for _ in range(_useful_passes(damping)):
             stepped = self._inflow(scores).withColumn("stepped", teleport + damping * F.col("inflow"))
             accelerated = F.col("previous") + momentum * F.expr("stepped - previous")
             scores, residual = table.advance(
                 stepped.withColumns({"score": accelerated, "previous": F.col("score")}).drop("inflow"),
                 F.expr("max(abs(stepped - previous))"),
             )
+            if residual <= tolerance * teleport:
+                break
             momentum = 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
         return scores.join(self._items, "item").selectExpr("name AS item", "stepped AS score")
 
@@ -130,3 +134,9 @@ class Baskets:
         candidates = candidates.selectExpr("basket", f"pmod(xxhash64(item), {n_blocks}) AS block", "item AS partner")
         width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return members.repartition(width, "basket", "block").join(candidates, ["basket", "block"])
+
+
+def _useful_passes(damping: float) -> int:
+    """After this many passes only rounding noise is left, which with billions of items can exceed the tolerance."""
+    error_left_per_pass = damping / (1 + math.sqrt(1 - damping**2))
+    return math.ceil(math.log(1e-18, error_left_per_pass))

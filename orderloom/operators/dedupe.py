@@ -50,6 +50,18 @@ def mark_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], m
     )
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream in update mode, each in the batch in which it first occurs.
+
+    On a stream, ``distinct()`` sends all copies of a row to one task. An aggregation merges them before
+    the shuffle, but reports the row again whenever it recurs, so it also tracks in which batches it did.
+    ``current_timestamp()`` tells them apart: it is the batch's start, and the same if the batch is repeated.
+    """
+    in_one_batch = F.min("_batch") == F.max("_batch")
+    seen = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns).agg(in_one_batch.alias("_new"))
+    return seen.where("_new").drop("_new")
+
+
 def _keep(
     rows: DataFrame, key: Sequence[str], values: Sequence[str], choice: Column, figures: dict[str, Column]
 ) -> DataFrame:

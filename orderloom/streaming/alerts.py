@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.monitoring.logs import structured_lines
-from orderloom.sinks.keyed import KeyedTable
+from orderloom.operators.dedupe import first_sightings
+from orderloom.sinks.versioned import FoldedTable
 from orderloom.sources.location import Location
 from orderloom.streaming.job import StreamJob
 
@@ -23,23 +24,28 @@ class LogAlerts(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._windows = KeyedTable(folder / "windows", ["window_start"])
+        self._windows = FoldedTable(folder / "windows", self._per_window, compact_after=1)
 
     def changes(self, logs: DataFrame) -> DataFrame:
-        facts = structured_lines(logs).select(F.inline(_facts()))
-        counted = facts.distinct().selectExpr("fact", "explode(starts) AS start")
-        return counted.groupBy(F.timestamp_seconds("start").alias("window_start")).agg(
-            F.expr("count_if(fact IN ('line', 'error')) AS n_lines"),
-            F.expr("count_if(fact = 'error') AS n_errors"),
-            F.expr("count_if(fact = 'run') AS n_runs"),
-            F.expr("count_if(fact = 'failing_run') AS n_failing_runs"),
+        return first_sightings(structured_lines(logs).select(F.inline(_facts()))).selectExpr(
+            "explode(transform(starts, start -> timestamp_seconds(start))) AS window_start",
+            "int(fact IN ('line', 'error')) AS n_lines",
+            "int(fact = 'error') AS n_errors",
+            "int(fact = 'run') AS n_runs",
+            "int(fact = 'failing_run') AS n_failing_runs",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._windows.upsert(batch_id, batch.where("n_errors > 0"))
+        self._windows.add(batch_id, batch)
 
     def read(self) -> DataFrame:
-        return self._windows.read()
+        """The alerts. Quiet windows are stored beside them, since a late error can still turn them into one."""
+        return self._windows.read().where("n_errors > 0")
+
+    @staticmethod
+    def _per_window(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in counts.columns if name != "window_start")
+        return counts.groupBy("window_start").agg(*sums)
 
 
 def _facts() -> Column:

@@ -13,7 +13,7 @@ from orderloom.plans.cleaning import chosen_rows, has_amounts, keep_statuses, va
 from orderloom.plans.order_lines import delivered_orders
 from orderloom.schema import ORDER_ITEMS, PUBLISHED_COLUMNS
 from orderloom.sinks.folders import FolderTable
-from orderloom.sinks.keyed import KeyedTable
+from orderloom.sinks.versioned import FoldedTable, KeyedTable
 from orderloom.sources.location import Location
 from orderloom.sources.tables import Shop, narrowed
 from orderloom.streaming.job import StreamJob
@@ -35,9 +35,10 @@ class LiveOrderLines(StreamJob):
         return chosen_rows(narrowed(items, ORDER_ITEMS), ORDER_ITEMS)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        lines = lookup(with_total_value(with_amounts(batch)), self._orders, "order_id")
         columns = dict.fromkeys((*ORDER_ITEMS.key, *PUBLISHED_COLUMNS))
-        self._lines.upsert(batch_id, lines.selectExpr(*columns), remove_if=~has_amounts())
+        with self.joinable(with_total_value(with_amounts(batch))) as items:
+            lines = lookup(items, self._orders, "order_id")
+            self._lines.upsert(batch_id, lines.selectExpr(*columns), remove_if=~has_amounts())
 
     def read(self) -> DataFrame:
         return self._lines.read()
@@ -47,12 +48,12 @@ class DeliveredOrderValues(StreamJob):
     """Matches delivery notices with item rows, whichever comes first, into one value per delivered order.
 
     A stream-stream join could not take back an item that a lesser copy replaces. Instead both streams
-    are filed in one table of arrivals, and the orders that a batch touches are worked out again from it.
+    are filed in one table of arrivals, and the delivered orders that a batch touches are worked out again.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._arrivals = FolderTable(folder / "arrivals")
+        self._arrivals = FoldedTable(folder / "arrivals", self._winners)
         self._orders = KeyedTable(folder / "orders", ["order_id"])
 
     def changes(self, updates: DataFrame, items: DataFrame) -> DataFrame:
@@ -61,17 +62,17 @@ class DeliveredOrderValues(StreamJob):
         return union_all([notices, items])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._arrivals.add_once(f"batch={batch_id}", self._winners(batch))
-        history = self.spark.read.schema(arrived.schema).parquet(str(self._arrivals.root))
-        touched = lookup(history, arrived.select("order_id").distinct(), "order_id", "left_semi")
-        current = with_total_value(with_amounts(self._winners(touched)))
+        self._arrivals.add(batch_id, batch)
+        delivered = self._arrivals.read().where("is_notice").select("order_id")
+        touched = delivered.join(batch.select("order_id").distinct(), "order_id")
+        current = with_total_value(with_amounts(self._arrivals.read(keys=touched)))
         counted = F.when(is_finite(F.expr("price + freight_value")), F.col("total_value"))
         orders = current.groupBy("order_id").agg(
             F.min("changed_at").alias("delivered_at"),
             F.count(counted).alias("n_items"),
             money_sum(counted).alias("order_total"),
         )
-        self._orders.upsert(batch_id, orders.where("delivered_at IS NOT NULL"))
+        self._orders.upsert(batch_id, orders)
 
     def read(self) -> DataFrame:
         return self._orders.read()

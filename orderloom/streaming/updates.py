@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from orderloom.functions.amounts import money_sum
 from orderloom.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from orderloom.history.updates import RECENCY, usable_updates, winning_updates
-from orderloom.operators.joins import lookup, union_all
+from orderloom.operators.dedupe import first_sightings
+from orderloom.operators.joins import lookup
 from orderloom.plans.cleaning import chosen_rows, clean_order_items
 from orderloom.plans.order_lines import order_values
 from orderloom.schema import CUSTOMERS, DELIVERED, ORDERS
 from orderloom.sinks.folders import FolderTable
-from orderloom.sinks.keyed import KeyedTable
+from orderloom.sinks.versioned import START, FoldedTable, KeyedTable
 from orderloom.sources.location import Location
 from orderloom.sources.tables import Shop
 from orderloom.streaming.job import StreamJob
@@ -22,9 +23,6 @@ from orderloom.streaming.job import StreamJob
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 STALLED_AFTER_DAYS = 45
 
-# The version of a table before the first batch, which has id 0.
-_START = -1
-
 
 class LiveCityRevenue(StreamJob):
     """Revenue per city, from an export plus the updates since.
@@ -37,43 +35,41 @@ class LiveCityRevenue(StreamJob):
         super().__init__(folder)
         shop, static = shop.narrowed(), FolderTable(folder)
         values = order_values(clean_order_items(shop.order_items))
-        self._values = static.add_once(
-            "values", values.selectExpr("order_id", "n_items AS order_count", "total_value AS total_revenue")
-        )
+        self._values = static.add_once("values", values.select("order_id", "n_items", "total_value"))
         cities = chosen_rows(shop.customers, CUSTOMERS).selectExpr("customer_id", "customer_city", "true AS known")
         self._cities = static.add_once("cities", cities)
         self._ledger = KeyedTable(folder / "ledger", ["order_id"])
-        self._totals = KeyedTable(folder / "totals", ["customer_city"])
-        self._ledger.write_all(_START, self._entries(chosen_rows(shop.orders, ORDERS)).where("order_count > 0"))
-        self._totals.write_all(_START, self._summed(self._ledger.read(_START)))
+        self._ledger.start_from(self._entries(chosen_rows(shop.orders, ORDERS)).where("order_count > 0"))
+        self._totals = FoldedTable(folder / "totals", self._per_city, compact_after=1)
+        self._totals.start_from(self._per_city(self._ledger.read(START)))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return winning_updates(updates, "order_id", "customer_id", "order_status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        entries = self._ledger.upsert(batch_id, self._entries(batch), remove_if=F.expr("order_count = 0"))
+        with self.joinable(batch) as orders:
+            entries = self._ledger.upsert(batch_id, self._entries(orders), remove_if=F.col("order_count") == 0)
         replaced = self._ledger.read(batch_id - 1).join(entries, "order_id", "left_semi")
         taken_back = replaced.withColumns({name: -F.col(name) for name in ("order_count", "total_revenue")})
-        movements = union_all([self._totals.read(batch_id - 1), taken_back, entries])
-        self._totals.write_all(batch_id, self._summed(movements))
+        self._totals.add(batch_id, entries.unionByName(taken_back))
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
     def _entries(self, orders: DataFrame) -> DataFrame:
         """What each order with items adds: nothing unless it is delivered to a known customer."""
-        counts = f"order_status = '{DELIVERED}' AND known"
-        return lookup(orders.join(self._values, "order_id"), self._cities, "customer_id", "left").selectExpr(
+        counts = (F.col("order_status") == DELIVERED) & F.col("known")
+        return lookup(orders.join(self._values, "order_id"), self._cities, "customer_id", "left").select(
             "order_id",
             "customer_city",
-            f"IF({counts}, order_count, 0) AS order_count",
-            f"IF({counts}, total_revenue, 0) AS total_revenue",
+            F.when(counts, F.col("n_items")).otherwise(0).alias("order_count"),
+            F.when(counts, F.col("total_value")).otherwise(0).alias("total_revenue"),
         )
 
     @staticmethod
-    def _summed(entries: DataFrame) -> DataFrame:
+    def _per_city(entries: DataFrame) -> DataFrame:
         sums = (F.sum("order_count").alias("order_count"), money_sum("total_revenue").alias("total_revenue"))
-        return entries.groupBy("customer_city").agg(*sums).where("order_count > 0")
+        return entries.groupBy("customer_city").agg(*sums).where("order_count <> 0")
 
 
 class OrderTracker(StreamJob):
@@ -81,51 +77,70 @@ class OrderTracker(StreamJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._orders = KeyedTable(folder / "orders", ["order_id"])
+        self._orders = FoldedTable(folder / "orders", self._per_order)
 
     def changes(self, updates: DataFrame) -> DataFrame:
-        distinct = usable_updates(updates).select("order_id", "order_status", *RECENCY).dropDuplicates(["update_id"])
-        return distinct.groupBy("order_id").agg(
-            F.max(F.struct(*RECENCY, "order_status"))["order_status"].alias("order_status"),
-            F.min("changed_at").alias("first_changed_at"),
-            F.max("changed_at").alias("last_changed_at"),
-            F.count("*").alias("n_updates"),
+        new = first_sightings(usable_updates(updates).select("order_id", "order_status", *RECENCY))
+        return new.selectExpr(
+            "order_id",
+            "order_status",
+            "changed_at AS first_changed_at",
+            "changed_at AS last_changed_at",
+            "update_id AS last_update_id",
+            "1L AS n_updates",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._orders.upsert(batch_id, batch)
+        self._orders.add(batch_id, batch)
 
     def read(self) -> DataFrame:
         """Stalling is judged here, against the newest change: it happens to orders that no batch touches."""
-        orders = self._orders.read()
+        orders = self._orders.read().drop("last_update_id")
         idle = micros_between("last_changed_at", orders.agg(F.max("last_changed_at")).scalar())
         stalled = F.col("order_status").isin(*OPEN_STATUSES) & (idle > STALLED_AFTER_DAYS * MICROS_PER_DAY)
         return orders.withColumn("is_stalled", stalled.eqNullSafe(True))
 
+    @staticmethod
+    def _per_order(states: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("last_changed_at", "last_update_id", "order_status"))
+        return states.groupBy("order_id").agg(
+            newest["order_status"].alias("order_status"),
+            F.min("first_changed_at").alias("first_changed_at"),
+            F.max("last_changed_at").alias("last_changed_at"),
+            newest["last_update_id"].alias("last_update_id"),
+            F.sum("n_updates").alias("n_updates"),
+        )
+
 
 class HourlyStatusCounts(StreamJob):
     """Distinct status changes per hour in which they happened, and how many took over an hour to arrive.
 
-    A change is late unless any of its copies was on time. So changes and punctual changes are counted
-    apart, each once, and the late ones are the difference: no count ever has to be taken back.
+    A change counts as late when it is first seen. That is taken back once, by the first of its copies
+    that was on time, in whichever batch this comes.
     """
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._hours = KeyedTable(folder / "hours", ["hour_start", "order_status"])
+        self._hours = FoldedTable(folder / "hours", self._per_hour, compact_after=1)
 
     def changes(self, updates: DataFrame) -> DataFrame:
         on_time = micros_between("changed_at", "received_at") <= MICROS_PER_HOUR
-        facts = F.explode(F.when(on_time, F.lit(["changed", "on_time"])).otherwise(F.lit(["changed"])))
-        change = ("order_id", "order_status", "changed_at")
-        distinct = usable_updates(updates).select(*change, facts.alias("fact")).distinct()
-        return distinct.groupBy(F.date_trunc("hour", "changed_at").alias("hour_start"), "order_status").agg(
-            F.expr("count_if(fact = 'changed') AS n_changes"),
-            F.expr("count_if(fact = 'changed') - count_if(fact = 'on_time') AS n_late"),
+        fact = F.explode(F.when(on_time, F.lit(["changed", "on_time"])).otherwise(F.lit(["changed"])))
+        facts = usable_updates(updates).select("order_id", "order_status", "changed_at", fact.alias("fact"))
+        return first_sightings(facts).selectExpr(
+            "date_trunc('hour', changed_at) AS hour_start",
+            "order_status",
+            "IF(fact = 'changed', 1, 0) AS n_changes",
+            "IF(fact = 'changed', 1, -1) AS n_late",
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch_id, batch)
+        self._hours.add(batch_id, batch)
 
     def read(self) -> DataFrame:
         return self._hours.read()
+
+    @staticmethod
+    def _per_hour(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_changes", "n_late"))
+        return counts.groupBy("hour_start", "order_status").agg(*sums)

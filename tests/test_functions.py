@@ -74,7 +74,7 @@ def test_csv_fields_agree_with_the_standard_library(spark):
 
 def test_city_key_ignores_accents_case_form_and_spacing(spark):
     expected = dict.fromkeys(["São Bento", "são bento", " SAO \t bento "], "sao bento")
-    expected |= {"sao bentu": "sao bentu", "Øster": "øster", " ": "", "": "", None: None}
+    expected |= {"sao bentu": "sao bentu", "Øster ²": "øster ²", " ": "", "": "", None: None}
     assert evaluate(spark, places.city_key, expected) == expected
 
 

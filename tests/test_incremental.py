@@ -18,7 +18,8 @@ def test_late_and_repeated_updates_never_overwrite_newer_ones(spark, folder, dat
     for batch in (is_new, ~is_new, ~is_new):
         StoredOrders(folder).merge(updates.where(batch))
     assert_same(StoredOrders(folder).read(), defined(data_dir, "upsert_orders"))
-    assert spark.read.parquet(str(folder / "changes/version=3")).isEmpty()
+    written = [spark.read.parquet(str(batch)) for batch in (folder / "changes").folders()]
+    assert [batch.isEmpty() for batch in written] == [False, False, True]
 
 
 def test_refreshing_twice_equals_a_rebuild(spark, folder, data_dirs):

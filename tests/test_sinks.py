@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from orderloom.plans.order_lines import published_lines
 from orderloom.sinks.folders import FolderTable
-from orderloom.sinks.keyed import KeyedTable
 from orderloom.sinks.monthly import MonthlyLines
 from orderloom.sinks.scratch import LoopTable, materialize
+from orderloom.sinks.versioned import START, FoldedTable, KeyedTable
 from tests.support import files_below, final_plan, rows_of, small_shop, table
 
 
@@ -49,18 +49,32 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, folder):
         return table(spark, "key string, value int", entries.items())
 
     stored, states = KeyedTable(folder, ["key"], compact_after=3), [{"a": 1, "b": 2, None: 3}]
-    stored.write_all(0, rows(states[0]))
+    stored.start_from(rows(states[0]))
     for version, changes in enumerate([{"a": 4, "c": 5}, {"a": None, None: 6}, {}, {"a": 7, "b": None}], start=1):
         stored.upsert(version, rows(changes), remove_if=F.isnull("value"))
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
 
     reopened = KeyedTable(folder, ["key"])
-    assert [part.name for part in (folder / "base").folders()] == ["version=0", "version=3"]
+    assert [part.name for part in (folder / "base").folders()] == [f"version={START}", "version=3"]
     assert reopened.last_version() == 4
     for version, state in enumerate(states):
         assert rows_of(reopened.read(version)) == rows_of(rows(state))
 
 
+@pytest.mark.parametrize("compact_after", [1, 2, 32])
+def test_folded_table_counts_a_repeated_batch_once(spark, folder, compact_after):
+    def reopened() -> FoldedTable:
+        return FoldedTable(folder, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_after)
+
+    with pytest.raises(FileNotFoundError):
+        reopened().read()
+    batches = [[("a", 1), ("a", 2), (None, 4)], [("a", -1), ("b", 8)], [(None, 16)]]
+    for version in (0, 1, 1, 2):
+        reopened().add(version, table(spark, "key string, n bigint", batches[version]))
+    assert rows_of(reopened().read()) == [("a", 2), ("b", 8), (None, 20)]
+    assert rows_of(reopened().read(keys=table(spark, "key string", [("a",), ("c",)]))) == [("a", 2)]
+
+
 def test_one_month_is_rewritten_and_read_alone(spark, folder):
     orders = [("o1", "c", "delivered", "2024-01-31"), ("o2", "c", "delivered", "2024-01-31 23:00:00-03:00")]
     orders += [("o3", "c", "delivered", None)]
