@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import InputRejected
+from orderloom.errors import InputRejected, InvalidSetting
 from orderloom.jobs.etl import EtlJob
 from orderloom.registry import all_queries
 from orderloom.schema import PUBLISHED_TABLE
@@ -21,17 +21,20 @@ from orderloom.sources.uploads import load_uploads
 
 METRICS_VIEW = "run_metrics"
 
-# The exit code for unfit data, which tells a scheduler not to try again. Any other failure exits with 1.
+# The exit code for unfit data, which tells a scheduler not to try again.
 EXIT_REJECTED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command, and return the exit code. The job's JSON log lines go to standard error."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         args.command(args)
+    except InvalidSetting as error:
+        parser.error(str(error))
     except InputRejected as error:
         print(f"rejected: {error}", file=sys.stderr)
         return EXIT_REJECTED

@@ -1,4 +1,8 @@
-"""The ways in which bad input stops a run."""
+"""The ways in which a bad setting or bad input stops a run."""
+
+
+class InvalidSetting(ValueError):
+    """The job was set up wrongly, so no run has started."""
 
 
 class InputRejected(ValueError):

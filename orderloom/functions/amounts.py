@@ -14,10 +14,12 @@ NUMBER_PATTERN = r"\A\s*+(?:[+-]?(?:(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?
 def parse_amount(text: ColumnOrName) -> Column:
     """The number in ``text``, or null for anything else ('N/A', '12,90', '$ 12.90'). Never fails.
 
-    The pattern goes first because a failed cast costs Spark an exception per value.
+    A bare cast would also accept '-NaN' and control characters around a number. The pattern rules them
+    out, but costs more than the cast, so text that starts with a digit and is not padded skips it.
     """
     text = as_column(text).cast("string")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    is_ordinary = F.substring(text, 1, 1).between("0", "9") & (F.substring(text, -1, 1) > " ")
+    return F.when(is_ordinary | text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def is_number(amount: ColumnOrName) -> Column:

@@ -9,17 +9,18 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# Year-month-day, then optionally a time of day with fraction and zone; white space around is fine.
-TIME_PATTERN = r"\A\s*+\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d?(?::\d\d?(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)?)?)?\s*+\z"
+_WHITE_SPACE = " \t\n\r\f\v"
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """The instant in ``text``, or null for words, day-first and impossible dates. Never fails.
 
-    A bare cast would take '202401' for a year and '12:00:00' for noon of the day the job happens to run.
+    The text must start with a four-digit year and a dash: a bare cast would take '202401' for a year,
+    and '12:00:00' for noon of the day on which the job happens to run.
     """
     text = as_column(text).cast("string")
-    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
+    starts_with_year = F.substring(F.ltrim(text, F.lit(_WHITE_SPACE)), 5, 1) == "-"
+    return F.when(starts_with_year, text.try_cast("timestamp"))
 
 
 def day_of(time: ColumnOrName) -> Column:

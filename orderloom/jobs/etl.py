@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import EmptyInput, EmptyResult, InputRejected, MissingColumns
+from orderloom.errors import EmptyInput, EmptyResult, InputRejected, InvalidSetting, MissingColumns
 from orderloom.jobs.tracking import MetricsTable, Run
 from orderloom.operators.joins import union_all
 from orderloom.plans.accounting import AccountedLines
@@ -54,7 +54,7 @@ class EtlJob:
         for setting in ("root", "job_name", "source_prefix", "output_prefix"):
             value = getattr(self, setting)
             if not value.strip("/") or value != value.strip():
-                raise ValueError(f"{setting} must not be blank or padded with spaces, but is {value!r}")
+                raise InvalidSetting(f"{setting} must not be blank or padded with spaces, but is {value!r}")
 
     @cached_property
     def dataset(self) -> Location:
@@ -131,6 +131,7 @@ class EtlJob:
 
     def _stage(self, run: Run, read: Callable[[Run], Shop]) -> Location:
         """A run is one Spark action: the hidden write also yields the counts that the gates need."""
+        run.begin()
         with self.metrics.recording_failure(run):
             lines, counts = self._plan(run, read(run)).observed()
             staged = self.results.stage(run.run_timestamp, lines)

@@ -78,6 +78,7 @@ class Run:
 
     @property
     def succeeded(self) -> bool:
+        """Whether the run has published its lines."""
         return self.status == SUCCESS
 
     @property
@@ -87,6 +88,7 @@ class Run:
 
     @property
     def drop_percentage(self) -> float:
+        """The dropped rows as a share of the input."""
         return round(100 * self.dropped_rows / max(self.input_row_count, 1), 2)
 
     def log(self, message: str, level: int = logging.INFO, **extra: str) -> None:
@@ -101,6 +103,11 @@ class Run:
         }
         logger.log(level, json.dumps(line | extra))
 
+    def begin(self) -> None:
+        """Start the clock, so that time spent in a backfill's queue does not count."""
+        self._started = time.monotonic()
+        self.log(f"run {self.run_timestamp} started")
+
     def account(self, counts: list[RuleCount]) -> None:
         """Take over the row counts of the transformation, and log every loss."""
         self.rule_counts = counts

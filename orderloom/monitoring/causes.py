@@ -58,7 +58,7 @@ def error_causes(logs: DataFrame, min_variants: int = 3) -> DataFrame:
 
 def failed_runs(logs: DataFrame) -> DataFrame:
     """The runs that reported failure, or logged an error and never reported, each with its most telling text."""
-    lines = structured_lines(logs).where(
+    lines = structured_lines(logs, "ERROR", "exception", METRICS_PREFIX).where(
         F.expr("log_level = 'ERROR' OR exception IS NOT NULL") | F.col("message").startswith(METRICS_PREFIX)
     )
     lines = with_metrics(lines).withColumn("exception", _without_frames(F.col("exception")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +37,13 @@ def parse_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def structured_lines(logs: DataFrame, mentioning: str | None = None) -> DataFrame:
+def structured_lines(logs: DataFrame, *keywords: str) -> DataFrame:
     """The rows of ``parse_lines`` that are log records; redelivered ones are still there.
 
-    With ``mentioning``, lines that cannot hold this text, not even in JSON escapes, are not parsed.
+    With ASCII ``keywords``, lines that cannot hold any of them, not even in JSON escapes, are not parsed.
     """
-    if mentioning:
-        logs = logs.where(F.col("line").contains(mentioning) | F.col("line").contains("\\u00"))
+    if keywords:
+        logs = logs.where(reduce(operator.or_, (F.col("line").contains(text) for text in (*keywords, "\\u00"))))
     return parse_lines(logs).where("is_structured").drop("is_structured")
 
 

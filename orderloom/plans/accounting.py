@@ -97,7 +97,7 @@ def _tally(raw: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def _rule_counts(rules: TableRules, *further: Column) -> Column:
-    """Aggregate over a tally whose amounts are typed: an array with the entries of all tables' common rules."""
+    """Aggregate over a tally whose amounts are typed: an array of ``RuleCount`` entries, the ``further`` ones last."""
 
     def entry(rule: str, rows_per_tally: str, column: str = "") -> Column:
         return _entry(rules.name, rule, F.expr(f"coalesce(sum({rows_per_tally}), 0)"), column)

@@ -62,6 +62,12 @@ def valued_orders(shop: Shop) -> DataFrame:
     return order_values(clean_order_items(shop.order_items)).join(delivered_orders(shop), "order_id")
 
 
+def counted_orders(shop: Shop) -> DataFrame:
+    """One row per order of ``order_lines``, with the number of its lines as ``n_items``."""
+    sizes = clean_order_items(shop.order_items).groupBy("order_id").agg(F.count("*").alias("n_items"))
+    return sizes.join(delivered_orders(shop), "order_id")
+
+
 def order_values(items: DataFrame) -> DataFrame:
     """Per order, ``n_items`` and the unrounded sums of price, freight and total over its finite lines."""
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("price", "freight_value", "total_value")]

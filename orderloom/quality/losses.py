@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import finite_money_sum, is_finite, is_number, parse_amount
@@ -26,8 +26,8 @@ def item_outcomes(shop: Shop) -> DataFrame:
         F.when(F.isnull("order_id"), "null_order_id")
         .when(F.isnull("price"), "null_price")
         .when(~F.col("_chosen"), "duplicate")
-        .when(~is_number(parse_amount("price")).eqNullSafe(True), "bad_price")
-        .when(~is_number(parse_amount("freight_value")).eqNullSafe(True), "bad_freight")
+        .when(_is_no_number("price"), "bad_price")
+        .when(_is_no_number("freight_value"), "bad_freight")
         .otherwise(F.coalesce("_order_outcome", F.lit("unknown_order")))
     )
     judged = lookup(items, _order_outcomes(shop), "order_id", "left").withColumn("outcome", outcome)
@@ -50,7 +50,12 @@ def reconciliation(shop: Shop) -> DataFrame:
     )
 
 
+def _is_no_number(text: str) -> Column:
+    return ~is_number(parse_amount(text)).eqNullSafe(True)
+
+
 def _order_outcomes(shop: Shop) -> DataFrame:
+    """What becomes of an order's good items."""
     accounts = shop.customers.selectExpr("customer_id", "true AS _known").distinct()
     outcome = (
         F.when(~F.col("order_status").eqNullSafe(DELIVERED), "not_delivered")

@@ -69,14 +69,14 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
-def buyer_sketches(lines: DataFrame) -> DataFrame:
-    """One small, mergeable summary of the buyers per state and month, from the order lines."""
+def buyer_sketches(orders: DataFrame) -> DataFrame:
+    """From ``counted_orders``: one small, mergeable summary of the buyers per state and month."""
     # The sketch would skip an empty id; its hash counts like any other.
     sketch = F.hll_sketch_agg(F.xxhash64(BUYER), _SKETCH_BITS)
     return (
-        attributable(lines)
+        attributable(orders)
         .groupBy("customer_state", month_of(PURCHASED_AT).alias("purchase_month"))
-        .agg(F.count("*").alias("n_items"), sketch.alias("buyers"))
+        .agg(F.sum("n_items").alias("n_items"), sketch.alias("buyers"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.sandbox import published_table
-from orderloom.plans.order_lines import delivered_orders, order_lines, published_lines, valued_orders
+from orderloom.plans.order_lines import counted_orders, delivered_orders, order_lines, published_lines, valued_orders
 from orderloom.reports import buyers, delivery, products, published, revenue, sellers
 from orderloom.reports.buyers import BUYER
 from orderloom.schema import ORDER_ITEMS, PROMISED_FOR, SHIPPED_AT
@@ -73,7 +73,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per state and month, and estimate their number at three grains from it."""
-    sketches = buyers.buyer_sketches(order_lines(load_shop(spark, data_dir).narrowed(BUYER)))
+    sketches = buyers.buyer_sketches(counted_orders(load_shop(spark, data_dir).narrowed(BUYER)))
     return buyers.estimated_buyers(materialize(sketches, "buyer-sketches"))
 
 

@@ -53,7 +53,8 @@ class MonthlyLines:
         """
         self._folders.recover()
         stored, ids = self.read(), orders.select("order_id")
-        touched = lookup(stored, ids, "order_id", "left_semi").select(MONTH_COLUMN).union(orders.selectExpr(_MONTH))
+        old_months = stored.select("order_id", MONTH_COLUMN).distinct().join(ids, "order_id").select(MONTH_COLUMN)
+        touched = old_months.union(orders.selectExpr(_MONTH))
         months = [month for (month,) in touched.distinct().collect()]
         kept = lookup(stored.where(F.col(MONTH_COLUMN).isin(months)), ids, "order_id", "left_anti")
         self._write(kept.unionByName(_with_month(lines)), emptied=months)

@@ -118,15 +118,13 @@ class FoldedTable(VersionedTable):
         if not self._is_compaction_due(version):
             self._write(_CHANGES, version, self._fold(rows))
             return
-        earlier = [self._unfolded(version - 1)] if self._parts(version - 1) else []
-        self._write(_BASE, version, self._fold(union_all([*earlier, rows])))
+        earlier = self._scans(version - 1).values() if self._parts(version - 1) else []
+        self._write(_BASE, version, self._fold(union_all([*earlier, rows]).drop("version")))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current figures: all, or only those that match a row of ``keys``."""
-        rows = self._unfolded(math.inf)
+        scans = self._scans(math.inf)
+        rows = union_all(scans.values()).drop("version")
         if keys is not None:
             rows = lookup(rows, keys, keys.columns, "left_semi")
-        return self._fold(rows) if _CHANGES in self._parts(math.inf) else rows
-
-    def _unfolded(self, as_of: float) -> DataFrame:
-        return union_all(self._scans(as_of).values()).drop("version")
+        return self._fold(rows) if _CHANGES in scans else rows

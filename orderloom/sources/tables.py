@@ -40,7 +40,11 @@ def narrowed(raw: DataFrame, rules: TableRules, *wanted: str) -> DataFrame:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table. Timestamps stored without a zone are taken as UTC."""
-    rows = prepare(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return zoneless_as_utc(prepare(spark).read.parquet(f"{data_dir}/{name}.parquet"))
+
+
+def zoneless_as_utc(rows: DataFrame) -> DataFrame:
+    """Turn timestamps without a zone into instants, which is what all later steps expect."""
     zoneless = {column: F.col(column).cast("timestamp") for column, kind in rows.dtypes if kind == "timestamp_ntz"}
     return rows.withColumns(zoneless) if zoneless else rows
 

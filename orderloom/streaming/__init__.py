@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Rows can arrive weeks late and must still count, so there are no watermarks: the state keeps every key,
-on disk. The results do not depend on arrival order, batch boundaries or redelivery.
+in RocksDB. The results do not depend on arrival order, batch boundaries or redelivery.
 """

@@ -6,24 +6,15 @@ import math
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderloom.sinks.scratch import scratch_folder
-from orderloom.sources.location import Location
+from orderloom.sources.inbox import read_inbox
 from orderloom.streaming.job import StreamJob
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
-
 # Every state partition is a database that each batch opens and commits; it should have this many rows to hold.
 MIN_ROWS_PER_PARTITION = 25_000
 
 
-def read_inbox(inbox: Location, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """A stream of the Parquet files that appear below ``inbox``. A backlog is worked off in bounded batches."""
-    reader = inbox.spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(str(inbox), recursiveFileLookup=True)
-
-
 class Feed:
     """The rows of a table, unchanged, held back in numbered deliveries until each is put into an inbox."""
 

@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TableRules
 
 CITIES = [
-    *("são bento", "são bento", "São Bento", "são bento", " sao  bento ", "são bento, centro"),
+    *("são bento", "são bento", "São Bento", "sa\u0303o bento", " sao  bento ", "são bento, centro"),
     *("vila 😀", "vila ￠", "ÁGUA\tFRIA", "agua fria", "#1", "", " ", None),
 ]
 STATES = ["QO", "QO", "qo", "QO ", "JO", "jo", "não informado", "", None]

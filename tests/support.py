@@ -26,7 +26,7 @@ AS_ON_A_CLUSTER = {
 }
 
 
-def small_data_session(warehouse: str) -> SparkSession:
+def small_data_session(warehouse: str, more_settings: dict[str, str] | None = None) -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
@@ -37,7 +37,7 @@ def small_data_session(warehouse: str) -> SparkSession:
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "20",
     }
-    session = start_session("orderloom-tests", settings)
+    session = start_session("orderloom-tests", settings | (more_settings or {}))
     session.sparkContext.setLogLevel("FATAL")
     return session
 

@@ -26,6 +26,12 @@ def test_a_run_can_be_questioned_with_sql(tmp_path, capsys):
     assert "monday 25.0 2" in printed.out
 
 
+def test_a_padded_prefix_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", str(tmp_path), "--output-prefix", " results"])
+    assert "output_prefix must not be blank or padded" in capsys.readouterr().err
+
+
 def test_landed_uploads_can_be_backfilled(tmp_path, data_dirs, capsys):
     assert main(["land", data_dirs["awkward"], str(tmp_path)]) == 0
     assert main(["backfill", str(tmp_path), "--snapshots", "0 first", "007"]) == EXIT_REJECTED

@@ -87,16 +87,17 @@ def test_page_rank_is_within_a_thousandth_of_the_solution(result, data_dir):
 def test_sketches_keep_their_bounds_far_beyond_their_size(spark):
     many = spark.range(0, 400_000, 1, 8)
 
-    items = many.selectExpr("CASE WHEN id < 1200 THEN 'often' WHEN id < 1990 THEN 'rare' ELSE string(id) END product_id")
+    items = many.selectExpr("IF(id < 1200, 'often', IF(id < 1990, 'rare', string(id))) AS product_id")
     ((product, estimate, _),) = rows_of(products.frequent_products(items))
     assert product == "often" and abs(estimate - 1200) <= 400
 
-    lines = many.selectExpr(
+    orders = many.selectExpr(
+        "1 AS n_items",
         "string(id % 7) AS customer_state",
         "string(id % 150000) AS customer_unique_id",
         "timestamp_seconds(id * 20) AS order_purchase_timestamp",
     )
-    overall = buyers.estimated_buyers(buyers.buyer_sketches(lines)).where("grain = 'total'").first()
+    overall = buyers.estimated_buyers(buyers.buyer_sketches(orders)).where("grain = 'total'").first()
     assert overall.approx_buyers == pytest.approx(150_000, rel=0.05)
 
     files = [(0, "a", "orders", "order_id"), (1, "b", "orders", "order_id")]

@@ -21,7 +21,7 @@ def evaluate(spark, function, values, kind="string") -> dict:
 def test_amounts_are_read_or_become_null(spark):
     expected = {"10.5": 10.5, " 7.50\t": 7.5, "-3": -3.0, "+.5": 0.5, "5.": 5.0, "1E2": 100.0}
     expected |= {"Infinity": math.inf, "-INF": -math.inf, "1e999": math.inf}
-    expected |= dict.fromkeys(["N/A", "", " ", "12,90", "$ 12.90", "1 0", "1e", ".", "-NaN", "１２", None])
+    expected |= dict.fromkeys(["N/A", "", " ", "12,90", "$ 12.90", "1 0", "1e", ".", "-NaN", "１２", "1\x00", None])
     assert evaluate(spark, amounts.parse_amount, expected) == expected
     assert all(map(math.isnan, evaluate(spark, amounts.parse_amount, ["NaN", " nan "]).values()))
 
@@ -56,9 +56,10 @@ def test_times_are_read_as_utc_or_become_null(spark):
         "2024-02-29": datetime(2024, 2, 29),
         "2024-03-05T07:08:09.1234569Z": datetime(2024, 3, 5, 7, 8, 9, 123456),
         "2024-12-31T23:00:00-03:00": datetime(2025, 1, 1, 2),
+        "2024-03-05 07:08:09+00": datetime(2024, 3, 5, 7, 8, 9),
     }
     expected |= dict.fromkeys(["", "now", "today", "12:00:00", "20240305", "05/03/2024", "2023-02-29", None])
-    expected |= dict.fromkeys(["2024-13-01", "0000-00-00 00:00:00", "2024-03-05 25:00:00"])
+    expected |= dict.fromkeys(["202401", "2024-13-01", "0000-00-00 00:00:00", "2024-03-05 25:00:00"])
     assert evaluate(spark, times.parse_time, expected) == expected
 
 
@@ -73,7 +74,7 @@ def test_csv_fields_agree_with_the_standard_library(spark):
 
 
 def test_city_key_ignores_accents_case_form_and_spacing(spark):
-    expected = dict.fromkeys(["São Bento", "são bento", " SAO \t bento "], "sao bento")
+    expected = dict.fromkeys(["São Bento", "sa\u0303o bento", " SAO \t bento "], "sao bento")
     expected |= {"sao bentu": "sao bentu", "Øster ²": "øster ²", " ": "", "": "", None: None}
     assert evaluate(spark, places.city_key, expected) == expected
 

@@ -37,7 +37,7 @@ def test_a_missing_file_is_named(folder):
 
 @pytest.mark.parametrize(("name", "encode"), [("a.csv", bytes), ("a.csv.gz", gzip.compress)])
 def test_ragged_lines_are_padded_or_cut_and_text_stays_text(folder, tmp_path, name, encode):
-    text = '﻿"zip",City,city\r\n01409,x,"a, b"\r\n\r\n  \r\n02000\r\n03000,x,"",surplus\r\n'
+    text = '\ufeff"zip",City,city\r\n01409,x,"a, b"\r\n\r\n  \r\n02000\r\n03000,x,"",surplus\r\n'
     (tmp_path / name).write_bytes(encode(text.encode()))
     rows = read_csv(folder / name).select("zip", "city")
     assert rows_of(rows) == [("01409", "a, b"), ("02000", None), ("03000", None)]

@@ -1,12 +1,16 @@
 """Every streaming job survives the worst stop: after a batch is stored and before Spark has noted that."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.session import started_together
+from orderloom.sinks.folders import FolderTable
 from orderloom.sinks.scratch import scratch_folder
-from orderloom.sources.deliveries import by_content
+from orderloom.sources.inbox import read_inbox
 from orderloom.sources.tables import load_logs, load_shop, load_updates
 from orderloom.sources.uploads import load_uploads
 from orderloom.streaming.alerts import LogAlerts
@@ -14,7 +18,7 @@ from orderloom.streaming.items import DeliveredOrderValues, LiveOrderLines
 from orderloom.streaming.replay import Feed
 from orderloom.streaming.updates import HourlyStatusCounts, LiveCityRevenue, OrderTracker
 from orderloom.streaming.uploads import UploadLoader
-from tests.support import assert_same, defined, rows_of
+from tests.support import assert_same, defined, rows_of, table
 
 # Each job under the name of its definition, with the static tables and the streams that it takes.
 JOBS = {
@@ -71,17 +75,23 @@ def test_a_repeated_batch_loses_and_doubles_nothing(drills, data_dirs, name):
     assert_same(drills[name].result(), defined(data_dirs["awkward"], name))
 
 
-def test_a_running_job_is_current_after_each_batch(spark, folder, data_dirs):
-    updates = load_updates(spark, data_dirs["awkward"]).dropna(subset=["order_id", "customer_id", "changed_at"])
-    delivery = by_content(updates, 2)
-    feed, job = Feed(updates, delivery), OrderTracker(folder)
-    query = job.start(feed.stream, every="1 second", width=2)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+def test_a_running_job_is_current_after_each_file(spark, folder):
+    def arrive(update_id: int, changed_at: datetime, order_id: str, status: str) -> list[tuple]:
+        update = table(spark, schema, [(update_id, changed_at, order_id, "c", status)])
+        FolderTable(inbox).replace(str(update_id), update)
+        # The first call can be answered by a look into the inbox that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return rows_of(job.read().select("order_id", "order_status", "n_updates", "is_stalled"))
+
+    schema = "update_id bigint, changed_at timestamp_ntz, order_id string, customer_id string, order_status string"
+    inbox, job = folder / "inbox", OrderTracker(folder / "job")
+    inbox.create_folder()
+    query = job.start(read_inbox(inbox, StructType.fromDDL(schema)), every="1 second", width=2)
     try:
-        for number in range(2):
-            feed.deliver_next()
-            query.processAllAvailable()
-            so_far = updates.where(delivery <= number).distinct().groupBy("order_id").count()
-            assert rows_of(job.read().select("order_id", "n_updates")) == rows_of(so_far)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert arrive(2, datetime(2024, 12, 2), "o1", "shipped") == [("o1", "shipped", 1, False)]
+        assert arrive(1, datetime(2024, 12, 1), "o1", "created") == [("o1", "shipped", 2, False)]
+        assert arrive(3, datetime(2025, 2, 1), "o2", "created")[0] == ("o1", "shipped", 2, True)
     finally:
         query.stop()
