@@ -22,7 +22,10 @@ ZIPS_PER_AREA = 64
 # is a typical slip, whereas names that differ in one letter are often two real towns.
 SLIP_RATIO = 3
 OTHER_LETTER_RATIO = 30
-MIN_TYPO_LENGTH = 4
+
+# Typos are looked for in names of these lengths. Shorter ones are too much alike, and longer text is no name.
+SHORTEST_NAME = 4
+LONGEST_NAME = 200
 
 
 def spelling_variants(customers: DataFrame) -> DataFrame:
@@ -125,7 +128,7 @@ def _typos(addresses: DataFrame) -> DataFrame:
     totals = addresses.groupBy("state", "name").agg(F.expr("struct(state, -sum(n) AS rank, name) AS place"))
     forms = "transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substring(name, i + 2)))"
     sightings = lookup(addresses.select("state", "name", "area").distinct(), totals, ["state", "name"])
-    sightings = sightings.where(f"length(name) >= {MIN_TYPO_LENGTH}").selectExpr(
+    sightings = sightings.where(F.length("name").between(SHORTEST_NAME, LONGEST_NAME)).selectExpr(
         "state", "area", "place", f"explode(array_distinct({forms})) AS form"
     )
     # An address without a zip prefix, and so without an area, is compared with its whole state.

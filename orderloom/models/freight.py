@@ -16,7 +16,7 @@ from orderloom.sources.tables import Shop
 
 # Freight is about distance times bulk, so on a log scale these effects add up. The price stands in
 # for the bulk of a product that is new; the zip region for the distance where the state is unreadable.
-_FACTORS = {"state": 3, "price_band": 10, "seller_id": 30, "product_id": 1, "region": 30}
+_FACTORS = {"state": 3, "price_band": 10, "region": 30, "seller_id": 30, "product_id": 1}
 
 
 def estimate_freight(shop: Shop, cutoff: date) -> DataFrame:

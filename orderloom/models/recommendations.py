@@ -6,7 +6,7 @@ therefore grow in step with the history, even for a guest account that has bough
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.operators.fence import computed_once
@@ -14,6 +14,7 @@ from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.ordered import OrderedRows
 from orderloom.reports.buyers import BUYER, attributable
 from orderloom.schema import PURCHASED_AT
+from orderloom.sinks.scratch import materialize
 
 LINKED_PURCHASES = 2
 
@@ -36,39 +37,42 @@ def recommend(lines: DataFrame, cutoff: date, n_products: int = 10) -> DataFrame
         .groupBy(BUYER, "product_id")
         .agg(F.min(PURCHASED_AT).alias("bought_at"))
     )
-    history = OrderedRows.of(purchases, [BUYER], ["bought_at", "product_id"])
-    popularity = _popularity(history.rows)
-    rules = lookup(_rules(history), popularity, "product_id")
-
-    by_rule = history.rows.selectExpr(BUYER, "product_id AS bought").join(rules, "bought").drop("bought")
-    by_popularity = lookup(_fallback_places(history, n_products), popularity, "place")
-    owned = history.rows.selectExpr(BUYER, "product_id", "true AS owned")
+    # From here on a product goes by its place in popularity, which is far shorter than its id.
+    purchases = materialize(purchases, "purchases")
+    popularity = _popularity(purchases)
+    numbered = lookup(purchases, popularity, "product_id").drop("product_id")
+    history = OrderedRows.of(numbered, [BUYER], ["bought_at", "place"])
+
+    by_rule = history.rows.selectExpr(BUYER, "place AS bought").join(_rules(history), "bought").drop("bought")
+    owned = history.rows.selectExpr(BUYER, "place", "true AS owned")
     candidates = (
-        union_all([by_rule, by_popularity, owned])
-        .groupBy(BUYER, "product_id")
-        .agg(F.expr("sum(confidence) AS score"), F.expr("min(place) AS place"), F.expr("max(owned) AS owned"))
+        union_all([by_rule, _fallback_places(history, n_products), owned])
+        .groupBy(BUYER, "place")
+        .agg(F.sum("confidence").alias("score"), F.max("owned").alias("owned"))
         .where("owned IS NULL")
     )
     # Spark applies the limit on the rank before the shuffle, so a buyer's window holds few rows.
     rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("score"), "place"))
-    return candidates.select(BUYER, rank.alias("product_rank"), "product_id").where(f"product_rank <= {n_products}")
+    best = candidates.select(BUYER, rank.alias("product_rank"), "place").where(F.col("product_rank") <= n_products)
+    return lookup(best, popularity, "place").drop("place")
 
 
 def _rules(history: OrderedRows) -> DataFrame:
-    """``bought``, ``product_id`` and a ``confidence`` in millionths, which add up the same in any order."""
-    linked = history.with_look_back(
-        LINKED_PURCHASES,
-        lambda window: {"earlier": F.collect_list("product_id").over(window.rowsBetween(-LINKED_PURCHASES, -1))},
-    )
+    """From ``bought`` to ``place``, with a ``confidence`` in millionths, which add up the same in any order."""
+
+    def earlier(purchases_in_order: WindowSpec) -> dict[str, Column]:
+        return {"earlier": F.collect_list("place").over(purchases_in_order.rowsBetween(-LINKED_PURCHASES, -1))}
+
+    linked = history.with_look_back(LINKED_PURCHASES, earlier).rows
     links = computed_once(
-        linked.rows.selectExpr("product_id AS later", "explode(earlier) AS earlier")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (bought, product_id)")
-        .groupBy("bought", "product_id")
+        linked.selectExpr("place AS later", "explode(earlier) AS earlier")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (bought, place)")
+        .groupBy("bought", "place")
         .count()
     )
-    totals = links.groupBy("bought").agg(F.expr(f"sum(count) + {PRIOR_LINKS} AS total"))
-    rules = lookup(links, totals, "bought").where(f"count / total >= {MIN_CONFIDENCE}")
-    return rules.selectExpr("bought", "product_id", "1000000 * count DIV total AS confidence")
+    totals = links.groupBy("bought").agg((F.sum("count") + PRIOR_LINKS).alias("total"))
+    rules = lookup(links, totals, "bought").where(F.col("count") / F.col("total") >= MIN_CONFIDENCE)
+    return rules.selectExpr("bought", "place", "1000000 * count DIV total AS confidence")
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
@@ -79,7 +83,10 @@ def _popularity(purchases: DataFrame) -> DataFrame:
 
 
 def _fallback_places(history: OrderedRows, n_products: int) -> DataFrame:
-    """For a buyer of h products the places 1 to h + ``n_products``, of which enough must be new to them."""
+    """For a buyer of h products the places 1 to h + ``n_products``, of which enough must be new to them.
+
+    Places beyond the last product rank last, and vanish when places are turned back into ids.
+    """
     numbered = history.with_running_sums(number=F.lit(1)).rows
     places = f"sequence(IF(number = 1, 1, number + {n_products}), number + {n_products})"
     return numbered.selectExpr(BUYER, f"explode({places}) AS place")

@@ -90,17 +90,19 @@ def _without_frames(text: Column) -> Column:
 def _wider_templates(templates: DataFrame, min_variants: int) -> DataFrame:
     """``template`` and a ``wider`` one that has a wildcard for one word and covers the most other templates.
 
-    Templates meet by grouping on what is left without the word, so none is compared with another.
-    Of a template under four words, too little would be left.
+    Templates meet by grouping on a hash of what is left without the word, so none is compared with
+    another. That hash is the XOR of all words' hashes but one, which keeps the work linear in the length
+    of a text. Of a template under four words, too little would be left.
     """
-    wider = f"array_join(transform(words, (word, i) -> IF(i = position, '{WILDCARD}', word)), ' ')"
-    worded = templates.selectExpr("template", "md5(template) AS id", "split(template, ' ') AS words")
-    variants = computed_once(
-        worded.where("size(words) >= 4")
-        .withColumn("position", F.expr("explode(sequence(0, size(words) - 1))"))
-        .selectExpr("id", "position", f"md5({wider}) AS rest")
+    worded = templates.select("template", F.md5("template").alias("id"), F.split("template", " ").alias("words"))
+    hashes = F.transform("words", lambda word, position: F.xxhash64(word, position))
+    whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, part: so_far.bitwiseXOR(part))
+    hashed = worded.where(F.size("words") >= 4).select("id", hashes.alias("hashes"), whole.alias("whole"))
+    variants = hashed.select("id", "whole", F.posexplode("hashes").alias("position", "part")).select(
+        "id", "position", F.col("whole").bitwiseXOR(F.col("part")).alias("rest")
     )
-    common = variants.groupBy("rest").count().where(f"count >= {min_variants}")
-    widest = F.expr("max(struct(count, position)).position AS position")
-    best = lookup(variants, common, "rest").groupBy("id").agg(widest)
-    return worded.join(best, "id").selectExpr("template", f"{wider} AS wider")
+    common = variants.groupBy("position", "rest").count().where(F.col("count") >= min_variants)
+    widest = F.max(F.struct("count", "position"))["position"].alias("position")
+    best = lookup(variants, common, ["position", "rest"]).groupBy("id").agg(widest)
+    wider = F.transform("words", lambda word, position: F.when(position == F.col("position"), WILDCARD).otherwise(word))
+    return worded.join(best, "id").select("template", F.array_join(wider, " ").alias("wider"))

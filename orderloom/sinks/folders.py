@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
@@ -87,4 +88,5 @@ class FolderTable:
             parked.move_to(target)
 
     def _retire(self, folder: Location) -> None:
-        folder.move_to(self.root / f"_replaced/{folder.name}.{uuid.uuid4().hex}")
+        retired_at = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
+        folder.move_to(self.root / f"_replaced/{folder.name}.{retired_at}.{uuid.uuid4().hex}")

@@ -86,6 +86,7 @@ class PublishedRuns:
         return self.read_folder(self.folder_of(run_timestamp))
 
     def read_folder(self, folder: Location) -> DataFrame:
+        """The nine columns of a published or staged run folder."""
         return self._spark.read.schema(PUBLISHED_SCHEMA).parquet(str(folder))
 
     def visible_runs(self) -> list[str]:

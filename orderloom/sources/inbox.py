@@ -7,10 +7,13 @@ from orderloom.session import prepare
 from orderloom.sources.location import Location
 from orderloom.sources.tables import zoneless_as_utc
 
-MAX_BYTES_PER_BATCH = 64 * 2**30
 
+def read_inbox(inbox: Location, schema: StructType, max_bytes_per_batch: int | None = None) -> DataFrame:
+    """The rows of the files that appear below ``inbox``.
 
-def read_inbox(inbox: Location, schema: StructType, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The rows of the files that appear below ``inbox``. A backlog is worked off in bounded batches."""
-    reader = prepare(inbox.spark).readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+    By default a batch takes all that is waiting, which is cheapest for jobs that scan a table in each batch.
+    """
+    reader = prepare(inbox.spark).readStream.schema(schema)
+    if max_bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
     return zoneless_as_utc(reader.parquet(str(inbox), recursiveFileLookup=True))

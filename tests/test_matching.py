@@ -23,6 +23,7 @@ def test_cities_merge_only_where_name_state_and_area_agree(spark):
         ("01013", "são vento", "QO"): ("são vento", "QO", "unchanged"),
         ("09000", "são beto", "QO"): ("são beto", "QO", "unchanged"),
         ("55000", "São Bento", "JO"): ("São Bento", "JO", "unchanged"),
+        ("01010", "recado" * 50_000, "QO"): ("recado" * 50_000, "QO", "unchanged"),
         ("01010", "???", "QO"): (None, "QO", "unresolved"),
         ("01010", None, "QO"): (None, "QO", "unresolved"),
     }
@@ -62,12 +63,14 @@ def test_errors_that_differ_only_in_values_share_a_cause(spark):
 
     errors = ['no such file: "a/orders.csv"', 'no such file: "b/items.csv"', "worker w7 silent for 30 s"]
     errors += ["worker w12 silent for 4.5 s", *(f"cannot reach host {host} today" for host in ("ash", "elm", "oak"))]
+    errors += ["again " * 20_000 + last_word for last_word in ("ash", "elm", "oak")]
     trace = 'Traceback (most recent call last):\n  File "job.py", line 3, in step\n    write()\nOSError: disk 3 is full'
     lines = [report(f"failed-{n}", "failed", error) for n, error in enumerate(errors)]
     lines += [line("killed", "run stopped", exception=trace), line("fine", "retrying"), report("fine", "success", None)]
     logs = table(spark, "event_id bigint, line string", [*enumerate(lines), *enumerate(lines), (99, "plain text")])
     assert rows_of(error_causes(logs).select("template", "n_runs")) == [
         ("OSError: disk <*> is full", 1),
+        ("again " * 20_000 + "<*>", 3),
         ("cannot reach host <*> today", 3),
         ("no such file: <*>", 2),
         ("worker <*> silent for <*> s", 2),

@@ -52,7 +52,8 @@ def test_late_orders_get_the_higher_risk(result, data_dir, dataset):
 
 @on_all
 @pytest.mark.parametrize("name", ["freight_imputation"])
-def test_freight_estimates_beat_any_constant(result, dataset):
+def test_freight_estimates_beat_any_constant(result, data_dir, dataset):
+    assert_same(result.drop_columns("predicted_freight"), defined(data_dir, "lines_needing_freight"))
     lines = result.to_pandas()
     assert not lines.duplicated(["order_id", "order_item_id"]).any()
     assert lines.freight_value.isna().any()

@@ -75,6 +75,15 @@ def test_a_repeated_batch_loses_and_doubles_nothing(drills, data_dirs, name):
     assert_same(drills[name].result(), defined(data_dirs["awkward"], name))
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, folder, data_dirs):
+    updates = load_updates(spark, data_dirs["awkward"])
+    updates.repartition(3).write.parquet(str(folder / "inbox"))
+    job = HourlyStatusCounts(folder / "job")
+    job.catch_up(read_inbox(folder / "inbox", updates.schema, max_bytes_per_batch=1), width=2)
+    assert len((folder / "job/hours/base").folders()) == 3
+    assert_same(job.read(), defined(data_dirs["awkward"], "stream_hourly_status_counts"))
+
+
 def test_a_running_job_is_current_after_each_file(spark, folder):
     def arrive(update_id: int, changed_at: datetime, order_id: str, status: str) -> list[tuple]:
         update = table(spark, schema, [(update_id, changed_at, order_id, "c", status)])
