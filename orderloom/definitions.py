@@ -11,16 +11,21 @@ import re
 from pathlib import Path
 
 _SHORTHANDS = {
+    # The number in a text, or null.
     "amount": r"""CASE WHEN regexp_full_match({0},
             '(?i)[\s\v]*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)[\s\v]*')
         THEN TRY_CAST(regexp_replace({0}, '[\s\v]', '', 'g') AS DOUBLE) END""",
+    # The UTC time in a text, or null.
     "time": r"""CASE WHEN regexp_full_match({0},
             '\s*\d{{4}}-\d\d?-\d\d?([ T]([01]?\d|2[0-3]):\d\d?(:\d\d?(\.\d+)?(Z|[+-]\d\d:\d\d)?)?)?\s*')
         THEN TRY_CAST(regexp_replace({0}, '^\s+|(Z|[+-]\d\d:\d\d)?\s*$', '', 'g') AS TIMESTAMP)
             - coalesce(TRY_CAST(ltrim(regexp_extract({0}, '([+-]\d\d:\d\d)\s*$', 1), '+') || ':00' AS INTERVAL),
                        INTERVAL 0 HOUR) END""",
+    # The whole number in a text, or null.
     "whole": r"CASE WHEN regexp_full_match({0}, '\s*[+-]?\d+\s*') THEN TRY_CAST({0} AS BIGINT) END",
+    # An amount's decimal form, rounded half away from zero.
     "cents": "coalesce(round(TRY_CAST(({0})::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE, {0})",
+    # The values of a CSV line as a list, and the one of them that stands under a name in the header.
     "fields": """[nullif(regexp_replace(field, '^"(.*)"$', '\\1'), '')
         FOR field IN regexp_extract_all({0} || ',', '("[^"]*"|[^,]*),', 1)]""",
     "field": "fields[list_position(names, '{0}')] AS {0}",

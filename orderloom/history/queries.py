@@ -9,7 +9,7 @@ from orderloom.plans.order_lines import published_lines
 from orderloom.schema import ORDERS, PURCHASED_AT
 from orderloom.sinks.monthly import MONTH_COLUMN, MonthlyLines
 from orderloom.sinks.published import Layout
-from orderloom.sinks.scratch import materialize, scratch_folder
+from orderloom.sinks.scratch import scratch_folder, temporary_table
 from orderloom.sources.deliveries import N_DELIVERIES, by_arrival
 from orderloom.sources.tables import load_shop, load_shop_table, load_updates
 from orderloom.sources.uploads import load_uploads
@@ -71,11 +71,11 @@ def refresh_published_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_by_purchase_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the order lines by month, write the newest month again, and size each stored month."""
-    lines = materialize(published_lines(load_shop(spark, data_dir)), "lines")
     table = MonthlyLines(scratch_folder(spark, "months"))
-    table.publish(lines)
-    if months := table.months():
-        table.rewrite_month(months[-1], lines)
+    with temporary_table(published_lines(load_shop(spark, data_dir)), "lines") as lines:
+        table.publish(lines)
+        if months := table.months():
+            table.rewrite_month(months[-1], lines)
     span = (F.min(PURCHASED_AT).alias("first_purchase"), F.max(PURCHASED_AT).alias("last_purchase"))
     return table.read().groupBy(MONTH_COLUMN).agg(*runs.size_figures(), *span)
 

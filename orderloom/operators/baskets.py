@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, union_all
-from orderloom.sinks.scratch import LoopTable, materialize, materialize_with
+from orderloom.sinks.scratch import LoopTable, materialize, materialize_with, temporary_table
 
 PARTNERS_PER_BLOCK = 256
 
@@ -30,7 +30,10 @@ class Baskets:
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
         members = rows.select(F.col(basket).alias("basket_name"), F.col(item).alias("name")).dropna().distinct()
-        members = materialize(members, "members")
+        with temporary_table(members, "members") as stored:
+            self._index(stored)
+
+    def _index(self, members: DataFrame) -> None:
         baskets = members.groupBy("basket_name").agg(F.count("*").alias("size"))
         baskets, self.n_baskets = materialize_with(
             baskets.withColumn("basket", F.monotonically_increasing_id()), "baskets", F.count("*")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -29,6 +31,16 @@ def materialize_with(rows: DataFrame, label: str, figure: Column) -> tuple[DataF
     return LoopTable(label).advance(rows, figure)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame, label: str, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for the length of the block. ``reader`` is another session to read the table in."""
+    folder = scratch_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder, reader)
+    finally:
+        folder.remove()
+
+
 class LoopTable:
     """The table that a loop carries from pass to pass. Only its newest state takes up space."""
 
@@ -46,9 +58,9 @@ class LoopTable:
         return stored, observation.get["figure"]
 
 
-def _store(rows: DataFrame, folder: Location) -> DataFrame:
+def _store(rows: DataFrame, folder: Location, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(str(folder))
-    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(str(folder))
 
 
 def _shared_folder(spark: SparkSession) -> str:

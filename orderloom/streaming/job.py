@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.session import not_yet_set, prepare, temporary_settings
-from orderloom.sinks.scratch import scratch_folder
+from orderloom.sinks.scratch import temporary_table
 from orderloom.sources.location import Location
 
 # State that is never evicted must not live on the heap, nor be uploaded whole after every batch.
@@ -65,15 +64,9 @@ class StreamJob(ABC):
         """Process what has arrived, and wait for that."""
         self.start(*streams, width=width).awaitTermination()
 
-    @contextmanager
-    def joinable(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """The batch as a stored table of the job's own session, for the length of the block.
+    def joinable(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The batch as a stored table of the job's own session, for the length of a ``with`` block.
 
         Within a stateful stream Spark turns adaptive execution off, so a join would not split a hot key.
         """
-        folder = scratch_folder(self.spark, "batch")
-        batch.write.parquet(str(folder))
-        try:
-            yield self.spark.read.schema(batch.schema).parquet(str(folder))
-        finally:
-            folder.remove()
+        return temporary_table(batch, "batch", reader=self.spark)

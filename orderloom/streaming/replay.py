@@ -19,12 +19,12 @@ class Feed:
     """The rows of a table, unchanged, held back in numbered deliveries until each is put into an inbox."""
 
     def __init__(self, rows: DataFrame, delivery: Column):
-        folder, written = scratch_folder(rows.sparkSession, "feed"), Observation()
+        self._folder, written = scratch_folder(rows.sparkSession, "feed"), Observation()
+        held, self._inbox = self._folder / "held", self._folder / "inbox"
         numbered = rows.withColumn("delivery", delivery).observe(written, F.count("*").alias("n_rows"))
-        numbered.write.parquet(str(folder / "held"), partitionBy="delivery")
+        numbered.write.parquet(str(held), partitionBy="delivery")
         self.n_rows = written.get["n_rows"]
-        self._held = {int(part.name.removeprefix("delivery=")): part for part in (folder / "held").folders()}
-        self._inbox = folder / "inbox"
+        self._held = {int(part.name.removeprefix("delivery=")): part for part in held.folders()}
         self._inbox.create_folder()
         self.stream = read_inbox(self._inbox, rows.schema)
         if not self._held:
@@ -42,6 +42,10 @@ class Feed:
             number = min(self._held)
             self._held.pop(number).move_to(self._inbox / str(number))
 
+    def discard(self) -> None:
+        """Remove the feed's own copy of the rows."""
+        self._folder.remove()
+
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Let ``job`` catch up after every delivery, resuming from its checkpoint each time, and read its result."""
@@ -52,4 +56,7 @@ def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
             feed.deliver_next()
         job.catch_up(*(feed.stream for feed in feeds), width=width)
         if all(feed.is_exhausted for feed in feeds):
-            return job.read()
+            break
+    for feed in feeds:
+        feed.discard()
+    return job.read()
