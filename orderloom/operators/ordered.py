@@ -28,12 +28,13 @@ class OrderedRows:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> OrderedRows:
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str], **derived: Column) -> OrderedRows:
         """Cut ``rows`` into at most one slice per shuffle partition.
 
         The cuts come from a sample, so the result is stored: all later steps must see the same slices.
+        Sampling evaluates ``rows`` a second time; costly columns given as ``derived`` are spared that.
         """
-        sliced = rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id())
+        sliced = rows.repartitionByRange(*group, *order).withColumns({**derived, _SLICE: F.spark_partition_id()})
         return cls(materialize(sliced, "slices"), group, order)
 
     @property

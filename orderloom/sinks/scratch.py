@@ -11,12 +11,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderloom.sources.location import Location, OwnFolder
 
+# A local property, so that threads and streams started inside a scope belong to it.
+_SCOPE = "orderloom.scratch.scope"
 
-def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A path nobody has used yet, in the shared folder named by ``spark.checkpoint.dir``."""
+
+def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A path nobody has used yet, in the shared folder named by ``spark.checkpoint.dir``. No scope removes it."""
     return OwnFolder(Location(spark, _shared_folder(spark)) / "orderloom", label)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new path in the shared folder that lasts until the surrounding ``scratch_scope``, if any, ends."""
+    scope = spark.sparkContext.getLocalProperty(_SCOPE)
+    return OwnFolder(Location(spark, scope), label) if scope else lasting_folder(spark, label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all intermediate tables made in it. Use or save results before then."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, str(folder))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 

@@ -82,9 +82,13 @@ class Location:
 
     def write_line(self, line: str) -> None:
         """Create a one-line text file."""
+        self.write_bytes(f"{line}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Never replaces one that exists."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(bytearray(f"{line}\n".encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
