@@ -3,7 +3,8 @@
 
 Passing labels along edges takes as many passes as the longest chain has links. These steps rewire the
 edges instead, and shorten every chain by a constant factor per pass. Each step is an aggregation and a
-lookup, so the neighbors of a node are never gathered in one place.
+lookup, so the neighbors of a node are never gathered in one place. A component that has become a star
+around its least node is set aside, so later passes cost only as much as the unfinished ones.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup
-from orderloom.sinks.scratch import LoopTable
+from orderloom.operators.joins import lookup, union_all
+from orderloom.sinks.scratch import LoopTable, materialize_with
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -21,24 +22,36 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     )
     table = LoopTable("links")
-    links, n_moved = table.advance(links.distinct(), F.count("*"))
-    while n_moved:
-        links, n_moved = table.advance(_small_star(_large_star(links)), F.count_if("moved"))
-    return links.selectExpr("high AS node", "low AS root")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
+    links, n_open = table.advance(links.distinct(), F.count("*"))
+    stars = [] if n_open else [links]
+    while n_open:
+        marked, n_open = materialize_with(_with_is_open(links), "stars", F.count_if("is_open"))
+        stars.append(marked.where("NOT is_open"))
+        if n_open:
+            links, _ = table.advance(_small_star(_large_star(marked.where("is_open"))), F.count("*"))
+    return union_all(stars).selectExpr("high AS node", "low AS root")
+
+
+def _with_is_open(links: DataFrame) -> DataFrame:
+    """Add whether the link can still move, and ``parent``, the least neighbor of its lower end.
+
+    It cannot if that end has no lower neighbor, and none of the nodes that point to it has another link.
+    """
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    nodes = ends.groupBy("node").agg(F.min("lower").alias("parent"), F.count("*").alias("degree"))
+    inner = nodes.where("parent IS NOT NULL AND degree > 1")
+    below_inner = lookup(links, inner.selectExpr("node AS high"), "high", "left_semi").select("low")
+    unsettled = union_all([inner.selectExpr("node AS low", "parent"), below_inner])
+    unsettled = unsettled.groupBy("low").agg(F.min("parent").alias("parent"), F.lit(True).alias("is_open"))
+    return lookup(links, unsettled, "low", "left").withColumn("is_open", F.isnotnull("is_open"))
+
+
+def _large_star(marked: DataFrame) -> DataFrame:
     """Point every link past its lower end, to that end's least neighbor."""
-    parents = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
-    return lookup(links.select("high", "low"), parents, "low", "left").selectExpr(
-        "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
-    )
+    return marked.selectExpr("high", "coalesce(parent, low) AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Leave every node one link, to its least neighbor, and attach its other lower neighbors there too."""
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-    rewired = lookup(links, parents, "high").selectExpr(
-        "IF(low = parent, high, low) AS high", "parent AS low", "moved OR low <> parent AS moved"
-    )
-    return rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    return lookup(links, parents, "high").selectExpr("IF(low = parent, high, low) AS high", "parent AS low").distinct()
