@@ -31,6 +31,19 @@ def run_edges(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """Like ``numpy.unique``, but by sorting, which is several times faster when most numbers differ."""
+    ordered = np.sort(numbers)
+    return ordered[run_edges(ordered)[:-1]]
+
+
+def sums_by(amounts: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sum of ``amounts`` for each combination of ``keys``, followed by those keys in ascending order."""
+    order = np.lexsort(keys[::-1])
+    starts = run_edges(*(key[order] for key in keys))[:-1]
+    return np.add.reduceat(amounts[order], starts), *(key[order[starts]] for key in keys)
+
+
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text or binary array without nulls, and their edges. The bytes are not copied."""
     strings = strings.cast(pa.large_binary())

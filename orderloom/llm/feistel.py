@@ -6,11 +6,11 @@ Mode of Operation for Format-Preserving Encryption" (2010), with keyed SHA-256 a
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.llm.columns import bound
+
 ROUNDS = 12
 
 
@@ -37,8 +37,3 @@ def permuted(digits: Column, radices: Column, key: Column, tweak: Column, backwa
 
     first, last = (ROUNDS - 1, 0) if backwards else (0, ROUNDS - 1)
     return F.aggregate(F.sequence(F.lit(first), F.lit(last)), digits.cast("array<long>"), one_round)
-
-
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.feistel import bound
+from orderloom.llm.columns import bound
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 

@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.columns import unused_name
-from orderloom.llm.feistel import bound, permuted
+from orderloom.llm.columns import bound, unused_name
+from orderloom.llm.feistel import permuted
 from orderloom.llm.personal_data import KINDS, Kind
 
 
