@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import chunked_bpe, mixing, pseudonyms, token_files, warc
+from orderloom.llm import chunked_bpe, grading, jaccard, mixing, neighbors, outliers, pseudonyms, token_files, warc
 from orderloom.llm.settings import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER, pseudonym_key
 from orderloom.llm.tokenizer import tokenizer_file
 from orderloom.sinks.scratch import scratch_folder
 from orderloom.sources.tables import load_table
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return neighbors.nearest_neighbors(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, and report what reading them back finds."""
     folder = scratch_folder(spark, "archives")
@@ -35,12 +41,26 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def text_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether they are usual for its language and source."""
+    return outliers.judge_documents(load_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where documents link if their five-word shingles are 80% the same."""
+    return jaccard.similarity_groups(load_table(spark, data_dir, "documents"))
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expected grade of every document and its chance of being clean, learned from the labels."""
+    docs = load_table(spark, data_dir, "documents")
+    grader = grading.train_grader(docs, grading.grades_of(load_table(spark, data_dir, "labels")))
+    return grading.with_grades(docs, grader).select("doc_id", "expected_grade", "tail_probability", "kept")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return chunked_bpe.encode_documents(load_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(chunked_bpe.decoded(spark, "ids", tokenizer), 256).alias("decoded_sha256"),
+    docs = load_table(spark, data_dir, "documents")
+    return chunked_bpe.encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), with_decoded=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
