@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import cut_bytes, flat_bytes, joined
+from orderloom.llm.arrays import cut_bytes, edges_of, flat_bytes, joined
+from orderloom.llm.word_cache import WordCache
 
 ID = np.dtype("<u4")
 
-# What a worker remembers between batches. Other words are simply encoded again.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_WORD_BYTES = 64
 _WORDS_PER_CALL = 4096
 
 # Steps of a tokenizer file that never act across the end of a word.
@@ -68,7 +67,7 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known = WordCache()
 
         settings = json.loads(definition)
         normalizers = _steps(settings["normalizer"], "normalizers")
@@ -97,7 +96,7 @@ class WordEncoder:
         data, text_edges = flat_bytes(texts)
         edges = self.word_edges(data, text_edges)
         words = cut_bytes(data, edges).dictionary_encode()
-        ids = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False))
+        ids = self._known.get(words.dictionary, self._ask_library)
         return joined(ids.take(words.indices), np.searchsorted(edges, text_edges))
 
     @cached_property
@@ -112,20 +111,12 @@ class WordEncoder:
             spellings[number] = token.encode() if number in added else token.translate(stand_ins).encode("latin-1")
         return pa.array(spellings, pa.large_binary())
 
-    def _encode_words(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            texts = [word.decode() for word in words[places]]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                packed[place] = np.array(encoding.ids, ID).tobytes()
-                if len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[place]] = packed[place]
-        return pa.array(packed, pa.large_binary())
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        texts, ids = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL]
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return cut_bytes(np.fromiter(chain.from_iterable(ids), ID), ID.itemsize * edges_of(list(map(len, ids))))
 
 
 @lru_cache(maxsize=1)

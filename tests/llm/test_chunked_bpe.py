@@ -16,6 +16,7 @@ from orderloom.llm import chunked_bpe, queries
 from orderloom.llm.arrays import cut_bytes, flat_bytes
 from orderloom.llm.settings import BYTE_TOKENIZER, WORD_TOKENIZER
 from orderloom.llm.tokenizer import SharedTokenizer, WordEncoder, tokenizer_file
+from orderloom.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, documents, prose, records, stored_rows, with_clashing_columns
 from tests.support import final_plan, table
 
@@ -56,6 +57,19 @@ def test_repaired_chunks_equal_the_library(texts):
     assert chunked_bpe.encode_by_chunks(pa.array(texts), encoder(), NO_CHUNKS).to_pylist() == list(map(packed, texts))
 
 
+def test_a_small_word_cache_is_right_when_slots_collide_and_when_it_fills_up():
+    rng, words_cache, asked = np.random.default_rng(1), WordCache(capacity=40), []
+
+    def doubled(words: pa.Array) -> pa.Array:
+        asked.extend(words.to_pylist())
+        return pa.array([word * 2 for word in words.to_pylist()], pa.large_binary())
+
+    for _ in range(200):
+        words = [b"%d" % number * (1 + number % 9) for number in rng.choice(50, 10, replace=False).tolist()]
+        assert words_cache.get(pa.array(words, pa.large_binary()), doubled).to_pylist() == [word * 2 for word in words]
+    assert 50 < len(asked) < 1500
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
