@@ -1,7 +1,7 @@
 """CSV records held in a column.
 
 ``from_csv`` needs one schema for all rows and hides how many fields a line had. These functions serve
-lines whose headers differ from row to row; they read a line as ``sources.snapshots`` reads a file.
+lines whose headers differ from row to row, and take any number of fields.
 """
 
 from pyspark.sql import Column

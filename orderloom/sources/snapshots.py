@@ -11,11 +11,14 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderloom.errors import MissingFile, NoSnapshot
+from orderloom.functions.columns import quoted
+from orderloom.functions.csv_fields import field_value, split_fields
+from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import union_all
 from orderloom.schema import INPUT_TABLES, TableRules
 from orderloom.session import prepare, side_by_side
@@ -25,6 +28,10 @@ from orderloom.sources.tables import Shop, small_table
 DATASET_PREFIX = "dataset"
 FILE_PATTERN = "{table}.csv"
 
+# Code points that Unicode keeps out of text, and a column name that no header line can hold.
+_NO_SEPARATOR = "\uffff\ufdd0\ufffe"
+_SOURCE = "source\nfolder"
+
 
 def list_snapshots(dataset: Location) -> dict[str, Location]:
     """The snapshot folders by name, oldest first: names are timestamps that sort as text."""
@@ -74,28 +81,31 @@ def read_all_snapshots(dataset: Location, rules: TableRules, file_pattern: str =
     for file, header in zip(files, side_by_side(dataset.spark, _header_of, files), strict=True):
         layouts[header].append(file)
 
-    def scan(header: tuple[str, ...]) -> DataFrame:
-        columns = [name if name in header else f"CAST(NULL AS string) AS {name}" for name in rules.columns]
-        rows = _read_with_header(layouts[header], header)
-        return rows.withColumn("snapshot", source_folder(dataset)).selectExpr("snapshot", *columns)
+    def scan(header: str) -> DataFrame:
+        rows = _read_with_header(layouts[header], header, source_folder(dataset).alias(_SOURCE))
+        columns = [name if name in rows.columns else f"CAST(NULL AS string) AS {name}" for name in rules.columns]
+        return rows.selectExpr(f"{quoted(_SOURCE)} AS snapshot", *columns)
 
     if not layouts:
         return small_table(dataset.spark, [], ", ".join(f"{name} string" for name in ("snapshot", *rules.columns)))
     return union_all(map(scan, layouts))
 
 
-def _header_of(file: Location) -> tuple[str, ...]:
-    line = file.first_line()
-    return tuple(next(csv.reader([line]))) if line else ("",)
+def _header_of(file: Location) -> str:
+    return file.first_line() or ""
+
 
+def _read_with_header(files: Sequence[Location], header: str, *more: Column) -> DataFrame:
+    """Spark's CSV parser fails on a line with too many fields, so it reads whole lines, which are split here.
 
-def _read_with_header(files: Sequence[Location], header: Sequence[str]) -> DataFrame:
-    names = _distinct_names(header)
-    schema = StructType([StructField(name, StringType()) for name in names])
-    # Unless a name had to be changed, Spark checks every part file's header rather than trust positions.
-    by_position = names != list(header)
-    reader = prepare(files[0].spark).read.options(header=True, escape='"', enforceSchema=by_position)
-    return reader.schema(schema).csv([str(file) for file in files])
+    It still skips blank lines, and drops each part file's header after checking that it is the expected one.
+    """
+    reader = prepare(files[0].spark).read.options(header=True, enforceSchema=False, sep=_NO_SEPARATOR, quote="")
+    lines = reader.schema(StructType().add(header, StringType())).csv([str(file) for file in files])
+    split = lines.select(split_fields(lines[0]).alias("fields"), *more)
+    names = _distinct_names(next(csv.reader([header])) or [""])
+    values = [field_value(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
+    return computed_once(split, "fields").select(*values, *map(quoted, split.columns[1:]))
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

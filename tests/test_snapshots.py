@@ -5,7 +5,8 @@ import gzip
 import pytest
 
 from orderloom.errors import MissingFile, NoSnapshot
-from orderloom.schema import CUSTOMERS
+from orderloom.jobs.etl import EtlJob
+from orderloom.schema import CUSTOMERS, ORDER_ITEMS
 from orderloom.sinks.landing import land_uploads
 from orderloom.sources.location import folder_name, folder_value
 from orderloom.sources.snapshots import newest_snapshot, read_all_snapshots, read_csv, read_snapshot
@@ -43,6 +44,23 @@ def test_ragged_lines_are_padded_or_cut_and_text_stays_text(folder, tmp_path, na
     assert rows_of(rows) == [("01409", "a, b"), ("02000", None), ("03000", None)]
 
 
+def test_any_number_of_surplus_fields_is_cut_off(spark, folder):
+    items = "order_id,order_item_id,price,freight_value\n01,1,10.00,2.50{}\n01,2,10.00,2.50{}\n"
+    write_snapshot(folder, "1")
+    write_snapshot(folder, "2", order_items=items.format(",x" * 50_000, ',"y,z"' * 50_000))
+    scanned = read_all_snapshots(folder / "dataset", ORDER_ITEMS).where("snapshot = '2'")
+    assert rows_of(scanned.select("order_item_id", "freight_value")) == [("1", "2.50"), ("2", "2.50")]
+    job = EtlJob(spark, str(folder))
+    assert [run.output_row_count for run in (job.run(), *job.backfill())] == [2, 2, 2]
+
+
+def test_a_part_file_with_another_header_is_refused(folder, tmp_path):
+    (tmp_path / "part-0").write_text("a,b\n1,2\n")
+    (tmp_path / "part-1").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(folder).collect()
+
+
 def test_types_can_be_inferred_on_request(folder):
     write_snapshot(folder, "1")
     items = read_csv(folder / "dataset/1/order_items.csv", infer_types=True)
