@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import money_sum
-from orderloom.functions.places import city_key, state_code, without_note, zip_number
+from orderloom.functions.places import city_key, segments, state_code, zip_number
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedupe import keep_least
 from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import lookup
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import materialize, temporary_table
 
 # Zip prefixes are grouped into areas of this many; a typo is looked for in its own and the two next to it.
 ZIPS_PER_AREA = 64
@@ -23,10 +23,6 @@ ZIPS_PER_AREA = 64
 SLIP_RATIO = 3
 OTHER_LETTER_RATIO = 30
 
-# Typos are looked for in names of these lengths. Shorter ones are too much alike, and longer text is no name.
-SHORTEST_NAME = 4
-LONGEST_NAME = 200
-
 
 def spelling_variants(customers: DataFrame) -> DataFrame:
     """Every spelling per state, with the commonest one that differs only in case, accents or spacing."""
@@ -49,9 +45,10 @@ def spelling_variants(customers: DataFrame) -> DataFrame:
 def resolve_cities(customers: DataFrame) -> DataFrame:
     """Every account with the city and state that it most likely means, and what it took to get there.
 
-    Notes and districts are cut off, a missing state is taken from the neighbors, and a rare name joins a
-    commoner one a single slip away in the same state and zip area. All of this works on distinct
-    addresses; the accounts are only joined back at the end. An account without a city stays unresolved.
+    Of a text with districts or notes, the segment that is best known as a city counts. A missing state is
+    taken from the neighbors, and a rare name joins a commoner one a single slip away in the same state and
+    zip area. All of this works on distinct addresses; the accounts are only joined back at the end. An
+    account without a city stays unresolved.
     """
     address = ["customer_city", "given_state", "area"]
     accounts = customers.where("customer_id IS NOT NULL").withColumns(
@@ -60,8 +57,10 @@ def resolve_cities(customers: DataFrame) -> DataFrame:
             "area": F.floor(zip_number("customer_zip_code_prefix") / ZIPS_PER_AREA),
         }
     )
-    addresses = materialize(_with_names(accounts.groupBy(*address).agg(F.count("*").alias("n"))), "addresses")
-    addresses = materialize(_with_states(addresses), "addresses")
+    counted = accounts.groupBy(*address).agg(F.count("*").alias("n"))
+    keyed = counted.withColumns({"key": city_key("customer_city"), "address_id": F.monotonically_increasing_id()})
+    with temporary_table(keyed, "addresses") as stored, temporary_table(_with_names(stored), "names") as named:
+        addresses = materialize(_with_states(named), "addresses")
 
     corrected = lookup(addresses, _typos(addresses), ["state", "name"], "left")
     corrected = corrected.withColumn("city", F.coalesce("correction", "name"))
@@ -97,25 +96,50 @@ def revenue_by_resolved_city(orders: DataFrame, resolved: DataFrame) -> DataFram
 
 
 def _with_names(addresses: DataFrame) -> DataFrame:
-    """Add the comparable ``name`` and the presentable ``spelling``; drop addresses whose city has no letter."""
-    trailing_state = F.concat(F.lit("(?i)[ -]"), F.coalesce("given_state", F.lit("")), F.lit(r"\z"))
-    named = addresses.withColumn("key", city_key("customer_city")).withColumns(
-        {
-            "name": F.regexp_replace(without_note("key"), trailing_state, ""),
-            "spelling": F.regexp_replace(without_note("customer_city"), trailing_state, ""),
-        }
+    """Add the comparable ``name``, the presentable ``spelling``, and ``told_state``, given or found in the text.
+
+    The name is the reading that most accounts have typed as their whole city: in the same area, else in the
+    same state. Failing that, it is the one least used as a note, and then the first. Addresses whose city
+    has no letter are dropped.
+    """
+    readings = _readings(addresses)
+    typed_alone = addresses.selectExpr("key AS name", "area", "given_state AS told_state", "n")
+    # Without a state, a name is looked up in all of them.
+    by_state = typed_alone.withColumn("told_state", F.expr("explode(array_distinct(array(told_state, NULL)))"))
+    witnesses = {
+        "in_area": (typed_alone.where("area IS NOT NULL"), ["name", "area"]),
+        "in_state": (by_state, ["name", "told_state"]),
+        "as_note": (readings.where("position > 0"), ["name"]),
+    }
+    for evidence, (rows, key) in witnesses.items():
+        readings = lookup(readings, rows.groupBy(*key).agg(F.sum("n").alias(evidence)), key, "left")
+    merit = "in_area, in_state, -zeroifnull(as_note), -position, length(name)"
+    best = readings.groupBy("address_id").agg(F.expr(f"max(struct({merit}, name, spelling, told_state)) AS best"))
+    return addresses.join(best.select("address_id", "best.name", "best.spelling", "best.told_state"), "address_id")
+
+
+def _readings(addresses: DataFrame) -> DataFrame:
+    """Every segment of each city text. Two last letters are cut off if they are the state, or could be."""
+    last_letters = r"(?i)[ -]([a-z]{2})\z"
+    parts = addresses.select(
+        "address_id", "area", "n", "given_state", F.posexplode(segments("customer_city")).alias("position", "segment")
     )
-    return computed_once(named).where(F.col("name").rlike(r"\p{L}"))
+    state, code = F.col("given_state"), F.upper(F.regexp_extract("segment", last_letters, 1))
+    whole = F.struct(F.col("segment").alias("spelling"), state.alias("told_state"))
+    cut = F.struct(F.regexp_replace("segment", last_letters, "").alias("spelling"), code.alias("told_state"))
+    options = F.when(code == state, F.array(cut)).when(state.isNull() & (code != ""), F.array(whole, cut))
+    readings = parts.select("address_id", "area", "n", "position", F.inline(options.otherwise(F.array(whole))))
+    return computed_once(readings.where(F.col("spelling").rlike(r"\p{L}")).withColumn("name", city_key("spelling")))
 
 
 def _with_states(addresses: DataFrame) -> DataFrame:
-    """Add ``state``: as given, or else the commonest for that name in that area, in the area, or for the name."""
+    """Add ``state``: as told, or else the commonest for that name in that area, in the area, or for the name."""
     clues = {"by_both": ["name", "area"], "by_area": ["area"], "by_name": ["name"]}
     filled = addresses
     for guess, key in clues.items():
-        evidence = addresses.dropna(subset=["given_state", *key])
-        filled = lookup(filled, _commonest(evidence, key, "given_state", guess), key, "left")
-    return filled.withColumn("state", F.coalesce("given_state", *clues)).drop(*clues)
+        evidence = addresses.dropna(subset=["told_state", *key])
+        filled = lookup(filled, _commonest(evidence, key, "told_state", guess), key, "left")
+    return filled.withColumn("state", F.coalesce("told_state", *clues)).drop(*clues)
 
 
 def _typos(addresses: DataFrame) -> DataFrame:
@@ -123,27 +147,44 @@ def _typos(addresses: DataFrame) -> DataFrame:
 
     Two names one slip apart become equal when one letter is left out of either or both. Each such
     shortened form elects its commonest name per area, and a name is compared only with the winners.
-    A ``place`` carries its negated number of accounts as ``rank``, so that the least one is the commonest.
+    A ``place`` stands for a name in a state. It starts with its negated numbers of accounts, there and in all
+    states, so the least one is the commonest. Names that tie in both numbers are left as they are.
     """
-    totals = addresses.groupBy("state", "name").agg(F.expr("struct(state, -sum(n) AS rank, name) AS place"))
-    forms = "transform(sequence(0, length(name)), i -> xxhash64(left(name, i) || substring(name, i + 2)))"
-    sightings = lookup(addresses.select("state", "name", "area").distinct(), totals, ["state", "name"])
-    sightings = sightings.where(F.length("name").between(SHORTEST_NAME, LONGEST_NAME)).selectExpr(
-        "state", "area", "place", f"explode(array_distinct({forms})) AS form"
-    )
+    totals = addresses.groupBy("state", "name").agg(F.expr("-sum(n) AS rank"))
+    overall = addresses.groupBy("name").agg(F.expr("-sum(n) AS overall"))
+    letters = "length(name) AS length, xxhash64(sort_array(split(name, ''))) AS letters"
+    place = f"struct(rank, overall, md5(to_json(struct(state, name))) AS id, {letters}) AS place"
+    places = materialize(lookup(totals, overall, "name").selectExpr("state", "name", place), "places")
+
+    sightings = lookup(addresses, places, ["state", "name"]).select("state", "area", "place").distinct()
+    sightings = sightings.join(_shortened_forms(places), "place")
     # An address without a zip prefix, and so without an area, is compared with its whole state.
     offers = sightings.withColumn("area", F.expr("explode(array(area - 1, area, area + 1, NULL))"))
     winners = offers.groupBy("state", "area", "form").agg(F.min("place").alias("winner"))
 
-    same_letters = "sort_array(split(place.name, '')) = sort_array(split(winner.name, ''))"
-    is_slip = f"length(place.name) <> length(winner.name) OR {same_letters}"
+    is_slip = "place.length <> winner.length OR place.letters = winner.letters"
     absorbed = lookup(sightings, winners, ["state", "area", "form"]).where(
-        f"""place <> winner AND IF({is_slip},
+        f"""(winner.rank < place.rank OR winner.overall < place.overall) AND IF({is_slip},
             place.rank = -1 OR winner.rank / place.rank >= {SLIP_RATIO},
             winner.rank / place.rank >= {OTHER_LETTER_RATIO})"""
     )
-    merged = connected_components(absorbed, "place", "winner")
-    return merged.selectExpr("node.state", "node.name", "root.name AS correction")
+    merged = connected_components(absorbed, "place", "winner").toDF("place", "root")
+    corrections = places.selectExpr("place AS root", "name AS correction")
+    return lookup(merged.join(places, "place"), corrections, "root").select("state", "name", "correction")
+
+
+def _shortened_forms(places: DataFrame) -> DataFrame:
+    """For each ``place``, a hash (``form``) of its name, and one of the name without each of its letters.
+
+    A text's hash is the XOR of the hashes of its letters with their positions. Leaving a letter out keeps
+    those before it and moves those after it up by one, so two running XORs give all forms in linear time.
+    Leaving out an added null, which hashes to 0, gives the name itself.
+    """
+    letters = places.selectExpr("place", "posexplode(array_append(split(name, ''), string(NULL))) AS (position, letter)")
+    staying, moved = (F.expr(f"nvl2(letter, xxhash64(letter, position - {shift}), 0)") for shift in (0, 1))
+    name = Window.partitionBy("place")
+    changed = F.bit_xor(staying.bitwiseXOR(moved)).over(name.orderBy("position"))
+    return letters.select("place", F.bit_xor(moved).over(name).bitwiseXOR(changed).bitwiseXOR(staying).alias("form"))
 
 
 def _commonest(addresses: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.columns import ColumnOrName, as_column
 
-# What follows a comma, slash, semicolon, bracket or free-standing dash is a district or a delivery note.
-_NOTE_PATTERN = r"(?s)(?:[,/;(\[]|\s[-–]).*"
+# Commas, slashes, semicolons, brackets and free-standing dashes set a district or a note off from the city.
+_SEPARATOR_PATTERN = r"[,/;()\[\]]|\s[-–]"
 
 
 def city_key(city: ColumnOrName) -> Column:
@@ -21,9 +21,9 @@ def tidy_spaces(text: ColumnOrName) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
-def without_note(city: ColumnOrName) -> Column:
-    """'porto alto' for 'porto alto, centro' and for 'porto alto - portão 2'."""
-    return tidy_spaces(F.regexp_replace(city, _NOTE_PATTERN, ""))
+def segments(city: ColumnOrName) -> Column:
+    """['porto alto', 'centro'] for 'porto alto, centro' and for 'porto alto - centro'."""
+    return F.transform(F.split(city, _SEPARATOR_PATTERN), tidy_spaces)
 
 
 def state_code(state: ColumnOrName) -> Column:

@@ -1,7 +1,8 @@
 """Groups the free-text errors of failed runs into recurring causes.
 
 The parts of a text that are plainly values are masked first. Templates that then still differ in just
-one word, in many ways, are merged too: that word is a value as well, such as a host or table name.
+one word, in many ways for their number of runs, are merged too: that word is a value as well, such as a
+host or table name.
 """
 
 from __future__ import annotations
@@ -31,8 +32,13 @@ _VALUE_PATTERNS = (
 )
 
 
-def error_causes(logs: DataFrame, min_variants: int = 3) -> DataFrame:
-    """One row per cause, with its template, the runs that it stopped, when, and a text that it stands for."""
+def error_causes(logs: DataFrame, spare_variants: float = 2) -> DataFrame:
+    """One row per cause, with its template, the runs that it stopped, when, and a text that it stands for.
+
+    Values keep changing as runs add up, whereas a few words that recur name different causes. So a word is a
+    value if it has ``spare_variants`` more variants than the binary logarithm of their runs: 4 for 4 runs,
+    12 for 1,000.
+    """
     templates = materialize(
         failed_runs(logs)
         .groupBy(masked(F.col("error")).alias("template"))
@@ -44,7 +50,7 @@ def error_causes(logs: DataFrame, min_variants: int = 3) -> DataFrame:
         ),
         "templates",
     )
-    merged = templates.join(_wider_templates(templates, min_variants), "template", "left")
+    merged = templates.join(_wider_templates(templates, spare_variants), "template", "left")
     causes = merged.groupBy(F.coalesce("wider", "template").alias("template")).agg(
         F.expr("sum(n_runs) AS n_runs"),
         F.expr("sum(n_with_trace) AS n_with_trace"),
@@ -87,21 +93,25 @@ def _without_frames(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(text, _FRAMES_PATTERN, ""), r"\s+", " "))
 
 
-def _wider_templates(templates: DataFrame, min_variants: int) -> DataFrame:
+def _wider_templates(templates: DataFrame, spare_variants: float) -> DataFrame:
     """``template`` and a ``wider`` one that has a wildcard for one word and covers the most other templates.
 
     Templates meet by grouping on a hash of what is left without the word, so none is compared with
     another. That hash is the XOR of all words' hashes but one, which keeps the work linear in the length
-    of a text. Of a template under four words, too little would be left.
+    of a text. Templates must have a word in common, since wildcards alone describe no cause.
     """
-    worded = templates.select("template", F.md5("template").alias("id"), F.split("template", " ").alias("words"))
+    worded = templates.selectExpr("template", "n_runs", "md5(template) AS id", "split(template, ' ') AS words")
     hashes = F.transform("words", lambda word, position: F.xxhash64(word, position))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, part: so_far.bitwiseXOR(part))
-    hashed = worded.where(F.size("words") >= 4).select("id", hashes.alias("hashes"), whole.alias("whole"))
-    variants = hashed.select("id", "whole", F.posexplode("hashes").alias("position", "part")).select(
-        "id", "position", F.col("whole").bitwiseXOR(F.col("part")).alias("rest")
+    n_fixed = F.size(F.array_remove("words", WILDCARD)).alias("n_fixed")
+    variants = (
+        worded.select("id", "n_runs", "words", whole.alias("whole"), n_fixed)
+        .select("id", "n_runs", "whole", "n_fixed", F.posexplode("words").alias("position", "word"))
+        .where(F.col("n_fixed") > (F.col("word") != WILDCARD).cast("int"))
+        .selectExpr("id", "n_runs", "position", "whole ^ xxhash64(word, position) AS rest")
     )
-    common = variants.groupBy("position", "rest").count().where(F.col("count") >= min_variants)
+    counted = variants.groupBy("position", "rest").agg(F.count("*").alias("count"), F.sum("n_runs").alias("all_runs"))
+    common = counted.where(F.col("count") >= F.log2("all_runs") + spare_variants)
     widest = F.max(F.struct("count", "position"))["position"].alias("position")
     best = lookup(variants, common, ["position", "rest"]).groupBy("id").agg(widest)
     wider = F.transform("words", lambda word, position: F.when(position == F.col("position"), WILDCARD).otherwise(word))

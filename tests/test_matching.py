@@ -1,6 +1,7 @@
 """Matching free text: city names and error messages. All names, typos and traces are made up for the tests."""
 
 import json
+from difflib import get_close_matches
 
 import pytest
 
@@ -36,13 +37,48 @@ def test_cities_merge_only_where_name_state_and_area_agree(spark):
     assert rows_of(revenue_by_resolved_city(orders, resolved)) == [("QO", "são bento", 2, 3, 7.0, 4.0)]
 
 
+def test_names_of_any_length_and_in_any_segment_are_matched_by_evidence(spark):
+    long, huge = "ab" * 100 + "c", "recado" * 50_000
+    known = [("01010", name, "QO") for name in ("lima", "itu", long, huge) for _ in range(5)]
+    expected = {
+        **{("01010", name, "QO"): "lima" for name in ("lma", "liima", "centro, lima", "rua 2 / centro (Lima)")},
+        **{("01010", name, "QO"): "itu" for name in ("ittu", "iut", "itu, centro", "centro, ittu")},
+        ("01010", "lima qo", ""): "lima",
+        (None, "LIMA-QO", ""): "lima",
+        ("01010", "ba" + long[2:], "QO"): long,
+        ("01010", huge[:-1], "QO"): huge,
+        ("01010", "ita", "QO"): "ita",
+        ("01010", "vila nova, centro", "QO"): "vila nova",
+        ("01010", "santa fe", ""): "santa fe",
+        # One account each. Another state knows the right name of the first pair, and nobody that of the second.
+        **{("02000", name, "QO"): "sulunduva" for name in ("slunduva", "sulunduva")},
+        ("70000", "sulunduva", "JO"): "sulunduva",
+        **{("03000", name, "QO"): name for name in ("pedra", "pdra")},
+    }
+    schema = "customer_id string, customer_zip_code_prefix string, customer_city string, customer_state string"
+    resolved = resolve_cities(table(spark, schema, [(str(n), *row) for n, row in enumerate([*expected, *known])]))
+    found = {row[1:4]: row[4:6] for row in rows_of(resolved) if row[1:4] not in known}
+    assert found == {address: (city, address[2] or "QO") for address, city in expected.items()}
+
+
 @on_both
 @pytest.mark.parametrize("name", ["city_name_resolution"])
-def test_every_account_is_resolved_once_and_names_become_fewer(result, data_dir):
+def test_every_account_is_resolved_once_and_names_become_fewer(result, data_dir, dataset):
     given = ["customer_id", "customer_zip_code_prefix", "customer_city", "customer_state"]
     accounts = f"SELECT {', '.join(given)} FROM result WHERE customer_id IS NOT NULL"
     assert_same(result.select(given), defined(data_dir, "clean_customers", accounts))
     assert len(result["resolved_city"].unique()) < len(result["customer_city"].unique())
+    if dataset == "sample":
+        names = result["resolved_city"].drop_null().unique().to_pylist()
+        assert not any(mark in name for name in names for mark in ",/(")
+        accounts = result.to_pandas()
+        sizes = accounts.groupby(["resolved_state", "resolved_city"]).size()
+        typos = accounts[accounts.resolution == "typo"]
+        assert len(typos) > 10 and all(sizes[row.resolved_state, row.resolved_city] > 1 for row in typos.itertuples())
+        # No look-alike of the largest city is left in its state.
+        state, largest = sizes.idxmax()
+        assert get_close_matches(largest, sizes[state].index, cutoff=0.95) == [largest]
+        assert len(get_close_matches(largest, set(typos.customer_city), cutoff=0.95)) > 0
 
 
 @on_both
@@ -62,18 +98,29 @@ def test_errors_that_differ_only_in_values_share_a_cause(spark):
         return line(run, "JOB_METRICS " + json.dumps({"status": status, "error": error}))
 
     errors = ['no such file: "a/orders.csv"', 'no such file: "b/items.csv"', "worker w7 silent for 30 s"]
-    errors += ["worker w12 silent for 4.5 s", *(f"cannot reach host {host} today" for host in ("ash", "elm", "oak"))]
-    errors += ["again " * 20_000 + last_word for last_word in ("ash", "elm", "oak")]
+    errors += ["worker w12 silent for 4.5 s", "timeout", "killed", "denied", "aborted"]
+    for host in ("ash", "elm", "oak", "fir"):
+        errors += [f"cannot reach host {host} today", f"unknown host {host}", f"lost {host}", "again " * 20_000 + host]
+    errors += [f"write to store {outcome}" for outcome in ("denied", "throttled", "corrupted")]
+    errors += [f"disk {state}" for state in ("full", "gone", "locked", "slow")] * 5
     trace = 'Traceback (most recent call last):\n  File "job.py", line 3, in step\n    write()\nOSError: disk 3 is full'
     lines = [report(f"failed-{n}", "failed", error) for n, error in enumerate(errors)]
     lines += [line("killed", "run stopped", exception=trace), line("fine", "retrying"), report("fine", "success", None)]
     logs = table(spark, "event_id bigint, line string", [*enumerate(lines), *enumerate(lines), (99, "plain text")])
     assert rows_of(error_causes(logs).select("template", "n_runs")) == [
         ("OSError: disk <*> is full", 1),
-        ("again " * 20_000 + "<*>", 3),
-        ("cannot reach host <*> today", 3),
+        ("aborted", 1),
+        ("again " * 20_000 + "<*>", 4),
+        ("cannot reach host <*> today", 4),
+        ("denied", 1),
+        *((f"disk {state}", 5) for state in ("full", "gone", "locked", "slow")),
+        ("killed", 1),
+        ("lost <*>", 4),
         ("no such file: <*>", 2),
+        ("timeout", 1),
+        ("unknown host <*>", 4),
         ("worker <*> silent for <*> s", 2),
+        *((f"write to store {outcome}", 1) for outcome in ("corrupted", "denied", "throttled")),
     ]
 
 
