@@ -5,6 +5,10 @@ class InvalidSetting(ValueError):
     """The job was set up wrongly, so no run has started."""
 
 
+class RollbackRefused(ValueError):
+    """The run is not the visible one, or there is no good run to go back to. Nothing was changed."""
+
+
 class InputRejected(ValueError):
     """The data is unfit to publish. Trying again will not help; ``kind`` goes into the run's metrics."""
 
@@ -39,3 +43,7 @@ class EmptyResult(InputRejected):
     """No row is left after cleaning and joining."""
 
     kind = "empty_result"
+
+
+class NotConverged(RuntimeError):
+    """An iteration used up its passes before it was as accurate as asked."""

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import NotConverged
 from orderloom.session import side_by_side
 from orderloom.sinks.scratch import materialize_with
 
@@ -14,7 +15,7 @@ _COORDINATES = ("double(recency_days)", "ln(n_orders)", "log1p(greatest(total_re
 _SEEDS = (1, 2, 3)
 
 
-def segment_buyers(buyers: DataFrame, n_segments: int = 5) -> DataFrame:
+def segment_buyers(buyers: DataFrame, n_segments: int = 5, max_passes: int = 300) -> DataFrame:
     """From ``reports.buyers.lifetime_value``: each buyer's ``segment``, numbered from 1 by rising mean spend."""
     coordinates = [F.expr(coordinate) for coordinate in _COORDINATES]
     # Rounding can give a constant coordinate a tiny spread, which scaling would then blow up.
@@ -31,9 +32,11 @@ def segment_buyers(buyers: DataFrame, n_segments: int = 5) -> DataFrame:
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_segments, seed=seed, initSteps=5, maxIter=100, tol=0.01).fit(points)
+        return KMeans(k=n_segments, seed=seed, initSteps=5, maxIter=max_passes, tol=0.01).fit(points)
 
     best = min(side_by_side(buyers.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        raise NotConverged(f"the segments were still moving after {max_passes} passes")
     clustered = best.transform(points)
     by_spend = clustered.groupBy("prediction").agg(F.avg("total_revenue").alias("spend")).collect()
     clusters = [row.prediction for row in sorted(by_spend, key=lambda row: (row.spend, row.prediction))]

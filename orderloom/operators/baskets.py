@@ -1,9 +1,9 @@
 """Exact questions about items that share baskets, without listing all pairs of a basket.
 
 A basket of n items holds n * (n - 1) / 2 pairs, so a single huge one would outweigh all other data.
-Two facts avoid that. Sums over an item's neighbors can be taken from sums per basket. And the largest
-basket of each item never needs to be expanded: what it adds follows from its size and from membership
-lookups. A basket that is the largest for all its items therefore yields no pairs at all.
+Three facts avoid that. Sums over an item's neighbors can be taken from sums per basket. Items that
+lie in exactly the same baskets have the same neighbors, so one can stand for all. And the largest basket
+of each item never needs to be expanded: what it adds follows from its size and from membership lookups.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.errors import NotConverged
 from orderloom.operators.joins import lookup, union_all
 from orderloom.sinks.scratch import LoopTable, materialize, materialize_with, temporary_table
 
@@ -23,9 +24,9 @@ class Baskets:
     """The distinct non-null ``item`` values of each ``basket``, numbered so that later steps move little.
 
     Two tables are stored. ``_items`` has a row per item that shares a basket: its ``name``, its number of
-    baskets (``n_baskets``) and of shared ones (``n_shared``), the ``weight`` of all its links, and its
-    ``largest`` basket. ``_postings`` has a row per item and shared basket, with the basket's ``size`` and
-    the item's largest basket as its ``home``.
+    baskets (``n_baskets``) and of shared ones (``n_shared``), the ``weight`` of all its links, its
+    ``largest`` basket, and a 128-bit hash of its shared ones (``company``). ``_postings`` has a row per item
+    and shared basket, with the basket's ``size`` and the item's largest basket as its ``home``.
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
@@ -44,6 +45,7 @@ class Baskets:
             F.expr("count_if(size > 1) AS n_shared"),
             F.expr("sum(size - 1) AS weight"),
             F.expr("max(struct(size, basket)) AS largest"),
+            F.array(*(F.expr(f"bit_xor(IF(size > 1, xxhash64({n}, basket), 0))") for n in (1, 2))).alias("company"),
         )
         self._items, (self._n_items, self._weight) = materialize_with(
             items.where("weight > 0").withColumn("item", F.monotonically_increasing_id()),
@@ -82,11 +84,16 @@ class Baskets:
 
     def neighbor_counts(self) -> DataFrame:
         """``item`` and ``n_neighbors``: the others in its largest basket, plus those met only elsewhere."""
-        met = self._partners(self._postings.where("basket <> home"), self._postings)
-        at_home = self._postings.selectExpr("basket AS home", "item AS partner")
+        classes = self._items.groupBy("company").agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
+        classes = materialize(classes, "classes")
+        postings = lookup(self._postings, classes.select("item"), "item", "left_semi")
+        met = self._partners(postings.where("basket <> home"), postings)
+        at_home = postings.selectExpr("basket AS home", "item AS partner")
         strangers = lookup(met.select("item", "home", "partner").distinct(), at_home, ["home", "partner"], "left_anti")
-        return self._items.join(strangers.groupBy("item").count(), "item", "left").selectExpr(
-            "name AS item", "largest.size - 1 + coalesce(count, 0) AS n_neighbors"
+        weighted = lookup(strangers, classes.selectExpr("item AS partner", "n_items"), "partner")
+        counts = weighted.groupBy("item").agg(F.sum("n_items").alias("n_strangers")).join(classes, "item")
+        return lookup(self._items, counts.select("company", "n_strangers"), "company", "left").selectExpr(
+            "name AS item", "largest.size - 1 + coalesce(n_strangers, 0) AS n_neighbors"
         )
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -110,9 +117,9 @@ class Baskets:
                 F.expr("max(abs(stepped - previous))"),
             )
             if residual <= tolerance * teleport:
-                break
+                return scores.join(self._items, "item").selectExpr("name AS item", "stepped AS score")
             momentum = 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
-        return scores.join(self._items, "item").selectExpr("name AS item", "stepped AS score")
+        raise NotConverged(f"rounding keeps PageRank at a relative error of {residual / teleport:.3g}, not {tolerance}")
 
     def _inflow(self, scores: DataFrame) -> DataFrame:
         """Add what each item receives from its neighbors: all that its baskets receive, less its own part."""

@@ -25,6 +25,12 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Lets a few thousand rows count as a skewed partition.
+SMALL_SCALE_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+}
+
 
 def small_data_session(warehouse: str, more_settings: dict[str, str] | None = None) -> SparkSession:
     settings = {

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.errors import EmptyInput, MissingColumns
+from orderloom.errors import EmptyInput, MissingColumns, NotConverged
 from orderloom.operators.baskets import PARTNERS_PER_BLOCK, Baskets
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedupe import keep_greatest, keep_least, mark_least
@@ -19,7 +19,7 @@ from orderloom.operators.percentiles import exact_percentile, ranked_values
 from orderloom.operators.validation import drop_incomplete, require_columns, require_rows
 from orderloom.session import temporary_settings
 from tests import brute_force
-from tests.support import rows_of, table
+from tests.support import SMALL_SCALE_SKEW, rows_of, table
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -79,11 +79,7 @@ def test_the_newest_row_wins_whole(spark):
 def test_lookup_splits_a_hot_key_against_a_table_that_was_just_grouped(spark):
     rows = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     grouped = spark.range(0, 60_000, 1, 8).groupBy(F.expr("id % 30000 AS key")).count()
-    small_scale = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-    }
-    with temporary_settings(spark, small_scale):
+    with temporary_settings(spark, SMALL_SCALE_SKEW):
         joined = lookup(rows, grouped, "key").select(F.spark_partition_id(), "payload")
         per_task = Counter(task for task, _ in rows_of(joined))
     assert per_task.total() == 30_000
@@ -153,3 +149,15 @@ def test_a_huge_basket_is_never_expanded_into_its_five_billion_pairs(spark):
     baskets = Baskets(huge.union(table(spark, "b int, i bigint", [(1, 1), (1, 2), (1, -1)])), "b", "i")
     assert rows_of(baskets.repeated_pairs()) == [(1, 2, 2, 2, 2)]
     assert rows_of(baskets.neighbor_counts().where("item < 2")) == [(-1, 2), (0, 99_999), (1, 100_000)]
+
+
+def test_neighbors_of_two_huge_baskets_that_overlap_are_counted_without_pairs(spark):
+    rows = spark.range(110_000).selectExpr("0 AS b", "id AS i").union(spark.range(10_000, 130_000).selectExpr("1", "id"))
+    counts = Baskets(rows, "b", "i").neighbor_counts().groupBy("n_neighbors").count()
+    assert rows_of(counts) == [(109_999, 10_000), (119_999, 20_000), (129_999, 100_000)]
+
+
+def test_page_rank_says_so_if_it_cannot_reach_the_tolerance(spark):
+    baskets = Baskets(table(spark, "b int, i int", [(1, 1), (1, 2), (2, 2), (2, 3)]), "b", "i")
+    with pytest.raises(NotConverged):
+        baskets.page_rank(damping=1e-12, tolerance=-1)
