@@ -1,92 +1,79 @@
-"""Product recommendations from association rules: who bought this, also bought that.
+"""Product recommendations from communities of buyers with similar purchases.
 
-A purchase is linked only to the buyer's two purchases before it, not to all of them. The rules
-therefore grow in step with the history, even for a guest account that has bought everything.
+The communities come from label propagation (Raghavan, Albert and Kumara, 2007) between buyers and products:
+a buyer joins the community of most of their products, and a product that of most of its buyers. Every
+purchase votes in every round and no two purchases are ever paired, so the cost is linear in the history,
+even for a guest account that has bought everything.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.ordered import OrderedRows
 from orderloom.reports.buyers import BUYER, attributable
 from orderloom.schema import PURCHASED_AT
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import LoopTable, materialize, temporary_table
 
-LINKED_PURCHASES = 2
+# A buyer's votes, to be shared among their products. Whole numbers add up the same in any order.
+_VOTES = 10**9
 
-# A rule's confidence is its share of the product's links, with this many links added to the whole so
-# that a product bought once does not look certain. Confidences add up to less than 1, so the minimum
-# leaves a product fewer than 100 rules.
-PRIOR_LINKS = 20
-MIN_CONFIDENCE = 0.01
 
-
-def recommend(lines: DataFrame, cutoff: date, n_products: int = 10) -> DataFrame:
+def recommend(lines: DataFrame, cutoff: date, n_products: int = 10, n_rounds: int = 4) -> DataFrame:
     """For each buyer before ``cutoff``, the best products that they had not bought, by ``product_rank``.
 
-    A product scores the confidences of the rules that lead to it from the buyer's purchases. Popularity
-    breaks ties, and fills the list where the rules give too few.
+    The best are those that most buyers of their community have. Overall popularity breaks ties, and fills
+    the list where the community has too few. More ``n_rounds`` give fewer and larger communities.
     """
-    purchases = (
-        attributable(lines)
-        .where(F.isnotnull("product_id") & (F.col(PURCHASED_AT) < cutoff))
-        .groupBy(BUYER, "product_id")
-        .agg(F.min(PURCHASED_AT).alias("bought_at"))
-    )
-    # From here on a product goes by its place in popularity, which is far shorter than its id.
-    purchases = materialize(purchases, "purchases")
-    popularity = _popularity(purchases)
-    numbered = lookup(purchases, popularity, "product_id").drop("product_id")
-    history = OrderedRows.of(numbered, [BUYER], ["bought_at", "place"])
-
-    by_rule = history.rows.selectExpr(BUYER, "place AS bought").join(_rules(history), "bought").drop("bought")
-    owned = history.rows.selectExpr(BUYER, "place", "true AS owned")
+    is_known = F.isnotnull("product_id") & (F.col(PURCHASED_AT) < cutoff)
+    with temporary_table(attributable(lines).where(is_known).select(BUYER, "product_id").distinct(), "bought") as bought:
+        # From here on a product goes by its place in popularity, which is far shorter than its id.
+        popularity = _ranked(bought, [], "product_id", "place")
+        ordered = OrderedRows.of(lookup(bought, popularity, "product_id").drop("product_id"), [BUYER], ["place"])
+    history = materialize(ordered.with_running_sums(number=F.lit(1)).rows, "history")
+    history = lookup(history, _communities(history, n_rounds), BUYER)
+    favorites = _ranked(history, ["community"], "place", "position")
+
+    # For a buyer of h products, the first h + n_products of a ranking are sure to hold its best new ones.
+    positions = f"explode(sequence(IF(number = 1, 1, number + {n_products}), number + {n_products})) AS position"
+    needed = history.selectExpr(BUYER, "community", positions)
+    by_community = lookup(needed, favorites, ["community", "position"]).drop("community")
+    by_popularity = needed.selectExpr(BUYER, "position AS place")
     candidates = (
-        union_all([by_rule, _fallback_places(history, n_products), owned])
+        union_all([by_community, by_popularity, history.selectExpr(BUYER, "place", "true AS owned")])
         .groupBy(BUYER, "place")
-        .agg(F.sum("confidence").alias("score"), F.max("owned").alias("owned"))
+        .agg(F.min("position").alias("position"), F.max("owned").alias("owned"))
         .where("owned IS NULL")
     )
     # Spark applies the limit on the rank before the shuffle, so a buyer's window holds few rows.
-    rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.desc("score"), "place"))
+    rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.asc_nulls_last("position"), "place"))
     best = candidates.select(BUYER, rank.alias("product_rank"), "place").where(F.col("product_rank") <= n_products)
+    # Places beyond the last product rank last, and vanish here.
     return lookup(best, popularity, "place").drop("place")
 
 
-def _rules(history: OrderedRows) -> DataFrame:
-    """From ``bought`` to ``place``, with a ``confidence`` in millionths, which add up the same in any order."""
-
-    def earlier(purchases_in_order: WindowSpec) -> dict[str, Column]:
-        return {"earlier": F.collect_list("place").over(purchases_in_order.rowsBetween(-LINKED_PURCHASES, -1))}
-
-    linked = history.with_look_back(LINKED_PURCHASES, earlier).rows
-    links = computed_once(
-        linked.selectExpr("place AS later", "explode(earlier) AS earlier")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (bought, place)")
-        .groupBy("bought", "place")
-        .count()
-    )
-    totals = links.groupBy("bought").agg((F.sum("count") + PRIOR_LINKS).alias("total"))
-    rules = lookup(links, totals, "bought").where(F.col("count") / F.col("total") >= MIN_CONFIDENCE)
-    return rules.selectExpr("bought", "place", "1000000 * count DIV total AS confidence")
+def _communities(history: DataFrame, n_rounds: int) -> DataFrame:
+    """Each buyer's ``community``. At the start every product is one, named by its place."""
+    # A buyer of a single product says next to nothing about which others it belongs with.
+    purchases = history.selectExpr(BUYER, "place", f"1 + IF(number_overall > 1, {_VOTES} div number_overall, 0) AS votes")
+    table = LoopTable("communities")
+    buyers, _ = table.advance(purchases.groupBy(BUYER).agg(F.min("place").alias("community")), F.count("*"))
+    for _ in range(n_rounds):
+        products = _elected(lookup(purchases, buyers, BUYER), "place")
+        buyers, _ = table.advance(_elected(lookup(purchases, products, "place"), BUYER), F.count("*"))
+    return buyers
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Every product's ``place``, from 1, by its number of buyers."""
-    products = purchases.groupBy("product_id").agg(F.expr("-count(*) AS most_first"))
-    ranking = OrderedRows.of(products, [], ["most_first", "product_id"])
-    return ranking.with_running_sums(place=F.lit(1)).rows.select("product_id", "place")
+def _elected(ballots: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``community`` with the most votes; ties go to that of the more popular product."""
+    tally = ballots.groupBy(key, "community").agg(F.sum("votes").alias("votes"))
+    return tally.groupBy(key).agg(F.expr("min(struct(-votes, community)).community AS community"))
 
 
-def _fallback_places(history: OrderedRows, n_products: int) -> DataFrame:
-    """For a buyer of h products the places 1 to h + ``n_products``, of which enough must be new to them.
-
-    Places beyond the last product rank last, and vanish when places are turned back into ids.
-    """
-    numbered = history.with_running_sums(number=F.lit(1)).rows
-    places = f"sequence(IF(number = 1, 1, number + {n_products}), number + {n_products})"
-    return numbered.selectExpr(BUYER, f"explode({places}) AS place")
+def _ranked(purchases: DataFrame, within: list[str], product: str, name: str) -> DataFrame:
+    """The products numbered from 1, as ``name``, by their number of buyers."""
+    counts = purchases.groupBy(*within, product).agg(F.expr("-count(*) AS most_first"))
+    ranking = OrderedRows.of(counts, within, ["most_first", product]).with_running_sums(**{name: F.lit(1)})
+    return ranking.rows.select(*within, product, name)

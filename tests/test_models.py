@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import parse_time
+from orderloom.errors import NotConverged
 from orderloom.models.forecast import forecast_revenue
 from orderloom.models.freight import estimate_freight
 from orderloom.models.lateness import late_risk
@@ -167,3 +168,20 @@ def test_recommendations_do_not_depend_on_later_purchases(result, shop):
 def test_forecast_does_not_depend_on_the_days_that_it_forecasts(result, shop):
     forecast = forecast_revenue(valued_orders(shop).where(F.col(PURCHASED_AT) < FORECAST_START), FORECAST_START)
     assert_same(forecast.drop("actual_revenue"), result.drop_columns("actual_revenue"))
+
+
+def test_recommendations_follow_taste_beside_a_buyer_of_100_000_products(spark):
+    guest = spark.range(100_000).selectExpr("'guest' AS customer_unique_id", "string(id) AS product_id")
+    baskets = [*(["tea", "cup", "pot"] for _ in range(3)), ["tea", "cup"], *(["saw", "axe"] for _ in range(9))]
+    others = table(spark, guest.schema.toDDL(), [(str(n), item) for n, items in enumerate(baskets) for item in items])
+    advice = recommend(guest.union(others).withColumn(PURCHASED_AT, F.timestamp_seconds(F.lit(0))), TRAINING_CUTOFF, 3)
+    assert rows_of(advice.where("customer_unique_id IN ('3', 'guest')")) == [
+        *(("3", rank, product) for rank, product in enumerate(["pot", "axe", "saw"], 1)),
+        *(("guest", rank, product) for rank, product in enumerate(["axe", "saw", "cup"], 1)),
+    ]
+
+
+def test_segments_that_are_still_moving_are_refused(spark):
+    columns = ("string(id) AS customer_unique_id", "int(id) AS recency_days", "1 + id % 7 AS n_orders")
+    with pytest.raises(NotConverged):
+        segment_buyers(spark.range(500).selectExpr(*columns, "double(id % 31) AS total_revenue"), max_passes=1)
