@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.monitoring import causes, health, runs
 from orderloom.monitoring.logs import final_metrics, parse_lines
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import save
 from orderloom.sources.tables import load_logs
 
 
-def parse_job_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_job_logs(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the log as a typed table with one row per event, unparsable lines included, and return it."""
-    return materialize(parse_lines(load_logs(spark, data_dir).select("event_id", "line").distinct()), "log-events")
+    events = parse_lines(load_logs(spark, data_dir).select("event_id", "line").distinct())
+    return save(events, destination, "log-events")
 
 
 def logged_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

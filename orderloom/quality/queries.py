@@ -7,7 +7,7 @@ from orderloom.plans.accounting import AccountedLines
 from orderloom.plans.cleaning import clean_order_items, clean_orders
 from orderloom.quality import keys, losses, uploads, values
 from orderloom.schema import DELIVERED_AT, ORDER_ITEMS, ORDERS
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import save
 from orderloom.sources.tables import load_shop, load_shop_table, narrowed
 from orderloom.sources.uploads import load_uploads
 
@@ -55,9 +55,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_keys(load_shop(spark, data_dir))
 
 
-def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_order_items(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write every item row that the job drops to a quarantine table, with the reason, and return that table."""
-    return materialize(losses.dropped_items(load_shop(spark, data_dir)), "quarantined-items")
+    return save(losses.dropped_items(load_shop(spark, data_dir)), destination, "quarantined-items")
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +70,9 @@ def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.check_snapshots(load_uploads(spark, data_dir))
 
 
-def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_csv_lines(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Write the blank, short and long lines of all uploads to a quarantine table, and return that table."""
-    return materialize(uploads.ragged_lines(load_uploads(spark, data_dir)), "quarantined-lines")
+    return save(uploads.ragged_lines(load_uploads(spark, data_dir)), destination, "quarantined-lines")
 
 
 def infer_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

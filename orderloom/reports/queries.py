@@ -7,7 +7,7 @@ from orderloom.plans.order_lines import counted_orders, delivered_orders, order_
 from orderloom.reports import buyers, delivery, products, published, revenue, sellers
 from orderloom.reports.buyers import BUYER
 from orderloom.schema import ORDER_ITEMS, PROMISED_FOR, SHIPPED_AT
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import save
 from orderloom.sources.tables import load_shop, load_shop_table
 
 
@@ -71,10 +71,10 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.cohort_retention(valued_orders(load_shop(spark, data_dir).narrowed(BUYER)))
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
     """Store a sketch of the buyers per state and month, and estimate their number at three grains from it."""
     sketches = buyers.buyer_sketches(counted_orders(load_shop(spark, data_dir).narrowed(BUYER)))
-    return buyers.estimated_buyers(materialize(sketches, "buyer-sketches"))
+    return buyers.estimated_buyers(save(sketches, destination, "buyer-sketches"))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

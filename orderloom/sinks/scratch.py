@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -13,6 +14,7 @@ from orderloom.sources.location import Location, OwnFolder
 
 # A local property, so that threads and streams started inside a scope belong to it.
 _SCOPE = "orderloom.scratch.scope"
+_catalog_names: dict[str, list[str]] = {}
 
 
 def lasting_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -28,17 +30,32 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of the block all intermediate tables made in it. Use or save results before then."""
+    """Remove at the end of the block all scratch data and catalog names made in it. Save results before then."""
     context, folder = spark.sparkContext, scratch_folder(spark, "scope")
     outer = context.getLocalProperty(_SCOPE)
     context.setLocalProperty(_SCOPE, str(folder))
+    _catalog_names[str(folder)] = []
     try:
         yield
     finally:
         context.setLocalProperty(_SCOPE, outer)
+        for name in _catalog_names.pop(str(folder)):
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
         folder.remove()
 
 
+def scratch_table_name(spark: SparkSession, label: str) -> str:
+    """A catalog name that cannot clash with a real table, and that the surrounding ``scratch_scope`` frees."""
+    name = f"{label}_{uuid.uuid4().hex}"
+    _catalog_names.get(spark.sparkContext.getLocalProperty(_SCOPE), []).append(name)
+    return name
+
+
+def save(rows: DataFrame, destination: str | None, label: str) -> DataFrame:
+    """Write a table that is worth keeping to the new folder ``destination``, or else to scratch, and read it back."""
+    return _store(rows, Location(rows.sparkSession, destination)) if destination else materialize(rows, label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
@@ -74,11 +91,15 @@ class LoopTable:
         """Store ``rows`` in place of the last state; return them read back, with the aggregate ``figure``."""
         folder, observation = scratch_folder(rows.sparkSession, self._label), Observation()
         stored = _store(rows.observe(observation, figure.alias("figure")), folder)
-        if self._folder:
-            self._folder.remove()
+        self.release()
         self._folder = folder
         return stored, observation.get["figure"]
 
+    def release(self) -> None:
+        """Remove the newest state too, once nothing depends on it."""
+        if self._folder:
+            self._folder.remove()
+
 
 def _store(rows: DataFrame, folder: Location, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(str(folder))
