@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv_fields import header_names
-from orderloom.operators.fence import computed_once
 from orderloom.plans.cleaning import deduplicate, validate, with_normal_state
 from orderloom.schema import CUSTOMERS, ORDERS, PURCHASED_AT, TableRules
 from orderloom.sinks.folders import FolderTable
+from orderloom.sinks.scratch import materialize
 from orderloom.sources.location import Location
 from orderloom.sources.uploads import Uploads
 
@@ -21,10 +21,11 @@ from orderloom.sources.uploads import Uploads
 def order_changes(uploads: Uploads) -> DataFrame:
     """The orders that each upload inserts, updates or deletes, compared with the last upload that had orders."""
     state = F.struct("customer_id", "order_status", PURCHASED_AT).alias("state")
-    states = computed_once(_per_snapshot(uploads, ORDERS).select("snapshot", "order_id", state))
+    states = materialize(_per_snapshot(uploads, ORDERS).select("snapshot", "order_id", state), "order-states")
     in_sequence = Window.orderBy("snapshot")
     neighbors = {"previous": F.lag("snapshot").over(in_sequence), "next": F.lead("snapshot").over(in_sequence)}
-    snapshots = states.select("snapshot").distinct().withColumns(neighbors)
+    # Stored, so that Spark knows how small it is, and never shuffles the orders by their few snapshots.
+    snapshots = materialize(states.select("snapshot").distinct().withColumns(neighbors), "snapshots")
 
     sightings = Window.partitionBy("order_id").orderBy("snapshot")
     compared = states.join(snapshots, "snapshot").withColumns(
@@ -64,6 +65,26 @@ def address_versions(sightings: DataFrame) -> DataFrame:
     )
 
 
+def with_address_at_purchase(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the number, city and state of the one of ``address_versions`` that was valid at each line's purchase.
+
+    A purchase before all versions takes the first, and one without a time takes none. Both bounds of a version
+    are tested within an ordinary join on the customer, so a line meets only that customer's few versions.
+    """
+    periods = versions.selectExpr(
+        "customer_id AS _customer",
+        "IF(version_number = 1, '', valid_from) AS _from",
+        "valid_to AS _to",
+        "version_number",
+        "customer_city AS city_at_purchase",
+        "customer_state AS state_at_purchase",
+    )
+    timed = lines.withColumn("_bought", F.date_format(PURCHASED_AT, "yyyyMMdd_HHmmss"))
+    # Null-safe equality keeps a hot customer splittable, as in ``operators.joins.lookup``.
+    is_valid = F.expr("customer_id <=> _customer AND _from <= _bought AND (_to IS NULL OR _bought < _to)")
+    return timed.join(periods, is_valid, "left").drop("_bought", "_customer", "_from", "_to")
+
+
 class AddressHistory:
     """The stored ``address_versions``.
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import LoopTable, materialize
 
 
 class GroupEffects:
@@ -20,17 +20,25 @@ class GroupEffects:
 
     ``factors`` maps each column to the number of rows at which a level gets half its observed effect, so
     rare levels stay near zero. Each factor explains what those before it left; put the broad ones first.
+    The rows are read once, and summed per combination of levels; each factor then costs one join.
     """
 
     def __init__(self, training: DataFrame, target: str, factors: Mapping[str, float]):
-        training = training.where(F.isnotnull(target))
-        figures = training.agg(F.avg(target), F.min(target), F.max(target)).first()
+        sums = (F.expr(f"{kind}({target}) AS _{kind}") for kind in ("sum", "count", "min", "max"))
+        table, overall = LoopTable("cells"), F.expr("struct(sum(_sum) / sum(_count), min(_min), max(_max))")
+        cells, figures = table.advance(training.where(F.isnotnull(target)).groupBy(*factors).agg(*sums), overall)
         self._mean, self._least, self._greatest = (figure or 0.0 for figure in figures)
         self._effects: dict[str, DataFrame] = {}
+        cells = cells.drop("_min", "_max").withColumn("_estimate", F.lit(self._mean))
         for factor, prior_rows in factors.items():
-            effect = F.expr(f"sum({target} - _explained) / (count(*) + {prior_rows}) AS _{factor}_effect")
-            levels = self.predict(training, "_explained").where(F.isnotnull(factor)).groupBy(factor).agg(effect)
-            self._effects[factor] = materialize(levels, "effects")
+            unexplained = F.sum(F.col("_sum") - F.col("_count") * self._bounded(F.col("_estimate")))
+            effect = (unexplained / (F.sum("_count") + prior_rows)).alias(f"_{factor}_effect")
+            self._effects[factor] = materialize(cells.where(F.isnotnull(factor)).groupBy(factor).agg(effect), "effects")
+            if len(self._effects) < len(factors):
+                cells = lookup(cells, self._effects[factor], factor, "left")
+                cells = cells.withColumn("_estimate", F.col("_estimate") + F.zeroifnull(f"_{factor}_effect"))
+                cells, _ = table.advance(cells.drop(factor, f"_{factor}_effect"), F.count("*"))
+        table.release()
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the estimate, never null nor outside the training range. Unknown levels have no effect."""
@@ -39,5 +47,7 @@ class GroupEffects:
         for factor, effects in self._effects.items():
             extended = lookup(extended, effects, factor, "left")
             estimate += F.zeroifnull(f"_{factor}_effect")
-        bounded = F.least(F.greatest(estimate, F.lit(self._least)), F.lit(self._greatest))
-        return extended.select(*rows.columns, bounded.alias(name))
+        return extended.select(*rows.columns, self._bounded(estimate).alias(name))
+
+    def _bounded(self, estimate: Column) -> Column:
+        return F.least(F.greatest(estimate, F.lit(self._least)), F.lit(self._greatest))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.columns import quoted
+from orderloom.operators.joins import lookup
+from orderloom.sinks.scratch import materialize
 
 
 def keep_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], **figures: Column) -> DataFrame:
@@ -36,18 +38,23 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -
 def mark_least(rows: DataFrame, key: Sequence[str], preference: Sequence[str], mark: str) -> DataFrame:
     """Keep all rows, and set ``mark`` on exactly one per key: a row that ``keep_least`` would return.
 
-    Identical copies cannot be told apart by a hash, so the input partition serves as the salt: copies
-    first compete with those read alongside them, and only these winners meet in one place.
+    The keys that repeat are found from the key columns alone, and only their rows are sorted. Identical
+    copies cannot be told apart by a hash, so the input partition serves as the salt: copies first compete
+    with those read alongside them, and only these winners meet in one place.
     """
+    # Stored, so that Spark knows its size and leaves the rows where they are if it is small.
+    repeated = materialize(rows.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n"), "repeated")
     order = [F.asc_nulls_last(quoted(name)) for name in preference]
     heat = Window.partitionBy(*key, "_split").orderBy(*order)
     final = Window.partitionBy(*key, F.when(~F.col("_won_heat"), F.col("_split"))).orderBy(*order)
-    return (
-        rows.withColumn("_split", F.spark_partition_id())
+    contested = (
+        lookup(rows, repeated, key, "left_semi")
+        .withColumn("_split", F.spark_partition_id())
         .withColumn("_won_heat", F.row_number().over(heat) == 1)
         .withColumn(mark, F.col("_won_heat") & (F.row_number().over(final) == 1))
         .drop("_split", "_won_heat")
     )
+    return contested.union(lookup(rows, repeated, key, "left_anti").withColumn(mark, F.lit(True)))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

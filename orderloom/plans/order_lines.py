@@ -59,13 +59,13 @@ def valued_orders(shop: Shop) -> DataFrame:
     The items are summed before the join, so both of its sides have one row per order, and counting
     rows afterwards counts distinct orders.
     """
-    return order_values(clean_order_items(shop.order_items)).join(delivered_orders(shop), "order_id")
+    return _delivered_with(order_values(clean_order_items(shop.order_items)), shop)
 
 
 def counted_orders(shop: Shop) -> DataFrame:
     """One row per order of ``order_lines``, with the number of its lines as ``n_items``."""
     sizes = clean_order_items(shop.order_items).groupBy("order_id").agg(F.count("*").alias("n_items"))
-    return sizes.join(delivered_orders(shop), "order_id")
+    return _delivered_with(sizes, shop)
 
 
 def order_values(items: DataFrame) -> DataFrame:
@@ -77,3 +77,9 @@ def order_values(items: DataFrame) -> DataFrame:
 def with_customers(orders: DataFrame, customers: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """Those of the chosen ``orders`` that have one of ``statuses`` and a customer, typed and with their address."""
     return lookup(with_times(keep_statuses(orders, statuses), ORDERS), with_normal_state(customers), "customer_id")
+
+
+def _delivered_with(per_order: DataFrame, shop: Shop) -> DataFrame:
+    """Both the figures and the chosen orders are already partitioned by order, so they meet before the customers."""
+    orders = per_order.join(chosen_rows(shop.orders, ORDERS), "order_id")
+    return with_customers(orders, chosen_rows(shop.customers, CUSTOMERS), PUBLISHED_STATUSES)

@@ -6,13 +6,14 @@ from datetime import datetime
 import pytest
 
 from orderloom.errors import MissingColumns
+from orderloom.operators.dedupe import mark_least
 from orderloom.plans import cleaning
 from orderloom.plans.accounting import AccountedLines
-from orderloom.plans.order_lines import order_lines, published_lines
+from orderloom.plans.order_lines import order_lines, published_lines, valued_orders
 from orderloom.schema import PUBLISHED_SCHEMA
 from orderloom.session import temporary_settings
-from orderloom.sources.tables import load_shop
-from tests.support import final_plan, rows_of, small_shop, table
+from orderloom.sources.tables import Shop, load_shop
+from tests.support import SMALL_SCALE_SKEW, final_plan, rows_of, small_shop, table
 
 CUSTOMERS = [("c1", "porto alto", "qo"), ("c1", "vila nova", "JO"), ("c2", None, None), (None, "nowhere", "XX")]
 ORDERS = [
@@ -95,3 +96,29 @@ def test_null_checks_reach_the_scan(spark, data_dirs):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(published_lines(load_shop(spark, data_dirs["sample"])))
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(price)]" in plan
+
+
+def test_order_values_take_six_shuffles_and_a_hot_account_is_split(spark, as_on_a_cluster):
+    ids = spark.range(0, 30_000, 1, 8).selectExpr("id", "md5(string(id)) AS order_id")
+    shop = Shop(
+        ids.selectExpr("string(id) AS customer_id", "'lima' AS customer_city", "'QO' AS customer_state"),
+        ids.selectExpr(
+            "order_id",
+            "string(IF(id % 3 = 0, 0, id)) AS customer_id",
+            "'delivered' AS order_status",
+            "string(NULL) AS order_purchase_timestamp",
+        ),
+        ids.selectExpr("order_id", "id AS order_item_id", "'1' AS price", "'1' AS freight_value"),
+    )
+    with temporary_settings(spark, SMALL_SCALE_SKEW):
+        plan = final_plan(valued_orders(shop))
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert "skew=true" in plan
+
+
+def test_sorting_out_copies_leaves_the_other_raw_rows_where_they_are(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("least(id, 998) AS key", "id AS value")
+    marked = mark_least(rows, ["key"], ["value"], "chosen")
+    assert rows_of(marked.where("NOT chosen").select("value")) == [(999,)]
+    _, single_rows = final_plan(marked).split("LeftAnti")
+    assert "Exchange hashpartitioning" not in single_rows
