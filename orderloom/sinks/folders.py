@@ -18,17 +18,18 @@ from orderloom.sources.location import Location, OwnFolder
 
 
 class FolderTable:
-    """The sub-folders of ``root``, each of which appears by a single rename."""
+    """The sub-folders of ``root``, each of which appears by a single rename. Old ones go to ``replaced``."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, replaced: Location | None = None):
         self.root = root
+        self.replaced = replaced or root / "_replaced"
 
     def stage(self, label: str, rows: DataFrame, partition_by: str | None = None) -> OwnFolder:
         """Write ``rows`` where readers don't look, in place of what a stopped attempt left under ``label``."""
         staging = self.root / "_staging"
         for leftover in staging.folders():
             if leftover.name.rpartition(".")[0] == label:
-                self._retire(leftover)
+                self.retire(leftover)
         staged = OwnFolder(staging, label)
         rows.write.parquet(str(staged), partitionBy=partition_by)
         return staged
@@ -71,22 +72,32 @@ class FolderTable:
         for value in emptied:
             old = self.root / f"{column}={value}"
             if old.name not in written and old.exists():
-                self._retire(old)
+                self.retire(old)
 
     def recover(self) -> None:
         """Bring back folders whose replacement was cut off between its two renames."""
         for parked in (self.root / "_parked").folders():
             self._settle(parked)
 
+    def abandon_staged(self) -> None:
+        """Retire all that was staged and never committed. No writer may be at work."""
+        if (self.root / "_staging").exists():
+            self.retire(self.root / "_staging")
+
+    def retire(self, folder: Location) -> None:
+        """Move a folder out of sight, under a name that says when."""
+        retired_at = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}"
+        folder.move_to(self.replaced / f"{folder.name}.{retired_at}.{uuid.uuid4().hex}")
+
+    def former(self, name: str) -> list[Location]:
+        """The retired folders that were once visible as ``name``, oldest first."""
+        return [folder for folder in self.replaced.folders() if folder.name.rsplit(".", 2)[0] == name]
+
     def _settle(self, parked: Location) -> None:
         if not parked.exists():
             return
         target = self.root / parked.name
         if target.exists():
-            self._retire(parked)
+            self.retire(parked)
         else:
             parked.move_to(target)
-
-    def _retire(self, folder: Location) -> None:
-        retired_at = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
-        folder.move_to(self.root / f"_replaced/{folder.name}.{retired_at}.{uuid.uuid4().hex}")

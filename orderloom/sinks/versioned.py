@@ -3,7 +3,8 @@
 A batch becomes the folder ``changes/version=N``, so writing costs as much as the batch and not as much
 as the table. ``base/version=N`` is a full copy as of a version, written every ``compact_after`` batches
 to keep reads short. Readers combine the newest base with the changes after it. A batch that comes again
-after a stop replaces its own version, so it counts once.
+after a stop replaces its own version, so it counts once. With ``buckets``, every version is divided by a
+hash of one key column, and reading some keys opens only their parts.
 """
 
 from __future__ import annotations
@@ -17,20 +18,27 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from orderloom.operators.dedupe import keep_greatest
 from orderloom.operators.joins import lookup, union_all
+from orderloom.sinks.buckets import Buckets, having_keys
 from orderloom.sinks.folders import FolderTable
 from orderloom.sources.location import Location
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _BASE, _CHANGES = "base", "changes"
 
 # The version of a table's starting rows; it comes before the first batch of a stream, which has id 0.
 START = -1
 
+# How many versions back a table can be read. What only older ones need is moved to ``_replaced/``.
+READABLE_VERSIONS = 32
+
 
 class VersionedTable:
     """The folders of such a table. Subclasses say what a change means."""
 
-    def __init__(self, root: Location, compact_after: int):
+    def __init__(self, root: Location, compact_after: int, buckets: Buckets | None):
         self.root = root
+        self.buckets = buckets
         self.compact_after = compact_after
         self._schemas: dict[str, StructType] = {}
 
@@ -45,8 +53,20 @@ class VersionedTable:
 
     def _write(self, part: str, version: int, rows: DataFrame) -> None:
         # A version that exists is not skipped: a stream commits its state only if its batch has been read.
-        FolderTable(self.root / part).replace(f"version={version}", rows)
+        if self.buckets:
+            self.buckets.write(self.root / part, f"version={version}", rows)
+        else:
+            FolderTable(self.root / part).replace(f"version={version}", rows)
         self._schemas[part] = rows.schema
+        if part == _BASE and version >= READABLE_VERSIONS:
+            self._retire_before(min(self._parts(version - READABLE_VERSIONS).get(_BASE, [START])))
+
+    def _retire_before(self, oldest_needed: int) -> None:
+        """This keeps the list of versions, which every read goes through, from growing with the batches."""
+        for part in (_BASE, _CHANGES):
+            for version in self._versions(part):
+                if version < oldest_needed:
+                    FolderTable(self.root / part).retire(self.root / f"{part}/version={version}")
 
     def _parts(self, as_of: float) -> dict[str, list[int]]:
         """The version of the newest base up to ``as_of``, and those of the changes after it, if there are any."""
@@ -54,11 +74,15 @@ class VersionedTable:
         changes = [version for version in self._versions(_CHANGES) if max(base, default=START) < version <= as_of]
         return {part: versions for part, versions in ((_BASE, base), (_CHANGES, changes)) if versions}
 
-    def _scans(self, as_of: float) -> dict[str, DataFrame]:
-        """The rows of ``_parts``."""
-        if parts := self._parts(as_of):
+    def _scans(self, as_of: float, keys: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The rows of ``_parts``: all, or those that match the one-column table ``keys``."""
+        if not (parts := self._parts(as_of)):
+            raise FileNotFoundError(f'nothing has been written to "{self.root}"')
+        if keys is None:
             return {part: self._scan(part, versions) for part, versions in parts.items()}
-        raise FileNotFoundError(f'nothing has been written to "{self.root}"')
+        pattern = self.buckets.pattern(keys) if self.buckets else ""
+        (key,) = keys.columns
+        return {part: having_keys(self._scan(part, versions, pattern), keys, key) for part, versions in parts.items()}
 
     def _is_compaction_due(self, version: int) -> bool:
         return len(self._parts(version - 1).get(_CHANGES, [])) + 1 >= self.compact_after
@@ -66,19 +90,21 @@ class VersionedTable:
     def _versions(self, part: str) -> list[int]:
         return sorted(int(folder.name.removeprefix("version=")) for folder in (self.root / part).folders())
 
-    def _scan(self, part: str, versions: Sequence[int]) -> DataFrame:
-        paths = [str(self.root / f"{part}/version={version}") for version in versions]
+    def _scan(self, part: str, versions: Sequence[int], pattern: str = "") -> DataFrame:
+        spark, folders = self.root.spark, [self.root / f"{part}/version={version}" for version in versions]
         if part not in self._schemas:
-            self._schemas[part] = self.root.spark.read.parquet(paths[0]).schema
+            first = folders[0]
+            self._schemas[part] = Buckets.schema_of(first) if self.buckets else spark.read.parquet(str(first)).schema
         schema = StructType([*self._schemas[part], StructField("version", LongType())])
-        return self.root.spark.read.schema(schema).option("basePath", str(self.root / part)).parquet(*paths)
+        reader = spark.read.schema(schema).option("basePath", str(self.root / part))
+        return reader.parquet(*(str(folder / pattern) for folder in folders)).select(*schema.names)
 
 
 class KeyedTable(VersionedTable):
     """One row per ``key``; a change replaces or removes it."""
 
-    def __init__(self, root: Location, key: Sequence[str], compact_after: int = 32):
-        super().__init__(root, compact_after)
+    def __init__(self, root: Location, key: Sequence[str], compact_after: int = 32, buckets: Buckets | None = None):
+        super().__init__(root, compact_after, buckets)
         self.key = key
 
     def upsert(self, version: int, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
@@ -92,9 +118,9 @@ class KeyedTable(VersionedTable):
             self._write(_BASE, version, self.read(version))
         return self._scan(_CHANGES, [version]).drop("_removed", "version")
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The table as it is, or as it was after version ``as_of``."""
-        scans = self._scans(as_of)
+    def read(self, as_of: float = math.inf, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was after version ``as_of``; ``keys`` can select by one key column."""
+        scans = self._scans(as_of, keys)
         if _CHANGES in scans:
             changes = scans[_CHANGES]
             scans[_CHANGES] = keep_greatest(changes, self.key, ["version"]).where("NOT _removed")
@@ -109,8 +135,8 @@ class FoldedTable(VersionedTable):
     ``fold`` is the aggregation that does so. It must return the columns that it takes.
     """
 
-    def __init__(self, root: Location, fold: Callable[[DataFrame], DataFrame], compact_after: int = 32):
-        super().__init__(root, compact_after)
+    def __init__(self, root: Location, fold: Fold, compact_after: int = 32, buckets: Buckets | None = None):
+        super().__init__(root, compact_after, buckets)
         self._fold = fold
 
     def add(self, version: int, rows: DataFrame) -> None:
@@ -122,9 +148,7 @@ class FoldedTable(VersionedTable):
         self._write(_BASE, version, self._fold(union_all([*earlier, rows]).drop("version")))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current figures: all, or only those that match a row of ``keys``."""
-        scans = self._scans(math.inf)
+        """The current figures; ``keys`` can select by one key column."""
+        scans = self._scans(math.inf, keys)
         rows = union_all(scans.values()).drop("version")
-        if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "left_semi")
         return self._fold(rows) if _CHANGES in scans else rows

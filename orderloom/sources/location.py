@@ -54,6 +54,10 @@ class Location:
     def name(self) -> str:
         return self._text.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self._text.rpartition("/")[0])
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()

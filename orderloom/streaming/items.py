@@ -12,7 +12,7 @@ from orderloom.operators.joins import lookup, union_all
 from orderloom.plans.cleaning import chosen_rows, has_amounts, keep_statuses, validate, with_amounts, with_total_value
 from orderloom.plans.order_lines import delivered_orders
 from orderloom.schema import ORDER_ITEMS, PUBLISHED_COLUMNS
-from orderloom.sinks.folders import FolderTable
+from orderloom.sinks.buckets import Buckets, LookupTable
 from orderloom.sinks.versioned import FoldedTable, KeyedTable
 from orderloom.sources.location import Location
 from orderloom.sources.tables import Shop, narrowed
@@ -26,9 +26,10 @@ class LiveOrderLines(StreamJob):
     a bad copy. Orders and customers are cleaned and joined once, when the job is first set up.
     """
 
-    def __init__(self, folder: Location, shop: Shop):
+    def __init__(self, folder: Location, shop: Shop, n_buckets: int | None = None):
         super().__init__(folder)
-        self._orders = FolderTable(folder).add_once("orders", delivered_orders(shop.narrowed()))
+        buckets = Buckets("order_id", self.bucket_count(n_buckets))
+        self._orders = LookupTable(folder, "orders", delivered_orders(shop.narrowed()), buckets)
         self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key)
 
     def changes(self, items: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ class LiveOrderLines(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         columns = dict.fromkeys((*ORDER_ITEMS.key, *PUBLISHED_COLUMNS))
         with self.joinable(with_total_value(with_amounts(batch))) as items:
-            lines = lookup(items, self._orders, "order_id")
+            lines = lookup(items, self._orders.read(items), "order_id")
             self._lines.upsert(batch_id, lines.selectExpr(*columns), remove_if=~has_amounts())
 
     def read(self) -> DataFrame:
@@ -51,9 +52,10 @@ class DeliveredOrderValues(StreamJob):
     are filed in one table of arrivals, and the delivered orders that a batch touches are worked out again.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, n_buckets: int | None = None):
         super().__init__(folder)
-        self._arrivals = FoldedTable(folder / "arrivals", self._winners)
+        buckets = Buckets("order_id", self.bucket_count(n_buckets))
+        self._arrivals = FoldedTable(folder / "arrivals", self._winners, buckets=buckets)
         self._orders = KeyedTable(folder / "orders", ["order_id"])
 
     def changes(self, updates: DataFrame, items: DataFrame) -> DataFrame:
@@ -62,17 +64,16 @@ class DeliveredOrderValues(StreamJob):
         return union_all([notices, items])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._arrivals.add(batch_id, batch)
-        delivered = self._arrivals.read().where("is_notice").select("order_id")
-        touched = delivered.join(batch.select("order_id").distinct(), "order_id")
-        current = with_total_value(with_amounts(self._arrivals.read(keys=touched)))
         counted = F.when(is_finite(F.expr("price + freight_value")), F.col("total_value"))
-        orders = current.groupBy("order_id").agg(
-            F.min("changed_at").alias("delivered_at"),
-            F.count(counted).alias("n_items"),
-            money_sum(counted).alias("order_total"),
-        )
-        self._orders.upsert(batch_id, orders)
+        with self.joinable(batch) as arrived:
+            self._arrivals.add(batch_id, arrived)
+            current = with_total_value(with_amounts(self._arrivals.read(keys=arrived.select("order_id"))))
+            orders = current.groupBy("order_id").agg(
+                F.min("changed_at").alias("delivered_at"),
+                F.count(counted).alias("n_items"),
+                money_sum(counted).alias("order_total"),
+            )
+            self._orders.upsert(batch_id, orders.where("delivered_at IS NOT NULL"))
 
     def read(self) -> DataFrame:
         return self._orders.read()

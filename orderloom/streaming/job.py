@@ -64,6 +64,16 @@ class StreamJob(ABC):
         """Process what has arrived, and wait for that."""
         self.start(*streams, width=width).awaitTermination()
 
+    def bucket_count(self, wish: int | None) -> int:
+        """How many buckets the job's tables have: ``wish`` or the shuffle width, as of the job's first start.
+
+        A batch reads the buckets of its keys, so there should be many more buckets than a batch has keys.
+        """
+        file = self.folder / "_BUCKETS"
+        if not file.exists():
+            file.write_line(str(wish or self.spark.conf.get("spark.sql.shuffle.partitions")))
+        return int(file.first_line())
+
     def joinable(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
         """The batch as a stored table of the job's own session, for the length of a ``with`` block.
 

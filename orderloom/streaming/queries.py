@@ -9,7 +9,7 @@ from orderloom.sources.tables import load_logs, load_shop, load_shop_table, load
 from orderloom.sources.uploads import load_uploads
 from orderloom.streaming.alerts import LogAlerts
 from orderloom.streaming.items import DeliveredOrderValues, LiveOrderLines
-from orderloom.streaming.replay import Feed, replay
+from orderloom.streaming.replay import Feed, replay, useful_width
 from orderloom.streaming.updates import HourlyStatusCounts, LiveCityRevenue, OrderTracker
 from orderloom.streaming.uploads import UploadLoader
 
@@ -23,19 +23,20 @@ def stream_new_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the published lines current as item rows arrive, with the same result as the batch job."""
     shop = load_shop(spark, data_dir)
-    return replay(LiveOrderLines(scratch_folder(spark, "stream"), shop), _item_feed(shop.order_items))
+    feed = _item_feed(shop.order_items)
+    return replay(LiveOrderLines(scratch_folder(spark, "stream"), shop, useful_width(feed)), feed)
 
 
 def stream_delivered_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match delivery notices and item rows into the value of each delivered order."""
     feeds = (_update_feed(spark, data_dir), _item_feed(load_shop_table(spark, data_dir, ORDER_ITEMS)))
-    return replay(DeliveredOrderValues(scratch_folder(spark, "stream")), *feeds)
+    return replay(DeliveredOrderValues(scratch_folder(spark, "stream"), useful_width(*feeds)), *feeds)
 
 
 def stream_city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep revenue per city current as orders are delivered, canceled or reassigned."""
-    job = LiveCityRevenue(scratch_folder(spark, "stream"), load_shop(spark, data_dir))
-    return replay(job, _update_feed(spark, data_dir))
+    shop, feed = load_shop(spark, data_dir), _update_feed(spark, data_dir)
+    return replay(LiveCityRevenue(scratch_folder(spark, "stream"), shop, useful_width(feed)), feed)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,15 @@ class Feed:
         self._folder.remove()
 
 
+def useful_width(*feeds: Feed) -> int:
+    """As many partitions or buckets as the rows of ``feeds`` can fill, up to the shuffle width."""
+    most = int(feeds[0].stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, 1 + math.ceil(sum(feed.n_rows for feed in feeds) / MIN_ROWS_PER_PARTITION))
+
+
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Let ``job`` catch up after every delivery, resuming from its checkpoint each time, and read its result."""
-    useful_width = 1 + math.ceil(sum(feed.n_rows for feed in feeds) / MIN_ROWS_PER_PARTITION)
-    width = min(useful_width, int(job.spark.conf.get("spark.sql.shuffle.partitions")))
+    width = useful_width(*feeds)
     while True:
         for feed in feeds:
             feed.deliver_next()

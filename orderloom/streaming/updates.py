@@ -13,8 +13,8 @@ from orderloom.operators.joins import lookup
 from orderloom.plans.cleaning import chosen_rows, clean_order_items
 from orderloom.plans.order_lines import order_values
 from orderloom.schema import CUSTOMERS, DELIVERED, ORDERS
-from orderloom.sinks.folders import FolderTable
-from orderloom.sinks.versioned import START, FoldedTable, KeyedTable
+from orderloom.sinks.buckets import Buckets, LookupTable
+from orderloom.sinks.versioned import FoldedTable, KeyedTable
 from orderloom.sources.location import Location
 from orderloom.sources.tables import Shop
 from orderloom.streaming.job import StreamJob
@@ -23,53 +23,65 @@ from orderloom.streaming.job import StreamJob
 OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
 STALLED_AFTER_DAYS = 45
 
+# Below this, a double holds an order's value to the cent.
+_LARGEST_EXACT_VALUE = 1e13
+
 
 class LiveCityRevenue(StreamJob):
     """Revenue per city, from an export plus the updates since.
 
     A ledger says what each order currently adds to which city. When an order's winning update changes,
     its old entry is taken back from the totals and its new one is added.
+
+    Taking back must be exact, so an entry is a decimal ``amount`` of some ``unit``, and totals are kept per
+    unit. The unit is 1, except for a value too large for that, which is a unit of its own.
     """
 
-    def __init__(self, folder: Location, shop: Shop):
+    def __init__(self, folder: Location, shop: Shop, n_buckets: int | None = None):
         super().__init__(folder)
-        shop, static = shop.narrowed(), FolderTable(folder)
+        shop, n_buckets = shop.narrowed(), self.bucket_count(n_buckets)
+        by_order, by_customer = Buckets("order_id", n_buckets), Buckets("customer_id", n_buckets)
         values = order_values(clean_order_items(shop.order_items))
-        self._values = static.add_once("values", values.select("order_id", "n_items", "total_value"))
+        self._values = LookupTable(folder, "values", values.select("order_id", "n_items", "total_value"), by_order)
         cities = chosen_rows(shop.customers, CUSTOMERS).selectExpr("customer_id", "customer_city", "true AS known")
-        self._cities = static.add_once("cities", cities)
-        self._ledger = KeyedTable(folder / "ledger", ["order_id"])
+        self._cities = LookupTable(folder, "cities", cities, by_customer)
+        self._ledger = KeyedTable(folder / "ledger", ["order_id"], buckets=by_order)
         self._ledger.start_from(self._entries(chosen_rows(shop.orders, ORDERS)).where("order_count > 0"))
         self._totals = FoldedTable(folder / "totals", self._per_city, compact_after=1)
-        self._totals.start_from(self._per_city(self._ledger.read(START)))
+        self._totals.start_from(self._per_city(self._ledger.read()))
 
     def changes(self, updates: DataFrame) -> DataFrame:
         return winning_updates(updates, "order_id", "customer_id", "order_status")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with self.joinable(batch) as orders:
-            entries = self._ledger.upsert(batch_id, self._entries(orders), remove_if=F.col("order_count") == 0)
-        replaced = self._ledger.read(batch_id - 1).join(entries, "order_id", "left_semi")
-        taken_back = replaced.withColumns({name: -F.col(name) for name in ("order_count", "total_revenue")})
+            entries = self._ledger.upsert(batch_id, self._entries(orders, keys=orders), F.col("order_count") == 0)
+        replaced = self._ledger.read(batch_id - 1, keys=entries.select("order_id"))
+        taken_back = replaced.withColumns({name: -F.col(name) for name in ("order_count", "amount")})
         self._totals.add(batch_id, entries.unionByName(taken_back))
 
     def read(self) -> DataFrame:
-        return self._totals.read()
+        revenue = money_sum(F.expr("double(amount) * unit")).alias("total_revenue")
+        return self._totals.read().groupBy("customer_city").agg(F.sum("order_count").alias("order_count"), revenue)
 
-    def _entries(self, orders: DataFrame) -> DataFrame:
+    def _entries(self, orders: DataFrame, keys: DataFrame | None = None) -> DataFrame:
         """What each order with items adds: nothing unless it is delivered to a known customer."""
         counts = (F.col("order_status") == DELIVERED) & F.col("known")
-        return lookup(orders.join(self._values, "order_id"), self._cities, "customer_id", "left").select(
+        is_exact = F.abs("total_value") < _LARGEST_EXACT_VALUE
+        amount = F.when(counts & is_exact, F.col("total_value")).when(counts, 1).otherwise(0)
+        valued = orders.join(self._values.read(keys), "order_id")
+        return lookup(valued, self._cities.read(keys), "customer_id", "left").select(
             "order_id",
             "customer_city",
+            F.when(is_exact, 1.0).otherwise(F.col("total_value")).alias("unit"),
             F.when(counts, F.col("n_items")).otherwise(0).alias("order_count"),
-            F.when(counts, F.col("total_value")).otherwise(0).alias("total_revenue"),
+            amount.cast("decimal(28, 2)").alias("amount"),
         )
 
     @staticmethod
     def _per_city(entries: DataFrame) -> DataFrame:
-        sums = (F.sum("order_count").alias("order_count"), money_sum("total_revenue").alias("total_revenue"))
-        return entries.groupBy("customer_city").agg(*sums).where("order_count <> 0")
+        sums = (F.sum(name).alias(name) for name in ("order_count", "amount"))
+        return entries.groupBy("customer_city", "unit").agg(*sums).where("order_count <> 0")
 
 
 class OrderTracker(StreamJob):

@@ -1,6 +1,7 @@
 """Every streaming job survives the worst stop: after a batch is stored and before Spark has noted that."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,14 +12,14 @@ from orderloom.session import started_together
 from orderloom.sinks.folders import FolderTable
 from orderloom.sinks.scratch import scratch_folder
 from orderloom.sources.inbox import read_inbox
-from orderloom.sources.tables import load_logs, load_shop, load_updates
+from orderloom.sources.tables import Shop, load_logs, load_shop, load_updates
 from orderloom.sources.uploads import load_uploads
 from orderloom.streaming.alerts import LogAlerts
 from orderloom.streaming.items import DeliveredOrderValues, LiveOrderLines
-from orderloom.streaming.replay import Feed
+from orderloom.streaming.replay import Feed, replay
 from orderloom.streaming.updates import HourlyStatusCounts, LiveCityRevenue, OrderTracker
 from orderloom.streaming.uploads import UploadLoader
-from tests.support import assert_same, defined, rows_of, table
+from tests.support import assert_same, defined, rows_of, small_shop, table
 
 # Each job under the name of its definition, with the static tables and the streams that it takes.
 JOBS = {
@@ -31,6 +32,8 @@ JOBS = {
     "stream_log_alerts": (LogAlerts, [], ["logs"]),
 }
 
+UPDATES = "update_id bigint, changed_at timestamp, order_id string, customer_id string, order_status string"
+
 
 def shuffled_feed(rows) -> Feed:
     """Two deliveries that ignore time and put copies of a row apart."""
@@ -104,3 +107,51 @@ def test_a_running_job_is_current_after_each_file(spark, folder):
         assert arrive(3, datetime(2025, 2, 1), "o2", "created")[0] == ("o1", "shipped", 2, True)
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("n_batches", [1, 3])
+def test_taking_back_an_absurd_order_leaves_the_exact_revenue(spark, folder, n_batches):
+    prices = {"small": ["12.51"], "canceled": ["1e18"], "moved": ["1e15"], "overflowing": ["1e308", "1e308"]}
+    shop = small_shop(
+        spark,
+        [("c", "lima", "QO"), ("d", "itu", "QO")],
+        [(order, "c", "delivered", None) for order in prices],
+        [(order, line, price, "0") for order in prices for line, price in enumerate(prices[order])],
+    )
+    changes = [("canceled", "c", "canceled"), ("moved", "d", "delivered"), ("overflowing", "c", "canceled")]
+    updates = table(spark, UPDATES, [(n, datetime(2025, 1, 1), *change) for n, change in enumerate(changes)])
+    replay(LiveCityRevenue(folder, shop, n_buckets=2), Feed(updates, F.col("update_id") % n_batches))
+    assert rows_of(LiveCityRevenue(folder, shop).read()) == [("itu", 1, 1e15), ("lima", 1, 12.51)]
+
+
+@pytest.mark.parametrize("name", ["stream_city_revenue", "stream_orders_transformed", "stream_delivered_items"])
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, folder, name):
+    ids = spark.range(400).selectExpr("id", "string(id) AS order_id", "string(id) AS customer_id")
+    orders = ids.selectExpr("*", "'delivered' AS order_status", "string(NULL) AS order_purchase_timestamp")
+    # Everything arrives once, and then ten orders get a cheaper copy of their item and another update.
+    twice = orders.selectExpr("*", "explode(IF(id < 10, array(0, 1), array(0))) AS round")
+    items = twice.selectExpr("order_id", "1L AS order_item_id", "string(2 - round) AS price", "'0' AS freight_value")
+    updates = twice.selectExpr("*", "2 * id + round AS update_id", "timestamp_seconds(round) AS changed_at")
+    shop = Shop(ids.selectExpr("customer_id", "'lima' AS customer_city", "'QO' AS customer_state"), orders, items)
+
+    job_class, statics, streams = JOBS[name]
+    job = job_class(folder, *(shop for _ in statics), n_buckets=40)
+    feeds = [Feed(items, -F.col("price").cast("int")) if s == "items" else Feed(updates, F.col("round")) for s in streams]
+
+    def deliver() -> None:
+        for feed in feeds:
+            feed.deliver_next()
+        job.catch_up(*(feed.stream for feed in feeds), width=2)
+
+    deliver()
+    needed = {f"bucket={n}" for (n,) in ids.where("id < 10").selectExpr("pmod(xxhash64(order_id), 40)").collect()}
+    files = [file for file in Path(str(folder)).rglob("bucket=*/*.parquet") if file.parent.name not in needed]
+    contents = [file.read_bytes() for file in files]
+    assert len(files) >= 30
+    # Made-up damage: the batch fails if it opens any other bucket.
+    for file in files:
+        file.write_bytes(b"damaged")
+    deliver()
+    for file, content in zip(files, contents, strict=True):
+        file.write_bytes(content)
+    assert sum(row[-1] for row in rows_of(job.read())) == 790
