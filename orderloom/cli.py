@@ -10,13 +10,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import InputRejected, InvalidSetting
+from orderloom.errors import InputRejected, InvalidSetting, RollbackRefused
+from orderloom.history.erasure import erase_accounts
 from orderloom.jobs.etl import EtlJob
 from orderloom.registry import all_queries
 from orderloom.schema import PUBLISHED_TABLE
 from orderloom.session import start_session
 from orderloom.sinks.landing import land_uploads
 from orderloom.sinks.published import Layout
+from orderloom.sinks.scratch import scratch_scope
+from orderloom.sources.location import Location
+from orderloom.sources.snapshots import read_csv
 from orderloom.sources.uploads import load_uploads
 
 METRICS_VIEW = "run_metrics"
@@ -35,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(args)
     except InvalidSetting as error:
         parser.error(str(error))
-    except InputRejected as error:
+    except (InputRejected, RollbackRefused) as error:
         print(f"rejected: {error}", file=sys.stderr)
         return EXIT_REJECTED
     return 0
@@ -56,6 +60,19 @@ def _backfill(args: argparse.Namespace) -> None:
         raise InputRejected(f"{n_failed} of {len(runs)} uploads were not published")
 
 
+def _roll_back(args: argparse.Namespace) -> None:
+    """Withdraw a bad run from the layout 'latest', and show the good run before it again."""
+    print(f"{_job(args).results.roll_back(args.bad_run)} is visible")
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Erase from all stored runs the accounts that a current customers file no longer lists."""
+    job = _job(args)
+    remaining = read_csv(Location(job.spark, args.customers))
+    rewritten = erase_accounts(job.results, remaining, Location(job.spark, args.disposal))
+    print(f'{len(rewritten)} runs rewritten; delete "{args.disposal}" to complete the erasure')
+
+
 def _land(args: argparse.Namespace) -> None:
     """Write the tables upload_files and upload_lines out as the CSV snapshots that the job reads."""
     job = _job(args)
@@ -72,7 +89,8 @@ def _sql(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    _deliver(all_queries()[args.name](_session(), args.data_dir), args)
+    with scratch_scope(_session()):
+        _deliver(all_queries()[args.name](_session(), args.data_dir), args)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -87,7 +105,10 @@ def _session() -> SparkSession:
 
 def _job(args: argparse.Namespace) -> EtlJob:
     settings = inspect.signature(EtlJob).parameters
-    return EtlJob(_session(), **{name: value for name, value in vars(args).items() if name in settings})
+    job = EtlJob(_session(), **{name: value for name, value in vars(args).items() if name in settings})
+    if job.table and job.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        print(f"note: Spark has no metastore here, so the name {job.table} ends with this process", file=sys.stderr)
+    return job
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -117,6 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--snapshots", nargs="+", help="only these, instead of all")
     backfill.add_argument("--at-once", type=int, default=8, help="how many uploads share the cluster")
 
+    roll_back = add("roll-back", _roll_back, _output_options)
+    roll_back.add_argument("bad_run", help="the timestamp of the visible run")
+    roll_back.set_defaults(layout=Layout.LATEST.value)
+
+    erase = add("erase", _erase, _output_options)
+    erase.add_argument("customers", help="a CSV file with the customer_id of every account that still exists")
+    erase.add_argument("disposal", help="a folder outside the results, to which the unerased files are moved")
+
     land = add("land", _land)
     land.add_argument("data_dir", help="the folder that holds the two tables as <name>.parquet")
     land.add_argument("root", help="the snapshots are written below dataset/ in this folder")
@@ -144,6 +173,7 @@ def _job_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--file-pattern", default=EtlJob.file_pattern, help="the name of a table's CSV file")
     command.add_argument("--statuses", nargs="+", default=EtlJob.statuses, help="the order statuses to publish")
     command.add_argument("--min-input-rows", type=int, default=EtlJob.min_input_rows, help="reject a smaller export")
+    command.add_argument("--table", help="keep a catalog table of this name current over the published runs")
 
 
 def _result_options(command: argparse.ArgumentParser) -> None:

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.history import runs, snapshots, updates
-from orderloom.jobs.sandbox import job_on_uploads
+from orderloom.history import drift, erasure, quarantine, runs, snapshots, updates
+from orderloom.jobs.sandbox import job_on_newest_uploads, job_on_uploads
 from orderloom.plans.order_lines import published_lines
 from orderloom.schema import ORDERS, PURCHASED_AT
 from orderloom.sinks.monthly import MONTH_COLUMN, MonthlyLines
 from orderloom.sinks.published import Layout
 from orderloom.sinks.scratch import scratch_folder, temporary_table
 from orderloom.sources.deliveries import N_DELIVERIES, by_arrival
-from orderloom.sources.tables import load_shop, load_shop_table, load_updates
+from orderloom.sources.tables import load_corrections, load_shop, load_shop_table, load_updates
 from orderloom.sources.uploads import load_uploads
 
 
@@ -31,13 +31,30 @@ def latest_run_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_output_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published rows in which the two newest good uploads differ. Older uploads are not run."""
-    job = job_on_uploads(spark, data_dir)
-    outputs = map(job.results.read_run, runs.publish_newest(job, n_runs=2))
+    job, published = job_on_newest_uploads(spark, data_dir, n_runs=2)
+    outputs = map(job.results.read_run, published)
     nothing = job.results.read().limit(0)
     new, old = next(outputs, nothing), next(outputs, nothing)
     return runs.differences(old, new)
 
 
+def run_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every good upload, and measure how far amounts and places shift from each run to the next."""
+    job = job_on_uploads(spark, data_dir, Layout.PARTITIONED)
+    job.backfill()
+    return drift.value_drift(job.results.read(), job.results.visible_runs())
+
+
+def erase_deleted_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every good upload, erase the accounts that the newest one lacks, and return the stored history."""
+    job = job_on_uploads(spark, data_dir, Layout.PARTITIONED)
+    if any(run.succeeded for run in job.backfill()):
+        disposal = scratch_folder(spark, "unerased")
+        erasure.erase_accounts(job.results, job.published_accounts(), disposal)
+        disposal.remove()
+    return job.results.read()
+
+
 def upload_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log of orders, with inserts, updates and deletes, derived from successive uploads."""
     return snapshots.order_changes(load_uploads(spark, data_dir))
@@ -50,6 +67,21 @@ def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def address_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the newest good upload, each with the address that its customer had when buying."""
+    job, _ = job_on_newest_uploads(spark, data_dir, n_runs=1)
+    versions = snapshots.address_versions(snapshots.address_sightings(load_uploads(spark, data_dir)))
+    return snapshots.with_address_at_purchase(job.results.read(), versions)
+
+
+def replay_quarantined_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the published lines and the quarantine, replay the source's corrections, and return the lines."""
+    shop, table = load_shop(spark, data_dir), quarantine.QuarantinedLines(scratch_folder(spark, "lines"))
+    table.start_from(shop)
+    table.replay(load_corrections(spark, data_dir), shop.orders, shop.customers)
+    return table.read()
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean orders, merge the updates in by order of arrival, and return the stored table."""
     table = updates.StoredOrders(scratch_folder(spark, "orders"))

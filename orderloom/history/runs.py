@@ -6,22 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.amounts import finite_money_sum
-from orderloom.jobs.etl import EtlJob
 from orderloom.operators.joins import lookup
 from orderloom.schema import PUBLISHED_COLUMNS
 from orderloom.sinks.folders import FolderTable
 from orderloom.sinks.published import RUN_COLUMN, Layout, PublishedRuns
 from orderloom.sources.location import Location, source_folder
-from orderloom.sources.snapshots import list_snapshots
-
-
-def publish_newest(job: EtlJob, n_runs: int) -> list[str]:
-    """Run uploads, newest first, until ``n_runs`` have succeeded; return their run timestamps in that order."""
-    untried, published = list(reversed(list_snapshots(job.dataset))), []
-    while untried and (n_missing := n_runs - len(published)):
-        attempted, untried = untried[:n_missing], untried[n_missing:]
-        published += [run.run_timestamp for run in reversed(job.backfill(attempted)) if run.succeeded]
-    return published
 
 
 def migrate_to_partitions(runs: PublishedRuns, target: Location) -> PublishedRuns:

@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import EmptyInput, EmptyResult, InputRejected, InvalidSetting, MissingColumns
+from orderloom.errors import EmptyInput, EmptyResult, InputRejected, InvalidSetting, MissingColumns, NoSnapshot
 from orderloom.jobs.tracking import MetricsTable, Run
 from orderloom.operators.joins import union_all
 from orderloom.plans.accounting import AccountedLines
@@ -37,6 +37,7 @@ class EtlJob:
         statuses: the order statuses to publish.
         min_input_rows: the run fails if the three tables have fewer rows together.
         audit: sees the written rows before readers do, and stops the run by raising.
+        table: the name of a catalog table over the output, which every successful run declares or refreshes.
     """
 
     spark: SparkSession
@@ -49,6 +50,7 @@ class EtlJob:
     statuses: Sequence[str] = PUBLISHED_STATUSES
     min_input_rows: int = 1
     audit: Callable[[DataFrame], None] | None = None
+    table: str | None = None
 
     def __post_init__(self) -> None:
         for setting in ("root", "job_name", "source_prefix", "output_prefix"):
@@ -96,7 +98,7 @@ class EtlJob:
         ``after_each`` is called in between. A failed run does not hold up the others: if a gate stopped
         it, it is returned as failed; any other error is raised once all runs have ended.
         """
-        self.results.recover()
+        self._get_ready()
         names = list_snapshots(self.dataset) if snapshots is None else snapshots
         runs = [self._new_run(name) for name in sorted(set(names))]
 
@@ -114,12 +116,24 @@ class EtlJob:
                 attempt.result()
         return runs
 
+    def published_accounts(self) -> DataFrame:
+        """The raw customers of the newest upload that a backfill has published, which are the current accounts."""
+        snapshots = list_snapshots(self.dataset)
+        if not (published := snapshots.keys() & self.results.visible_runs()):
+            raise NoSnapshot(f'no upload in "{self.dataset}" is published under its own name')
+        return read_snapshot(snapshots[max(published)], self.file_pattern).customers
+
     def _run(self, read: Callable[[Run], Shop], run_timestamp: str | None) -> Run:
-        self.results.recover()
+        self._get_ready()
         run = self._new_run(run_timestamp)
         self._publish(run, self._stage(run, read))
         return run
 
+    def _get_ready(self) -> None:
+        self.results.recover()
+        if self.table:
+            self.results.require_name(self.table)
+
     def _new_run(self, run_timestamp: str | None) -> Run:
         return Run.new(self.job_name, self.results.new_run_timestamp() if run_timestamp is None else run_timestamp)
 
@@ -153,6 +167,8 @@ class EtlJob:
     def _publish(self, run: Run, staged: Location) -> None:
         with self.metrics.recording_failure(run):
             run.log(f'published "{self.results.commit(run.run_timestamp, staged)}"')
+            if self.table:
+                self.results.declare(self.table)
         self.metrics.record(run)
 
     def _plan(self, run: Run, shop: Shop) -> AccountedLines:

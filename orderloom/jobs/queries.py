@@ -8,14 +8,15 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.errors import InputRejected
+from orderloom.errors import InputRejected, RollbackRefused
 from orderloom.functions.amounts import money_sum
-from orderloom.jobs.sandbox import job_on_uploads, scratch_job, scratch_table_name
+from orderloom.history.runs import size_figures
+from orderloom.jobs.sandbox import job_on_uploads, scratch_job
 from orderloom.jobs.tracking import METRIC_TYPES, Run
-from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TableRules
+from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PUBLISHED_TABLE, TableRules
 from orderloom.sinks.landing import land_uploads
 from orderloom.sinks.published import RUN_COLUMN, Layout
-from orderloom.sinks.scratch import scratch_folder
+from orderloom.sinks.scratch import scratch_folder, scratch_table_name
 from orderloom.sources.snapshots import read_all_snapshots
 from orderloom.sources.tables import load_shop, small_table
 from orderloom.sources.uploads import load_uploads
@@ -29,7 +30,8 @@ def orders_transformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_latest_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the CSV files of the newest upload, and return what it published."""
-    job = job_on_uploads(spark, data_dir)
+    job, uploads = scratch_job(spark), load_uploads(spark, data_dir)
+    land_uploads(uploads.of_snapshots(uploads.snapshots()[-1:]), job.dataset)
     return job.results.read_run(job.run().run_timestamp)
 
 
@@ -50,13 +52,15 @@ def backfill_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the job on every upload, and list from the stored metrics what each rule counted, if anything.
+    """Run the job on every upload, and list from the stored metrics how it ended and what each rule counted.
 
-    This shows a source getting dirtier over time, and which rule left a rejected upload without a result.
+    This shows a source getting dirtier over time, and its zeros show which rule left an upload without a
+    result. A run that was stopped before it counted anything has one row, without a rule.
     """
     job = job_on_uploads(spark, data_dir)
     job.backfill()
-    return job.metrics.read().selectExpr("run_timestamp AS snapshot", "inline(rule_counts)").where("n_rows > 0")
+    outcome = ("run_timestamp AS snapshot", "status", "error_kind")
+    return job.metrics.read().selectExpr(*outcome, "inline_outer(rule_counts)")
 
 
 def read_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +71,7 @@ def read_all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     job = job_on_uploads(spark, data_dir)
     if published := [run.run_timestamp for run in job.backfill() if run.succeeded]:
         job.for_snapshot(published[-1]).run()
-    return job.results.declare(scratch_table_name())
+    return job.results.declare(scratch_table_name(spark, PUBLISHED_TABLE))
 
 
 def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +89,33 @@ def publish_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, sightings, columns)
 
 
+def roll_back_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all uploads to a single folder, roll the last good one back twice, and return what readers find."""
+    job = job_on_uploads(spark, data_dir, Layout.LATEST)
+    job.backfill()
+    for bad_run in job.results.visible_runs() * 2:
+        with suppress(RollbackRefused):
+            job.results.roll_back(bad_run)
+    visible = max(job.results.visible_runs(), default=None)
+    return job.results.read().withColumn("visible_snapshot", F.lit(visible).cast("string"))
+
+
+def publish_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the job keep a catalog table current, and report what another session finds in it after every run."""
+    name = scratch_table_name(spark, PUBLISHED_TABLE)
+    job, sightings = replace(job_on_uploads(spark, data_dir, Layout.PARTITIONED), table=name), []
+
+    def look(run: Run) -> None:
+        analyst = spark.newSession()
+        if analyst.catalog.tableExists(name):
+            sizes = analyst.table(name).groupBy(RUN_COLUMN).agg(*size_figures())
+            sightings.extend({"after_snapshot": run.run_timestamp, **row.asDict()} for row in sizes.collect())
+
+    job.backfill(after_each=look)
+    columns = f"after_snapshot string, {RUN_COLUMN} string, row_count bigint, n_orders bigint, total_revenue double"
+    return small_table(spark, sightings, columns)
+
+
 def read_one_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest run of a table partitioned by run, after it was published a second time: its rows come once."""
     job = job_on_uploads(spark, data_dir, Layout.PARTITIONED)

@@ -1,14 +1,12 @@
 """Jobs that work in a new scratch folder, for queries that must publish before they can answer."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.etl import EtlJob
 from orderloom.schema import PUBLISHED_TABLE
 from orderloom.sinks.landing import land_uploads
 from orderloom.sinks.published import Layout
-from orderloom.sinks.scratch import scratch_folder
+from orderloom.sinks.scratch import scratch_folder, scratch_table_name
 from orderloom.sources.tables import load_shop
 from orderloom.sources.uploads import load_uploads
 
@@ -18,11 +16,6 @@ def scratch_job(spark: SparkSession, layout: Layout = Layout.RUNS) -> EtlJob:
     return EtlJob(spark, str(scratch_folder(spark, "job")), layout=layout)
 
 
-def scratch_table_name() -> str:
-    """A catalog name that cannot clash with a real table."""
-    return f"{PUBLISHED_TABLE}_{uuid.uuid4().hex}"
-
-
 def job_on_uploads(spark: SparkSession, data_dir: str, layout: Layout = Layout.RUNS) -> EtlJob:
     """A job whose dataset folder holds all uploads of ``data_dir`` as CSV files."""
     job = scratch_job(spark, layout)
@@ -30,8 +23,19 @@ def job_on_uploads(spark: SparkSession, data_dir: str, layout: Layout = Layout.R
     return job
 
 
+def job_on_newest_uploads(spark: SparkSession, data_dir: str, n_runs: int) -> tuple[EtlJob, list[str]]:
+    """Land and run uploads, newest first, until ``n_runs`` have succeeded; also return their names in that order."""
+    job, uploads = scratch_job(spark), load_uploads(spark, data_dir)
+    untried, published = uploads.snapshots()[::-1], []
+    while untried and (n_missing := n_runs - len(published)):
+        attempted, untried = untried[:n_missing], untried[n_missing:]
+        land_uploads(uploads.of_snapshots(attempted), job.dataset)
+        published += [run.run_timestamp for run in reversed(job.backfill(attempted)) if run.succeeded]
+    return job, published
+
+
 def published_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one run of the shop tables of ``data_dir``, and read it through the catalog as analysts do."""
     job = scratch_job(spark)
     job.run_tables(load_shop(spark, data_dir))
-    return job.results.declare(scratch_table_name())
+    return job.results.declare(scratch_table_name(spark, PUBLISHED_TABLE))

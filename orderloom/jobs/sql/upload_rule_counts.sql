@@ -1,4 +1,5 @@
 -- uses: scan_upload_customers, scan_upload_orders, scan_upload_items, validate_uploads, upload_outputs
+-- uses: backfill_uploads
 WITH judged_customers AS (
     SELECT snapshot, row_number() OVER (PARTITION BY snapshot, customer_id) > 1 AS is_copy
     FROM scan_upload_customers
@@ -32,8 +33,18 @@ WITH judged_customers AS (
     UNION ALL SELECT snapshot, 'order_items', 'malformed', 'freight_value' FROM judged_items
               WHERE is_complete AND NOT is_copy AND @amount(freight_value) IS NULL
     UNION ALL SELECT run_timestamp, 'orders_transformed', 'joined', '' FROM upload_outputs
+), rules(table_name, rule, column_name) AS (
+    SELECT *, ''
+    FROM unnest(['customers', 'orders', 'order_items']) AS inputs, unnest(['input', 'validated', 'duplicate']) AS steps
+    UNION ALL VALUES ('orders', 'null', 'order_id'), ('orders', 'null', 'customer_id'), ('orders', 'delivered', ''),
+        ('order_items', 'null', 'order_id'), ('order_items', 'null', 'price'), ('order_items', 'malformed', 'price'),
+        ('order_items', 'malformed', 'freight_value'), ('orders_transformed', 'joined', '')
+), counted AS (
+    SELECT snapshot, table_name, rule, column_name, count(findings.rule) AS n_rows
+    FROM (SELECT * FROM backfill_uploads, rules
+          WHERE snapshot NOT IN (SELECT snapshot FROM validate_uploads WHERE missing_columns <> ''))
+    LEFT JOIN findings USING (snapshot, table_name, rule, column_name)
+    GROUP BY ALL
 )
-SELECT *, count(*) AS n_rows
-FROM findings
-WHERE snapshot NOT IN (SELECT snapshot FROM validate_uploads WHERE missing_columns <> '')
-GROUP BY ALL
+SELECT snapshot, status, error_kind, table_name, rule, column_name, n_rows
+FROM backfill_uploads LEFT JOIN counted USING (snapshot)

@@ -8,6 +8,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
+from orderloom.errors import InvalidSetting, RollbackRefused
 from orderloom.schema import PUBLISHED_SCHEMA
 from orderloom.session import prepare
 from orderloom.sinks.folders import FolderTable
@@ -17,6 +18,8 @@ from orderloom.sources.tables import small_table
 RUN_COLUMN = "run_timestamp"
 RUN_FORMAT = "%Y%m%d_%H%M%S"
 _RUN_MARKER = "_RUN"
+# In a run that was rolled back; it names the run that took its place.
+_WITHDRAWN_MARKER = "_WITHDRAWN"
 
 
 class Layout(str, Enum):
@@ -61,10 +64,7 @@ class PublishedRuns:
 
     def stage(self, run_timestamp: str, lines: DataFrame) -> OwnFolder:
         """Write a run, in the declared columns and types, without showing it to readers yet."""
-        columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in PUBLISHED_SCHEMA]
-        staged = self._folders.stage(folder_name(run_timestamp), lines.selectExpr(*columns))
-        (staged / _RUN_MARKER).write_line(run_timestamp)
-        return staged
+        return _staged(self._folders, folder_name(run_timestamp), run_timestamp, lines)
 
     def commit(self, run_timestamp: str, staged: Location) -> Location:
         """Show a staged run to readers, all at once."""
@@ -74,6 +74,56 @@ class PublishedRuns:
         """Bring back output that a stopped run had moved aside and not yet replaced."""
         self._folders.recover()
 
+    def roll_back(self, bad_run: str) -> str:
+        """Put the last good run before ``bad_run`` back into ``latest/``, and return the run now visible.
+
+        The bad run's output stays among the replaced folders, marked so that it is never restored. Asking
+        again, also after a stop, finishes the same rollback and goes no further back.
+        """
+        if self.layout is not Layout.LATEST:
+            raise InvalidSetting("only the layout 'latest' has one visible run to roll back")
+        self.recover()
+        visible, latest = self.visible_runs(), self.folder_of(bad_run)
+        if visible != [bad_run]:
+            if visible and bad_run in self.withdrawals():
+                return visible[0]
+            raise RollbackRefused(f"run {bad_run} is not the visible one")
+        good = {_run_in(old): old for old in self._folders.former(latest.name) if not (old / _WITHDRAWN_MARKER).exists()}
+        previous = max((run for run in good if run < bad_run), default=None)
+        if previous is None:
+            raise RollbackRefused(f"no good run before {bad_run} is stored")
+        if not (latest / _WITHDRAWN_MARKER).exists():
+            (latest / _WITHDRAWN_MARKER).write_line(previous)
+        self._folders.commit(good[previous], latest.name)
+        return previous
+
+    def withdrawals(self) -> dict[str, str]:
+        """Each run that was rolled back, with the run that was made visible in its place."""
+        markers = (folder / _WITHDRAWN_MARKER for folder in self._folders.replaced.folders())
+        return {_run_in(marker.parent): marker.first_line() or "" for marker in markers if marker.exists()}
+
+    def stored_folders(self) -> list[Location]:
+        """The folders of all runs, visible or replaced."""
+        return [*self.root.folders(), *self._folders.replaced.folders()]
+
+    def rewrite(self, folder: Location, lines: DataFrame, disposal: Location) -> None:
+        """Give one of the ``stored_folders`` other lines, all at once, and move the old ones to ``disposal``."""
+        table = FolderTable(folder.parent, disposal)
+        staged = _staged(table, folder.name, _run_in(folder), lines)
+        if (folder / _WITHDRAWN_MARKER).exists():
+            (staged / _WITHDRAWN_MARKER).write_line((folder / _WITHDRAWN_MARKER).first_line() or "")
+        table.commit(staged, folder.name)
+
+    def move_leftovers(self, disposal: Location) -> None:
+        """Finish what was stopped, and move all data that is no complete run to ``disposal``."""
+        for parent in (self.root, self._folders.replaced):
+            table = FolderTable(parent, disposal)
+            table.recover()
+            table.abandon_staged()
+        for folder in self._folders.replaced.folders():
+            if not (folder / _RUN_MARKER).exists():
+                table.retire(folder)
+
     def read(self) -> DataFrame:
         """Everything that a reader of the output folder sees."""
         if not self.root.exists():
@@ -96,9 +146,8 @@ class PublishedRuns:
     def declare(self, table_name: str) -> DataFrame:
         """Make the output folder an external table of the catalog, or bring that table up to date."""
         catalog, is_partitioned = self._spark.catalog, self.layout is Layout.PARTITIONED
-        if catalog.tableExists(table_name):
-            self._require_own(table_name)
-        else:
+        self.require_name(table_name)
+        if not catalog.tableExists(table_name):
             self.root.create_folder()
             arrangement = f"PARTITIONED BY ({RUN_COLUMN})" if is_partitioned else "OPTIONS (recursiveFileLookup true)"
             self._spark.sql(
@@ -110,17 +159,27 @@ class PublishedRuns:
         catalog.refreshTable(table_name)
         return self._spark.table(table_name)
 
-    def _require_own(self, table_name: str) -> None:
+    def require_name(self, table_name: str) -> None:
+        """Fail unless the name is free, or is that of a table over this folder."""
+        if not self._spark.catalog.tableExists(table_name):
+            return
         details = self._spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": table_name})
         location = details.where("col_name = 'Location'").first()
         if location is None or Location(self._spark, location.data_type).qualified() != self.root.qualified():
-            raise ValueError(f'the catalog already has a table {table_name} that does not lie in "{self.root}"')
+            raise InvalidSetting(f'the catalog already has a table {table_name} that does not lie in "{self.root}"')
 
     @property
     def _schema(self) -> StructType:
         return partitioned_schema(RUN_COLUMN) if self.layout is Layout.PARTITIONED else PUBLISHED_SCHEMA
 
 
+def _staged(table: FolderTable, label: str, run_timestamp: str, lines: DataFrame) -> OwnFolder:
+    columns = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in PUBLISHED_SCHEMA]
+    staged = table.stage(label, lines.selectExpr(*columns))
+    (staged / _RUN_MARKER).write_line(run_timestamp)
+    return staged
+
+
 def _run_in(folder: Location) -> str:
     """The run that a folder holds. One that was migrated or written by another tool goes by its name."""
     marker = folder / _RUN_MARKER

@@ -64,6 +64,11 @@ def load_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "order_updates")
 
 
+def load_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rows as exported, with a ``correction_id`` and the order id, price and freight as now stated."""
+    return load_table(spark, data_dir, "item_corrections")
+
+
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines of past runs: ``event_id``, ``received_at`` and ``line``."""
     return load_table(spark, data_dir, "job_logs")

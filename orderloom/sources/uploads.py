@@ -28,6 +28,14 @@ class Uploads(NamedTuple):
         """The uploads restricted to the files of one table."""
         return self.only(F.col("table_name") == rules.name)
 
+    def of_snapshots(self, names: list[str]) -> Uploads:
+        """The uploads restricted to the files of some snapshots."""
+        return self.only(F.col("snapshot").isin(names))
+
+    def snapshots(self) -> list[str]:
+        """The names of all snapshots, oldest first."""
+        return sorted({name for (name,) in self.files.select("snapshot").collect()})
+
     def data_lines(self) -> DataFrame:
         """The lines that are not blank."""
         return self.lines.where(~is_blank("line"))

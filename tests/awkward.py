@@ -34,7 +34,7 @@ TIME_FORMS = [
 ]
 
 TYPES = {
-    **dict.fromkeys(("order_item_id", "update_id", "file_id", "line_id", "event_id"), pa.int64()),
+    **dict.fromkeys(("order_item_id", "update_id", "file_id", "line_id", "event_id", "correction_id"), pa.int64()),
     **dict.fromkeys(("received_at", "changed_at"), pa.timestamp("us")),
 }
 COLUMNS = {
@@ -45,11 +45,15 @@ COLUMNS = {
     "upload_files": ("file_id", "snapshot", "table_name", "header"),
     "upload_lines": ("line_id", "file_id", "line"),
     "job_logs": ("event_id", "received_at", "line"),
+    "item_corrections": (
+        *("correction_id", "received_at", *ORDER_ITEMS.columns),
+        *("new_order_id", "new_price", "new_freight_value"),
+    ),
 }
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all seven tables; those that ``tables`` lacks have no rows."""
+    """Write all tables; those that ``tables`` lacks have no rows."""
     for name, columns in COLUMNS.items():
         schema = pa.schema([(column, TYPES.get(column, pa.string())) for column in columns])
         records = [dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
@@ -60,7 +64,7 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def all_tables(seed: int) -> dict[str, list[tuple]]:
     random = Random(seed)
     files, lines = _uploads(random)
-    return {
+    tables = {
         "shop_customers": _with_repeats(random, [_customer(random) for _ in range(70)]),
         "shop_orders": _with_repeats(random, [_order(random) for _ in range(220)]),
         "shop_order_items": _with_repeats(random, [_item(random) for _ in range(700)]),
@@ -69,6 +73,13 @@ def all_tables(seed: int) -> dict[str, list[tuple]]:
         "upload_lines": lines,
         "job_logs": _with_repeats(random, _logs(random)),
     }
+    corrections = [_correction(random, number, random.choice(tables["shop_order_items"])) for number in range(600)]
+    return tables | {"item_corrections": _with_repeats(random, corrections)}
+
+
+def _correction(random: Random, number: int, item: tuple) -> tuple:
+    order_id = random.choice([item[0], _id(random, "o", 150)])
+    return number, _moment(random), *item, order_id, _amount(random), _amount(random)
 
 
 def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:

@@ -36,6 +36,8 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(given / "sf0.01"),

@@ -4,7 +4,7 @@ import pytest
 
 from orderloom.cli import EXIT_REJECTED, main
 from orderloom.registry import all_queries
-from tests.support import assert_same, defined, write_snapshot
+from tests.support import assert_same, defined, rows_of, write_snapshot
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,6 +26,20 @@ def test_a_run_can_be_questioned_with_sql(tmp_path, capsys):
     assert "monday 25.0 2" in printed.out
 
 
+def test_every_run_shows_in_the_named_table(spark, tmp_path):
+    for snapshot in ("1", "2"):
+        write_snapshot(tmp_path, snapshot)
+    job = [str(tmp_path), "--layout", "partitioned", "--table", "named_lines"]
+    assert main(["backfill", *job, "--snapshots", "1"]) == 0
+    assert spark.newSession().table("named_lines").count() == 2
+    assert main(["run", *job, "--run-timestamp", "2"]) == 0
+    assert rows_of(spark.newSession().table("named_lines").groupBy("run_timestamp").count()) == [("1", 2), ("2", 2)]
+
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", *job, "--output-prefix", "elsewhere"])
+    assert not (tmp_path / "elsewhere").exists()
+
+
 def test_a_padded_prefix_is_a_usage_error(tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["run", str(tmp_path), "--output-prefix", " results"])

@@ -7,9 +7,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.plans.order_lines import published_lines
+from orderloom.quality.queries import quarantine_order_items
+from orderloom.reports.queries import revenue_by_city
+from orderloom.session import side_by_side
+from orderloom.sinks.buckets import Buckets
 from orderloom.sinks.folders import FolderTable
 from orderloom.sinks.monthly import MonthlyLines
-from orderloom.sinks.scratch import LoopTable, materialize
+from orderloom.sinks.scratch import LoopTable, materialize, scratch_folder, scratch_scope
 from orderloom.sinks.versioned import START, FoldedTable, KeyedTable
 from tests.support import files_below, final_plan, rows_of, small_shop, table
 
@@ -44,21 +48,33 @@ def test_a_batch_is_added_only_once(spark, folder):
     assert rows_of(stored.add_once("batch=0", spark.range(9))) == [(0,), (1,)]
 
 
-def test_keyed_table_follows_a_dictionary_through_compactions(spark, folder):
+@pytest.mark.parametrize("buckets", [None, Buckets("key", 3)])
+def test_keyed_table_follows_a_dictionary_through_compactions(spark, folder, buckets):
     def rows(entries: dict):
         return table(spark, "key string, value int", entries.items())
 
-    stored, states = KeyedTable(folder, ["key"], compact_after=3), [{"a": 1, "b": 2, None: 3}]
+    stored, states = KeyedTable(folder, ["key"], compact_after=3, buckets=buckets), [{"a": 1, "b": 2, None: 3}]
     stored.start_from(rows(states[0]))
     for version, changes in enumerate([{"a": 4, "c": 5}, {"a": None, None: 6}, {}, {"a": 7, "b": None}], start=1):
         stored.upsert(version, rows(changes), remove_if=F.isnull("value"))
         states.append({key: value for key, value in (states[-1] | changes).items() if value is not None})
 
-    reopened = KeyedTable(folder, ["key"])
+    reopened = KeyedTable(folder, ["key"], buckets=buckets)
     assert [part.name for part in (folder / "base").folders()] == [f"version={START}", "version=3"]
     assert reopened.last_version() == 4
     for version, state in enumerate(states):
         assert rows_of(reopened.read(version)) == rows_of(rows(state))
+    assert rows_of(reopened.read(keys=rows({"b": 0, "c": 0, None: 0}).select("key"))) == [("c", 5), (None, 6)]
+
+
+def test_versions_that_no_reader_needs_leave_the_listing(spark, folder, monkeypatch):
+    monkeypatch.setattr("orderloom.sinks.versioned.READABLE_VERSIONS", 2)
+    stored = KeyedTable(folder, ["id"], compact_after=2)
+    for version in range(6):
+        stored.upsert(version, spark.range(version, version + 1, numPartitions=1))
+    assert [part.name for part in (folder / "base").folders()] == ["version=3", "version=5"]
+    assert len((folder / "changes").folders()) == 3
+    assert [stored.read(version).count() for version in (3, 4, 5)] == [4, 5, 6]
 
 
 @pytest.mark.parametrize("compact_after", [1, 2, 32])
@@ -104,3 +120,17 @@ def test_a_loop_works_in_the_shared_folder_and_keeps_only_its_newest_state(spark
     assert first_file.is_relative_to(shared.removeprefix("file:"))
     assert not first_file.exists()
     assert (total, doubled, rows_of(second)) == (3, 6, [(0,), (2,), (4,)])
+
+
+def test_a_scope_removes_all_scratch_data_and_keeps_what_the_caller_named(spark, data_dirs, tmp_path):
+    shared = Path(str(scratch_folder(spark, "unused").parent).removeprefix("file:"))
+    older = materialize(spark.range(3), "older")
+    folders, names = set(shared.iterdir()), spark.sql("SHOW TABLES").collect()
+
+    with scratch_scope(spark):
+        side_by_side(spark, lambda label: materialize(older, label), ["in", "threads"])
+        assert not revenue_by_city(spark, data_dirs["awkward"]).isEmpty()
+        n_dropped = quarantine_order_items(spark, data_dirs["awkward"], str(tmp_path / "quarantine")).count()
+
+    assert (set(shared.iterdir()), spark.sql("SHOW TABLES").collect()) == (folders, names)
+    assert (older.count(), spark.read.parquet(str(tmp_path / "quarantine")).count()) == (3, n_dropped)
