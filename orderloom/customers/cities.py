@@ -180,7 +180,8 @@ def _shortened_forms(places: DataFrame) -> DataFrame:
     those before it and moves those after it up by one, so two running XORs give all forms in linear time.
     Leaving out an added null, which hashes to 0, gives the name itself.
     """
-    letters = places.selectExpr("place", "posexplode(array_append(split(name, ''), string(NULL))) AS (position, letter)")
+    spelled = "array_append(split(name, ''), string(NULL))"
+    letters = places.selectExpr("place", f"posexplode({spelled}) AS (position, letter)")
     staying, moved = (F.expr(f"nvl2(letter, xxhash64(letter, position - {shift}), 0)") for shift in (0, 1))
     name = Window.partitionBy("place")
     changed = F.bit_xor(staying.bitwiseXOR(moved)).over(name.orderBy("position"))

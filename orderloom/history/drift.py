@@ -27,7 +27,11 @@ def value_drift(history: DataFrame, runs: Sequence[str]) -> DataFrame:
     """
     comparison = ["snapshot", "column_name"]
     pairs = list(pairwise(sorted(runs)))
-    frame = [{"snapshot": new, "column_name": name, "previous_snapshot": old} for old, new in pairs for name in AMOUNTS + PLACES]
+    frame = [
+        {"snapshot": new, "column_name": name, "previous_snapshot": old}
+        for old, new in pairs
+        for name in AMOUNTS + PLACES
+    ]
     roles = [{RUN_COLUMN: run, "snapshot": new} for old, new in pairs for run in (old, new)]
 
     cells = [f"'{name}', {name}, string(NULL)" for name in AMOUNTS] + [f"'{name}', 0D, {name}" for name in PLACES]
@@ -36,7 +40,10 @@ def value_drift(history: DataFrame, runs: Sequence[str]) -> DataFrame:
         values.where(is_finite("amount"))
         .join(small_table(history.sparkSession, roles, f"{RUN_COLUMN} string, snapshot string"), RUN_COLUMN)
         .groupBy(*comparison, "amount", "place")
-        .agg(F.expr(f"count_if({RUN_COLUMN} <> snapshot) AS n_old"), F.expr(f"count_if({RUN_COLUMN} = snapshot) AS n_new"))
+        .agg(
+            F.expr(f"count_if({RUN_COLUMN} <> snapshot) AS n_old"),
+            F.expr(f"count_if({RUN_COLUMN} = snapshot) AS n_new"),
+        )
     )
     ordered = OrderedRows.of(counts, comparison, ["amount", "place"])
     summed = ordered.with_running_sums(old=F.col("n_old"), new=F.col("n_new")).rows

@@ -44,7 +44,8 @@ class QuarantinedLines:
         new_values = [f"new_{name}" for name in _CORRECTABLE]
         stated = corrections.select(*ORDER_ITEMS.columns, "correction_id", *new_values)
         latest = keep_greatest(stated, ORDER_ITEMS.columns, ["correction_id"])
-        corrected = lookup(self._quarantine.read(), latest, ORDER_ITEMS.columns).select("entry_id", "order_item_id", *new_values)
+        matched = lookup(self._quarantine.read(), latest, ORDER_ITEMS.columns)
+        corrected = matched.select("entry_id", "order_item_id", *new_values)
 
         with temporary_table(corrected.toDF("entry_id", "order_item_id", *_CORRECTABLE), "corrected") as items:
             orders = having_keys(narrowed(raw_orders, ORDERS), items, "order_id")

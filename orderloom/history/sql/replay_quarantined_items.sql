@@ -11,7 +11,8 @@ WITH corrected AS (
 ), item AS (
     SELECT order_id, order_item_id, @amount(new_price) AS price, @amount(new_freight_value) AS freight_value
     FROM corrected WHERE order_id IS NOT NULL AND new_price IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY new_price, new_freight_value NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id, order_item_id ORDER BY new_price, new_freight_value NULLS LAST) = 1
 )
 SELECT *, false AS is_replayed FROM stream_orders_transformed
 UNION ALL

@@ -11,7 +11,8 @@ WITH comparisons AS (
     FROM upload_outputs
 ), shares AS (
     SELECT snapshot, column_name, previous_snapshot,
-           count(*) FILTER (run_timestamp = previous_snapshot) AS n_old, count(*) FILTER (run_timestamp = snapshot) AS n_new,
+           count(*) FILTER (run_timestamp = previous_snapshot) AS n_old,
+           count(*) FILTER (run_timestamp = snapshot) AS n_new,
            n_old / nullif(sum(n_old) OVER whole, 0) - n_new / nullif(sum(n_new) OVER whole, 0) AS gap,
            sum(n_old) OVER so_far / nullif(sum(n_old) OVER whole, 0)
                - sum(n_new) OVER so_far / nullif(sum(n_new) OVER whole, 0) AS running_gap

@@ -28,7 +28,8 @@ def recommend(lines: DataFrame, cutoff: date, n_products: int = 10, n_rounds: in
     the list where the community has too few. More ``n_rounds`` give fewer and larger communities.
     """
     is_known = F.isnotnull("product_id") & (F.col(PURCHASED_AT) < cutoff)
-    with temporary_table(attributable(lines).where(is_known).select(BUYER, "product_id").distinct(), "bought") as bought:
+    purchases = attributable(lines).where(is_known).select(BUYER, "product_id").distinct()
+    with temporary_table(purchases, "bought") as bought:
         # From here on a product goes by its place in popularity, which is far shorter than its id.
         popularity = _ranked(bought, [], "product_id", "place")
         ordered = OrderedRows.of(lookup(bought, popularity, "product_id").drop("product_id"), [BUYER], ["place"])
@@ -57,7 +58,8 @@ def recommend(lines: DataFrame, cutoff: date, n_products: int = 10, n_rounds: in
 def _communities(history: DataFrame, n_rounds: int) -> DataFrame:
     """Each buyer's ``community``. At the start every product is one, named by its place."""
     # A buyer of a single product says next to nothing about which others it belongs with.
-    purchases = history.selectExpr(BUYER, "place", f"1 + IF(number_overall > 1, {_VOTES} div number_overall, 0) AS votes")
+    votes = f"1 + IF(number_overall > 1, {_VOTES} div number_overall, 0) AS votes"
+    purchases = history.selectExpr(BUYER, "place", votes)
     table = LoopTable("communities")
     buyers, _ = table.advance(purchases.groupBy(BUYER).agg(F.min("place").alias("community")), F.count("*"))
     for _ in range(n_rounds):

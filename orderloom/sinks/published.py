@@ -88,7 +88,8 @@ class PublishedRuns:
             if visible and bad_run in self.withdrawals():
                 return visible[0]
             raise RollbackRefused(f"run {bad_run} is not the visible one")
-        good = {_run_in(old): old for old in self._folders.former(latest.name) if not (old / _WITHDRAWN_MARKER).exists()}
+        former = self._folders.former(latest.name)
+        good = {_run_in(folder): folder for folder in former if not (folder / _WITHDRAWN_MARKER).exists()}
         previous = max((run for run in good if run < bad_run), default=None)
         if previous is None:
             raise RollbackRefused(f"no good run before {bad_run} is stored")

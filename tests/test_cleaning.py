@@ -108,7 +108,7 @@ def test_order_values_take_six_shuffles_and_a_hot_account_is_split(spark, as_on_
             "'delivered' AS order_status",
             "string(NULL) AS order_purchase_timestamp",
         ),
-        ids.selectExpr("order_id", "id AS order_item_id", "'1' AS price", "'1' AS freight_value"),
+        ids.selectExpr("order_id", "1L AS order_item_id", "'1' AS price", "'1' AS freight_value"),
     )
     with temporary_settings(spark, SMALL_SCALE_SKEW):
         plan = final_plan(valued_orders(shop))

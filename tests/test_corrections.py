@@ -106,7 +106,8 @@ def test_a_rollback_cannot_bring_an_erased_account_back(spark, folder, tmp_path)
 
 
 def test_a_replay_moves_one_row_per_line_out_of_quarantine_even_if_stopped(spark, folder):
-    good, bad, hopeless = (("o", line, None, None, None, price, "1") for line, price in [(1, "5"), (None, "?"), (3, "?")])
+    prices = {1: "5", None: "?", 3: "?"}
+    good, bad, hopeless = (("o", line, None, None, None, price, "1") for line, price in prices.items())
     shop = small_shop(spark, [("c", "lima", "QO")], [("o", "c", "delivered", None)], [])
     stored = QuarantinedLines(folder)
     stored.start_from(shop._replace(order_items=table(spark, ITEMS, [good, good, bad, bad, hopeless])))
@@ -118,5 +119,6 @@ def test_a_replay_moves_one_row_per_line_out_of_quarantine_even_if_stopped(spark
         stored.replay(corrections, shop.orders, shop.customers)
     QuarantinedLines(folder).replay(corrections, shop.orders, shop.customers)
 
-    assert rows_of(stored.read().select("order_item_id", "price", "is_replayed")) == [(1, 5.0, False), (None, 7.0, True)]
+    lines = stored.read().select("order_item_id", "price", "is_replayed")
+    assert rows_of(lines) == [(1, 5.0, False), (None, 7.0, True)]
     assert rows_of(stored.read_quarantine().drop("reason")) == [good, hopeless, bad]

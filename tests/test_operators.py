@@ -152,7 +152,8 @@ def test_a_huge_basket_is_never_expanded_into_its_five_billion_pairs(spark):
 
 
 def test_neighbors_of_two_huge_baskets_that_overlap_are_counted_without_pairs(spark):
-    rows = spark.range(110_000).selectExpr("0 AS b", "id AS i").union(spark.range(10_000, 130_000).selectExpr("1", "id"))
+    first, second = spark.range(110_000), spark.range(10_000, 130_000)
+    rows = first.selectExpr("0 AS b", "id AS i").union(second.selectExpr("1", "id"))
     counts = Baskets(rows, "b", "i").neighbor_counts().groupBy("n_neighbors").count()
     assert rows_of(counts) == [(109_999, 10_000), (119_999, 20_000), (129_999, 100_000)]
 

@@ -136,7 +136,8 @@ def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, folder, name):
 
     job_class, statics, streams = JOBS[name]
     job = job_class(folder, *(shop for _ in statics), n_buckets=40)
-    feeds = [Feed(items, -F.col("price").cast("int")) if s == "items" else Feed(updates, F.col("round")) for s in streams]
+    rounds = {"items": (items, 2 - F.col("price").cast("int")), "updates": (updates, F.col("round"))}
+    feeds = [Feed(*rounds[stream]) for stream in streams]
 
     def deliver() -> None:
         for feed in feeds:
