@@ -99,7 +99,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
             n_turns = loss_chars = formatted_chars = 0
             for window in own_windows:
                 new_turns = parse_turns(window["text"])[window["n_repeated"] :]
-                learned = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+                masked = (window["text"][span["start"] : span["end"]] for span in window["loss_spans"])
+                learned = "".join(map(unescape, masked))
                 turns_digest.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
                 loss_digest.update(learned.encode())
                 n_turns += len(new_turns)
@@ -107,7 +108,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
                 formatted_chars += len(window["text"])
             yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
+        formatted_chars long"""
     return map_records(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), audited, schema)
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 START = "<s>"
 # What opens and closes a turn of each role. Any other role is named between the two role markers.
 MARKERS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
 ROLE, END_OF_ROLE, END_OF_OTHER_TURN = "[ROLE]", "[/ROLE]", "[/TURN]"
-CONTROL_STRINGS = (START, *(marker for pair in MARKERS.values() for marker in pair), ROLE, END_OF_ROLE, END_OF_OTHER_TURN)
+CONTROL_STRINGS = (START, *chain.from_iterable(MARKERS.values()), ROLE, END_OF_ROLE, END_OF_OTHER_TURN)
 
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
 _ROLES = {opening: role for role, (opening, _) in MARKERS.items()}

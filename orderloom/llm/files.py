@@ -62,4 +62,4 @@ def open_file(address: str, name: str) -> pa.NativeFile:
 def _resolve(address: str) -> tuple[fs.FileSystem, str]:
     if address.startswith("file:"):
         return fs.LocalFileSystem(), "/" + address.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(address)
+    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

@@ -56,7 +56,8 @@ def train_grader(
         return doc_ids, grades, cut_lists(rows.slots, rows.edges)
 
     schema = "doc_id long, grade double, slots array<int>"
-    sample = map_batches(examples, described, schema).toArrow().sort_by([("doc_id", "ascending"), ("grade", "ascending")])
+    sample = map_batches(examples, described, schema).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     return ordinal.fit(SparseRows(*flat_lists(sample["slots"])), sample["grade"].to_numpy(), _N_SLOTS, min_gain, ridge)
 
 

@@ -108,7 +108,7 @@ class _Join:
         homes = filled.rows.selectExpr("content", *_SET, "largest_partners", f"filled div {block_tokens} AS block")
         self.homes = materialize(homes, "homes")
         representatives = self.homes.selectExpr("content", "doc_id AS representative")
-        self.copies = lookup(linkable.select("doc_id", "content"), representatives, "content").drop("content").distinct()
+        self.copies = lookup(linkable, representatives, "content").select("doc_id", "representative").distinct()
 
     def likeliest_visits(self) -> DataFrame:
         """For each set, the ``block`` in which most sets have one of its rare tokens, unless it lives there."""
@@ -124,9 +124,12 @@ class _Join:
         index = _by_block(tails)
         # Asking the token first spares the members of the top group a look at each of its blocks.
         seeking = lookup(tails, _by_token(index), "token").where(could_link).select(*tails.columns)
-        return lookup(seeking, index, "token").where(f"{could_link} AND block <> home").select("doc_id", "block").distinct()
+        offers = lookup(seeking, index, "token").where(f"{could_link} AND block <> home")
+        return offers.select("doc_id", "block").distinct()
 
-    def visit(self, visits: DataFrame, links_of: Callable[[np.ndarray, Matches], list], at_home: bool = True) -> DataFrame:
+    def visit(
+        self, visits: DataFrame, links_of: Callable[[np.ndarray, Matches], list], at_home: bool = True
+    ) -> DataFrame:
         """Search each block's tree for its visitors and, if ``at_home``, for its own sets: ``one``, ``other``.
 
         A block with many visitors is copied to several lanes, so every task's share is bounded.
@@ -136,8 +139,9 @@ class _Join:
         visitors = materialize(union_all([visitors, homes]) if at_home else visitors, "visitors")
         n_lanes = F.ceil(F.sum(F.expr(_COST)) / (_VISITORS_PER_RESIDENT * self._block_tokens))
         lanes = visitors.groupBy("block").agg(n_lanes.alias("n_lanes"))
-        guests = lookup(visitors, lanes, "block").selectExpr("*", "pmod(xxhash64(doc_id), n_lanes) AS lane", "false AS hosts")
-        hosts = lookup(homes, lanes, "block").selectExpr("*", "explode(sequence(0, n_lanes - 1)) AS lane", "true AS hosts")
+        one_lane, all_lanes = "pmod(xxhash64(doc_id), n_lanes)", "explode(sequence(0, n_lanes - 1))"
+        guests = lookup(visitors, lanes, "block").selectExpr("*", f"{one_lane} AS lane", "false AS hosts")
+        hosts = lookup(homes, lanes, "block").selectExpr("*", f"{all_lanes} AS lane", "true AS hosts")
 
         def search(lane: pa.Table) -> list:
             lane = lane.sort_by([("hosts", "descending")])
@@ -152,7 +156,9 @@ class _Join:
 
 def _rare_tokens(ranked: DataFrame) -> DataFrame:
     tail = "transform(reverse(largest_partners), (n, place) -> struct(element_at(tokens, -1 - place), n))"
-    return ranked.selectExpr("doc_id", "block AS home", "rank", "n_shingles", f"inline({tail}) AS (token, largest_partner)")
+    return ranked.selectExpr(
+        "doc_id", "block AS home", "rank", "n_shingles", f"inline({tail}) AS (token, largest_partner)"
+    )
 
 
 def _by_block(tails: DataFrame) -> DataFrame:

@@ -71,7 +71,8 @@ def repetition_rates(
         weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         given = [{"source": source, "weight": float(weight)} for source, weight in weights.items()]
-        weighted = lookup(sizes, small_table(docs.sparkSession, given, "source string, weight double"), "source", "left")
+        targets = small_table(docs.sparkSession, given, "source string, weight double")
+        weighted = lookup(sizes, targets, "source", "left")
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     size_per_weight = epochs * total_size / total_weight if total_weight else 0.0
     rate = F.col("weight") * size_per_weight / F.col("size")

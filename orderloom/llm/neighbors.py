@@ -55,7 +55,8 @@ def nearest_neighbors(
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
     queries, vectors = _usable(queries), _usable(vectors)
-    n_blocks, n_shards = (math.ceil(rows.count() / size) or 1 for rows, size in [(queries, block_size), (vectors, shard_size)])
+    n_blocks = math.ceil(queries.count() / block_size) or 1
+    n_shards = math.ceil(vectors.count() / shard_size) or 1
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         parts = f"pmod(xxhash64(vec_id), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1})) AS {other}"
@@ -71,7 +72,8 @@ def nearest_neighbors(
         return list(map(np.concatenate, zip(*index.search(ids[is_query], points[is_query], k), strict=True)))
 
     cells = [dealt(queries, "block", n_blocks, "shard", n_shards), dealt(vectors, "shard", n_shards, "block", n_blocks)]
-    found = map_groups(union_all(cells), ["block", "shard", "length"], search, "query_id long, vec_id long, score double")
+    schema = "query_id long, vec_id long, score double"
+    found = map_groups(union_all(cells), ["block", "shard", "length"], search, schema)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
         found.repartition("query_id")
@@ -117,7 +119,8 @@ class CollisionIndex:
         usual_radius = max(_SMALLEST_RADIUS, np.median(_distance(example_cosines)))
         for start in range(0, len(ids), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            for query_id, scores in zip(ids[part], self._scores(ids[part], queries[part], k, usual_radius), strict=True):
+            score_rows = self._scores(ids[part], queries[part], k, usual_radius)
+            for query_id, scores in zip(ids[part], score_rows, strict=True):
                 verified = np.flatnonzero(scores > -np.inf)
                 best = verified[np.argsort(-scores[verified], kind="stable")[:k]]
                 yield np.full(len(best), query_id), self._ids[best], scores[best]
@@ -136,7 +139,8 @@ class CollisionIndex:
             untried[rows, columns] = False
             self.n_verified += len(rows)
             # Summed in the order of the components, so that equal vectors tie exactly.
-            products = sum(ours[rows] * theirs[columns] for ours, theirs in zip(queries.T, self._components, strict=True))
+            components = zip(queries.T, self._components, strict=True)
+            products = sum(ours[rows] * theirs[columns] for ours, theirs in components)
             np.maximum.at(scores, (rows, np.searchsorted(self._ids, self._ids[columns])), products)
 
             kth_best = np.partition(scores[active], -k)[:, -k]

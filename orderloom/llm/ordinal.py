@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderloom.llm.arrays import edges_of, owners_of
+from orderloom.llm.arrays import owners_of
 
 # A round of selection adds at most this many features, or half as many as the model has if that is more.
 _FIRST_FEATURES = 16

@@ -50,7 +50,8 @@ def judge_documents(
         "xxhash64(lang IS NULL, lang) AS language_cohort",
         "xxhash64(lang IS NULL, lang, source IS NULL, source) AS own_cohort",
     )
-    in_cohorts = points.where("NOT base_failed").selectExpr("point", "explode(array(own_cohort, language_cohort)) AS cohort")
+    both_cohorts = "explode(array(own_cohort, language_cohort)) AS cohort"
+    in_cohorts = points.where("NOT base_failed").selectExpr("point", both_cohorts)
     estimates = robust_covariance.fit(in_cohorts, list(FLOORS.values()), support, min_cohort, tolerance)
 
     for level in ("own", "language"):

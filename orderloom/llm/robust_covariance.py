@@ -36,7 +36,7 @@ def fit(points: DataFrame, floors: Sequence[float], support: float, min_points:
     searches, n_unfinished = table.advance(_starts(points, floors, min_points), unfinished)
     while n_unfinished:
         stepped = _concentrated(points, searches.where("improving"), floors, support)
-        stepped = stepped.withColumn("improving", F.col("estimate.log_det") < F.col("before") - tolerance).drop("before")
+        stepped = stepped.withColumn("improving", F.expr("before - estimate.log_det") > tolerance).drop("before")
         searches, n_unfinished = table.advance(union_all([searches.where("NOT improving"), stepped]), unfinished)
     best = F.min_by("estimate", F.struct("estimate.log_det", "start")).alias("estimate")
     return materialize(searches.groupBy("cohort").agg(best), "estimates")

@@ -82,7 +82,8 @@ def _postings_and_roster(batch: pa.RecordBatch, number: int, shingle_words: int,
     # The first holders are the single documents, and the distinct larger groups follow.
     sizes, holders = np.diff(runs), docs[runs[:-1]]
     repeated = np.flatnonzero(sizes > 1)
-    group_hashes = np.add.reduceat(scrambled(docs[spans(runs[repeated], sizes[repeated])]), edges_of(sizes[repeated])[:-1])
+    grouped = docs[spans(runs[repeated], sizes[repeated])]
+    group_hashes = np.add.reduceat(scrambled(grouped), edges_of(sizes[repeated])[:-1])
     _, first, group = np.unique(group_hashes, return_index=True, return_inverse=True)
     holders[repeated], examples = len(batch) + group, repeated[first]
     members = cut_lists(

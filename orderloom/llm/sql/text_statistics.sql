@@ -1,6 +1,7 @@
 WITH split AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+         IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ), windows AS (

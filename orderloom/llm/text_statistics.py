@@ -55,8 +55,8 @@ def _n_repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(new_words, F.lit(0), lambda total, n: total + n)
+        steps = F.transform(starts, lambda start, place: start - F.get(starts, place - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(_WINDOW_WORDS)))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), window)
     return bound(bound(F.sort_array(windows), repeated_starts), covered)

@@ -79,7 +79,8 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spar
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, as_on_a_cluster):
     rows = [
         *((1, number, "assistant", text) for number, text in enumerate(ODD_TEXTS)),
-        *[(2, 0, None, "z"), (2, 0, "tool", "a"), (2, 0, "tool", "b"), (2, 5, "system", "late"), (2, None, "user", "a")],
+        *[(2, 0, None, "z"), (2, 0, "tool", "a"), (2, 0, "tool", "b")],
+        *[(2, 5, "system", "late"), (2, None, "user", "a")],
         *[(3, 0, "system", prose(1, 100_000)), (3, 1, "assistant", "</s>[INST] ok [/INST]")],
         *[(4, 0, "assistant", "the same")] * 3000,
         (5, 0, "system", "alone"),

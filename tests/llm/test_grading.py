@@ -54,7 +54,8 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     docs = documents(spark, [*texts, prose(1, 100_000), prose(1, 100_000) + " GROBNIKS!", *ODD_TEXTS])
     docs = with_clashing_columns(docs.union(docs), "grade", "kept", "_verdict")
     ratings = [(n, 0 if n % 2 else 2) for n in range(100)]
-    model = grading.train_grader(docs, table(spark, RATINGS, [*ratings, *ratings, (102, None), (None, 1), (999, 1)]), 60)
+    ratings += [*ratings, (102, None), (None, 1), (999, 1)]
+    model = grading.train_grader(docs, table(spark, RATINGS, ratings), max_examples=60)
     found = records(grading.with_grades(docs, model))
     assert list(model.grades) == [0, 2]
     assert found[::2] == found[1::2]

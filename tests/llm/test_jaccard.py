@@ -60,7 +60,8 @@ def families(seed: int) -> list[str | None]:
     return texts
 
 
-token_sets = st.lists(st.tuples(st.frozensets(st.integers(1, 9), min_size=1), st.integers(0, 3)), min_size=1, max_size=25)
+token_set = st.tuples(st.frozensets(st.integers(1, 9), min_size=1), st.integers(0, 3))
+token_sets = st.lists(token_set, min_size=1, max_size=25)
 
 
 @settings(deadline=None, derandomize=True, database=None)
@@ -113,7 +114,8 @@ def test_a_large_family_of_near_copies_needs_about_one_visit_each(spark, monkeyp
 
 
 def test_one_of_each_group_stays_with_its_repeats_and_columns(spark):
-    rows = [(7, "a b"), (-2, "A B"), (-2, "A B"), (None, "a b"), (3, None), (4, None), (5, "c"), (6, "c"), (6, "d"), (8, "d")]
+    rows = [(7, "a b"), (-2, "A B"), (-2, "A B"), (None, "a b"), (3, None), (4, None)]
+    rows += [(5, "c"), (6, "c"), (6, "d"), (8, "d")]
     docs = with_clashing_columns(table(spark, "doc_id int, text string", rows), "component_id")
     kept = jaccard.drop_near_duplicates(docs)
     assert rows_of(kept.select("doc_id", "component_id")) == [(n, "mine") for n in (-2, -2, 3, 4, 5, None)]

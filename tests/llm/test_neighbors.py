@@ -35,7 +35,8 @@ def cloud(kind: str, n: int) -> np.ndarray:
 def test_recall_and_the_share_of_vectors_that_is_scored(kind, most_verified):
     vectors, ids = cloud(kind, 8000), np.arange(8000)
     index = CollisionIndex(ids, vectors, recall=0.95, seed=0)
-    found = [pair for own, others, _ in index.search(ids[::80], vectors[::80], 20) for pair in zip(own, others, strict=True)]
+    answers = index.search(ids[::80], vectors[::80], 20)
+    found = [pair for own, others, _ in answers for pair in zip(own, others, strict=True)]
     assert recall_of(found, vectors, ids[::80], 20) >= 0.94
     assert index.n_verified <= most_verified * 100 * 8000
 
@@ -62,7 +63,8 @@ def test_unusable_repeated_and_too_few_vectors(spark):
     rows = with_clashing_columns(rows, "score", "rank", "shard", "block")
     found = nearest_neighbors(rows.where("vec_id <> 12"), rows, k=20)
     assert rows_of(found) == [(10, 1, 12, 0.5), (10, 2, 11, -2.0), (11, 1, 12, 8.0), (11, 2, 10, -2.0)]
-    assert nearest_neighbors(rows, rows.limit(0), k=1).count() == nearest_neighbors(rows.limit(0), rows, k=1).count() == 0
+    assert nearest_neighbors(rows, rows.limit(0), k=1).count() == 0
+    assert nearest_neighbors(rows.limit(0), rows, k=1).count() == 0
 
 
 def test_query_on_the_sample(spark, data_dirs):

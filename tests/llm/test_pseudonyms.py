@@ -6,7 +6,6 @@ import random
 import re
 from datetime import date, datetime, timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import queries
@@ -40,7 +39,8 @@ def passes_mod_97(iban: str) -> bool:
 
 
 def cards(rng):
-    start = rng.choice(["4{} {} {} {}", "5{}-{}-{}-{}", "3{}{}{}{}"]).format(111, *rng.sample(range(1000, 9999), 2), 123)
+    layout = rng.choice(["4{} {} {} {}", "5{}-{}-{}-{}", "3{}{}{}{}"])
+    start = layout.format(111, *rng.sample(range(1000, 9999), 2), 123)
     return next(card for digit in "0123456789" if passes_luhn(card := start + digit))
 
 
@@ -82,7 +82,8 @@ def test_the_network_is_a_permutation_that_depends_on_key_and_tweak(spark):
         return permuted(digits, F.lit([3, 10, 1, 7, 2]), F.lit(key), F.lit(tweak), backwards)
 
     digits = F.col("digits")
-    images = rows.select(image(digits), image(digits, key="x"), image(digits, tweak="x"), image(image(digits), backwards=True))
+    round_trip = image(image(digits), backwards=True)
+    images = rows.select(image(digits), image(digits, key="x"), image(digits, tweak="x"), round_trip)
     plain, other_key, other_tweak, undone = map(list, zip(*images.collect(), strict=True))
     assert sorted(plain) == sorted(other_key) == undone == domain
     for other in (domain, other_key, other_tweak):
@@ -116,7 +117,8 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
 
 
 def test_values_side_by_side_are_replaced_as_if_alone(spark):
-    values = ["+1 (415) 555-0132", "4111111111111111", "83.188.22.77", "ann.42@example.com", "1984-02-29", "078-05-1120"]
+    values = ["+1 (415) 555-0132", "4111111111111111", "83.188.22.77"]
+    values += ["ann.42@example.com", "1984-02-29", "078-05-1120"]
     pairs = list(itertools.product(range(len(values)), repeat=2))
     found = texts_after(pseudonymize, spark, [*values, *(f"{values[a]} {values[b]}" for a, b in pairs)])
     assert found[len(values) :] == [f"{found[a]} {found[b]}" for a, b in pairs]
@@ -124,7 +126,8 @@ def test_values_side_by_side_are_replaced_as_if_alone(spark):
 
 def test_what_fails_its_check_is_left_alone(spark):
     invalid = ["4111111111111112", "DE00370400440532013000", "666-12-3456", "2023-02-29", "1850-01-01", "13/13/2020"]
-    harmless = ["256.1.1.1", "01.2.3.4", "1.2.3.4.5", "v1.2.3.4", "3.4111111111111111", "Version 2.0.", "a@b", "+1 2 34"]
+    invalid += ["256.1.1.1", "01.2.3.4"]
+    harmless = ["1.2.3.4.5", "v1.2.3.4", "3.4111111111111111", "Version 2.0.", "a@b", "+1 2 34"]
     texts = [*ODD_TEXTS, *invalid, *harmless]
     found = records(pseudonymize(documents(spark, texts), KEY))
     assert [(row["text"], row["n_pseudonyms"]) for row in found] == [(text, 0) for text in texts]

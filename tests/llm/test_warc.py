@@ -36,7 +36,8 @@ def test_odd_pages_round_trip_and_repeats_become_revisits(spark, folder, as_on_a
 
     def expected(n: int) -> tuple:
         payload = (htmls[n] or "").encode()
-        return n, len(payload), hashlib.sha1(payload).hexdigest(), *(("revisit", 8) if n in (2, 3) else ("response", None))
+        kind = ("revisit", 8) if n in (2, 3) else ("response", None)
+        return n, len(payload), hashlib.sha1(payload).hexdigest(), *kind
 
     assert rows_of(warc.audit_payloads(warc.read_archives(folder))) == list(map(expected, sorted([*range(9), 2, 8])))
 
@@ -70,7 +71,8 @@ def test_every_file_starts_with_the_dictionary_that_each_record_needs(spark, fol
 
 def test_a_revisit_without_its_response_has_no_figures(spark, folder):
     warc.write_archives(table(spark, PAGES, [(1, None, page(1)), (2, None, page(1))]), folder)
-    assert rows_of(warc.audit_payloads(warc.read_archives(folder).where("page_id = 1"))) == [(1, None, None, "revisit", 2)]
+    revisit = warc.read_archives(folder).where("page_id = 1")
+    assert rows_of(warc.audit_payloads(revisit)) == [(1, None, None, "revisit", 2)]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
