@@ -16,14 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.columns import quoted
 from orderloom.llm.arrays import flat_lists
+from orderloom.llm.columns import whole_text
 from orderloom.llm.set_trie import SetTrie, TokenSet
 from orderloom.llm.shingle_sets import shingle_sets
 from orderloom.llm.workers import map_groups
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup, union_all
 from orderloom.operators.ordered import OrderedRows
-from orderloom.sinks.scratch import materialize
+from orderloom.sinks.scratch import materialize, materialize_with
 
 Matches = Iterator[tuple[int, np.ndarray]]
 
@@ -49,8 +51,9 @@ def similarity_groups(
     could still join two groups, always from the smaller to the larger.
     """
     join = _Join(docs, shingle_words, percent, block_tokens)
-    first = connected_components(join.visit(join.likeliest_visits(), _spanning_links), "one", "other")
-    grouped = lookup(join.homes.select("doc_id"), first.toDF("doc_id", "root"), "doc_id", "left")
+    links = join.visit(join.likeliest_visits(), _spanning_links).union(join.copies)
+    first = connected_components(links, "one", "other").toDF("doc_id", "root")
+    grouped = lookup(join.homes.select("doc_id"), first, "doc_id", "left")
     grouped = grouped.selectExpr("doc_id", "coalesce(root, doc_id) AS root")
     grouped = materialize(lookup(grouped, grouped.groupBy("root").count(), "root"), "groups")
 
@@ -60,10 +63,9 @@ def similarity_groups(
         links = lookup(links, grouped.selectExpr(f"doc_id AS {end}", f"root AS {end}_root"), end)
     second = connected_components(links, "one_root", "other_root").toDF("root", "final_root")
 
-    roots = lookup(grouped, second, "root", "left").selectExpr("doc_id AS representative", "root", "final_root")
-    linked = lookup(join.copies, roots, "representative").select("doc_id", "root", "final_root").distinct()
-    return join.sets.join(linked, "doc_id", "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(final_root, root, doc_id) AS component_id"
+    rooted = lookup(join.sets, first, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    return lookup(rooted, second, "root", "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(final_root, root) AS component_id"
     )
 
 
@@ -82,9 +84,18 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, **settings: int) -> DataFrame:
-    """``docs`` without those that ``similarity_groups`` joins to a document with a smaller id."""
-    copies = similarity_groups(docs, **settings).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(copies, "copies"), "doc_id", "anti")
+    """Of each of the ``similarity_groups``, the row of ``docs`` with the least id, and then the least text.
+
+    Rows without an id are in no group, and stay.
+    """
+    ids = similarity_groups(docs, **settings).groupBy("doc_id", F.expr("doc_id = component_id AS is_first")).count()
+    surplus, n_repeated = materialize_with(ids.where("NOT is_first OR count > 1"), "surplus", F.count_if("is_first"))
+    kept = docs.join(surplus, "doc_id", "anti")
+    if n_repeated:
+        repeated = docs.join(surplus.where("is_first"), "doc_id", "semi")
+        least = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row"))
+        kept = kept.unionByName(least.select("row.*"))
+    return kept.select(*map(quoted, docs.columns))
 
 
 class _Join:

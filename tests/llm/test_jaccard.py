@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 
 from orderloom.llm import jaccard, queries
 from orderloom.llm.set_trie import SetTrie, TokenSet
+from orderloom.llm.shingle_sets import shingle_sets
 from orderloom.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns, words_of
-from tests.support import rows_of, table
+from tests.support import final_plan, rows_of, table
 
 
 def shingles(text: str | None, size: int = 5) -> frozenset:
@@ -113,12 +114,18 @@ def test_a_large_family_of_near_copies_needs_about_one_visit_each(spark, monkeyp
     assert sum(n_visits) < 2500
 
 
-def test_one_of_each_group_stays_with_its_repeats_and_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(7, "a b"), (-2, "A B"), (-2, "A B"), (None, "a b"), (3, None), (4, None)]
     rows += [(5, "c"), (6, "c"), (6, "d"), (8, "d")]
     docs = with_clashing_columns(table(spark, "doc_id int, text string", rows), "component_id")
     kept = jaccard.drop_near_duplicates(docs)
-    assert rows_of(kept.select("doc_id", "component_id")) == [(n, "mine") for n in (-2, -2, 3, 4, 5, None)]
+    assert rows_of(kept.select("doc_id", "component_id")) == [(n, "mine") for n in (-2, 3, 4, 5, None)]
+
+
+def test_only_hashes_are_shuffled_and_only_twice(spark):
+    plan = final_plan(shingle_sets(documents(spark, families(1)), 5, 80))
+    assert plan.count("Exchange ") == 2
+    assert "Exchange " not in plan.partition("MapInArrow")[2]
 
 
 def test_no_documents_and_bad_settings(spark):
