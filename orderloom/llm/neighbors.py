@@ -32,6 +32,9 @@ _GROWTH = 1.25
 _SMALLEST_RADIUS, _DIAMETER = 0.05, 2.0
 _QUERIES_AT_ONCE = 16
 
+_FOUND = "query_id long, vec_id long, score double"
+_FOUND_LAYOUT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 def nearest_neighbors(
     queries: DataFrame,
@@ -60,28 +63,30 @@ def nearest_neighbors(
 
     def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         parts = f"pmod(xxhash64(vec_id), {n_own}) AS {own}", f"explode(sequence(0L, {n_other - 1})) AS {other}"
-        return rows.selectExpr("*", "size(embedding) AS length", f"{own == 'block'} AS is_query", *parts)
+        return rows.selectExpr("*", f"{own == 'block'} AS is_query", *parts)
 
     def search(cell: pa.Table) -> list:
-        cell = cell.sort_by("vec_id")
-        ids, is_query = cell["vec_id"].to_numpy(), cell["is_query"].to_numpy()
-        points = flat_lists(cell["embedding"])[0].astype(np.float64).reshape(len(cell), -1)
-        if is_query.all() or not is_query.any():
-            return [[], [], []]
-        index = CollisionIndex(ids[~is_query], points[~is_query], recall, seed)
-        return list(map(np.concatenate, zip(*index.search(ids[is_query], points[is_query], k), strict=True)))
+        found = pa.Table.from_batches(_search_cell(cell, k, recall, seed), _FOUND_LAYOUT)
+        return found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")]).columns
 
     cells = [dealt(queries, "block", n_blocks, "shard", n_shards), dealt(vectors, "shard", n_shards, "block", n_blocks)]
-    schema = "query_id long, vec_id long, score double"
-    found = map_groups(union_all(cells), ["block", "shard", "length"], search, schema)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.repartition("query_id")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    found = map_groups(union_all(cells), ["block", "shard"], search, _FOUND)
+    # Spark applies the limit on the rank in each task too, so at most k rows per task and query are shuffled.
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _search_cell(cell: pa.Table, k: int, recall: float, seed: int) -> Iterator[pa.RecordBatch]:
+    """One block of queries against one shard, with an index for each length of vector."""
+    cell = cell.sort_by("vec_id")
+    lengths, roles = np.diff(flat_lists(cell["embedding"])[1]), cell["is_query"].to_numpy()
+    for length in np.intersect1d(lengths[roles], lengths[~roles]):
+        alike = cell.filter(lengths == length)
+        ids, is_query = alike["vec_id"].to_numpy(), alike["is_query"].to_numpy()
+        points = flat_lists(alike["embedding"])[0].astype(np.float64).reshape(-1, length)
+        index = CollisionIndex(ids[~is_query], points[~is_query], recall, seed)
+        columns = zip(*index.search(ids[is_query], points[is_query], k), strict=True)
+        yield pa.record_batch(list(map(np.concatenate, columns)), schema=_FOUND_LAYOUT)
 
 
 class CollisionIndex:
