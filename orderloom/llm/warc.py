@@ -31,8 +31,8 @@ from orderloom.operators.joins import lookup
 from orderloom.sinks.scratch import materialize, temporary_table
 from orderloom.sources.location import Location
 
-# What a record may add to the dictionary's training data, so that a giant page cannot crowd out the others.
-_TRAINING_BYTES_PER_RECORD = 32 << 10
+# The dictionary is trained on pieces of records of at most this size, which bounds its training data.
+_TRAINING_PIECE_BYTES = 32 << 10
 
 
 def write_archives(
@@ -49,7 +49,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
     response, and the others revisit it. A null ``html`` is an empty payload, and a missing ``url`` is
     written as ``urn:page:<id>``. Repeated rows give repeated records; rows without an id are left out.
-    Without pages the folder has no archive. A file is closed once it has ``file_bytes``.
+    Without pages the folder has no archive. A file is closed once it has ``file_bytes``. The dictionary is
+    learned from ``training_records`` chosen by a hash, and affects only the size of the files.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     address = files.start_folder(folder)
@@ -136,12 +137,14 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
 
 def _trained_dictionary(captures: DataFrame, date: str, n_records: int, size: int) -> bytes:
     chosen = captures.select("page_id").orderBy(F.xxhash64("page_id")).limit(n_records)
+    starts = F.sequence(F.lit(1), F.greatest("payload_bytes", F.lit(1)), F.lit(_TRAINING_PIECE_BYTES))
     sample = (
         captures.join(F.broadcast(chosen), "page_id", "semi")
-        .withColumn("payload", F.substring("payload", 1, _TRAINING_BYTES_PER_RECORD))
-        .drop("payload_hash")
-        .orderBy("page_id", "payload_digest")
+        .withColumn("start", F.explode(starts))
+        .withColumn("payload", F.substring("payload", "start", _TRAINING_PIECE_BYTES))
+        .orderBy(F.xxhash64("page_id", "start", "payload_digest"))
         .limit(n_records)
+        .drop("start", "payload_hash")
     )
     records = [format_record(Capture(**row), date) for row in sample.toArrow().to_pylist()]
     return build_dictionary(records, size) if records else b""
