@@ -8,13 +8,15 @@ so the stitched ids are then repaired around every join. Texts are never shuffle
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import cut_bytes, edges_of, flat_bytes, hashes_of, joined, scrambled
+from orderloom.llm.arrays import cut_bytes, distinct, edges_of, flat_bytes, hashes_of, joined, scrambled
 from orderloom.llm.columns import whole_text
 from orderloom.llm.tokenizer import ID, SharedTokenizer, WordEncoder
 from orderloom.llm.workers import map_batches, prepare_workers
@@ -26,34 +28,45 @@ _HASH_WINDOW = 16
 _BYTE_VALUES = scrambled(np.arange(256)).astype(np.uint16)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, max_shared_chunks: int = 50_000) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, max_shared_chunks: int = 50_000, with_decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and packed ``ids`` for every row of ``docs`` (``doc_id``, ``text``).
 
     The ids are exactly those of the ``tokenizers`` library with ``add_special_tokens=False``.
-    ``max_shared_chunks`` bounds the broadcast table and has no effect on the result. A null or empty text
-    has no ids. Repeated rows and null ids stay as they are, and other columns are ignored.
+    ``max_shared_chunks`` bounds the broadcast table and has no effect on the result. ``with_decoded`` adds
+    ``decoded``, the text that the ids give back, without a second Python worker per task. A null or empty
+    text has no ids. Repeated rows and null ids stay as they are, and other columns are ignored.
     """
     tokenizer = _byte_level_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     shared = docs.sparkSession.sparkContext.broadcast(shared_chunks(texts, tokenizer, max_shared_chunks).toArrow())
 
-    def encoded(doc_ids: pa.Array, batch: pa.Array):
+    def encoded(doc_ids: pa.Array, batch: pa.Array) -> Iterator:
         ids = encode_by_chunks(batch, tokenizer.encoder(), shared.value)
-        return doc_ids, np.diff(flat_bytes(ids)[1]) // ID.itemsize, ids
+        yield from (doc_ids, np.diff(flat_bytes(ids)[1]) // ID.itemsize, ids)
+        if with_decoded:
+            yield decode(ids, tokenizer.encoder())
 
-    return map_batches(texts, encoded, "doc_id long, n_tokens long, ids binary")
+    return map_batches(texts, encoded, "doc_id long, n_tokens long, ids binary" + ", decoded string" * with_decoded)
 
 
 def decoded(spark: SparkSession, ids: Column | str, tokenizer_path: str) -> Column:
-    """The text of packed ``ids``, with special tokens. Broken UTF-8 becomes U+FFFD, and null the empty text."""
+    """``decode`` for a column of stored or generated ids."""
     tokenizer = _byte_level_tokenizer(prepare_workers(spark), tokenizer_path)
 
-    @F.arrow_udf("binary")
-    def spelled(packed: pa.Array) -> pa.Array:
-        data, edges = flat_bytes(packed.fill_null(b""))
-        return joined(tokenizer.encoder().spellings.take(data.view(ID)), edges // ID.itemsize).cast(pa.binary())
+    @F.arrow_udf("string")
+    def texts(packed: pa.Array) -> pa.Array:
+        return decode(packed, tokenizer.encoder())
+
+    return texts(ids)
+
 
-    return F.make_valid_utf8(spelled(ids).cast("string"))
+def decode(ids: pa.Array, encoder: WordEncoder) -> pa.Array:
+    """The texts of packed ``ids``, with special tokens. Broken UTF-8 becomes U+FFFD, and null the empty text."""
+    data, edges = flat_bytes(ids.fill_null(b""))
+    spelled = joined(encoder.spellings.take(data.view(ID)), edges // ID.itemsize)
+    return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
 
 
 def shared_chunks(texts: DataFrame, tokenizer: SharedTokenizer, at_most: int) -> DataFrame:
@@ -73,8 +86,9 @@ def shared_chunks(texts: DataFrame, tokenizer: SharedTokenizer, at_most: int) ->
         chunks, _ = _shareable_chunks(batch)
         return [chunks.filter(np.isin(hashes_of(chunks).view(np.int64), winners))]
 
-    distinct = map_batches(texts.select("text"), fetched, "chunk binary").distinct()
-    return map_batches(distinct, lambda chunks: (chunks, tokenizer.encoder().encode(chunks)), "chunk binary, ids binary")
+    each_once = map_batches(texts.select("text"), fetched, "chunk binary").distinct()
+    schema = "chunk binary, ids binary"
+    return map_batches(each_once, lambda chunks: (chunks, tokenizer.encoder().encode(chunks)), schema)
 
 
 def chunk_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
@@ -85,7 +99,7 @@ def chunk_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
         rolling[width:] += rolling[:-width] << width
     cuts = np.flatnonzero(rolling[:-1] < 2**16 // AVERAGE_CHUNK_BYTES) + 1
     cuts = cuts[data[cuts] & 0xC0 != 0x80]
-    return np.union1d(cuts[np.diff(cuts, prepend=0) >= _HASH_WINDOW], text_edges)
+    return distinct(np.append(cuts[np.diff(cuts, prepend=0) >= _HASH_WINDOW], text_edges))
 
 
 def encode_by_chunks(texts: pa.Array, encoder: WordEncoder, shared: pa.Table) -> pa.Array:
@@ -102,7 +116,7 @@ def encode_by_chunks(texts: pa.Array, encoder: WordEncoder, shared: pa.Table) ->
     word_edges = encoder.word_edges(data, text_edges)
     token_edges = edges_of(np.diff(flat_bytes(encoder.spellings)[1])[stitched.view(ID)])
     ids_by_word = cut_bytes(stitched, ID.itemsize * np.searchsorted(token_edges, word_edges))
-    at_joins = np.unique(np.searchsorted(word_edges, joins[:-1], "right") - 1)
+    at_joins = distinct(np.searchsorted(word_edges, joins[:-1], "right") - 1)
     repaired = _repaired(cut_bytes(data, word_edges), ids_by_word, at_joins, encoder)
     return joined(repaired, np.searchsorted(word_edges, text_edges))
 
@@ -126,7 +140,7 @@ def _repaired(words: pa.Array, ids: pa.Array, suspects: np.ndarray, encoder: Wor
         chosen[suspects] = sum(map(len, versions)) + np.arange(len(suspects))
         versions.append(fresh)
         wrong = suspects[pc.not_equal(fresh, ids.take(suspects)).to_numpy(zero_copy_only=False)]
-        neighbors = np.unique(np.clip([wrong - 1, wrong + 1], 0, len(words) - 1))
+        neighbors = distinct(np.clip(np.append(wrong - 1, wrong + 1), 0, len(words) - 1))
         suspects = neighbors[~checked[neighbors]]
     return pa.concat_arrays(versions).take(chosen)
 
