@@ -8,22 +8,22 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from orderloom.llm.arrays import cut_bytes, edges_of, flat_bytes, joined
+from orderloom.llm.arrays import cut_bytes, flat_bytes, joined
 from orderloom.llm.word_cache import WordCache
 
 ID = np.dtype("<u4")
 
-_WORDS_PER_CALL = 4096
-
 # Steps of a tokenizer file that never act across the end of a word.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LOCAL_NORMALIZERS = (
@@ -36,9 +36,18 @@ _WORD_SPLITTERS = (
     _BYTE_LEVEL | {"use_regex": True},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
 )
 
+# Latin letters after at most one space, which each of those splitters leaves in one piece.
+# İ is left out because its lower case has a combining dot, which is no letter.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-įı-ž]+$"
+_WORDS_PER_TEXT = 500
+
+# Byte-level tokenizers write printable bytes as the same code point, and the others as U+0100 and up.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_OF = dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
+_STAND_IN_OF = {byte: byte for byte in range(0x100)} | {byte: stand_in for stand_in, byte in _BYTE_OF.items()}
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -75,19 +84,25 @@ class WordEncoder:
         self._splits_words = (
             all(_is_one_of(step, _LOCAL_NORMALIZERS) for step in normalizers)
             and any(_is_one_of(step, _WORD_SPLITTERS) for step in splitters[:1])
-            and all(_is_one_of(step, [_BYTE_LEVEL]) for step in splitters[1:])
-            and not any(map(_touches_white_space, settings["added_tokens"]))
+            and all(_is_one_of(step, [_BYTE_LEVEL | {"use_regex": False}]) for step in splitters[1:])
+            and all(map(_lies_within_a_word, settings["added_tokens"]))
         )
-        self.is_byte_level = self._splits_words and not normalizers and _is_one_of(splitters[0], [_BYTE_LEVEL])
+        self._keeps_spaces, self._maps_bytes = (
+            any(_is_one_of(step, [_BYTE_LEVEL]) for step in steps) for steps in (splitters[:1], splitters)
+        )
+        self.is_byte_level = self._splits_words and self._keeps_spaces and not normalizers
 
     def word_edges(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-        """Offsets that no token can span: the ends of texts, and ASCII white space after a visible character."""
+        """Offsets that no token can span: the ends of texts, a space or line break after a visible character,
+        and a full stop or comma after an ASCII letter.
+        """
         is_edge = np.zeros(len(data) + 1, bool)
         if self._splits_words:
             is_edge[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
             # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
             is_edge[2:-1] &= data[:-2] != 0xC2
             is_edge[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+            is_edge[1:-1] |= ((data[1:] == ord(".")) | (data[1:] == ord(","))) & ((data[:-1] | 0x20) - ord("a") < 26)
         is_edge[text_edges] = True
         return np.flatnonzero(is_edge)
 
@@ -102,21 +117,33 @@ class WordEncoder:
     @cached_property
     def spellings(self) -> pa.Array:
         """The bytes that each id of a byte-level vocabulary stands for."""
-        # Printable bytes are written as the same code point, and the others as U+0100 and up.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        stand_ins = dict(enumerate(sorted(set(range(0x100)) - set(printable)), 0x100))
         vocabulary, added = self._tokenizer.get_vocab(), self._tokenizer.get_added_tokens_decoder()
         spellings = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
-            spellings[number] = token.encode() if number in added else token.translate(stand_ins).encode("latin-1")
+            spellings[number] = token.encode() if number in added else token.translate(_BYTE_OF).encode("latin-1")
         return pa.array(spellings, pa.large_binary())
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
-        texts, ids = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist(), []
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        return cut_bytes(np.fromiter(chain.from_iterable(ids), ID), ID.itemsize * edges_of(list(map(len, ids))))
+        """Plain words go straight to the library's model, at a third of the cost of its whole pipeline."""
+        words = words.cast(pa.large_string())
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False) & self._splits_words
+        texts, model = words.to_numpy(zero_copy_only=False), self._tokenizer.model
+        plain = _packed([token.id for token in model.tokenize(piece)] for piece in self._pieces(texts[is_plain]))
+        others = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts[~is_plain])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _pieces(self, plain_words: np.ndarray) -> Iterator[str]:
+        """What normalizing and splitting make of each word, worked out for many in one text."""
+        for start in range(0, len(plain_words), _WORDS_PER_TEXT):
+            text = "|".join(plain_words[start : start + _WORDS_PER_TEXT])
+            if self._tokenizer.normalizer is not None:
+                text = self._tokenizer.normalizer.normalize_str(text)
+            if not self._keeps_spaces:
+                text = text.replace(" ", "")
+            if self._maps_bytes:
+                text = text.encode().decode("latin-1").translate(_STAND_IN_OF)
+            yield from text.split("|")
 
 
 @lru_cache(maxsize=1)
@@ -134,5 +161,15 @@ def _is_one_of(step: dict, kinds) -> bool:
     return any(all(step.get(name) == value for name, value in kind.items()) for kind in kinds)
 
 
-def _touches_white_space(added_token: dict) -> bool:
-    return any(map(added_token.get, ("lstrip", "rstrip", "single_word"))) or any(map(str.isspace, added_token["content"]))
+def _lies_within_a_word(added_token: dict) -> bool:
+    """Whether the token can neither cross the edge of a word nor occur in a plain one."""
+    looks_around = any(map(added_token.get, ("lstrip", "rstrip", "single_word")))
+    return not (looks_around or added_token["content"].isalpha() or re.search(r"[\s.,]", added_token["content"]))
+
+
+def _packed(sequences: Iterable[list[int]]) -> pa.Array:
+    ids, edges = [], [0]
+    for sequence in sequences:
+        ids += sequence
+        edges.append(len(ids))
+    return cut_bytes(np.array(ids, ID), ID.itemsize * np.array(edges))

@@ -20,8 +20,9 @@ from orderloom.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, documents, prose, records, stored_rows, with_clashing_columns
 from tests.support import final_plan, table
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c \u0085 　'sStd.!1é́Σ語😀", "  ", "'ll", " the", "<|endoftext|>", "ing"]
-tricky_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), min_size=40).map("".join), min_size=1)
+FRAGMENTS = [*" \n\t\r\x0b\x1c \u0085 　'sStd.,!×İß1é́Σ語😀", "  ", "'ll", " the", "<|endoftext|>", "ing"]
+tricky_text = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), min_size=40).map("".join)
+tricky_texts = st.lists(tricky_text, min_size=1)
 NO_CHUNKS = pa.table({"chunk": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
 
 
@@ -57,6 +58,12 @@ def test_repaired_chunks_equal_the_library(texts):
     assert chunked_bpe.encode_by_chunks(pa.array(texts), encoder(), NO_CHUNKS).to_pylist() == list(map(packed, texts))
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_latin_character_encodes_as_in_the_library(name):
+    texts = [f"{char} a{char}b. {char}, A{char}.'s {char}{char}" for char in map(chr, range(0x370))]
+    assert encoder(name).encode(pa.array(texts)).to_pylist() == [packed(text, library(name)) for text in texts]
+
+
 def test_a_small_word_cache_is_right_when_slots_collide_and_when_it_fills_up():
     rng, words_cache, asked = np.random.default_rng(1), WordCache(capacity=40), []
 
