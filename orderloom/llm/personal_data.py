@@ -39,19 +39,20 @@ class Kind(ABC):
 
 
 class Card(Kind):
-    """Payment cards that pass the Luhn check. The first digit, which names the scheme, stays."""
+    """Payment cards that pass the Luhn check. The first two digits, which name the scheme, stay."""
 
     name = "card"
-    pattern = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+    # A year in front of a card is not its first group.
+    pattern = r"\d{13,19}|(?!19|20)\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 
     def is_valid(self, value):
         return _luhn_sum(_decimals(value)) % 10 == 0
 
     def digits(self, value):
-        return F.slice(_decimals(value), 2, F.size(_decimals(value)) - 2)
+        return F.slice(_decimals(value), 3, F.size(_decimals(value)) - 3)
 
     def write(self, value, digits):
-        unchecked = F.concat(F.slice(_decimals(value), 1, 1), digits, F.array(F.lit(0)))
+        unchecked = F.concat(F.slice(_decimals(value), 1, 2), digits, F.array(F.lit(0)))
         return _with_last_decimals(value, F.array_append(digits, F.pmod(-_luhn_sum(unchecked), 10)))
 
 
@@ -105,13 +106,10 @@ class Phone(Kind):
     name = "phone"
     pattern = (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
-        r"|\+\d{8,15}"
-        r"|\+\d{1,3}[ .-](?:\(\d{1,4}\)|\d{1,5})(?:[ .-]\d{2,8}){1,4}"
+        # Anything after a plus sign, unless it is a decimal fraction or ends inside the next value.
+        r"|\+(?!\d{1,15}+\.\d{1,15}+(?!\.\d))\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?![-/]\d)"
     )
 
-    def is_valid(self, value):
-        return F.size(_decimals(value)).between(8, 15)
-
     def digits(self, value):
         national = F.regexp_replace(value, r"^(?:\+[17]|\+\d\D*\d|1(?=(?:\D*\d){10}$))", "")
         return _decimals(national)

@@ -52,6 +52,7 @@ def ibans(rng):
 
 def phones(rng):
     forms = ["+1 (017) 555-{}", "415-555-{}", "(415) 555-{}", "1-415-555-{}", "+44 20 7946 {}", "+4930123{}"]
+    forms += ["+49 (0) 30 123-{}", "+44.20.7946.{}"]
     return rng.choice(forms).format(rng.randrange(1000, 9999))
 
 
@@ -118,7 +119,8 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
 
 def test_values_side_by_side_are_replaced_as_if_alone(spark):
     values = ["+1 (415) 555-0132", "4111111111111111", "83.188.22.77"]
-    values += ["ann.42@example.com", "1984-02-29", "078-05-1120"]
+    values += ["ann.42@example.com", "1984-02-29", "078-05-1120", "+44 20 7946 0958"]
+    values += ["4111 1111 1111 1111", "2024"]
     pairs = list(itertools.product(range(len(values)), repeat=2))
     found = texts_after(pseudonymize, spark, [*values, *(f"{values[a]} {values[b]}" for a, b in pairs)])
     assert found[len(values) :] == [f"{found[a]} {found[b]}" for a, b in pairs]
@@ -127,7 +129,7 @@ def test_values_side_by_side_are_replaced_as_if_alone(spark):
 def test_what_fails_its_check_is_left_alone(spark):
     invalid = ["4111111111111112", "DE00370400440532013000", "666-12-3456", "2023-02-29", "1850-01-01", "13/13/2020"]
     invalid += ["256.1.1.1", "01.2.3.4"]
-    harmless = ["1.2.3.4.5", "v1.2.3.4", "3.4111111111111111", "Version 2.0.", "a@b", "+1 2 34"]
+    harmless = ["1.2.3.4.5", "v1.2.3.4", "3.4111111111111111", "Version 2.0.", "a@b", "+1 2 34", "+48.858093"]
     texts = [*ODD_TEXTS, *invalid, *harmless]
     found = records(pseudonymize(documents(spark, texts), KEY))
     assert [(row["text"], row["n_pseudonyms"]) for row in found] == [(text, 0) for text in texts]
