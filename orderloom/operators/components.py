@@ -23,12 +23,15 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     )
     table = LoopTable("links")
     links, n_open = table.advance(links.distinct(), F.count("*"))
-    stars = [] if n_open else [links]
+    if not n_open:
+        return links.toDF("node", "root")
+    stars = []
     while n_open:
         marked, n_open = materialize_with(_with_is_open(links), "stars", F.count_if("is_open"))
         stars.append(marked.where("NOT is_open"))
         if n_open:
             links, _ = table.advance(_small_star(_large_star(marked.where("is_open"))), F.count("*"))
+    table.release()
     return union_all(stars).selectExpr("high AS node", "low AS root")
 
 

@@ -50,7 +50,8 @@ def newest_snapshot(dataset: Location) -> Location:
 def read_csv(file: Location, infer_types: bool = False) -> DataFrame:
     """Read a headed CSV file leniently: skip blank lines, pad short ones with nulls and cut long ones.
 
-    With ``infer_types``, Spark reads the file once more to give the columns types other than text.
+    With ``infer_types``, Spark's own parser reads the file twice, to give the columns types other than text.
+    That is for exploring a file: the job never uses it, and it takes at most 20,480 fields in a line.
     """
     if infer_types:
         return prepare(file.spark).read.csv(str(file), header=True, escape='"', inferSchema=True)
