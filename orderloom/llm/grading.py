@@ -21,7 +21,8 @@ TOXIC, JUNK, CLEAN = 0, 1, 2
 
 # The start of a word is a feature too, so that what is learned carries over to its other inflections.
 _STEM_LETTERS = 5
-_SLOT_BITS = 20
+# With fewer slots, one of the many rare words of a long text would often share that of an insult.
+_SLOT_BITS = 31
 _N_SLOTS = 1 << _SLOT_BITS
 # A measure gives one feature for each of these steps that it exceeds, so its effect can level off.
 _SHARE_STEPS = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9)
@@ -38,13 +39,21 @@ def grades_of(labels: DataFrame) -> DataFrame:
 
 
 def train_grader(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 10_000, min_gain: float = 1.0, ridge: float = 0.1
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = 10_000,
+    faults_only: bool = True,
+    min_gain: float = 1.0,
+    ridge: float = 0.1,
 ) -> OrdinalModel:
     """Fit on the ``docs`` (``doc_id``, ``text``) that have ``ratings`` (``doc_id``, a numeric ``grade``).
 
     At most ``max_examples`` rated documents, chosen by a hash of their ids, are used: their features are
     made on the executors and fitted where the application runs. Null grades and ids are ignored, a rating
     that is repeated counts once, and a null text is an empty one. Without examples the model has no grades.
+
+    ``faults_only`` looks for signs of bad texts alone, so that a text cannot make up for a fault by being
+    long. Turn it off for ratings that words can earn, such as educational value.
     """
     rated = ratings.selectExpr("doc_id", "double(grade) AS grade").dropna().distinct().join(docs, "doc_id", "semi")
     chosen = rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples)
@@ -58,7 +67,8 @@ def train_grader(
     schema = "doc_id long, grade double, slots array<int>"
     sample = map_batches(examples, described, schema).toArrow()
     sample = sample.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
-    return ordinal.fit(SparseRows(*flat_lists(sample["slots"])), sample["grade"].to_numpy(), _N_SLOTS, min_gain, ridge)
+    rows = SparseRows(*flat_lists(sample["slots"]))
+    return ordinal.fit(rows, sample["grade"].to_numpy(), min_gain, ridge, faults_only)
 
 
 def with_grades(docs: DataFrame, model: OrdinalModel, min_grade: float = CLEAN, min_chance: float = 0.5) -> DataFrame:
@@ -67,16 +77,16 @@ def with_grades(docs: DataFrame, model: OrdinalModel, min_grade: float = CLEAN,
     A document is kept if it has a word and that probability is at least ``min_chance``. A null text is
     graded as an empty one. A model without grades gives null figures and keeps every text with a word.
     """
-    shared = prepare_workers(docs.sparkSession).sparkContext.broadcast(model)
+    prepare_workers(docs.sparkSession)
     names = ["expected_grade", "tail_probability", "kept"]
 
     @F.arrow_udf("expected_grade double, tail_probability double, kept boolean")
     def judged(texts: pa.Array) -> pa.Array:
-        rows, grades = hashed_features(texts), shared.value.grades
+        rows, grades = hashed_features(texts), model.grades
         has_words = np.diff(rows.edges) > 0
         if not len(grades):
             return pa.StructArray.from_arrays([*[pa.nulls(len(texts), pa.float64())] * 2, has_words], names)
-        chances = shared.value.chances(rows)
+        chances = model.chances(rows)
         tail = chances[:, grades >= min_grade].sum(axis=1)
         return pa.StructArray.from_arrays([chances @ grades, tail, has_words & (tail >= min_chance)], names)
 

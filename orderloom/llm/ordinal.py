@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from orderloom.llm.arrays import owners_of
+from orderloom.llm.arrays import distinct, owners_of
 
 # A round of selection adds at most this many features, or half as many as the model has if that is more.
 _FIRST_FEATURES = 16
@@ -25,59 +25,63 @@ class SparseRows(NamedTuple):
     slots: np.ndarray
     edges: np.ndarray
 
-    def only(self, slots: np.ndarray, n_slots: int) -> SparseRows:
-        """The same rows with just the given ``slots``, renumbered by their place among them."""
-        places = np.full(n_slots, -1, np.int32)
-        places[slots] = np.arange(len(slots))
-        kept = np.flatnonzero(places[self.slots] >= 0)
-        return SparseRows(places[self.slots[kept]], np.searchsorted(kept, self.edges))
+    def only(self, slots: np.ndarray) -> SparseRows:
+        """The same rows with just the given ascending ``slots``, renumbered by their place among them."""
+        places = np.searchsorted(slots, self.slots)
+        kept = np.flatnonzero(np.append(slots, -1)[places] == self.slots)
+        return SparseRows(places[kept].astype(np.int32), np.searchsorted(kept, self.edges))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(owners_of(self.edges), weights[self.slots], len(self.edges) - 1)
 
     def column_sums(self, by_row: np.ndarray, n_slots: int) -> np.ndarray:
         """For each slot, the sum of ``by_row`` over the rows that have it."""
-        sums = np.zeros(n_slots)
-        np.add.at(sums, self.slots, by_row.repeat(np.diff(self.edges)))
-        return sums
+        return np.bincount(self.slots, by_row.repeat(np.diff(self.edges)), n_slots)
 
 
 @dataclass(frozen=True)
 class OrdinalModel:
-    """``grades`` ascend, and ``thresholds`` has an entry between each two of them."""
+    """``grades`` ascend, and ``thresholds`` lie between them. ``slots`` ascend, and each has a weight."""
 
     grades: np.ndarray
     thresholds: np.ndarray
+    slots: np.ndarray
     weights: np.ndarray
 
     def chances(self, rows: SparseRows) -> np.ndarray:
         """For each row, the chance of each grade."""
-        return -np.diff(_sigmoid(rows.dot(self.weights)[:, None] - _cuts(self.thresholds)), axis=1)
+        scores = rows.only(self.slots).dot(self.weights)
+        return -np.diff(_sigmoid(scores[:, None] - _cuts(self.thresholds)), axis=1)
 
 
-def fit(rows: SparseRows, ratings: np.ndarray, n_slots: int, min_gain: float, ridge: float) -> OrdinalModel:
+def fit(
+    rows: SparseRows, ratings: np.ndarray, min_gain: float, ridge: float, faults_only: bool = False
+) -> OrdinalModel:
     """Maximize the likelihood, with a ``ridge`` penalty, over the features that earn their place.
 
     Small chance weights on thousands of words would add up in long texts. So features enter in rounds, those
     first that promise the most log-likelihood, until none promises ``min_gain``. This is the "grafting" of
-    Perkins, Lacker and Theiler (2003).
+    Perkins, Lacker and Theiler (2003). With ``faults_only``, a feature enters only as a sign of a lower grade.
     """
     grades, levels = np.unique(ratings, return_inverse=True)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.zeros(0), np.zeros(n_slots))
+        return OrdinalModel(grades, np.zeros(0), np.zeros(0, int), np.zeros(0))
+    seen = distinct(rows.slots)
+    rows, n_slots = rows.only(seen), len(seen)
     chosen, weights, gaps = np.zeros(0, int), np.zeros(n_slots), np.zeros(len(grades) - 1)
     while True:
-        features = rows.only(chosen, n_slots)
+        features = rows.only(chosen)
         weights[chosen], gaps = _refit(features, levels, weights[chosen], gaps, ridge)
         loss = Loss.of(features.dot(weights[chosen]), levels, gaps)
+        slopes = rows.column_sums(loss.by_score, n_slots).clip(0 if faults_only else -np.inf)
         # What one Newton step would gain. The added 1 keeps a word of one surprising text from looking decisive.
-        gains = rows.column_sums(loss.by_score, n_slots) ** 2 / (rows.column_sums(loss.curvature, n_slots) + 1) / 2
+        gains = slopes**2 / (rows.column_sums(loss.curvature, n_slots) + 1) / 2
         gains[chosen] = 0
         promising = np.flatnonzero(gains > min_gain)
         if not len(promising):
-            return OrdinalModel(grades, thresholds_of(gaps), weights)
+            return OrdinalModel(grades, thresholds_of(gaps), seen[chosen], weights[chosen])
         best_first = promising[np.argsort(-gains[promising], kind="stable")]
-        chosen = np.append(chosen, best_first[: max(_FIRST_FEATURES, len(chosen) // 2)])
+        chosen = np.union1d(chosen, best_first[: max(_FIRST_FEATURES, len(chosen) // 2)])
 
 
 class Loss(NamedTuple):

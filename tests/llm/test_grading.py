@@ -25,8 +25,8 @@ def test_weights_and_ordered_thresholds_are_recovered_and_noise_is_left_out():
     has, thresholds = rng.random((n, 6)) < 0.4, np.array([-2.0, -0.5, 0.0, 3.0])
     ratings = 1 + np.searchsorted(thresholds, has[:, :2] @ [2.0, -1.0] + rng.logistic(size=n))
     rows = ordinal.SparseRows(has.nonzero()[1], np.append(0, has.sum(axis=1).cumsum()))
-    model = ordinal.fit(rows, ratings, n_slots=6, min_gain=5, ridge=0.02)
-    assert model.weights[:2] == pytest.approx([2, -1], abs=0.1) and not model.weights[2:].any()
+    model = ordinal.fit(rows, ratings, min_gain=5, ridge=0.02)
+    assert dict(zip(model.slots, model.weights, strict=True)) == pytest.approx({0: 2, 1: -1}, abs=0.1)
     assert model.thresholds == pytest.approx(thresholds, abs=0.1)
     assert model.chances(rows).mean(axis=0) == pytest.approx(np.bincount(ratings)[1:] / n, abs=0.01)
 
