@@ -33,6 +33,7 @@ _SET = ("doc_id", "n_shingles", "tokens", "weights")
 # The room that a set takes in a task, in tokens.
 _COST = "size(tokens) + 200"
 _VISITORS_PER_RESIDENT = 4
+_N_UNSHARED = "(n_shingles - aggregate(weights, 0L, (total, weight) -> total + weight))"
 _SIZES_FIT = "smallest <= largest_partner AND n_shingles <= widest"
 
 
@@ -46,7 +47,7 @@ def similarity_groups(
     links to nothing. Rows with the same id all stay, and are in one group. Rows without an id are left out,
     and other columns are ignored. ``block_tokens`` sizes the tasks and has no effect on the result.
 
-    Links within a group are not needed. A first round therefore sends every set to just one likely block,
+    Links within a group are not needed. A first round therefore sends every set to two likely blocks,
     which unites even a huge family of near copies in linear time. The second round makes every visit that
     could still join two groups, always from the smaller to the larger.
     """
@@ -108,7 +109,7 @@ class _Join:
         self.sets = materialize(shingle_sets(docs, shingle_words, percent), "sets")
 
         # A set with shingles of its own equals no other.
-        own = "IF(aggregate(weights, 0L, (total, weight) -> total + weight) < n_shingles, string(doc_id), '')"
+        own = f"IF({_N_UNSHARED} > 0, string(doc_id), '')"
         content = F.expr(f"unhex(sha2(concat_ws(',', {own}, cast(tokens AS array<string>)), 256))")
         linkable = self.sets.where("size(tokens) > 0").withColumn("content", content)
         kept = F.min(F.struct(*_SET, "largest_partners")).alias("kept")
@@ -122,10 +123,15 @@ class _Join:
         self.copies = lookup(linkable, representatives, "content").select("doc_id", "representative").distinct()
 
     def likeliest_visits(self) -> DataFrame:
-        """For each set, the ``block`` in which most sets have one of its rare tokens, unless it lives there."""
+        """For each set, up to two ``block``s other than its own, chosen among the holders of its rare tokens.
+
+        One has the most of them. The other has the most ``typical`` one, whose rarest shingles are the least
+        rare: often the original of a family, which links to copies too far apart to link with each other.
+        """
         tails = _rare_tokens(self.homes.withColumn("rank", F.lit(0)))
         offers = lookup(tails, _by_token(_by_block(tails)), "token").where(_SIZES_FIT)
-        best = offers.groupBy("doc_id", "home").agg(F.max("fullest")["block"].alias("block"))
+        choices = F.expr("array_distinct(array(max(fullest).block, max(central).block)) AS choices")
+        best = offers.groupBy("doc_id", "home").agg(choices).withColumn("block", F.explode("choices"))
         return best.where("block <> home").select("doc_id", "block")
 
     @staticmethod
@@ -166,27 +172,33 @@ class _Join:
 
 
 def _rare_tokens(ranked: DataFrame) -> DataFrame:
+    """A row for each token that could be the rarest one that a set has in common with a similar set."""
     tail = "transform(reverse(largest_partners), (n, place) -> struct(element_at(tokens, -1 - place), n))"
-    return ranked.selectExpr(
-        "doc_id", "block AS home", "rank", "n_shingles", f"inline({tail}) AS (token, largest_partner)"
+    typical = F.expr(f"coalesce(nullif(-{_N_UNSHARED}, 0), element_at(tokens, -1))")
+    return ranked.withColumn("typical", typical).selectExpr(
+        "doc_id", "block AS home", "rank", "n_shingles", "typical", f"inline({tail}) AS (token, largest_partner)"
     )
 
 
 def _by_block(tails: DataFrame) -> DataFrame:
+    """Per token and block, bounds on the sets that have it among their rare ones."""
     return tails.groupBy("token", F.col("home").alias("block")).agg(
         F.min("n_shingles").alias("smallest"),
         F.max("largest_partner").alias("widest"),
         F.max("rank").alias("top_rank"),
         F.count("*").alias("n_sets"),
+        F.max("typical").alias("typical"),
     )
 
 
 def _by_token(index: DataFrame) -> DataFrame:
+    """The same bounds over all blocks, and the two most promising blocks."""
     return index.groupBy("token").agg(
         F.min("smallest").alias("smallest"),
         F.max("widest").alias("widest"),
         F.max("top_rank").alias("top_rank"),
         F.max(F.struct("n_sets", "block")).alias("fullest"),
+        F.max(F.struct("typical", "block")).alias("central"),
     )
 
 

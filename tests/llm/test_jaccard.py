@@ -101,7 +101,8 @@ def test_pairs_of_representatives_lose_no_link(spark):
     assert rows_of(pairs) == [link for link in links_of(sets, 70) if set(link) <= set(representatives)]
 
 
-def test_a_large_family_of_near_copies_needs_about_one_visit_each(spark, monkeypatch):
+@pytest.mark.parametrize("n_edits", [3, 6], ids=["all alike", "alike only to the original"])
+def test_a_large_family_of_near_copies_needs_about_two_visits_each(spark, monkeypatch, n_edits):
     rng, original, n_visits, visit = random.Random(1), prose(1, 300), [], jaccard._Join.visit
 
     def counted_visit(join, visits, *args, **kwargs):
@@ -109,9 +110,9 @@ def test_a_large_family_of_near_copies_needs_about_one_visit_each(spark, monkeyp
         return visit(join, visits, *args, **kwargs)
 
     monkeypatch.setattr(jaccard._Join, "visit", counted_visit)
-    docs = documents(spark, [edited(original, rng, 3) for _ in range(2000)])
+    docs = documents(spark, [*(edited(original, rng, n_edits) for _ in range(1999)), original])
     assert rows_of(jaccard.similarity_groups(docs, block_tokens=20_000).groupBy("component_id").count()) == [(0, 2000)]
-    assert sum(n_visits) < 2500
+    assert sum(n_visits) < 4200
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
