@@ -1,8 +1,8 @@
 """Conversations as training windows of whole turns that fit a token budget.
 
-Prefix sums of the turns' tokens are taken over even slices of the table, and cut every conversation into
-*sections* of some tens of windows. A task packs one section at a time, together with the system turn and
-the few turns before it, so even a conversation with a third of all rows is spread over the cluster.
+Prefix sums of the turns' tokens choose each window by two binary searches. A task packs one *section* of a
+conversation at a time, together with the system turn and the few turns before it, so even a conversation
+with a third of all rows is spread over the cluster. One that is a single section is shuffled only once.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -22,67 +22,61 @@ from orderloom.llm.arrays import flat_bytes
 from orderloom.llm.chat_template import START, parse_turns, render_turn, unescape
 from orderloom.llm.columns import whole_text
 from orderloom.llm.tokenizer import ID, SharedTokenizer
-from orderloom.llm.workers import map_records, prepare_workers
+from orderloom.llm.workers import map_records
+from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import OrderedRows
+from orderloom.sinks.scratch import materialize_with
 
 WINDOWS = """conv_id long, first_turn long, n_repeated int, n_tokens long, over_budget boolean, text string,
     loss_spans array<struct<start: int, end: int>>"""
 
+_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 def format_windows(
-    turns: DataFrame, tokenizer_path: str, budget: int = 2048, history: int = 512, section_windows: int = 64
+    turns: DataFrame,
+    tokenizer_path: str,
+    budget: int = 2048,
+    history: int = 512,
+    history_turns: int = 8,
+    section_turns: int = 1024,
 ) -> DataFrame:
     """The ``WINDOWS`` of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); other columns are ignored.
 
     Every turn is new in exactly one window, and ``first_turn`` counts the turns before a window's new ones.
     These are preceded by ``n_repeated`` turns: the system turn, if the conversation starts with one that is
-    shorter than the budget, and as many of the latest turns as fit into ``history`` tokens. ``loss_spans``
-    are the code points of the new assistant texts, so no target is learned twice.
+    shorter than the budget, and as many of the latest ``history_turns`` as fit into ``history`` tokens.
+    ``loss_spans`` are the code points of the new assistant texts, so no target is learned twice. A window
+    takes as many new turns as fit, but always ends after every ``section_turns``.
 
     Nothing is truncated: a turn that cannot fit gets a window of its own that is marked ``over_budget``.
     A null text or role is an empty one, and a null ``turn`` comes last. Rows with the same ``turn`` all stay,
     ordered by role and then by text. Rows without ``conv_id`` form one conversation.
     """
-    if not 0 <= history < budget or section_windows < 1:
-        raise ValueError("history must be less than the budget and not negative, and a section must hold a window")
-    tokenizer = SharedTokenizer(prepare_workers(turns.sparkSession), tokenizer_path)
-
-    def token_counts(texts: list[str]) -> np.ndarray:
-        return np.diff(flat_bytes(tokenizer.encoder().encode(pa.array(texts, pa.large_string())))[1]) // ID.itemsize
+    if not (0 <= history < budget and 0 <= history_turns < section_turns):
+        raise ValueError("history must be less than the budget, and history_turns less than section_turns")
+    tokenizer = SharedTokenizer(turns.sparkSession, tokenizer_path)
 
-    @F.arrow_udf("long")
-    def n_tokens(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array(token_counts(list(map("".join, map(render_turn, roles.to_pylist(), texts.to_pylist())))))
+    def token_counts(texts: list[str]) -> list[int]:
+        _, edges = flat_bytes(tokenizer.encoder().encode(pa.array(texts, pa.large_string())))
+        return (np.diff(edges) // ID.itemsize).tolist()
 
-    # The serial number only lets the slices divide a mass of identical rows, which are interchangeable.
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
-    rows = rows.sortWithinPartitions(*rows.columns).selectExpr(
-        "*", "turn IS NULL AS unnumbered", "monotonically_increasing_id() AS serial"
-    )
-    order = ["unnumbered", "turn", "role", "text", "serial"]
-    sliced = OrderedRows.of(rows, ["conv_id"], order, n_tokens=n_tokens("role", "text"))
-    summed = sliced.with_running_sums(number=F.lit(1), end=F.col("n_tokens")).rows
-
-    size = section_windows * budget
-    placed = summed.selectExpr(
-        "conv_id",
-        "role",
-        "text",
-        "number",
-        "end",
-        "end - n_tokens AS start",
-        f"start div {size} AS own_section",
-        f"number = 1 AND role = 'system' AND n_tokens < {budget} AS is_retained",
-        f"IF(is_retained, end_overall, start + {history}) div {size} AS last_section",
-    ).selectExpr("*", "explode(sequence(own_section, last_section)) AS section")
+    def counted(rows: Iterator[dict]) -> Iterator[dict]:
+        while some := list(islice(rows, section_turns)):
+            rendered = [render_turn(row["role"], row["text"]) for row in some]
+            for row, parts, n_tokens in zip(some, rendered, token_counts(list(map("".join, rendered))), strict=True):
+                yield row | {"parts": parts, "n_tokens": n_tokens}
 
     def windows(sorted_rows: Iterator[dict]) -> Iterator[tuple]:
-        start_tokens = int(token_counts([START])[0])
-        for _, section in groupby(sorted_rows, itemgetter("conv_id", "section")):
-            yield from _packed(list(section), start_tokens, budget, history)
+        (start_tokens,) = token_counts([START])
+        for (conv_id, number), section in groupby(counted(sorted_rows), itemgetter("conv_id", "section")):
+            for n_before, *window in _packed(list(section), start_tokens, budget, history, history_turns):
+                yield conv_id, number * section_turns + n_before, *window
 
-    in_sections = placed.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", "number")
-    return map_records(in_sections, windows, WINDOWS)
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
+    sections = _in_sections(rows.withColumn("unnumbered", F.isnull("turn")), section_turns, history_turns)
+    sections = sections.repartition("conv_id", "section").sortWithinPartitions("conv_id", "section", "number", *_ORDER)
+    return map_records(sections, windows, WINDOWS)
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -113,27 +107,46 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     return map_records(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), audited, schema)
 
 
-def _packed(turns: list[dict], start_tokens: int, budget: int, history: int) -> Iterator[tuple]:
-    """The windows of one section. The turns that it only borrows come first."""
-    starts, ends = [turn["start"] for turn in turns], [turn["end"] for turn in turns]
-    first = sum(turn["own_section"] != turn["section"] for turn in turns)
+def _in_sections(rows: DataFrame, size: int, n_lent: int) -> DataFrame:
+    """Add ``section``. A conversation's first turn and each section's last ones also go to later ones, ``lent``."""
+    long = rows.groupBy("conv_id").count().where(F.col("count") > size)
+    long, n_long = materialize_with(long, "long-conversations", F.count("*"))
+    whole = lookup(rows, long, "conv_id", "left_anti") if n_long else rows
+    whole = whole.selectExpr("*", "0L AS number", "0L AS section", "false AS lent")
+    if not n_long:
+        return whole
+    # The serial number only lets the slices divide a mass of identical rows, which are interchangeable.
+    cut = lookup(rows, long, "conv_id", "left_semi").sortWithinPartitions("conv_id", *_ORDER)
+    cut = cut.withColumn("serial", F.monotonically_increasing_id())
+    ordered = OrderedRows.of(cut, ["conv_id"], [*_ORDER, "serial"])
+    own, last = f"(number - 1) div {size}", f"IF(number = 1, number_overall - 1, number - 1 + {n_lent}) div {size}"
+    numbered = ordered.with_running_sums(number=F.lit(1)).rows
+    dealt = numbered.selectExpr(*rows.columns, "number", f"explode(sequence({own}, {last})) AS section")
+    return whole.union(dealt.withColumn("lent", F.expr(f"section > {own}")))
+
+
+def _packed(turns: list[dict], start_tokens: int, budget: int, history: int, history_turns: int) -> Iterator[tuple]:
+    """The windows of one section. The first of ``turns`` is that of the conversation, and lent ones come first."""
+    edges = [0, *accumulate(turn["n_tokens"] for turn in turns)]
+    is_retained = turns[0]["role"] == "system" and edges[1] < budget
+    first = n_lent = sum(turn["lent"] for turn in turns)
     while first < len(turns):
-        system = turns[:1] if first and turns[0]["is_retained"] else []
-        room = budget - start_tokens - sum(turn["end"] for turn in system)
+        n_system = int(is_retained and first > 0)
+        room = budget - start_tokens - edges[n_system]
         # History gives way to the first new turn, and further new turns take the room that is left.
-        oldest = bisect_left(starts, max(starts[first] - history, ends[first] - room), len(system), first)
-        end = bisect_right(ends, starts[oldest] + room, first + 1)
-        repeated = system + turns[oldest:first]
-        n_tokens = budget - room + ends[end - 1] - starts[oldest]
-        figures = turns[first]["number"] - 1, len(repeated), n_tokens, n_tokens > budget
-        yield turns[first]["conv_id"], *figures, *_rendered(repeated, turns[first:end])
+        earliest = max(edges[first] - history, edges[first + 1] - room)
+        oldest = bisect_left(edges, earliest, max(n_system, first - history_turns), first)
+        end = bisect_right(edges, edges[oldest] + room, first + 2) - 1
+        repeated = turns[:n_system] + turns[oldest:first]
+        n_tokens = budget - room + edges[end] - edges[oldest]
+        yield first - n_lent, len(repeated), n_tokens, n_tokens > budget, *_rendered(repeated, turns[first:end])
         first = end
 
 
 def _rendered(repeated: list[dict], new: list[dict]) -> tuple[str, list[tuple[int, int]]]:
     text, loss_spans = START, []
     for place, turn in enumerate(repeated + new):
-        before, said, after = render_turn(turn["role"], turn["text"])
+        before, said, after = turn["parts"]
         if turn["role"] == "assistant" and place >= len(repeated):
             loss_spans.append((len(text) + len(before), len(text) + len(before) + len(said)))
         text += before + said + after

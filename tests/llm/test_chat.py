@@ -47,13 +47,13 @@ def test_a_short_conversation_by_hand(spark):
     assert [window["text"][span["start"] : span["end"]] for span in window["loss_spans"]] == ["é<\\/s>"]
 
 
-@pytest.mark.parametrize("section_windows", [2, 10_000])
-def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spark, as_on_a_cluster, section_windows):
+@pytest.mark.parametrize("section_turns", [13, 10_000])
+def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spark, as_on_a_cluster, section_turns):
     rng, library = random.Random(1), Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
     turns = [("system", "Be brief.")]
     turns += [(["user", "assistant"][n % 2], prose(n, rng.choice([1, 3, 8, 8, 20, 150]))) for n in range(400)]
     rows = [(1, number, *turn) for number, turn in enumerate(turns)]
-    windows = format_windows(table(spark, TURNS, rows), tokenizer_file(BYTE_TOKENIZER), 200, 60, section_windows)
+    windows = format_windows(table(spark, TURNS, rows), tokenizer_file(BYTE_TOKENIZER), 200, 60, 2, section_turns)
 
     def n_tokens(some_turns, start: str = START) -> int:
         return len(library.encode(start + "".join("".join(render_turn(*turn)) for turn in some_turns)).ids)
@@ -67,11 +67,11 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spar
         assert window["n_tokens"] == n_tokens(held)
         assert window["over_budget"] == (n_tokens(held) > 200)
         assert not window["over_budget"] or len(held) == 2
-        assert n_tokens(turns[first - n_history : first], start="") <= 60
-        if first - n_history > 1:
+        assert n_tokens(turns[first - n_history : first], start="") <= 60 and n_history <= 2
+        if first - n_history > 1 and n_history < 2:
             longer = turns[first - n_history - 1 : first]
             assert n_tokens(longer, start="") > 60 or n_tokens([turns[0], *longer, turns[first]]) > 200
-        if section_windows > 2 and done < len(turns):
+        if done % section_turns and done < len(turns):
             assert n_tokens([*held, turns[done]]) > 200
     assert rows_of(audit_windows(windows).drop("formatted_chars")) == digests(rows)
 
@@ -87,7 +87,7 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, as_on_a_clust
         (None, 0, "user", "no id"),
     ]
     turns = with_clashing_columns(table(spark, TURNS, rows), "n_tokens", "section", "_slice").repartition(3)
-    windows = format_windows(turns, tokenizer_file(BYTE_TOKENIZER), budget=100, history=30, section_windows=8)
+    windows = format_windows(turns, tokenizer_file(BYTE_TOKENIZER), budget=100, history=30, section_turns=9)
     assert rows_of(audit_windows(windows).drop("formatted_chars")) == digests(rows)
 
 
