@@ -13,6 +13,7 @@ turns holders back into documents.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -41,7 +42,7 @@ from orderloom.llm.workers import Batches, arrow_schema, map_groups, map_partiti
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
 # Postings, replies and rosters share their shuffles. Each kind leaves the columns of the others null.
-_MESSAGE = """bucket long, batch long, holders array<int>,
+_MESSAGE = """bucket int, batch long, holders array<int>,
     hashes array<long>, holder_sizes array<int>,
     tokens array<long>, weights array<long>,
     doc_ids array<long>, n_shingles array<long>, members array<array<int>>"""
@@ -55,7 +56,9 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame
     one in common with a similar set: the most shingles that such a set can have.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
-    n_buckets = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = n_tasks * math.ceil(n_bytes / n_tasks / _TEXT_BYTES_PER_BUCKET)
     layout = arrow_schema(_MESSAGE)
 
     def post(batches: Batches) -> Batches:
@@ -65,7 +68,8 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame
 
     # Sorted, so that a task that is run again cuts the same batches, whatever order its rows come in.
     postings = map_partitions(texts.sortWithinPartitions("doc_id", "text"), post, _MESSAGE)
-    replies = map_groups(postings, ["bucket"], partial(_replies, layout=layout), _MESSAGE)
+    # Buckets are few and of equal size, so they are dealt out in turn; hashing would give some tasks several.
+    replies = map_groups(postings.repartitionById(n_tasks, "bucket"), ["bucket"], partial(_replies, layout), _MESSAGE)
     schema = "doc_id long, n_shingles long, tokens array<long>, weights array<long>, largest_partners array<long>"
     return map_groups(replies, ["batch"], partial(_sets, percent=percent), schema)
 
@@ -91,7 +95,7 @@ def _postings_and_roster(batch: pa.RecordBatch, number: int, shingle_words: int,
         edges_of(np.concatenate([np.ones(len(batch), int), sizes[examples]])),
     )
     listed = {"doc_ids": batch["doc_id"], "n_shingles": np.bincount(docs, minlength=len(batch)), "members": members}
-    roster = {"bucket": [-1 - number], "batch": [number]}
+    roster = {"bucket": [-1 - int(scrambled(np.array([number]))[0] >> 33)], "batch": [number]}
     roster |= {name: cut_lists(values, [0, len(values)]) for name, values in listed.items()}
 
     buckets = (hashes % np.uint64(n_buckets)).astype(np.int64)
@@ -102,7 +106,7 @@ def _postings_and_roster(batch: pa.RecordBatch, number: int, shingle_words: int,
     return postings | {name: cut_lists(values[order], runs) for name, values in listed.items()}, roster
 
 
-def _replies(postings: pa.Table, layout: pa.Schema) -> list:
+def _replies(layout: pa.Schema, postings: pa.Table) -> list:
     """One bucket's answer to each batch. A roster, which has a bucket to itself, just passes through."""
     if postings["bucket"][0].as_py() < 0:
         return postings.columns
