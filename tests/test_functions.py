@@ -80,9 +80,13 @@ def test_city_key_ignores_accents_case_form_and_spacing(spark):
 
 
 def test_address_parts(spark):
-    notes = {"porto alto, centro": "porto alto", "porto alto - portão 2": "porto alto", "mar-alto": "mar-alto"}
+    notes = {
+        "porto alto, centro": ["porto alto", "centro"],
+        "porto alto - portão 2": ["porto alto", "portão 2"],
+        "mar-alto": ["mar-alto"],
+    }
     states = {" qo ": "QO", "QO": "QO", "não informado": None, "": None, None: None}
     regions = {"01006": 1, "1006": 1, "25230": 25, "x": None}
-    assert evaluate(spark, places.without_note, notes) == notes
+    assert evaluate(spark, places.segments, notes) == notes
     assert evaluate(spark, places.state_code, states) == states
     assert evaluate(spark, places.zip_region, regions) == regions

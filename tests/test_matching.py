@@ -1,7 +1,7 @@
 """Matching free text: city names and error messages. All names, typos and traces are made up for the tests."""
 
 import json
-from difflib import get_close_matches
+from difflib import SequenceMatcher, get_close_matches
 
 import pytest
 
@@ -75,10 +75,11 @@ def test_every_account_is_resolved_once_and_names_become_fewer(result, data_dir,
         sizes = accounts.groupby(["resolved_state", "resolved_city"]).size()
         typos = accounts[accounts.resolution == "typo"]
         assert all(sizes[row.resolved_state, row.resolved_city] > 1 for row in typos.itertuples())
-        # No look-alike of the largest city is left in its state.
-        state, largest = sizes.idxmax()
-        assert get_close_matches(largest, sizes[state].index, cutoff=0.95) == [largest]
-        assert len(get_close_matches(largest, set(typos.customer_city), cutoff=0.95)) > 0
+        # Typos are found, each lies next to its correction, and no look-alike of a large city is left in its state.
+        likeness = [SequenceMatcher(a=row.customer_city, b=row.resolved_city).ratio() for row in typos.itertuples()]
+        assert min(likeness) > 0.8
+        for state, city in sizes.nlargest(10).index:
+            assert get_close_matches(city, sizes[state].index, cutoff=0.95) == [city]
 
 
 @on_both
