@@ -153,11 +153,15 @@ def _typos(addresses: DataFrame) -> DataFrame:
     totals = addresses.groupBy("state", "name").agg(F.expr("-sum(n) AS rank"))
     overall = addresses.groupBy("name").agg(F.expr("-sum(n) AS overall"))
     letters = "length(name) AS length, xxhash64(sort_array(split(name, ''))) AS letters"
-    place = f"struct(rank, overall, md5(to_json(struct(state, name))) AS id, {letters}) AS place"
+    place = f"struct(rank, overall, xxhash64(state, name) AS id, {letters}) AS place"
     places = materialize(lookup(totals, overall, "name").selectExpr("state", "name", place), "places")
 
     sightings = lookup(addresses, places, ["state", "name"]).select("state", "area", "place").distinct()
-    sightings = sightings.join(_shortened_forms(places), "place")
+    with temporary_table(_shortened_forms(places), "forms") as forms:
+        # Nearly all forms belong to a single name, and can elect no other.
+        contested = forms.groupBy("form").agg(F.expr("min(id) < max(id) AS is_shared")).where("is_shared")
+        shared = materialize(lookup(forms, contested, "form", "left_semi").distinct(), "forms")
+    sightings = sightings.join(shared, F.col("place.id") == F.col("id"))
     # An address without a zip prefix, and so without an area, is compared with its whole state.
     offers = sightings.withColumn("area", F.expr("explode(array(area - 1, area, area + 1, NULL))"))
     winners = offers.groupBy("state", "area", "form").agg(F.min("place").alias("winner"))
@@ -174,18 +178,18 @@ def _typos(addresses: DataFrame) -> DataFrame:
 
 
 def _shortened_forms(places: DataFrame) -> DataFrame:
-    """For each ``place``, a hash (``form``) of its name, and one of the name without each of its letters.
+    """For the ``id`` of each place, a hash (``form``) of its name and of the name without each of its letters.
 
     A text's hash is the XOR of the hashes of its letters with their positions. Leaving a letter out keeps
     those before it and moves those after it up by one, so two running XORs give all forms in linear time.
     Leaving out an added null, which hashes to 0, gives the name itself.
     """
     spelled = "array_append(split(name, ''), string(NULL))"
-    letters = places.selectExpr("place", f"posexplode({spelled}) AS (position, letter)")
+    letters = places.selectExpr("place.id", f"posexplode({spelled}) AS (position, letter)")
     staying, moved = (F.expr(f"nvl2(letter, xxhash64(letter, position - {shift}), 0)") for shift in (0, 1))
-    name = Window.partitionBy("place")
+    name = Window.partitionBy("id")
     changed = F.bit_xor(staying.bitwiseXOR(moved)).over(name.orderBy("position"))
-    return letters.select("place", F.bit_xor(moved).over(name).bitwiseXOR(changed).bitwiseXOR(staying).alias("form"))
+    return letters.select("id", F.bit_xor(moved).over(name).bitwiseXOR(changed).bitwiseXOR(staying).alias("form"))
 
 
 def _commonest(addresses: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:

@@ -117,13 +117,13 @@ class PublishedRuns:
 
     def move_leftovers(self, disposal: Location) -> None:
         """Finish what was stopped, and move all data that is no complete run to ``disposal``."""
-        for parent in (self.root, self._folders.replaced):
-            table = FolderTable(parent, disposal)
+        visible, replaced = FolderTable(self.root, disposal), FolderTable(self._folders.replaced, disposal)
+        for table in (visible, replaced):
             table.recover()
             table.abandon_staged()
-        for folder in self._folders.replaced.folders():
+        for folder in replaced.root.folders():
             if not (folder / _RUN_MARKER).exists():
-                table.retire(folder)
+                replaced.retire(folder)
 
     def read(self) -> DataFrame:
         """Everything that a reader of the output folder sees."""
