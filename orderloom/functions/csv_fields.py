@@ -32,6 +32,14 @@ def field_value(field: ColumnOrName) -> Column:
     return F.when(field.isin("", '""'), None).when(field.like('"%"'), unquoted).otherwise(field)
 
 
+def leading_values(line: ColumnOrName, n_fields: int) -> Column:
+    """An array that starts with the line's first ``n_fields`` without their quotes; empty ones are '' or null."""
+    line = as_column(line)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_PATTERN))
+    unquoted = F.transform(F.slice(fields, 1, n_fields), field_value)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", n_fields + 1))
+
+
 def header_names(header: ColumnOrName) -> Column:
     """The column names in a header line."""
     return F.transform(split_fields(header), field_value)

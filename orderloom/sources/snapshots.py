@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from orderloom.errors import MissingFile, NoSnapshot
 from orderloom.functions.columns import quoted
-from orderloom.functions.csv_fields import field_value, split_fields
+from orderloom.functions.csv_fields import leading_values
 from orderloom.operators.fence import computed_once
 from orderloom.operators.joins import union_all
 from orderloom.schema import INPUT_TABLES, TableRules
@@ -103,10 +103,10 @@ def _read_with_header(files: Sequence[Location], header: str, *more: Column) ->
     """
     reader = prepare(files[0].spark).read.options(header=True, enforceSchema=False, sep=_NO_SEPARATOR, quote="")
     lines = reader.schema(StructType().add(header, StringType())).csv([str(file) for file in files])
-    split = lines.select(split_fields(lines[0]).alias("fields"), *more)
     names = _distinct_names(next(csv.reader([header])) or [""])
-    values = [field_value(F.get("fields", place)).alias(name) for place, name in enumerate(names)]
-    return computed_once(split, "fields").select(*values, *map(quoted, split.columns[1:]))
+    split = lines.select(leading_values(lines[0], len(names)).alias("fields"), *more)
+    values = [f"nullif(get(fields, {place}), '') AS {quoted(name)}" for place, name in enumerate(names)]
+    return computed_once(split, "fields").selectExpr(*values, *map(quoted, split.columns[1:]))
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
