@@ -2,7 +2,7 @@
 
 Tasks reach the folder through ``pyarrow.fs``, so it can be a shared mount, HDFS, S3 or GCS. A file gets
 its name only when it is complete, and a task that is run again writes the same names. Spark commits
-the list of files last, as the table ``_manifest``; readers open nothing else.
+the list of files last, as the table ``manifest``; readers open nothing else.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.sources.location import Location
 
-_MANIFEST = "_manifest"
+_MANIFEST = "manifest"
 
 
 def start_folder(folder: Location) -> str:
@@ -37,7 +37,7 @@ def finish_folder(folder: Location, files: DataFrame) -> None:
 
 def manifest(folder: Location) -> DataFrame:
     """One row per file of a finished folder."""
-    return folder.spark.read.parquet(f"{folder / _MANIFEST}/*.parquet")
+    return folder.spark.read.parquet(str(folder / _MANIFEST))
 
 
 def spread(files: DataFrame) -> DataFrame:
