@@ -1,20 +1,22 @@
 """Folders of binary files that tasks write themselves, for formats that Spark has no writer for.
 
-Tasks reach the folder through ``pyarrow.fs``, so it can be a shared mount, HDFS, S3 or GCS. A file gets
-its name only when it is complete, and a task that is run again writes the same names. Spark commits
-the list of files last, as the table ``manifest``; readers open nothing else.
+Tasks reach the folder through ``pyarrow.fs``, so it can be a shared mount, HDFS, S3 or GCS. Every attempt
+at a task writes hidden drafts of its own, and only those of the attempt that Spark commits get their names.
+A speculative attempt, or one on an executor that was given up for lost, can thus never replace a file.
+The list of files appears last, as the table ``manifest``; readers open nothing else.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from orderloom.llm.workers import Batches, map_partitions
+from orderloom.sinks.scratch import temporary_table
 from orderloom.sources.location import Location
 
 _MANIFEST = "manifest"
@@ -29,9 +31,17 @@ def start_folder(folder: Location) -> str:
 
 
 def finish_folder(folder: Location, files: DataFrame) -> None:
-    """Run the tasks that write the ``files``, and then make their list visible in one step."""
-    pending = folder / f"_pending.{uuid.uuid4().hex}"
-    files.write.parquet(str(pending))
+    """Run the tasks that write the ``files``, rename each ``draft`` to its ``file``, and then show their list."""
+    address, pending = folder.qualified(), folder / f"_pending.{uuid.uuid4().hex}"
+
+    def named(batches: Batches) -> Batches:
+        for batch in batches:
+            for entry in batch.to_pylist():
+                name_draft(address, entry["draft"], entry["file"])
+            yield batch
+
+    with temporary_table(files, "drafts") as committed:
+        map_partitions(committed, named, committed.schema.toDDL()).drop("draft").write.parquet(str(pending))
     pending.move_to(folder / _MANIFEST)
 
 
@@ -45,13 +55,19 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-@contextmanager
-def new_file(address: str, name: str) -> Iterator[pa.NativeFile]:
+def new_draft(address: str) -> tuple[str, pa.NativeFile]:
+    """A hidden name that no other attempt has, and the stream that writes that file."""
+    store, path = _resolve(address)
+    draft = f".draft-{uuid.uuid4().hex}"
+    return draft, store.open_output_stream(f"{path}/{draft}", compression=None, buffer_size=1 << 20)
+
+
+def name_draft(address: str, draft: str, name: str) -> None:
+    """Give a draft its name, unless an earlier attempt has done so."""
     store, path = _resolve(address)
-    hidden = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with store.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    store.move(hidden, f"{path}/{name}")
+    source, target = store.get_file_info([f"{path}/{draft}", f"{path}/{name}"])
+    if source.is_file or not target.is_file:
+        store.move(source.path, target.path)
 
 
 def open_file(address: str, name: str) -> pa.NativeFile:

@@ -42,7 +42,8 @@ def write_token_files(
     def write(batches: Batches) -> Batches:
         for number, first in enumerate(batches):
             name = f"ids-{TaskContext.get().partitionId():07d}-{number:05d}.planes"
-            with files.new_file(address, name) as stream:
+            draft, stream = files.new_draft(address)
+            with stream:
                 writer = PlaneWriter(stream, block_ids, planes)
                 for batch in chain([first], batches):
                     data, edges = flat_bytes(tokenizer.encoder().encode(batch["text"]))
@@ -52,11 +53,11 @@ def write_token_files(
                     if writer.n_ids >= file_ids:
                         break
                 writer.finish()
-            yield pa.record_batch({"file": [name], "n_ids": [writer.n_ids]})
+            yield pa.record_batch({"file": [name], "draft": [draft], "n_ids": [writer.n_ids]})
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
     ordered = texts.orderBy("doc_id", F.xxhash64("text"))
-    files.finish_folder(folder, map_partitions(ordered, write, "file string, n_ids long"))
+    files.finish_folder(folder, map_partitions(ordered, write, "file string, draft string, n_ids long"))
 
 
 def read_token_files(folder: Location) -> DataFrame:

@@ -70,19 +70,21 @@ def write_archives(
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         for number, first in enumerate(rows):
             name, n_records = f"pages-{TaskContext.get().partitionId():07d}-{number:05d}.warc.zst", 0
-            with files.new_file(address, name) as stream:
+            draft, stream = files.new_draft(address)
+            with stream:
                 size = stream.write(dictionary_frame(dictionary))
                 for row in chain([first], rows):
                     size += stream.write(compressor.compress(format_record(Capture(**row), date)))
                     n_records += 1
                     if size >= file_bytes:
                         break
-            yield name, n_records, size
+            yield name, draft, n_records, size
 
     # Stored first, so that Spark knows its size and leaves the payloads where they are if it is small.
     with temporary_table(_revisits(captures, min_revisit_bytes), "revisits") as revisits:
         records = lookup(captures, revisits, ["page_id", "payload_hash"], "left").select(*Capture._fields)
-        files.finish_folder(folder, map_records(records, write, "file string, n_records long, n_bytes long"))
+        written = map_records(records, write, "file string, draft string, n_records long, n_bytes long")
+        files.finish_folder(folder, written)
 
 
 def read_archives(folder: Location) -> DataFrame:
