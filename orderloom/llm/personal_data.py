@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.llm.columns import bound
 
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_ABOVE_TWELVE = r"(?:1[3-9]|[23]\d)"
 
 
 class Kind(ABC):
@@ -105,7 +107,7 @@ class Phone(Kind):
 
     name = "phone"
     pattern = (
-        r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ -]?\d{3}[ .-]?|\d{3}[ .-]\d{3}[.-])\d{4}"
         # Anything after a plus sign, unless it is a decimal fraction or ends inside the next value.
         r"|\+(?!\d{1,15}+\.\d{1,15}+(?!\.\d))\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}(?![-/]\d)"
     )
@@ -146,18 +148,27 @@ class IpAddress(Kind):
 
 
 class Date(Kind):
-    """Days of the calendar from 1900 to 2099. A day has the same pseudonym in every layout."""
+    """Days of the calendar from 1900 to 2099. A day has the same pseudonym in every layout.
+
+    Between slashes the month comes first, unless the first number is above 12. Pseudonyms follow the same
+    rule, so that they are read as the day that they stand for.
+    """
 
     # How dates are written, and Spark's format for each. The first that fits counts.
     LAYOUTS = (
         (r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
         (r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+        (rf"{_ABOVE_TWELVE}/\d\d/\d{{4}}", "dd/MM/yyyy"),
+        (rf"{_ABOVE_TWELVE}/\d/\d{{4}}", "d/M/yyyy"),
         (r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
         (r"\d\d?/\d\d?/\d{4}", "M/d/yyyy"),
         (r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
         (r"\d\d?\.\d\d?\.\d{4}", "d.M.yyyy"),
         (rf"\d\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
         (rf"{_MONTH} \d\d?, \d{{4}}", "MMMM d, yyyy"),
+        (rf"\d\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
+        (rf"\d\d-{_SHORT_MONTH}-\d{{4}}", "dd-MMM-yyyy"),
+        (rf"{_SHORT_MONTH} \d\d?, \d{{4}}", "MMM d, yyyy"),
     )
     FIRST, LAST = date(1900, 1, 1), date(2099, 12, 31)
     # Their product is the number of days from the first to the last.
@@ -178,7 +189,9 @@ class Date(Kind):
 
     def write(self, value, digits):
         day = F.date_add(F.lit(self.FIRST), (digits[0] * self.RADICES[1] + digits[1]).cast("int"))
-        return F.call_function("date_format", day, self._layout(value))
+        month_first = F.regexp_replace(self._layout(value), "^(d+)/(M+)", "$2/$1")
+        layout = F.when(F.dayofmonth(day) > 12, self._layout(value)).otherwise(month_first)
+        return F.call_function("date_format", day, layout)
 
     def _day(self, value: Column) -> Column:
         return F.try_to_timestamp(value, self._layout(value)).cast("date")

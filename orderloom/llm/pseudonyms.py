@@ -18,6 +18,10 @@ from orderloom.llm.columns import bound, unused_name
 from orderloom.llm.feistel import permuted
 from orderloom.llm.personal_data import KINDS, Kind
 
+# A value is not part of a longer word, decimal number or version number. A time of day may follow a date.
+_VALUE_START = r"(?<![0-9A-Za-z])(?<!\d\.)"
+_VALUE_END = r"(?!(?!T\d\d:\d\d)[0-9A-Za-z]|\.\d)"
+
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """``docs`` with pseudonyms in ``text``, and ``n_pseudonyms`` added or replaced.
@@ -29,7 +33,11 @@ def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> Da
 
 
 def reveal(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Undo ``pseudonymize``. A day or month below ten may come back with other zero padding."""
+    """Undo ``pseudonymize``.
+
+    A date comes back as the same day. Where its pseudonym fits two layouts, it may come back in the other:
+    with other zero padding, with the month in full, or with the month before the day.
+    """
     return _rewrite(docs, key, kinds, backwards=True)
 
 
@@ -37,8 +45,7 @@ def _rewrite(docs: DataFrame, key: str, kinds: Sequence[Kind], backwards: bool)
     if not key or not kinds:
         raise ValueError("pseudonyms need a key and at least one kind of data")
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
-    # A value is not part of a longer word, decimal number or version number.
-    pattern = rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{'|'.join(kind.pattern for kind in kinds)})(?![0-9A-Za-z]|\.\d)"
+    pattern = f"{_VALUE_START}(?:{'|'.join(kind.pattern for kind in kinds)}){_VALUE_END}"
 
     def pseudonym(value: Column) -> Column:
         """Null if no kind accepts the value."""

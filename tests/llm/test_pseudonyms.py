@@ -4,6 +4,7 @@ import ipaddress
 import itertools
 import random
 import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -52,7 +53,7 @@ def ibans(rng):
 
 def phones(rng):
     forms = ["+1 (017) 555-{}", "415-555-{}", "(415) 555-{}", "1-415-555-{}", "+44 20 7946 {}", "+4930123{}"]
-    forms += ["+49 (0) 30 123-{}", "+44.20.7946.{}"]
+    forms += ["+49 (0) 30 123-{}", "+44.20.7946.{}", "(415) 555 {}", "(415)555{}", "(415)-555-{}"]
     return rng.choice(forms).format(rng.randrange(1000, 9999))
 
 
@@ -117,6 +118,28 @@ def test_equal_values_stay_linked_across_documents_and_layouts(spark):
     assert Date.RADICES[0] * Date.RADICES[1] == (Date.LAST - Date.FIRST).days + 1
 
 
+def test_day_first_dates_short_months_and_timestamps_get_their_day_s_pseudonym(spark):
+    readings = ["%Y-%m-%d", "%Y-%m-%dT10:30:00Z", "%m/%d/%Y", "%d/%m/%Y", "%d %b %Y", "%d-%b-%Y", "%b %d, %Y"]
+
+    def day_of(text: str) -> date:
+        for layout in [*readings, "%d %B %Y", "%B %d, %Y"]:
+            with suppress(ValueError):
+                return datetime.strptime(text, layout).date()
+        raise ValueError(f"{text} is no date")
+
+    def spellings(day: date) -> list[str]:
+        unpadded = f"{day.day}/{day.month}/{day.year}"
+        return [*map(day.strftime, readings), unpadded]
+
+    days = [date(1960 + n, 1 + n % 12, 13 + n % 16) for n in range(40)]
+    texts = ["; ".join(spellings(day)) for day in days]
+    hidden = texts_after(pseudonymize, spark, texts)
+    for day, new_text, revealed in zip(days, hidden, texts_after(reveal, spark, hidden), strict=True):
+        (pseudonym,) = set(map(day_of, new_text.split("; ")))
+        assert pseudonym != day
+        assert set(map(day_of, revealed.split("; "))) == {day}
+
+
 def test_values_side_by_side_are_replaced_as_if_alone(spark):
     values = ["+1 (415) 555-0132", "4111111111111111", "83.188.22.77"]
     values += ["ann.42@example.com", "1984-02-29", "078-05-1120", "+44 20 7946 0958"]
