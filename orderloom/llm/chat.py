@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate, groupby, islice
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -27,8 +27,11 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.ordered import OrderedRows
 from orderloom.sinks.scratch import materialize_with
 
-WINDOWS = """conv_id long, first_turn long, n_repeated int, n_tokens long, over_budget boolean, text string,
-    loss_spans array<struct<start: int, end: int>>"""
+SECTION_TURNS = 1024
+
+_CONTENT = "n_repeated int, text string, loss_spans array<struct<start: int, end: int>>"
+_AUDIT = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+WINDOWS = f"conv_id long, conv_turns long, first_turn long, n_new int, n_tokens long, over_budget boolean, {_CONTENT}"
 
 _ORDER = ("unnumbered", "turn", "role", "text")
 
@@ -39,13 +42,15 @@ def format_windows(
     budget: int = 2048,
     history: int = 512,
     history_turns: int = 8,
-    section_turns: int = 1024,
+    section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
     """The ``WINDOWS`` of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); other columns are ignored.
 
-    Every turn is new in exactly one window, and ``first_turn`` counts the turns before a window's new ones.
-    These are preceded by ``n_repeated`` turns: the system turn, if the conversation starts with one that is
-    shorter than the budget, and as many of the latest ``history_turns`` as fit into ``history`` tokens.
+    Each of a conversation's ``conv_turns`` is new in exactly one window, and ``first_turn`` counts the turns
+    before a window's ``n_new`` ones. These are preceded by ``n_repeated`` turns: the system turn, if the
+    conversation starts with one that is shorter than the budget, and as many of the latest ``history_turns``
+    as fit into ``history`` tokens.
+
     ``loss_spans`` are the code points of the new assistant texts, so no target is learned twice. A window
     takes as many new turns as fit, but always ends after every ``section_turns``.
 
@@ -70,8 +75,10 @@ def format_windows(
     def windows(sorted_rows: Iterator[dict]) -> Iterator[tuple]:
         (start_tokens,) = token_counts([START])
         for (conv_id, number), section in groupby(counted(sorted_rows), itemgetter("conv_id", "section")):
-            for n_before, *window in _packed(list(section), start_tokens, budget, history, history_turns):
-                yield conv_id, number * section_turns + n_before, *window
+            held = list(section)
+            conv_turns = held[0]["conv_turns"] or len(held)
+            for n_before, *window in _packed(held, start_tokens, budget, history, history_turns):
+                yield conv_id, conv_turns, number * section_turns + n_before, *window
 
     rows = turns.select(F.col("conv_id").cast("long"), "turn", whole_text("role"), whole_text())
     sections = _in_sections(rows.withColumn("unnumbered", F.isnull("turn")), section_turns, history_turns)
@@ -83,36 +90,55 @@ def audit_windows(windows: DataFrame) -> DataFrame:
     """Parse the windows again, and give each conversation's counts and digests for comparison with its source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn, and ``loss_sha256`` the
-    unescaped text under the loss mask. SHA-256 cannot be computed in parts, so here a conversation's windows
-    do stream through one task, one at a time.
+    unescaped text under the loss mask. The windows can come in any order. A conversation whose windows lie
+    together, as ``format_windows`` leaves those of one section, is digested where it is, so its texts are not
+    shuffled. SHA-256 cannot be computed in parts, so any other streams through one task, a window at a time.
     """
-
-    def audited(sorted_windows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, own_windows in groupby(sorted_windows, itemgetter("conv_id")):
-            turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for window in own_windows:
-                new_turns = parse_turns(window["text"])[window["n_repeated"] :]
-                masked = (window["text"][span["start"] : span["end"]] for span in window["loss_spans"])
-                learned = "".join(map(unescape, masked))
-                turns_digest.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
-                loss_digest.update(learned.encode())
-                n_turns += len(new_turns)
-                loss_chars += len(learned)
-                formatted_chars += len(window["text"])
-            yield conv_id, n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
-
-    schema = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-        formatted_chars long"""
-    return map_records(windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn"), audited, schema)
+    needed = itemgetter("conv_id", "first_turn", "n_repeated", "text", "loss_spans")
+
+    def audited_in_place(rows: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, run in groupby(rows, itemgetter("conv_id")):
+            held = list(islice(run, SECTION_TURNS))
+            if sum(window["n_new"] for window in held) == held[0]["conv_turns"]:
+                yield conv_id, None, None, None, None, _audit(sorted(held, key=itemgetter("first_turn")))
+            else:
+                yield from ((*needed(window), None) for window in chain(held, run))
+
+    def audited(sorted_rows: Iterator[dict]) -> Iterator[tuple]:
+        for conv_id, rows in groupby(sorted_rows, itemgetter("conv_id")):
+            first = next(rows)
+            yield conv_id, *(first["audit"].values() if first["audit"] else _audit(chain([first], rows)))
+
+    rest = map_records(windows, audited_in_place, f"conv_id long, first_turn long, {_CONTENT}, audit struct<{_AUDIT}>")
+    gathered = rest.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_records(gathered, audited, f"conv_id long, {_AUDIT}")
+
+
+def _audit(windows: Iterable[dict]) -> tuple:
+    """The ``_AUDIT`` of one conversation, from its windows in order."""
+    turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for window in windows:
+        new_turns = parse_turns(window["text"])[window["n_repeated"] :]
+        masked = (window["text"][span["start"] : span["end"]] for span in window["loss_spans"])
+        learned = "".join(map(unescape, masked))
+        turns_digest.update("".join(f"{role}\n{text}\n" for role, text in new_turns).encode())
+        loss_digest.update(learned.encode())
+        n_turns += len(new_turns)
+        loss_chars += len(learned)
+        formatted_chars += len(window["text"])
+    return n_turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars
 
 
 def _in_sections(rows: DataFrame, size: int, n_lent: int) -> DataFrame:
-    """Add ``section``. A conversation's first turn and each section's last ones also go to later ones, ``lent``."""
+    """Add ``section``, and ``conv_turns`` where a conversation has several.
+
+    A conversation's first turn and each section's last ones also go to later sections, marked ``lent``.
+    """
     long = rows.groupBy("conv_id").count().where(F.col("count") > size)
     long, n_long = materialize_with(long, "long-conversations", F.count("*"))
     whole = lookup(rows, long, "conv_id", "left_anti") if n_long else rows
-    whole = whole.selectExpr("*", "0L AS number", "0L AS section", "false AS lent")
+    whole = whole.selectExpr("*", "0L AS number", "bigint(NULL) AS conv_turns", "0L AS section", "false AS lent")
     if not n_long:
         return whole
     # The serial number only lets the slices divide a mass of identical rows, which are interchangeable.
@@ -121,7 +147,8 @@ def _in_sections(rows: DataFrame, size: int, n_lent: int) -> DataFrame:
     ordered = OrderedRows.of(cut, ["conv_id"], [*_ORDER, "serial"])
     own, last = f"(number - 1) div {size}", f"IF(number = 1, number_overall - 1, number - 1 + {n_lent}) div {size}"
     numbered = ordered.with_running_sums(number=F.lit(1)).rows
-    dealt = numbered.selectExpr(*rows.columns, "number", f"explode(sequence({own}, {last})) AS section")
+    sections = f"explode(sequence({own}, {last})) AS section"
+    dealt = numbered.selectExpr(*rows.columns, "number", "number_overall AS conv_turns", sections)
     return whole.union(dealt.withColumn("lent", F.expr(f"section > {own}")))
 
 
@@ -139,7 +166,8 @@ def _packed(turns: list[dict], start_tokens: int, budget: int, history: int, his
         end = bisect_right(edges, edges[oldest] + room, first + 2) - 1
         repeated = turns[:n_system] + turns[oldest:first]
         n_tokens = budget - room + edges[end] - edges[oldest]
-        yield first - n_lent, len(repeated), n_tokens, n_tokens > budget, *_rendered(repeated, turns[first:end])
+        content = len(repeated), *_rendered(repeated, turns[first:end])
+        yield first - n_lent, end - first, n_tokens, n_tokens > budget, *content
         first = end
 
 

@@ -62,7 +62,7 @@ def test_windows_fit_the_budget_and_repeat_the_system_turn_and_some_history(spar
     for window in records(windows, "first_turn"):
         held, n_history = parse_turns(window["text"]), max(window["n_repeated"] - 1, 0)
         first, done = done, done + len(held) - window["n_repeated"]
-        assert window["first_turn"] == first
+        assert (window["conv_turns"], window["first_turn"], window["n_new"]) == (len(turns), first, done - first)
         assert held == turns[:1] + turns[max(first - n_history, 1) : done]
         assert window["n_tokens"] == n_tokens(held)
         assert window["over_budget"] == (n_tokens(held) > 200)
@@ -91,6 +91,18 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark, as_on_a_clust
     assert rows_of(audit_windows(windows).drop("formatted_chars")) == digests(rows)
 
 
+def test_the_audit_does_not_depend_on_where_windows_lie_and_shows_a_lost_one(spark):
+    roles = ["user", "assistant"]
+    rows = [(conv, n, roles[n % 2], prose(100 * conv + n, 12)) for conv in range(6) for n in range(1 + 4 * conv)]
+    windows = format_windows(table(spark, TURNS, rows), tokenizer_file(BYTE_TOKENIZER), 60, 30, 2, section_turns=10)
+    windows = spark.createDataFrame(windows.toArrow())
+    backwards = windows.coalesce(1).sortWithinPartitions("conv_id", "first_turn", ascending=False)
+    for placed in (backwards, windows.repartition(4, "text")):
+        assert rows_of(audit_windows(placed).drop("formatted_chars")) == digests(rows)
+    beheaded = audit_windows(windows.where("first_turn > 0")).drop("formatted_chars")
+    assert rows_of(beheaded) == digests([row for row in rows if row[1] > 0])
+
+
 def test_no_conversations_and_bad_settings(spark):
     nothing = table(spark, TURNS, [])
     assert audit_windows(format_windows(nothing, tokenizer_file(BYTE_TOKENIZER))).count() == 0
