@@ -122,7 +122,9 @@ def test_a_loop_works_in_the_shared_folder_and_keeps_only_its_newest_state(spark
     assert (total, doubled, rows_of(second)) == (3, 6, [(0,), (2,), (4,)])
 
 
-def test_a_scope_removes_all_scratch_data_and_keeps_what_the_caller_named(spark, data_dirs, tmp_path):
+def test_a_scope_removes_all_scratch_data_and_keeps_what_the_caller_named(spark, data_dirs, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's shared folder.
+    monkeypatch.setattr("orderloom.sinks.scratch._shared_folder", lambda _: str(tmp_path / "shared"))
     shared = Path(str(scratch_folder(spark, "unused").parent).removeprefix("file:"))
     older = materialize(spark.range(3), "older")
     folders, names = set(shared.iterdir()), spark.sql("SHOW TABLES").collect()
