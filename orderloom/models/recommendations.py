@@ -20,6 +20,9 @@ from orderloom.sinks.scratch import LoopTable, materialize, temporary_table
 # A buyer's votes, to be shared among their products. Whole numbers add up the same in any order.
 _VOTES = 10**9
 
+# Long runs of places are listed in pieces, so that no row or task holds all of one.
+_PLACES_PER_ROW = 1024
+
 
 def recommend(lines: DataFrame, cutoff: date, n_products: int = 10, n_rounds: int = 4) -> DataFrame:
     """For each buyer before ``cutoff``, the best products that they had not bought, by ``product_rank``.
@@ -32,39 +35,55 @@ def recommend(lines: DataFrame, cutoff: date, n_products: int = 10, n_rounds: in
     with temporary_table(purchases, "bought") as bought:
         # From here on a product goes by its place in popularity, which is far shorter than its id.
         popularity = _ranked(bought, [], "product_id", "place")
-        ordered = OrderedRows.of(lookup(bought, popularity, "product_id").drop("product_id"), [BUYER], ["place"])
-    history = materialize(ordered.with_running_sums(number=F.lit(1)).rows, "history")
-    history = lookup(history, _communities(history, n_rounds), BUYER)
-    favorites = _ranked(history, ["community"], "place", "position")
+        sizes = bought.groupBy(BUYER).agg(F.count("*").alias("n_owned"))
+        placed = _extended(bought, popularity, "product_id").drop("product_id")
+        history = materialize(_extended(placed, sizes, BUYER), "history")
+    buyers = _communities(history, n_rounds)
+    history = materialize(_extended(history, buyers, BUYER), "members")
+    # Places beyond the last product rank last, and vanish here.
+    rankings = materialize(lookup(_rankings(history, n_products), popularity, "place"), "rankings")
+
+    # The r-th new product stands at position r of the ranking, plus one for each owned product before it.
+    skipped = F.coalesce("skipped", F.array_repeat(F.lit(0), n_products))
+    wanted = (
+        _extended(buyers, _skipped(history, rankings, n_products), BUYER)
+        .select(BUYER, "community", F.posexplode(skipped).alias("n_better", "n_skipped"))
+        .selectExpr(BUYER, "community", "n_better + 1 AS product_rank", "n_better + 1 + n_skipped AS position")
+    )
+    return lookup(wanted, rankings, ["community", "position"]).select(BUYER, "product_rank", "product_id")
+
 
+def _rankings(history: DataFrame, n_products: int) -> DataFrame:
+    """Per community, the ``position`` of each of its products, and after them of the bestsellers that it lacks."""
     # For a buyer of h products, the first h + n_products of a ranking are sure to hold its best new ones.
-    positions = f"explode(sequence(IF(number = 1, 1, number + {n_products}), number + {n_products})) AS position"
-    needed = history.selectExpr(BUYER, "community", positions)
-    by_community = lookup(needed, favorites, ["community", "position"]).drop("community")
-    by_popularity = needed.selectExpr(BUYER, "position AS place")
-    candidates = (
-        union_all([by_community, by_popularity, history.selectExpr(BUYER, "place", "true AS owned")])
-        .groupBy(BUYER, "place")
-        .agg(F.min("position").alias("position"), F.max("owned").alias("owned"))
-        .where("owned IS NULL")
+    bestsellers = (
+        history.groupBy("community")
+        .agg((F.max("n_owned") + n_products).alias("depth"))
+        .selectExpr("community", "depth", f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L)) AS start")
+        .repartition("community", "start")
+        .selectExpr("community", f"explode(sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))) AS place")
     )
-    # Spark applies the limit on the rank before the shuffle, so a buyer's window holds few rows.
-    rank = F.row_number().over(Window.partitionBy(BUYER).orderBy(F.asc_nulls_last("position"), "place"))
-    best = candidates.select(BUYER, rank.alias("product_rank"), "place").where(F.col("product_rank") <= n_products)
-    # Places beyond the last product rank last, and vanish here.
-    return lookup(best, popularity, "place").drop("place")
+    return _ranked(union_all([history, bestsellers]), ["community"], "place", "position")
+
+
+def _skipped(history: DataFrame, rankings: DataFrame, n_products: int) -> DataFrame:
+    """Per buyer, how many owned products are ranked before each of the new ones. Without a row, none are."""
+    owned = _extended(history, rankings, ["community", "place"]).where(f"position < n_owned + {n_products}")
+    numbered = OrderedRows.of(owned.select(BUYER, "position"), [BUYER], ["position"]).with_running_sums(number=F.lit(1))
+    counts = [F.count_if(F.expr("position - number") <= n_better) for n_better in range(n_products)]
+    return numbered.rows.groupBy(BUYER).agg(F.array(*counts).alias("skipped"))
 
 
 def _communities(history: DataFrame, n_rounds: int) -> DataFrame:
     """Each buyer's ``community``. At the start every product is one, named by its place."""
     # A buyer of a single product says next to nothing about which others it belongs with.
-    votes = f"1 + IF(number_overall > 1, {_VOTES} div number_overall, 0) AS votes"
+    votes = f"1 + IF(n_owned > 1, {_VOTES} div n_owned, 0) AS votes"
     purchases = history.selectExpr(BUYER, "place", votes)
     table = LoopTable("communities")
     buyers, _ = table.advance(purchases.groupBy(BUYER).agg(F.min("place").alias("community")), F.count("*"))
     for _ in range(n_rounds):
-        products = _elected(lookup(purchases, buyers, BUYER), "place")
-        buyers, _ = table.advance(_elected(lookup(purchases, products, "place"), BUYER), F.count("*"))
+        products = _elected(_extended(purchases, buyers, BUYER), "place")
+        buyers, _ = table.advance(_elected(_extended(purchases, products, "place"), BUYER), F.count("*"))
     return buyers
 
 
@@ -75,7 +94,12 @@ def _elected(ballots: DataFrame, key: str) -> DataFrame:
 
 
 def _ranked(purchases: DataFrame, within: list[str], product: str, name: str) -> DataFrame:
-    """The products numbered from 1, as ``name``, by their number of buyers."""
-    counts = purchases.groupBy(*within, product).agg(F.expr("-count(*) AS most_first"))
+    """The products numbered from 1, as ``name``, by their number of buyers. A row without a buyer adds none."""
+    counts = purchases.groupBy(*within, product).agg(F.expr(f"-count({BUYER}) AS most_first"))
     ranking = OrderedRows.of(counts, within, ["most_first", product]).with_running_sums(**{name: F.lit(1)})
     return ranking.rows.select(*within, product, name)
+
+
+def _extended(rows: DataFrame, table: DataFrame, key: str | list[str]) -> DataFrame:
+    """A left ``lookup``. In an inner one, Spark may broadcast ``rows`` to the few tasks that hold a small ``table``."""
+    return lookup(rows, table, key, "left")
