@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import NotConverged
+from orderloom.operators.basket_sums import basket_sums, blocks_for
 from orderloom.operators.joins import lookup, union_all
 from orderloom.sinks.scratch import LoopTable, materialize, materialize_with, temporary_table
 
 PARTNERS_PER_BLOCK = 256
 
+# A basket with more rows than this is never gathered in one place.
+GATHERED_ROWS = 10_000
+
 
 class Baskets:
     """The distinct non-null ``item`` values of each ``basket``, numbered so that later steps move little.
@@ -30,16 +34,35 @@ class Baskets:
     """
 
     def __init__(self, rows: DataFrame, basket: str, item: str):
-        members = rows.select(F.col(basket).alias("basket_name"), F.col(item).alias("name")).dropna().distinct()
-        with temporary_table(members, "members") as stored:
-            self._index(stored)
+        named = rows.select(F.col(basket).alias("basket_name"), F.col(item).alias("name")).dropna()
+        with temporary_table(named, "named") as stored, temporary_table(self._numbered(stored), "members") as members:
+            self._index(members)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Each distinct ``name`` of a basket, with a number for the ``basket`` and its ``size``."""
+        counts = rows.groupBy("basket_name").agg(F.count("*").alias("n_rows"))
+        # All ordinary baskets share one row without a name, which only counts them.
+        kinds = counts.groupBy(F.expr(f"IF(n_rows > {GATHERED_ROWS}, basket_name, NULL) AS basket_name")).count()
+        kinds, (self.n_baskets, n_huge) = materialize_with(
+            kinds.withColumn("basket", -1 - F.monotonically_increasing_id()),
+            "baskets",
+            F.struct(F.zeroifnull(F.sum("count")), F.count("basket_name")),
+        )
+        huge = kinds.select("basket_name", "basket")
+        ordinary = (
+            (lookup(rows, huge, "basket_name", "left_anti") if n_huge else rows)
+            .repartition("basket_name")
+            .groupBy("basket_name")
+            .agg(F.array_distinct(F.collect_list("name")).alias("names"))
+            .withColumn("basket", F.monotonically_increasing_id())
+            .selectExpr("basket", "bigint(size(names)) AS size", "explode(names) AS name")
+        )
+        if not n_huge:
+            return ordinary
+        spread = lookup(rows, huge, "basket_name").select("basket", "name").distinct()
+        return union_all([ordinary, lookup(spread, spread.groupBy("basket").agg(F.count("*").alias("size")), "basket")])
 
     def _index(self, members: DataFrame) -> None:
-        baskets = members.groupBy("basket_name").agg(F.count("*").alias("size"))
-        baskets, self.n_baskets = materialize_with(
-            baskets.withColumn("basket", F.monotonically_increasing_id()), "baskets", F.count("*")
-        )
-        members = lookup(members, baskets, "basket_name")
         items = members.groupBy("name").agg(
             F.expr("count(*) AS n_baskets"),
             F.expr("count_if(size > 1) AS n_shared"),
@@ -47,10 +70,10 @@ class Baskets:
             F.expr("max(struct(size, basket)) AS largest"),
             F.array(*(F.expr(f"bit_xor(IF(size > 1, xxhash64({n}, basket), 0))") for n in (1, 2))).alias("company"),
         )
-        self._items, (self._n_items, self._weight) = materialize_with(
+        self._items, (self._n_items, self._weight, self._n_postings) = materialize_with(
             items.where("weight > 0").withColumn("item", F.monotonically_increasing_id()),
             "items",
-            F.struct(F.count("*"), F.sum("weight")),
+            F.struct(F.count("*"), F.sum("weight"), F.sum("n_shared")),
         )
         shared = lookup(members.where("size > 1"), self._items, "name")
         self._postings = materialize(shared.selectExpr("basket", "size", "item", "largest.basket AS home"), "postings")
@@ -86,12 +109,11 @@ class Baskets:
         """``item`` and ``n_neighbors``: the others in its largest basket, plus those met only elsewhere."""
         classes = self._items.groupBy("company").agg(F.min("item").alias("item"), F.count("*").alias("n_items"))
         classes = materialize(classes, "classes")
-        postings = lookup(self._postings, classes.select("item"), "item", "left_semi")
-        met = self._partners(postings.where("basket <> home"), postings)
+        postings = materialize(lookup(self._postings, classes.drop("company"), "item"), "class_postings")
+        met = self._partners(postings.where("basket <> home"), postings, "n_items")
         at_home = postings.selectExpr("basket AS home", "item AS partner")
-        strangers = lookup(met.select("item", "home", "partner").distinct(), at_home, ["home", "partner"], "left_anti")
-        weighted = lookup(strangers, classes.selectExpr("item AS partner", "n_items"), "partner")
-        counts = weighted.groupBy("item").agg(F.sum("n_items").alias("n_strangers")).join(classes, "item")
+        strangers = lookup(met.drop("basket", "block").distinct(), at_home, ["home", "partner"], "left_anti")
+        counts = strangers.groupBy("item").agg(F.sum("n_items").alias("n_strangers")).join(classes, "item")
         return lookup(self._items, counts.select("company", "n_strangers"), "company", "left").selectExpr(
             "name AS item", "largest.size - 1 + coalesce(n_strangers, 0) AS n_neighbors"
         )
@@ -109,39 +131,33 @@ class Baskets:
         start = teleport + damping * F.col("weight") / self._weight
         scores = self._items.select("item", "n_shared", "weight", start.alias("score"), start.alias("previous"))
         table, momentum = LoopTable("scores"), 1.0
-        for _ in range(_useful_passes(damping)):
-            stepped = self._inflow(scores).withColumn("stepped", teleport + damping * F.col("inflow"))
-            accelerated = F.col("previous") + momentum * F.expr("stepped - previous")
-            scores, residual = table.advance(
-                stepped.withColumns({"score": accelerated, "previous": F.col("score")}).drop("inflow"),
-                F.expr("max(abs(stepped - previous))"),
-            )
-            if residual <= tolerance * teleport:
-                return scores.join(self._items, "item").selectExpr("name AS item", "stepped AS score")
-            momentum = 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
+        # An item receives from its neighbors all that its baskets receive, less its own part.
+        step = teleport + damping * F.expr("pooled - n_shared * score / weight")
+        with basket_sums(self._postings, blocks_for(scores.sparkSession, self._n_postings)) as sums:
+            for _ in range(_useful_passes(damping)):
+                stepped = sums.added_to(scores, F.expr("score / weight"), "pooled").withColumn("stepped", step)
+                accelerated = F.col("previous") + momentum * F.expr("stepped - previous")
+                scores, residual = table.advance(
+                    stepped.withColumns({"score": accelerated, "previous": F.col("score")}).drop("pooled"),
+                    F.expr("max(abs(stepped - previous))"),
+                )
+                if residual <= tolerance * teleport:
+                    return scores.join(self._items, "item").selectExpr("name AS item", "stepped AS score")
+                scores = scores.drop("stepped")
+                momentum = 1 / (1 - damping**2 * (2 if momentum == 1 else momentum) / 4)
         raise NotConverged(f"rounding keeps PageRank at a relative error of {residual / teleport:.3g}, not {tolerance}")
 
-    def _inflow(self, scores: DataFrame) -> DataFrame:
-        """Add what each item receives from its neighbors: all that its baskets receive, less its own part."""
-        members = self._postings.select("basket", "item")
-        sent = lookup(members, scores.selectExpr("item", "score / weight AS share"), "item")
-        pooled = sent.groupBy("basket").agg(F.expr("sum(share) AS inflow"))
-        received = lookup(members, pooled, "basket").drop("basket")
-        # The item's own row joins the aggregation, which spares a join for getting its columns back.
-        own_part = scores.withColumn("inflow", F.expr("-n_shared * score / weight"))
-        sums = [F.sum(name).alias(name) for name in own_part.columns if name != "item"]
-        return union_all([own_part, received]).groupBy("item").agg(*sums)
-
     @staticmethod
-    def _partners(members: DataFrame, candidates: DataFrame) -> DataFrame:
-        """``members`` with every ``partner`` among the ``candidates`` of their basket.
+    def _partners(members: DataFrame, candidates: DataFrame, *facts: str) -> DataFrame:
+        """``members`` with every ``partner`` among the ``candidates`` of their basket, and the partner's ``facts``.
 
         Candidates are salted into blocks, so that the work on a large basket spreads over many tasks.
         The width is fixed because Spark would size the tasks by their input, not by their output.
         """
         n_blocks = f"ceil(size / {PARTNERS_PER_BLOCK})"
         members = members.selectExpr("basket", "item", "home", f"explode(sequence(0, {n_blocks} - 1)) AS block")
-        candidates = candidates.selectExpr("basket", f"pmod(xxhash64(item), {n_blocks}) AS block", "item AS partner")
+        block = f"pmod(xxhash64(item), {n_blocks}) AS block"
+        candidates = candidates.selectExpr("basket", block, "item AS partner", *facts)
         width = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return members.repartition(width, "basket", "block").join(candidates, ["basket", "block"])
 

@@ -18,6 +18,7 @@ from orderloom.operators.ordered import OrderedRows
 from orderloom.operators.percentiles import exact_percentile, ranked_values
 from orderloom.operators.validation import drop_incomplete, require_columns, require_rows
 from orderloom.session import temporary_settings
+from orderloom.sinks.scratch import LoopTable
 from tests import brute_force
 from tests.support import SMALL_SCALE_SKEW, rows_of, table
 
@@ -158,6 +159,28 @@ def test_neighbors_of_two_huge_baskets_that_overlap_are_counted_without_pairs(sp
     assert rows_of(counts) == [(109_999, 10_000), (119_999, 20_000), (129_999, 100_000)]
 
 
+def test_many_units_of_an_item_count_once_in_a_basket_of_any_size(spark):
+    bulk = spark.range(60_000).selectExpr("int(id % 2) AS b", "IF(id % 2 = 0, id % 3, 9) AS i")
+    baskets = Baskets(bulk.union(table(spark, "b int, i bigint", [(2, 1), (2, 1), (2, 2), (2, 3), (3, 1)])), "b", "i")
+    assert baskets.n_baskets == 4
+    assert rows_of(baskets.repeated_pairs()) == [(1, 2, 2, 3, 2)]
+    assert rows_of(baskets.neighbor_counts()) == [(0, 2), (1, 3), (2, 3), (3, 2)]
+
+
+def test_a_pass_of_page_rank_reads_only_the_scores(spark, monkeypatch):
+    rows = [(1, 1), (1, 2), (2, 2), (2, 3), (2, 4)]
+    baskets, advance, n_tables_read = Baskets(table(spark, "b int, i int", rows), "b", "i"), LoopTable.advance, []
+
+    def watched(self, state, figure):
+        n_tables_read.append(len({file.rpartition("/")[0] for file in state.inputFiles()}))
+        return advance(self, state, figure)
+
+    monkeypatch.setattr(LoopTable, "advance", watched)
+    scores = dict(rows_of(baskets.page_rank(damping=0.3)))
+    assert scores == pytest.approx(brute_force.page_rank(brute_force.link_weights(rows), 0.3), rel=1e-3)
+    assert len(n_tables_read) > 1 and set(n_tables_read) == {1}
+
+
 def test_page_rank_says_so_if_it_cannot_reach_the_tolerance(spark):
     baskets = Baskets(table(spark, "b int, i int", [(1, 1), (1, 2), (2, 2), (2, 3)]), "b", "i")
     with pytest.raises(NotConverged):
