@@ -23,6 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
 
 
+def can_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of its size lets a join broadcast ``table`` from the start. Reads no data."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack one or more tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import can_broadcast, lookup
 from orderloom.sinks.folders import FolderTable
 from orderloom.sources.location import Location
 
@@ -34,12 +35,22 @@ class Buckets:
         (staged / _SCHEMA_FILE).write_line(rows.schema.json())
         table.commit(staged, name)
 
-    def pattern(self, keys: DataFrame | None) -> str:
-        """Matches the sub-folders that can hold the ``keys``, or all of them. At most ``count`` rows are collected."""
+    def observed(self, keys: DataFrame) -> tuple[DataFrame, Callable[[], list[int]]]:
+        """The ``keys`` for writing, and a function that gives the buckets they touch once they are written."""
+        observation = Observation()
+        watched = keys.observe(observation, F.collect_set(self._number).alias("touched"))
+        return watched, lambda: observation.get["touched"]
+
+    def pattern(self, keys: DataFrame | None, touched: Sequence[int] | None = None) -> str:
+        """Matches the sub-folders that can hold the ``keys``, or all of them. At most ``count`` rows are collected.
+
+        The keys are not read if the buckets they have ``touched`` are known from ``observed``.
+        """
         if keys is None:
             return f"{_BUCKET}=*"
-        touched = sorted(number for (number,) in keys.select(self._number).distinct().collect())
-        return f"{_BUCKET}={{{','.join(map(str, [_PLACEHOLDER, *touched]))}}}"
+        if touched is None:
+            touched = [number for (number,) in keys.select(self._number).distinct().collect()]
+        return f"{_BUCKET}={{{','.join(map(str, [_PLACEHOLDER, *sorted(touched)]))}}}"
 
     @staticmethod
     def schema_of(folder: Location) -> StructType:
@@ -58,12 +69,23 @@ class LookupTable:
         if not self._folder.exists():
             buckets.write(parent, name, rows)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """All rows, or those whose key is in ``keys``, which should be a stored table."""
-        rows = self._folder.spark.read.schema(self._schema).parquet(str(self._folder / self._buckets.pattern(keys)))
-        return rows if keys is None else having_keys(rows, keys, self._buckets.key)
+    def read(
+        self, keys: DataFrame | None = None, touched: Sequence[int] | None = None, exact: bool = True
+    ) -> DataFrame:
+        """All rows, or those whose key is in ``keys``, which should be a stored table.
+
+        ``touched`` is as in ``Buckets.pattern``, and ``exact`` as in ``having_keys``.
+        """
+        parts = self._folder / self._buckets.pattern(keys, touched)
+        rows = self._folder.spark.read.schema(self._schema).parquet(str(parts))
+        return rows if keys is None else having_keys(rows, keys, self._buckets.key, exact)
+
 
+def having_keys(rows: DataFrame, keys: DataFrame, key: str, exact: bool = True) -> DataFrame:
+    """Spark can broadcast the keys of a small batch here, so ``rows`` shrink before any shuffle.
 
-def having_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Spark can broadcast the keys of a small batch here, so ``rows`` shrink before any shuffle."""
-    return lookup(rows, keys.select(key).distinct(), key, "left_semi")
+    For a larger batch all ``rows`` are shuffled anyway. A caller that goes on to join them with the batch
+    needs no ``exact`` answer, and then gets them all, which saves reading and shuffling the keys.
+    """
+    wanted = keys.select(key).distinct()
+    return lookup(rows, wanted, key, "left_semi") if exact or can_broadcast(wanted) else rows

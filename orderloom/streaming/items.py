@@ -28,8 +28,8 @@ class LiveOrderLines(StreamJob):
 
     def __init__(self, folder: Location, shop: Shop, n_buckets: int | None = None):
         super().__init__(folder)
-        buckets = Buckets("order_id", self.bucket_count(n_buckets))
-        self._orders = LookupTable(folder, "orders", delivered_orders(shop.narrowed()), buckets)
+        self._buckets = Buckets("order_id", self.bucket_count(n_buckets))
+        self._orders = LookupTable(folder, "orders", delivered_orders(shop.narrowed()), self._buckets)
         self._lines = KeyedTable(folder / "lines", ORDER_ITEMS.key)
 
     def changes(self, items: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ class LiveOrderLines(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         columns = dict.fromkeys((*ORDER_ITEMS.key, *PUBLISHED_COLUMNS))
-        with self.joinable(with_total_value(with_amounts(batch))) as items:
-            lines = lookup(items, self._orders.read(items), "order_id")
+        priced, touched = self._buckets.observed(with_total_value(with_amounts(batch)))
+        with self.joinable(priced) as items:
+            lines = lookup(items, self._orders.read(items, touched(), exact=False), "order_id")
             self._lines.upsert(batch_id, lines.selectExpr(*columns), remove_if=~has_amounts())
 
     def read(self) -> DataFrame:

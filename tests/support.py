@@ -5,6 +5,8 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import duckdb
@@ -109,6 +111,18 @@ def final_plan(rows: DataFrame) -> str:
     return printed.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
+@contextlib.contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the numbers of ``rows_read`` and ``rows_shuffled`` by the stages that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+    work, first_stage = Counter(), context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update(rows_read=stage.inputRecords(), rows_shuffled=stage.shuffleWriteRecords())
+
+
 def files_below(folder) -> dict[str, bytes]:
     root = Path(str(folder))
     return {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}

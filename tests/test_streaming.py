@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.session import started_together
+from orderloom.session import started_together, temporary_settings
 from orderloom.sinks.folders import FolderTable
 from orderloom.sinks.scratch import scratch_folder
 from orderloom.sources.inbox import read_inbox
@@ -19,7 +19,7 @@ from orderloom.streaming.items import DeliveredOrderValues, LiveOrderLines
 from orderloom.streaming.replay import Feed, replay
 from orderloom.streaming.updates import HourlyStatusCounts, LiveCityRevenue, OrderTracker
 from orderloom.streaming.uploads import UploadLoader
-from tests.support import assert_same, defined, rows_of, small_shop, table
+from tests.support import assert_same, defined, rows_of, small_shop, table, work_done
 
 # Each job under the name of its definition, with the static tables and the streams that it takes.
 JOBS = {
@@ -156,3 +156,44 @@ def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, folder, name):
     for file, content in zip(files, contents, strict=True):
         file.write_bytes(content)
     assert sum(row[-1] for row in rows_of(job.read())) == 790
+
+
+def shop_of_single_lines(spark, n_orders: int) -> Shop:
+    orders = [(str(n), "c", "delivered", None) for n in range(n_orders)]
+    return small_shop(spark, [("c", "lima", "QO")], orders, [(str(n), 1, "2", "1") for n in range(n_orders)])
+
+
+def test_a_batch_too_large_to_broadcast_is_read_once(spark, folder, as_on_a_cluster):
+    shop = shop_of_single_lines(spark, 500)
+    job = LiveOrderLines(folder, shop, n_buckets=2)
+    with work_done(spark) as work:
+        job.store(shop.order_items, 0)
+    assert work["rows_read"] == shop.order_items.count() + shop.orders.count()
+    assert job.read().count() == 500
+
+
+def test_a_small_batch_does_not_shuffle_the_other_orders(spark, folder):
+    shop = shop_of_single_lines(spark, 500)
+    job = LiveOrderLines(folder, shop, n_buckets=2)
+    with work_done(spark) as work:
+        job.store(shop.order_items.where("order_id = '7'"), 0)
+    assert work["rows_shuffled"] < 10
+    assert rows_of(job.read().select("order_id")) == [("7",)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_live_lines_take_empty_batches_null_keys_and_late_copies(spark, folder, broadcast_limit):
+    # Made-up faulty rows. Nothing of the first delivery is valid, so its batch is empty.
+    deliveries = [
+        [(None, 1, "1", "1"), ("0", 1, None, "1")],
+        [("0", None, "5", "1"), ("0", None, "5", "1"), ("0", 1, "5", "1"), ("1", 1, "N/A", "1"), ("", 1, "5", "1")],
+        [("0", None, "4", "1"), ("0", 1, "$ 5", "1"), ("1", 1, "7", "1"), ("unknown", 1, "5", "1")],
+    ]
+    expected = [[], [("0", 1, 6.0), ("0", None, 6.0)], [("0", None, 5.0), ("1", 1, 8.0)]]
+    shop, inbox = shop_of_single_lines(spark, 20), folder / "inbox"
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        job = LiveOrderLines(folder / "job", shop, n_buckets=4)
+        for number, (items, lines) in enumerate(zip(deliveries, expected, strict=True)):
+            FolderTable(inbox).replace(str(number), small_shop(spark, [], [], items).order_items)
+            job.catch_up(read_inbox(inbox, shop.order_items.schema), width=2)
+            assert rows_of(job.read().select("order_id", "order_item_id", "total_value")) == lines
