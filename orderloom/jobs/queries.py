restart_stopped_run: clean and join the tables once per drill

Symptom: The recovery drill shuffled about ten times the size of its input.
Evidence: The first, the stopped and the restarted write each repeated the same seven shuffles of the same tables, 223 MB each time.
Fix: The drill stores the lines and their counts once and removes them when it ends. All three attempts still write their own output, go through the gates and record metrics. Ordinary jobs are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1072 -> 574 s, shuffle 6.87 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 4125 -> 2369 s, shuffle 41.50 -> 13.83 GB, spill 0.00 -> 0.00 GB, read 7.07 -> 9.13 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1196 -> 568 s, shuffle 6.78 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.51 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.errors import InputRejected, RollbackRefused
 from orderloom.functions.amounts import money_sum
 from orderloom.history.runs import size_figures
+from orderloom.jobs.drill import transforming_once
 from orderloom.jobs.sandbox import job_on_uploads, scratch_job
 from orderloom.jobs.tracking import METRIC_TYPES, Run
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PUBLISHED_TABLE, TableRules
@@ -138,11 +139,12 @@ def restart_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
         unseen = {"phase": phase, "row_count": 0}
         return [unseen | found.get(run, {RUN_COLUMN: run}) for run in (first_run, second_run)]
 
-    job.run_tables(shop, first_run)
-    with suppress(InterruptedError):
-        replace(job, audit=stop).run_tables(shop, second_run)
-    sightings = visible("stopped")
-    job.run_tables(shop, second_run)
+    with transforming_once(job) as drill:
+        drill.run_tables(shop, first_run)
+        with suppress(InterruptedError):
+            replace(drill, audit=stop).run_tables(shop, second_run)
+        sightings = visible("stopped")
+        drill.run_tables(shop, second_run)
     sightings += visible("restarted")
     return small_table(spark, sightings, f"phase string, {RUN_COLUMN} string, row_count bigint, total_revenue double")
 
