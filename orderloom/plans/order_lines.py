@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.operators.skew import HotKeys
 from orderloom.plans.cleaning import (
     chosen_rows,
     clean_order_items,
@@ -23,15 +24,21 @@ from orderloom.plans.cleaning import (
     with_normal_state,
     with_times,
 )
-from orderloom.schema import CUSTOMERS, ORDERS, PUBLISHED_COLUMNS, PUBLISHED_STATUSES
+from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PUBLISHED_COLUMNS, PUBLISHED_STATUSES
 from orderloom.sources.tables import Shop
 
 
-def order_lines(shop: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES) -> DataFrame:
+def order_lines(shop: Shop, statuses: Sequence[str] = PUBLISHED_STATUSES, wide_items: bool = False) -> DataFrame:
     """Every clean item of a delivered order with a known customer, with all columns that ``shop`` has.
 
     Pass ``shop.narrowed(...)`` to read and shuffle only some of them.
+
+    Items are shuffled twice: by their key to choose between copies, and by order for the join. With
+    ``wide_items``, only those of hot orders are, and one shuffle by order does both for all others. Finding
+    the hot orders takes another scan of the items' order ids, which pays if the items have many columns.
     """
+    if wide_items:
+        return _lines_of_wide_items(validate_shop(shop), statuses)
     chosen = (deduplicate(rows, rules) for rows, rules in validate_shop(shop).with_rules())
     return join_chosen(Shop(*chosen), statuses)
 
@@ -79,6 +86,20 @@ def with_customers(orders: DataFrame, customers: DataFrame, statuses: Sequence[s
     return lookup(with_times(keep_statuses(orders, statuses), ORDERS), with_normal_state(customers), "customer_id")
 
 
+def _lines_of_wide_items(valid: Shop, statuses: Sequence[str]) -> DataFrame:
+    """The lines of hot orders, spread over tasks as usual, and those of all others from one shuffle by order."""
+    hot, customers = HotKeys(valid.order_items, "order_id"), deduplicate(valid.customers, CUSTOMERS)
+    hot_orders = deduplicate(hot.only(valid.orders), ORDERS)
+    hot_items = deduplicate(hot.only(valid.order_items), ORDER_ITEMS)
+    hot_lines = join_chosen(Shop(customers, hot_orders, hot_items), statuses)
+
+    # These items reach the join as raw text, which takes more memory, so a task gets half as many.
+    items = deduplicate(hot.without(valid.order_items).repartition(2 * hot.width, "order_id"), ORDER_ITEMS)
+    orders = with_customers(deduplicate(valid.orders, ORDERS), customers, statuses)
+    # A plain join reuses that shuffle and its sort. Pricing before the join would cost a second sort.
+    return hot_lines.unionByName(priced_items(items.join(orders, "order_id")))
+
+
 def _delivered_with(per_order: DataFrame, shop: Shop) -> DataFrame:
     """Both the figures and the chosen orders are already partitioned by order, so they meet before the customers."""
     orders = per_order.join(chosen_rows(shop.orders, ORDERS), "order_id")

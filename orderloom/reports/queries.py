@@ -79,7 +79,9 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str, destination: str
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's revenue, reach, typical price and missed shipping deadlines."""
-    return sellers.scorecard(order_lines(load_shop(spark, data_dir).narrowed(BUYER, SHIPPED_AT, *ORDER_ITEMS.columns)))
+    return sellers.scorecard(
+        order_lines(load_shop(spark, data_dir).narrowed(BUYER, SHIPPED_AT, *ORDER_ITEMS.columns), wide_items=True)
+    )
 
 
 def seller_running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

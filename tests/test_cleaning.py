@@ -1,6 +1,7 @@
 """The transformation on a few made-up rows, and the shape of its plan."""
 
 import math
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from orderloom.plans.order_lines import order_lines, published_lines, valued_ord
 from orderloom.schema import PUBLISHED_SCHEMA
 from orderloom.session import temporary_settings
 from orderloom.sources.tables import Shop, load_shop
-from tests.support import SMALL_SCALE_SKEW, final_plan, rows_of, small_shop, table
+from tests.support import SMALL_SCALE_SKEW, assert_same, final_plan, rows_of, small_shop, table, work_done
 
 CUSTOMERS = [("c1", "porto alto", "qo"), ("c1", "vila nova", "JO"), ("c2", None, None), (None, "nowhere", "XX")]
 ORDERS = [
@@ -122,3 +123,49 @@ def test_sorting_out_copies_leaves_the_other_raw_rows_where_they_are(spark):
     assert rows_of(marked.where("NOT chosen").select("value")) == [(999,)]
     _, single_rows = final_plan(marked).split("LeftAnti")
     assert "Exchange hashpartitioning" not in single_rows
+
+
+def shop_of_30_000_items(spark, order: str, line: str) -> Shop:
+    """3,000 delivered orders; ``order`` and ``line`` give an item's key from its ``id``."""
+    orders = [(str(n), "c", "delivered", None) for n in range(3000)]
+    items = spark.range(0, 30_000, 1, 8).selectExpr(
+        f"string({order}) AS order_id",
+        f"{line} AS order_item_id",
+        "md5(string(id)) AS product_id",
+        "'1' AS price",
+        "'1' AS freight_value",
+    )
+    return small_shop(spark, [("c", "lima", "QO")], orders, [])._replace(order_items=items)
+
+
+def test_wide_items_are_shuffled_once(spark, as_on_a_cluster):
+    shop = shop_of_30_000_items(spark, "id % 3000", "id")
+    with work_done(spark) as work:
+        assert order_lines(shop, wide_items=True).toArrow().num_rows == 30_000
+    assert work["rows_shuffled"] < 45_000
+
+
+def test_wide_items_of_a_hot_order_are_spread_over_tasks(spark, as_on_a_cluster):
+    shop = shop_of_30_000_items(spark, "IF(id % 3 = 0, 0, id % 3000)", "id")
+    with temporary_settings(spark, SMALL_SCALE_SKEW):
+        lines = order_lines(shop, wide_items=True).selectExpr("spark_partition_id()", "product_id")
+        per_task = Counter(task for task, _ in rows_of(lines))
+    assert per_task.total() == 30_000
+    assert max(per_task.values()) < 5_000
+
+
+def test_many_copies_of_a_wide_item_shrink_before_the_shuffle(spark, as_on_a_cluster):
+    shop = shop_of_30_000_items(spark, "IF(id < 3000, id, 0)", "1L")
+    with work_done(spark) as work:
+        assert order_lines(shop, wide_items=True).toArrow().num_rows == 3000
+    assert work["rows_shuffled"] < 15_000
+
+
+def test_wide_items_give_the_same_lines_for_nulls_copies_and_empty_tables(spark, as_on_a_cluster):
+    # Made-up faulty lines, the same for hundreds of ordinary orders and, many times over, for one hot order.
+    faulty = [*(item[1:] for item in ITEMS), (None, "7", None)]
+    orders = [*ORDERS, *((str(n), *ORDERS[n % len(ORDERS)][1:]) for n in range(400)), ("", "c2", "delivered", None)]
+    items = [(order, *line) for order in [*map(str, range(410)), "", None, *["o1"] * 100] for line in faulty]
+    for tables in [(CUSTOMERS, orders, items), (CUSTOMERS, orders, []), ([], [], items)]:
+        shop = small_shop(spark, *tables)
+        assert_same(order_lines(shop, wide_items=True), order_lines(shop))
